@@ -145,9 +145,9 @@ def chi_square(df: DataFrame, row: str, column: str, by: Sequence[str] = (), wei
     in_empty_cells = (n.cast("decimal(18,0)") * n.cast("decimal(18,0)") - F.sum(product)).cast("double") / n
     sides = [F.count_distinct(name) - 1 for name in (row, column)]
     degrees = (sides[0] * sides[1]).cast("int")
-    statistic = F.when(degrees == 1, F.sum(F.greatest(gap - 0.5, F.lit(0.0)) ** 2 / expected)).otherwise(
-        F.sum(gap * gap / expected) + in_empty_cells
-    )
+    # The four cells of a 2 by 2 table are all off by the same gap, so the correction scales the whole statistic.
+    yates = ratio_or_zero(F.greatest(F.max(gap) - 0.5, F.lit(0.0)), F.max(gap)) ** 2
+    statistic = (F.sum(gap * gap / expected) + in_empty_cells) * F.when(degrees == 1, yates).otherwise(1.0)
     tested = (
         margins.groupBy(*by, "n_values")
         .agg(degrees.alias("degrees_of_freedom"), statistic.alias("chi2_statistic"), F.least(*sides).alias("_side"))

@@ -27,7 +27,7 @@ def feed_scores(spark: SparkSession, data_dir: str, *, sport: str | None = None)
 
 def odds_feed_closing_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last price quoted before each event, with the line movement and closing-line value between."""
-    quotes = odds.quotes(read_table(spark, data_dir, "feed_payloads"), before_start=True)
+    quotes = odds.quotes(read_distinct(spark, data_dir, "feed_payloads"), before_start=True)
     quote = F.struct(*odds.QUOTE_ORDER, "price", "point")
     ends = quotes.groupBy(*odds.QUOTE_KEY).agg(
         F.count("*").alias("quotes"),
