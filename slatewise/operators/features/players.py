@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions.fantasy import value_per_thousand, value_rating
-from slatewise.functions.numeric import DECIMALS, band, clip, sample_variance
+from slatewise.functions.numeric import DECIMALS, band, clip, holds, sample_variance, sum_of
 from slatewise.operators.frames import has_columns, nan_to_null, present
-from slatewise.operators.keyed import broadcast_if_few, lookup, top_per_key
+from slatewise.operators.keyed import broadcast_if_few, top_per_key
 from slatewise.operators.moments import column_moments
 from slatewise.operators.ordered import PIECE, OrderedGroups
 from slatewise.operators.quantiles import column_quantile, with_group_quantiles, with_percentile_ranks
@@ -27,7 +27,7 @@ LINEUP_SIZE = 8
 
 _JSON_SPACE = r"[ \t\r\n]*"
 _JSON_INTEGER = rf"{_JSON_SPACE}-?(?:0|[1-9][0-9]*){_JSON_SPACE}"
-_LINEUP_PATTERN = rf"\A{_JSON_SPACE}\[{_JSON_INTEGER}(?:,{_JSON_INTEGER}){{{LINEUP_SIZE - 1}}}\]{_JSON_SPACE}\z"
+_LINEUP_PATTERN = rf"\A{_JSON_SPACE}\[({_JSON_INTEGER}(?:,{_JSON_INTEGER}){{{LINEUP_SIZE - 1}}})\]{_JSON_SPACE}\z"
 
 
 def trend(recent_mean: Column, overall_mean: Column) -> Column:
@@ -113,23 +113,23 @@ def rate_lineups(entries: DataFrame, players: DataFrame) -> DataFrame:
     """Total the salary and points of each entry's ``lineup``, a JSON array of player ids, and rate its value.
 
     The ``outcome`` is ``invalid`` unless there are eight different ids, and ``incomplete`` if a player is unknown or
-    lacks a figure. Stars are in a large share of all lineups, so the join is a broadcast or a skew-split one.
+    lacks a figure. Stars are in a large share of all lineups, so the joins are broadcast or skew-split ones.
     """
     figures, n_players = materialize(nan_to_null(players).select("player_id", "salary", POINTS).dropna().distinct())
-    named_ids = F.when(F.col("lineup").rlike(_LINEUP_PATTERN), F.split(F.translate("lineup", "[] \t\r\n", ""), ","))
-    picks = entries.select("entry_id", F.explode_outer(F.array_distinct(named_ids)).alias("player_id"))
-    picks = picks.withColumn("player_id", F.col("player_id").try_cast("bigint"))
-
-    is_rated = F.count("salary") == LINEUP_SIZE
-    outcome = F.when(is_rated, "rated").when(F.count("*") == LINEUP_SIZE, "incomplete").otherwise("invalid")
+    ids = F.split(F.regexp_extract("lineup", _LINEUP_PATTERN, 1), ",").try_cast("array<bigint>")
+    lineups, slots = entries.select("entry_id", ids.alias("ids")), range(LINEUP_SIZE)
+    for slot in slots:
+        pick = broadcast_if_few(figures, n_players).toDF(f"id_{slot}", f"salary_{slot}", f"points_{slot}")
+        lineups = lineups.join(pick, F.get("ids", slot) == F.col(f"id_{slot}"), "left")
+
+    is_valid = F.size(F.array_distinct("ids")) == LINEUP_SIZE
+    salary, points = (sum_of(F.col(f"{figure}_{slot}") for slot in slots) for figure in ("salary", "points"))
+    outcome = F.when(~holds(is_valid), "invalid").when(salary.isNull(), "incomplete").otherwise("rated")
+    is_rated = F.col("outcome") == "rated"
     return (
-        lookup(picks, broadcast_if_few(figures, n_players), ["player_id"])
-        .groupBy("entry_id")
-        .agg(
-            outcome.alias("outcome"),
-            F.when(is_rated, F.sum("salary")).alias("total_salary"),
-            F.when(is_rated, F.sum(POINTS)).alias("projected_points"),
-        )
+        lineups.withColumn("outcome", outcome)
+        .withColumns({"total_salary": F.when(is_rated, salary), "projected_points": F.when(is_rated, points)})
+        .select("entry_id", "outcome", "total_salary", "projected_points")
         .withColumn("value_per_1k", value_per_thousand(F.col("projected_points"), F.col("total_salary")))
         .withColumn("value_rating", value_rating(F.round("value_per_1k", DECIMALS)))
     )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from slatewise.operators.frames import aliased, union_all
 from slatewise.operators.keyed import lookup, top_per_key
-from slatewise.workspace import is_small, materialize, materialize_measured, size_limit
+from slatewise.workspace import is_small, materialize, size_limit
 
-# The number of a row's piece within a hot group; null in a group that is left whole.
+# The pieces of a hot group have consecutive numbers. The column is null in a group that is left whole.
 PIECE = "_piece"
 
 # Cut points come from a sample of bounded size. Together these figures allow about 65,000 cuts in all, and so
@@ -37,44 +37,41 @@ class OrderedGroups:
         self.window = Window.partitionBy(*self.partition).orderBy(*order)
         self._before, self._after = before, after
 
-        self.source, most_cuts = df, 0
+        self.source, n_cuts = df, 0
         if not is_small(df):
             self.source, n_rows = materialize(df)
-            cuts, most_cuts = self._choose_cuts(n_rows)
-        self.any_hot = most_cuts > 0
+            cuts, n_cuts = self._choose_cuts(n_rows)
+        self.any_hot = n_cuts > 0
         if self.any_hot:
-            self.rows = self._assign_pieces(cuts, most_cuts)
+            marked = self._attach(self.source, cuts.select(*keys, F.lit(0).alias(PIECE)).distinct())
+            self.rows = self._find_pieces(marked, cuts, n_cuts)
+            self.hot_rows = self._find_pieces(marked.dropna(subset=PIECE), cuts, n_cuts)
         else:
             self.rows = self.source.withColumn(PIECE, F.lit(None).cast("int"))
-        self.hot_rows = self.rows.where(F.col(PIECE).isNotNull())
+            self.hot_rows = self.rows.limit(0)
 
     def _choose_cuts(self, n_rows: int) -> tuple[DataFrame | None, int]:
-        """One row per hot group, with the sorted points at which its pieces start; and the longest such list."""
+        """The key and order of every row at which a new piece starts, and the number of those."""
         piece_rows = size_limit(self.source.sparkSession, "pieceRows")
         if n_rows <= piece_rows:
             return None, 0
         # A piece holds at least the sampled rows between its cuts, so no frame reaches past the next piece.
         spacing = max(_SAMPLE_ROWS_PER_PIECE, self._before, self._after)
         fraction = min(1.0, spacing / piece_rows, _MAX_SAMPLE_ROWS / n_rows)
-        sample = self.source.select(*self.keys, F.struct(*self.order).alias("_point")).sample(fraction, seed=0)
-        earlier = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_point")) - 1
-        cuts = (
-            sample.withColumn("_earlier", earlier)
-            .where((F.col("_earlier") > 0) & (F.col("_earlier") % spacing == 0))
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_set("_point")).alias("_cuts"))
-        )
-        cuts, measured = materialize_measured(cuts, most=F.max(F.size("_cuts")))
-        return cuts, measured["most"] or 0
-
-    def _assign_pieces(self, cuts: DataFrame, most_cuts: int) -> DataFrame:
-        """Count the cuts at or before each row, by a binary search that stays inside generated code."""
-        piece, point = F.col(PIECE), F.struct(*self.order)
-        rows = self._attach(self.source, cuts).withColumn(PIECE, F.when(F.col("_cuts").isNotNull(), 0))
-        for bit in reversed(range(most_cuts.bit_length())):
+        sample = self.source.select(*self.keys, *self.order).sample(fraction, seed=0)
+        earlier = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)) - 1
+        is_cut = (F.col("_earlier") > 0) & (F.col("_earlier") % spacing == 0)
+        return materialize(sample.withColumn("_earlier", earlier).where(is_cut).drop("_earlier"))
+
+    def _find_pieces(self, rows: DataFrame, cuts: DataFrame, n_cuts: int) -> DataFrame:
+        """Advance ``PIECE`` from 0 to the number of cuts at or before each row, by a binary search."""
+        piece, point = F.col(PIECE), F.struct(*self.keys, *self.order)
+        in_order = cuts.agg(F.sort_array(F.collect_list(point))).scalar()
+        for bit in reversed(range(n_cuts.bit_length())):
             further = piece + (1 << bit)
-            rows = rows.withColumn(PIECE, F.when(F.get("_cuts", further - 1) <= point, further).otherwise(piece))
-        return rows.drop("_cuts")
+            rows = rows.withColumn(PIECE, F.when(F.get(in_order, further - 1) <= point, further).otherwise(piece))
+        # The generator keeps filters on the piece from being pushed through the steps, which would triple them at each.
+        return rows.withColumn(PIECE, F.explode(F.array(piece)))
 
     def _attach(self, rows: DataFrame, per_hot_group: DataFrame) -> DataFrame:
         return lookup(rows, F.broadcast(per_hot_group) if self.keys else per_hot_group, self.keys)

@@ -87,12 +87,13 @@ class RateLimit:
         arrow_schema = to_arrow_schema(schema)
 
         def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            following = ()
             for batch in batches:
                 places = zip(*[batch[name].to_pylist() for name in ("client", PIECE, "pack")])
                 for (client, piece, pack), times in zip(places, batch["times"]):
                     clock = times.values.to_numpy()
-                    if piece == pack == 0:
-                        slots = np.full(limit, clock[0] - window)
+                    if following != (client,):
+                        following, slots = (client,), np.full(limit, clock[0] - window)
                     elif pack == 0:
                         yield pa.record_batch([[client] * limit, [piece] * limit, slots], schema=arrow_schema)
                     slots = np.concatenate([slots, clock[_admit(clock, slots, window)]])[-limit:]

@@ -70,21 +70,13 @@ def records(payloads: DataFrame, feed: str, endpoint: str) -> DataFrame:
     return unpacked.select("payload_id", "fetched_at", "record_no", "record.*")
 
 
-def record_texts() -> Column:
-    """The records of a good response, whatever its endpoint, as an array of JSON texts. A lone object is one record."""
-
-    def split(data: Column) -> Column:
-        is_record = opens_with(data, "{") & (data != "{}")
-        return F.when(opens_with(data, "["), read_json(data, "array<string>")).when(is_record, F.array(data))
-
-    body = F.col("body")
-    wrapped = F.transform(F.array(F.to_json(read_json(body, "data variant")["data"])), split)[0]
-    return F.when(F.col("feed").isin(*ARRAY_FEEDS), split(body)).otherwise(wrapped)
-
-
 def untyped_records(good_payloads: DataFrame) -> DataFrame:
-    """``records`` for endpoints without a declared schema: each ``record`` is JSON text."""
-    return _numbered(good_payloads, record_texts())
+    """``records`` for endpoints without a declared schema: each ``record`` is JSON text. A lone object is one."""
+    body, data = F.col("body"), F.col("data")
+    wrapped = F.to_json(read_json(body, "data variant")["data"])
+    found = good_payloads.withColumn("data", F.when(F.col("feed").isin(*ARRAY_FEEDS), body).otherwise(wrapped))
+    is_list, is_record = opens_with(data, "["), opens_with(data, "{") & (data != "{}")
+    return _numbered(found, F.when(is_list, read_json(data, "array<string>")).when(is_record, F.array(data)))
 
 
 def latest(found: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slatewise.operators.frames import literal_table
-from slatewise.sources.feeds.payloads import record_texts, records, rejects, untyped_records, with_reject_reason
+from slatewise.sources.feeds.payloads import records, rejects, untyped_records, with_reject_reason
 from slatewise.sources.feeds.schemas import RECORD_SCHEMAS
 from slatewise.streaming.sinks import AppendTable, run_batches
 from slatewise.workspace import map_concurrently
 
+_SOURCE = ["feed", "endpoint"]
+_OUTCOME_SCHEMA = "feed string, endpoint string, records bigint, error string"
 _LEDGER_SCHEMA = (
     "feed string, endpoint string, accepted bigint, rejected bigint, records bigint, "
     "latest struct<fetched_at timestamp_ntz, payload_id bigint>"
@@ -49,30 +51,27 @@ class FeedRefresher:
         is_good = F.col("reason").isNull()
         accepted = batch.where(is_good)
 
-        def append(source: tuple[str, str]) -> tuple[str, str, str] | None:
+        def append(source: tuple[str, str]) -> tuple:
             feed, endpoint = source
             try:
                 unpacked = _unpack(accepted.where((batch.feed == feed) & (batch.endpoint == endpoint)), feed, endpoint)
-                self._table(feed, endpoint, unpacked).write(unpacked, batch_id)
+                table = self._table(feed, endpoint, unpacked)
+                table.write(unpacked, batch_id)
+                return feed, endpoint, table.rows_in_last_batch(), None
             except Exception as error:
-                return feed, endpoint, repr(error)
+                return feed, endpoint, 0, repr(error)
 
-        sources = accepted.select("feed", "endpoint").distinct().collect()
-        failures = list(filter(None, map_concurrently(batch.sparkSession, append, sources)))
-        failed = literal_table(batch.sparkSession, failures, "feed string, endpoint string, error string")
-        if failures:
-            self._unwritten.write(accepted.join(failed, ["feed", "endpoint"]), batch_id)
+        results = map_concurrently(batch.sparkSession, append, accepted.select(_SOURCE).distinct().collect())
+        outcomes = literal_table(batch.sparkSession, results, _OUTCOME_SCHEMA)
+        if any(error for *_, error in results):
+            self._unwritten.write(accepted.join(outcomes.dropna(), _SOURCE), batch_id)
         self._errors.write(rejects(batch), batch_id)
-
-        n_written = F.when(is_good & F.col("error").isNull(), F.array_size(record_texts()))
-        per_endpoint = batch.join(failed, ["feed", "endpoint"], "left").groupBy("feed", "endpoint")
-        tally = per_endpoint.agg(
+        tally = batch.groupBy(_SOURCE).agg(
             F.count_if(is_good).alias("accepted"),
             F.count("reason").alias("rejected"),
-            F.sum(F.coalesce(n_written, F.lit(0))).alias("records"),
             F.max(F.when(is_good, F.struct("fetched_at", "payload_id"))).alias("latest"),
         )
-        self._ledger.write(tally, batch_id)
+        self._ledger.write(tally.join(outcomes, _SOURCE, "left").fillna({"records": 0}), batch_id)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         return run_batches(self._judged, self._folder, self._refresh, every)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from slatewise.operators.frames import literal_table
 from slatewise.operators.keyed import last_per_key
 from slatewise.sources.versions import VersionedFolder
+from slatewise.workspace import write_measured
 
 _BATCH = "_batch_id"
 
@@ -45,11 +46,8 @@ class AppendTable:
         return latest is not None and latest["batch_id"] >= batch_id
 
     def _add(self, rows: DataFrame, **about) -> None:
-        def write(location: str) -> dict:
-            rows.select(*self.schema.names).write.parquet(location)
-            return about
-
-        self._folder.add(write)
+        stored = rows.select(*self.schema.names)
+        self._folder.add(lambda location: write_measured(stored, location, n_rows=F.count("*")) | about)
 
     def _scan(self, versions: Sequence[str]) -> DataFrame:
         if not versions:
@@ -60,6 +58,9 @@ class AppendTable:
         if not self.holds(batch_id):
             self._add(rows, batch_id=batch_id)
 
+    def rows_in_last_batch(self) -> int:
+        return self._folder.latest()["n_rows"]
+
     def read(self) -> DataFrame:
         return self._scan(self._folder.versions())
 

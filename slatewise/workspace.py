@@ -18,7 +18,7 @@ Result = TypeVar("Result")
 # Size limits, each of which a session may override as ``spark.slatewise.<name>``.
 DEFAULT_LIMITS = {
     "smallInputBytes": 4 << 20,
-    "pieceRows": 50_000,
+    "pieceRows": 100_000,
     "broadcastRows": 1_000_000,
     "localGraphEdges": 500_000,
 }
