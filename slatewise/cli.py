@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from slatewise import plans
 from slatewise.session import build_session
 from slatewise.sources.versions import publish
-from slatewise.workspace import clear_scratch
+from slatewise.workspace import scratch_scope
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -71,9 +72,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{arguments.job} has no option '{name}'; it has {', '.join(defaults) or 'none'}")
         options[name] = None if text == "null" else _option_value(text, defaults[name])
 
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("slatewise").setLevel(logging.INFO)
     spark = build_session(arguments.local)
-    try:
+    with scratch_scope(spark):
         result = job(spark, arguments.data, **options)
         (publish(result, f"{arguments.output}/results/{arguments.job}") if arguments.output else result).show()
-    finally:
-        clear_scratch(spark)

@@ -22,6 +22,7 @@ from slatewise.models.features import RISK_FEATURES
 from slatewise.operators.features.scaling import Scaler
 from slatewise.operators.frames import require_columns
 from slatewise.operators.quantiles import column_quantile
+from slatewise.workspace import materialize
 
 # A tree is a complete binary heap: node i has the children 2i and 2i + 1, and ``lengths`` belongs to the last level.
 _TREE_SCHEMA = "tree int, axes array<int>, thresholds array<double>, lengths array<double>"
@@ -74,7 +75,7 @@ def _grow_forest(points: DataFrame, n_rows: int, trees: int, sample_size: int) -
 
 @dataclass(frozen=True)
 class AnomalyModel(Model):
-    """Adds ``anomaly_score``, from -1 for the strangest to just under 0, and ``is_anomaly`` for those below the cut-off."""
+    """Adds ``anomaly_score``, from -1 for the strangest to just under 0, and ``is_anomaly`` below the cut-off."""
 
     name = "anomaly_detection"
     table, key, features = "user_profiles", "user_id", RISK_FEATURES
@@ -93,7 +94,8 @@ class AnomalyModel(Model):
         scaler, sample_size = Scaler.fit(rows, cls.features), min(sample_size, n_rows)
         forest = _grow_forest(scaler.transform(rows.select(cls.key, *cls.features)), n_rows, trees, sample_size)
         model = cls(scaler, forest, sample_size, cutoff=-1.0)
-        return replace(model, cutoff=column_quantile(rows.select(model._score().alias("score")), "score", contamination))
+        scores, _ = materialize(rows.select(model._score().alias("score")))
+        return replace(model, cutoff=column_quantile(scores, "score", contamination))
 
     def _score(self) -> Column:
         ordered = self.forest.sort_by("tree")
@@ -116,7 +118,8 @@ class AnomalyModel(Model):
 
     def transform(self, df: DataFrame) -> DataFrame:
         require_columns(df, self.features)
-        return df.withColumn("anomaly_score", self._score()).withColumn("is_anomaly", F.col("anomaly_score") < self.cutoff)
+        scored = df.withColumn("anomaly_score", self._score())
+        return scored.withColumn("is_anomaly", F.col("anomaly_score") < self.cutoff)
 
     def save(self, path: str) -> None:
         spark = SparkSession.active()

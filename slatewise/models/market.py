@@ -69,7 +69,9 @@ class MarketModel(Model):
         return settled.select(cls.key, *cls.features, cls.label)
 
     @classmethod
-    def fit(cls, rows: DataFrame, trees: int = 200, depth: int = 4, learning_rate: float = 0.05, folds: int = 5) -> Self:
+    def fit(
+        cls, rows: DataFrame, trees: int = 200, depth: int = 4, learning_rate: float = 0.05, folds: int = 5
+    ) -> Self:
         folded, _ = materialize(with_folds(rows, cls.key, folds, strata=[cls.label]))
         seen = folded.select("market_type").dropna().distinct().take(_MAX_MARKET_TYPES + 1)
         if len(seen) > _MAX_MARKET_TYPES:

@@ -1,5 +1,6 @@
 """Where trained models are kept: one folder per model, in which each training adds the new current version."""
 
+import logging
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from slatewise.models.base import Model
 from slatewise.operators.frames import literal_table
 from slatewise.sources.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 SomeModel = TypeVar("SomeModel", bound=Model)
 
 _LISTING_SCHEMA = "model string, version string, n_features int, n_samples bigint, metric string, metric_value double"
@@ -41,6 +44,7 @@ class ModelRegistry:
             }
 
         self._folder(model.name).add(write)
+        log.info("Saved %s, from %d rows: %s", model.name, n_samples, metrics)
 
     def available(self) -> list[str]:
         return [name for name in filesystem.list_names(self.spark, self.path) if self._folder(name).versions()]

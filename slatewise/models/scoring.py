@@ -45,16 +45,17 @@ def answer_all(requests: DataFrame, performance: PerformanceModel, risk: RiskMod
     markets, players, users = market_requests(requests), performance_requests(requests), risk_requests(requests)
 
     def shown(answers: DataFrame, score: str, label: str, *extras: str) -> DataFrame:
-        scored = F.lit(True).alias("scored")
-        return answers.select("request_id", "route", scored, F.col(score).alias("score"), F.col(label).alias("label"), *extras)
+        outcome = F.lit(True).alias("scored"), F.col(score).alias("score"), F.col(label).alias("label")
+        return answers.select("request_id", "route", *outcome, *extras)
 
     bets = evaluate_bets(answerable(markets), "odds", "estimated_probability")
     risks = anomaly.transform(answer_risk(answerable(users), risk))
+    bad = union_all(map(refused, (markets, players, users)))
     return union_all(
         [
             shown(bets, "expected_value", "recommendation"),
             shown(answer_performance(answerable(players), performance), "prediction", "value_rating"),
             shown(risks, "confidence_pct", "risk_level", "anomaly_score", "is_anomaly"),
-            *[refused(df).select("request_id", "route", F.lit(False).alias("scored")) for df in (markets, players, users)],
+            bad.select("request_id", "route", F.lit(False).alias("scored")),
         ]
     )

@@ -100,7 +100,7 @@ def open_registry(spark: SparkSession, model_dir: str | None) -> ModelRegistry:
 def serving_registry(
     spark: SparkSession, data_dir: str, model_dir: str | None, kinds: Sequence[type[Model]]
 ) -> ModelRegistry:
-    """A registry to score from. One that the caller names is used as it is; the shared one is first brought up to date."""
+    """A registry to score from. One that the caller names is used as it is; the shared one is brought up to date."""
     registry = open_registry(spark, model_dir)
 
     def bring_up_to_date(kind: type[Model]) -> None:

@@ -54,5 +54,5 @@ def count_by_level(log: DataFrame) -> DataFrame:
     """Every monitor's current alerts at each of the ``LEVELS``, acknowledged ones and zeros included."""
     current = _uncleared(log.select("log_id", "monitor_id", "logged_at", "action", "level"))
     all_monitors = current.unionByName(log.select("monitor_id"), allowMissingColumns=True)
-    counted = all_monitors.groupBy("monitor_id").agg(*[F.count_if(F.col("level") == name).alias(name) for name in LEVELS])
-    return counted.unpivot("monitor_id", list(LEVELS), "level", "alerts")
+    counts = [F.count_if(F.col("level") == name).alias(name) for name in LEVELS]
+    return all_monitors.groupBy("monitor_id").agg(*counts).unpivot("monitor_id", list(LEVELS), "level", "alerts")

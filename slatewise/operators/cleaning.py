@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions.numeric import NOISE, all_of, holds, number, sum_of
-from slatewise.functions.text import common_type, named
+from slatewise.functions.text import common_type, named, quoted
 from slatewise.operators.frames import long_form, measure_columns, nan_to_null, present, require_columns, text_columns
 from slatewise.operators.keyed import first_per_key
 from slatewise.operators.moments import column_moments
@@ -33,7 +33,7 @@ def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def sparse_columns(df: DataFrame, max_missing_share: float = 0.5) -> list[str]:
     """The columns in which more than the given share of values is missing."""
-    n_rows, *filled = nan_to_null(df).agg(F.count("*"), *[F.count(named(name)) for name in df.columns]).first()
+    n_rows, *filled = nan_to_null(df).agg(F.count("*"), *[F.count(quoted(name)) for name in df.columns]).first()
     return [name for name, n_filled in zip(df.columns, filled) if n_rows - n_filled > max_missing_share * n_rows]
 
 
@@ -75,7 +75,8 @@ def fix_types(df: DataFrame) -> DataFrame:
     """Retype the text columns that hold only dates or only numbers. Digits too long for a bigint stay text."""
     value = F.col("value")
     fits_bigint = F.count(value.try_cast("bigint")) == F.count(value)
-    found = long_form(df, text_columns(df), as_type="string").groupBy("column_name").agg(common_type(value), fits_bigint)
+    cells = long_form(df, text_columns(df), as_type="string")
+    found = cells.groupBy("column_name").agg(common_type(value), fits_bigint)
     return df.withColumns(
         {
             name: named(name).try_cast(_SPARK_TYPES[kind])
@@ -90,8 +91,8 @@ def drop_outliers_iqr(df: DataFrame, threshold: float = 1.5, columns: Sequence[s
 
     All bounds come from the unfiltered table. A null is not within them.
     """
-    inside = []
-    for name, quartiles in column_quantiles(df, measure_columns(df) if columns is None else columns, [0.25, 0.75]).items():
+    columns, inside = measure_columns(df) if columns is None else columns, []
+    for name, quartiles in column_quantiles(df, columns, [0.25, 0.75]).items():
         lower, upper = map(number, quartiles)
         reach = threshold * (upper - lower) + NOISE
         inside.append(named(name).between(lower - reach, upper + reach))

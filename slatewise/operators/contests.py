@@ -2,42 +2,8 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
-from slatewise.functions.text import parse_as
 from slatewise.operators.keyed import first_per_key, last_per_key
-from slatewise.operators.validation import TableRules
-from slatewise.sources.sheets import file_outcomes, text_records
-
-_CELL_TYPES = {"integer": LongType(), "numeric": DoubleType(), "float": DoubleType(), "datetime": TimestampNTZType()}
-
-
-def _failed_cell_checks(sheets: DataFrame, rules: TableRules) -> DataFrame:
-    columns = list(dict.fromkeys([*rules.column_types, *rules.unique_columns]))
-    typed = {
-        name: parse_as(F.col(name), _CELL_TYPES[kind]) for name, kind in rules.column_types.items() if kind in _CELL_TYPES
-    }
-    mistyped = [F.when(F.count(value) < F.count(name), f"column_type: {name}") for name, value in typed.items()]
-    repeated = [
-        F.when(F.count_distinct(typed.get(name, F.col(name))) < F.count("*"), f"unique: {name}")
-        for name in rules.unique_columns
-    ]
-    failed = F.array(*mistyped, *repeated).cast("array<string>")
-    return text_records(sheets, ["file_id"], columns).groupBy("file_id").agg(failed.alias("_failed_in_cells"))
-
-
-def check_sheets(sheets: DataFrame, rules: TableRules) -> DataFrame:
-    """One row per decoded file with its ``failed_checks`` among the rules' errors; none means it is accepted.
-
-    A unique column is a key here, so an empty cell in it fails too.
-    """
-    absent = [F.when(~F.array_contains("header", name), f"required_columns: {name}") for name in rules.required_columns]
-    in_shape = F.array(*absent, F.when(F.col("n_rows") < rules.min_rows, "min_rows"))
-    failed = F.when(F.col("problem").isNotNull(), F.array("problem")).otherwise(
-        F.array_compact(F.concat(in_shape, F.coalesce("_failed_in_cells", F.array())))
-    )
-    checked = file_outcomes(sheets).join(_failed_cell_checks(sheets, rules), "file_id", "left")
-    return checked.withColumn("failed_checks", failed).drop("problem", "header", "_failed_in_cells")
 
 
 def fullest_listings(contests: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from slatewise.operators.frames import long_form, measure_columns, present
 from slatewise.operators.inference.significance import SIGNIFICANCE_LEVEL, SMALLEST_P_VALUE
 from slatewise.operators.ordered import PIECE, OrderedGroups, accumulate
 from slatewise.operators.quantiles import count_values, quantile
-from slatewise.workspace import materialize
+from slatewise.workspace import materialize, reusable
 
 # The population stability index from which drift is moderate, and significant.
 MODERATE_PSI = 0.1
@@ -31,17 +31,14 @@ def _edges(bins: int, count: str) -> Column:
 
 def _with_bin(cells: DataFrame, bins: int) -> DataFrame:
     """Add the left-closed ``bin`` of ``value`` among ``edges``. The last edge is inside; beyond them is null."""
-    value = F.col("value")
-    passed = F.when(value.between(F.get("edges", 0), F.try_element_at("edges", F.lit(-1))), 0)
-    for index in range(1, bins):
-        passed += holds(value >= F.get("edges", index)).cast("int")
-    return cells.withColumn("bin", F.when(passed > F.size("edges") - 2, F.size("edges") - 2).otherwise(passed))
+    passed = " + ".join(f"if(value >= get(edges, {index}), 1, 0)" for index in range(1, bins + 1))
+    is_inside = "value between get(edges, 0) and try_element_at(edges, -1)"
+    return cells.withColumn("bin", F.expr(f"if({is_inside}, least({passed}, size(edges) - 2), null)"))
 
 
-def _shares(bins: int, weight: Column) -> Column:
+def _shares(bins: int, weight: str) -> Column:
     """Aggregate: each bin's share of the weight. Values in no bin still count in the total."""
-    in_bins = [F.sum(F.when(F.col("bin") == index, weight).otherwise(0)) for index in range(bins)]
-    return F.array(*[F.try_divide(in_bin, F.sum(weight)) for in_bin in in_bins])
+    return F.array(*[F.expr(f"try_divide(sum(if(bin = {n}, {weight}, 0)), sum({weight}))") for n in range(bins)])
 
 
 def _psi(expected: Column, actual: Column) -> Column:
@@ -60,13 +57,18 @@ def interpret(psi: Column) -> Column:
     )
 
 
+def alert_level(psi: Column, drifted: Column) -> Column:
+    """Critical for a significant index, a warning for any other drift, and otherwise null."""
+    return F.when(psi >= SIGNIFICANT_PSI, "critical").when(drifted, "warning")
+
+
 def fit_baseline(df: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
     """One row per column that has values: its bin ``edges`` and the ``shares`` of the bins."""
-    counts, _ = materialize(count_values(long_form(df, columns), ["column_name"]))
+    counts = reusable(count_values(long_form(df, columns), ["column_name"]))
     ranked = accumulate(counts, ["column_name"], ["value"], ["n"])
     edges = ranked.groupBy("column_name").agg(_edges(bins, "n").alias("edges"))
     binned = _with_bin(counts.join(F.broadcast(edges), "column_name"), bins)
-    return binned.groupBy("column_name", "edges").agg(_shares(bins, F.col("n")).alias("shares"))
+    return binned.groupBy("column_name", "edges").agg(_shares(bins, "n").alias("shares"))
 
 
 def stability(cells: DataFrame, baseline: DataFrame, by: Sequence[Column | str] = (), bins: int = BINS) -> DataFrame:
@@ -79,7 +81,7 @@ def stability(cells: DataFrame, baseline: DataFrame, by: Sequence[Column | str]
     measured = binned.groupBy("column_name", *by).agg(
         F.count("*").alias("n_values"),
         expected.alias("expected"),
-        _shares(bins, F.lit(1)).alias("actual"),
+        _shares(bins, "1").alias("actual"),
         F.avg(F.col("bin").isNull().cast("int")).alias("out_of_range_share"),
     )
     psi = F.col("psi")
@@ -111,7 +113,7 @@ def compare_cells(cells: DataFrame, keys: Sequence[str], bins: int = BINS) -> Da
         .agg(
             F.sum("old").alias("n_baseline"),
             F.sum("new").alias("n_current"),
-            _psi(_shares(bins, F.col("old")), _shares(bins, F.col("new"))).alias("psi"),
+            _psi(_shares(bins, "old"), _shares(bins, "new")).alias("psi"),
             F.max("ks_statistic").alias("ks_statistic"),
         )
     )

@@ -33,7 +33,10 @@ def blend_probabilities(members: Sequence[Column], weights: Sequence[float] | No
 
 
 def predict_together(
-    df: DataFrame, models: Sequence[Callable[[DataFrame], DataFrame]], output: str, weights: Sequence[float] | None = None
+    df: DataFrame,
+    models: Sequence[Callable[[DataFrame], DataFrame]],
+    output: str,
+    weights: Sequence[float] | None = None,
 ) -> DataFrame:
     """Apply models that each add the column ``output``, a number or a list of probabilities, and blend those."""
     inputs, members = df.columns, []

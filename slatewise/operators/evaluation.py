@@ -52,7 +52,8 @@ def _rows_where(condition) -> Column:
 
 def confusion_matrix(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` for every ``actual`` and ``predicted`` class, empty cells included."""
-    grid = _class_tables(df, by).withColumn("actual", F.explode("classes")).withColumn("predicted", F.explode("classes"))
+    tables = _class_tables(df, by)
+    grid = tables.withColumn("actual", F.explode("classes")).withColumn("predicted", F.explode("classes"))
     in_cell = _rows_where(lambda cell: (cell["actual"] == F.col("actual")) & (cell["predicted"] == F.col("predicted")))
     return grid.select(*by, "actual", "predicted", in_cell.alias("n_rows"))
 
@@ -72,10 +73,11 @@ def classification_report(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     }
     classes = Window.partitionBy(*by)
     n_rows = F.sum(support).over(classes)
+    figures = {name: F.col(f"class_{name}") for name in _CLASS_FIGURES}
     overall = (
         {"accuracy": F.sum(correct).over(classes) / n_rows}
-        | {f"macro_{name}": F.avg(f"class_{name}").over(classes) for name in _CLASS_FIGURES}
-        | {f"weighted_{name}": F.sum(support * F.col(f"class_{name}")).over(classes) / n_rows for name in _CLASS_FIGURES}
+        | {f"macro_{name}": F.avg(figure).over(classes) for name, figure in figures.items()}
+        | {f"weighted_{name}": F.sum(support * figure).over(classes) / n_rows for name, figure in figures.items()}
     )
     return (
         _class_tables(df, by)
@@ -185,7 +187,8 @@ def profit_curve(
     step = max(last, 1)
     nearest = F.least(F.greatest(F.rint(score * step), F.lit(0)), F.lit(last)).cast("int")
     reached = _binary(df).groupBy(*by, (nearest - (score < nearest / step).cast("int")).alias("threshold_no"))
-    counts = reached.agg(F.count_if(F.col("y_true") == 1).alias("ones"), F.count_if(F.col("y_true") == 0).alias("zeros"))
+    is_one = F.col("y_true") == 1
+    counts = reached.agg(F.count_if(is_one).alias("ones"), F.count_if(~is_one).alias("zeros"))
     grid = counts.select(*by, F.explode(F.sequence(F.lit(0), F.lit(last))).alias("threshold_no"))
     filled = union_all([counts, grid]).fillna(0, ["ones", "zeros"]).groupBy(*by, "threshold_no")
 

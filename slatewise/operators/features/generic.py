@@ -31,7 +31,8 @@ def add_datetime_parts(df: DataFrame) -> DataFrame:
 def add_ratios(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ratio of each column to every later one; null for a zero divisor."""
     values = {name: named(name).cast("double") for name in columns}
-    return df.withColumns({f"{a}_to_{b}_ratio": F.try_divide(values[a], values[b]) for a, b in combinations(columns, 2)})
+    ratios = {f"{a}_to_{b}_ratio": F.try_divide(values[a], values[b]) for a, b in combinations(columns, 2)}
+    return df.withColumns(ratios)
 
 
 def add_standing(df: DataFrame, columns: Sequence[str]) -> DataFrame:

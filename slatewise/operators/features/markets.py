@@ -53,9 +53,8 @@ def add_efficiency(df: DataFrame) -> DataFrame:
     if not has_columns(df, "implied_probability", "result"):
         return df
     probability, result = F.col("implied_probability"), F.col("result")
-    return df.withColumns(
-        {"prediction_correct": flag(called_correctly(probability, result)), "calibration_error": F.abs(probability - result)}
-    )
+    correct = flag(called_correctly(probability, result))
+    return df.withColumns({"prediction_correct": correct, "calibration_error": F.abs(probability - result)})
 
 
 def add_market_features(markets: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from slatewise.functions.numeric import all_of
-from slatewise.functions.text import named
+from slatewise.functions.text import quoted
 
 
 def _columns_of(df: DataFrame, *types: type) -> list[str]:
@@ -63,15 +63,16 @@ def matching(df: DataFrame, **wanted) -> DataFrame:
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make null the only way of being missing. Spark sorts NaN above every number and lets it poison sums."""
     floats = _columns_of(df, T.DoubleType, T.FloatType)
-    return df.withColumns({name: F.nanvl(named(name), F.lit(None)) for name in floats}) if floats else df
+    return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, null)") for name in floats}) if floats else df
 
 
 def long_form(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), as_type: str = "double") -> DataFrame:
     """One row of ``keep``, ``column_name`` and ``value`` for each cell of ``columns``."""
     if not columns:
         return df.select(*keep, F.lit("").alias("column_name"), F.lit(None).cast(as_type).alias("value")).limit(0)
-    cells = df.select(*keep, *[named(name).cast(as_type).alias(name) for name in columns])
-    return nan_to_null(cells.unpivot(list(keep), [named(name) for name in columns], "column_name", "value"))
+    kept, names = list(map(quoted, keep)), list(map(quoted, columns))
+    cells = df.selectExpr(*kept, *[f"cast({name} as {as_type}) as {name}" for name in names])
+    return nan_to_null(cells.unpivot(kept, None, "column_name", "value"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewise.functions.numeric import all_of
-from slatewise.functions.text import named
+from slatewise.functions.text import named, quoted
+from slatewise.operators.frames import aliased
 from slatewise.workspace import size_limit
 
 
@@ -30,11 +31,10 @@ def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
 
 
 def _row_per_key(df: DataFrame, keys: Sequence[str], choose, order: Sequence[Column | str], extras: dict) -> DataFrame:
-    others = [name for name in df.columns if name not in keys]
-    chosen = choose(F.struct(*map(named, others)), F.struct(*order)).alias("_row")
-    grouped = df.groupBy(*map(named, keys)).agg(chosen, *[extra.alias(name) for name, extra in extras.items()])
-    columns = [named(name) if name in keys else F.col("_row")[name].alias(name) for name in df.columns]
-    return grouped.select(*columns, *extras)
+    others = F.struct(*[quoted(name) for name in df.columns if name not in keys])
+    chosen = choose(others, F.struct(*order)).alias("_row")
+    grouped = df.groupBy(*map(quoted, keys)).agg(chosen, *aliased(extras))
+    return grouped.select("*", "_row.*").select(*map(quoted, df.columns), *extras)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Column) -> DataFrame:

@@ -7,19 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions.numeric import number, population_variance, sample_variance
-from slatewise.functions.text import named
-from slatewise.operators.frames import nan_to_null
+from slatewise.operators.frames import long_form
 
 
 @dataclass(frozen=True)
 class Moments:
     """The centre, spread and range of a column's non-null values. An undefined figure is ``None``."""
 
-    mean: float | None
-    sample_std: float | None
-    population_std: float | None
-    minimum: float | None
-    maximum: float | None
+    mean: float | None = None
+    sample_std: float | None = None
+    population_std: float | None = None
+    minimum: float | None = None
+    maximum: float | None = None
 
     def zscore(self, value: Column) -> Column:
         """Distance from the mean in sample deviations; null where the deviation is zero or undefined."""
@@ -27,13 +26,8 @@ class Moments:
 
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
-    if not columns:
-        return {}
-
-    def describe(name: str) -> Column:
-        value = named(name).cast("double")
-        spreads = F.sqrt(sample_variance(value)), F.sqrt(population_variance(value))
-        return F.array(F.avg(value), *spreads, F.min(value), F.max(value))
-
-    figures = nan_to_null(df).agg(*map(describe, columns)).first()
-    return {name: Moments(*values) for name, values in zip(columns, figures)}
+    value = F.col("value")
+    spreads = F.sqrt(sample_variance(value)), F.sqrt(population_variance(value))
+    figures = long_form(df, columns).groupBy("column_name").agg(F.avg(value), *spreads, F.min(value), F.max(value))
+    found = {name: Moments(*values) for name, *values in figures.collect()}
+    return {name: found.get(name, Moments()) for name in columns}

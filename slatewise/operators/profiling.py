@@ -10,8 +10,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatewise.functions.numeric import DECIMALS, NOISE, holds, sum_of
-from slatewise.functions.text import named
+from slatewise.functions.numeric import DECIMALS, NOISE, holds
+from slatewise.functions.text import named, quoted
 from slatewise.operators.frames import (
     aliased,
     datetime_columns,
@@ -55,9 +55,9 @@ def _percent(part: Column, whole: Column) -> Column:
 
 
 def _overview(df: DataFrame) -> DataFrame:
-    gaps = sum_of(named(name).isNull().cast("int") for name in df.columns)
-    rows = nan_to_null(df).groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))
-    rows = rows.select("_copies", gaps.alias("_gaps"))
+    columns = list(map(quoted, df.columns))
+    gaps = F.expr(" + ".join(f"int({name} is null)" for name in columns))
+    rows = nan_to_null(df).groupBy(*columns).agg(F.count("*").alias("_copies")).select("_copies", gaps.alias("_gaps"))
 
     def total(per_row: Column) -> Column:
         return F.coalesce(F.sum(F.col("_copies") * per_row.cast("int")), F.lit(0))
@@ -84,23 +84,22 @@ def overview(tables: Tables) -> DataFrame:
 
 
 def _missing(df: DataFrame) -> DataFrame:
-    gaps = [
-        F.struct(F.lit(name).alias("column_name"), F.count_if(named(name).isNull()).alias("n_missing"))
-        for name in df.columns
-    ]
-    counted = nan_to_null(df).agg(F.count("*").alias("n_rows"), F.array(*gaps).alias("gaps"))
-    in_all = F.aggregate("gaps.n_missing", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    return (
-        counted.select("n_rows", in_all.alias("dataset_missing"), F.inline("gaps"))
-        .where(F.col("n_missing") > 0)
-        .withColumn("missing_pct", _percent(F.col("n_missing"), F.col("n_rows")))
-        .select("column_name", "n_missing", "missing_pct", "dataset_missing")
-    )
+    gaps = ", ".join(f"count_if({quoted(name)} is null)" for name in df.columns)
+    counted = nan_to_null(df).selectExpr("count(*) as n_rows", f"array({gaps}) as n_missing")
+    return counted.withColumn("column_name", F.lit(df.columns))
 
 
 def missing_values(tables: Tables) -> DataFrame:
     """The columns that have missing cells, with their count and percentage and the table's total."""
-    return union_labelled({name: _missing(df) for name, df in tables.items()}, "dataset")
+    in_all = F.aggregate("n_missing", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return (
+        union_labelled({name: _missing(df) for name, df in tables.items()}, "dataset")
+        .withColumn("dataset_missing", in_all)
+        .select("dataset", "n_rows", "dataset_missing", F.inline(F.arrays_zip("column_name", "n_missing")))
+        .where(F.col("n_missing") > 0)
+        .withColumn("missing_pct", _percent(F.col("n_missing"), F.col("n_rows")))
+        .select(*COLUMN, "n_missing", "missing_pct", "dataset_missing")
+    )
 
 
 def numeric_distributions(tables: Tables) -> DataFrame:
@@ -189,11 +188,9 @@ def categorical_summary(tables: Tables, top: int = 10) -> DataFrame:
 
 def _value_pairs(df: DataFrame, first_pair: int) -> DataFrame:
     """Each row once per pair of measures that it has both of. Pairs are numbered, which keeps the grouping cheap."""
-    pairs = [
-        F.struct(F.lit(pair).alias("pair"), named(x).cast("double").alias("x"), named(y).cast("double").alias("y"))
-        for pair, (x, y) in enumerate(combinations(measure_columns(df), 2), first_pair)
-    ]
-    return nan_to_null(df).select(F.inline(F.array(*pairs).cast("array<struct<pair int, x double, y double>>"))).dropna()
+    pairs = enumerate(combinations(map(quoted, measure_columns(df)), 2), first_pair)
+    cells = ", ".join(f"({pair}, double({x}), double({y}))" for pair, (x, y) in pairs)
+    return df.select(F.inline(F.expr(f"array({cells})").cast("array<struct<pair int, x double, y double>>"))).dropna()
 
 
 def correlations(tables: Tables) -> DataFrame:

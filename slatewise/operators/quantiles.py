@@ -28,11 +28,9 @@ def distribution(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantile(probability: float, count: str = "n") -> Column:
     """Aggregate over a ``distribution``: its linearly interpolated quantile."""
-    position = (F.col(f"{count}_total") - 1) * probability
-    lower, upper = (
-        F.min(F.when(F.col(f"{count}_so_far") > rank, F.col("value"))) for rank in (F.floor(position), F.ceil(position))
-    )
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * F.max(position - F.floor(position)))
+    position = f"({count}_total - 1) * double({probability})"
+    lower, upper = (f"min(if({count}_so_far > {nearest}({position}), value, null))" for nearest in ("floor", "ceil"))
+    return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * max({position} % 1))")
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, list]:

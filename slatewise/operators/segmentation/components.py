@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     Every node merges into the neighbour with the lowest hash, which shrinks any graph, long chains included, by a
     constant factor. Once no more than ``localGraphEdges`` edges remain, one task finishes.
     """
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     edges, n_edges = materialize(ordered.distinct())
     if n_edges <= size_limit(edges.sparkSession, "localGraphEdges"):
         return materialize(edges.groupBy().applyInPandas(_solve_in_memory, edges.toDF("node", "component").schema))[0]

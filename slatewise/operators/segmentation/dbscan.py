@@ -47,7 +47,8 @@ class _Grid:
         return F.array(*[F.floor(F.col(axis) / side * float(_SPLIT**level)) for axis in self.axes])
 
     def bounds(self) -> list[Column]:
-        return [edge(axis).alias(f"{axis}_{name}") for axis in self.axes for name, edge in (("lo", F.min), ("hi", F.max))]
+        edges = {"lo": F.min, "hi": F.max}
+        return [edge(axis).alias(f"{axis}_{name}") for axis in self.axes for name, edge in edges.items()]
 
     def points_touch(self) -> Column:
         return squared_length(F.col(axis) - F.col(f"{axis}_b") for axis in self.axes) <= self.eps**2
@@ -86,7 +87,7 @@ class _Grid:
 
 
 def _link_cells(grid: _Grid, core: DataFrame, nearby: DataFrame) -> DataFrame:
-    """Every ``cell`` that has core points, with the ``lowest_id`` among them and the ``component`` it is linked into."""
+    """Every ``cell`` that has core points, with the ``lowest_id`` among them and its ``component``."""
     cells = grid.boxes(core, 0, F.min("id").alias("lowest_id"))
     pairs = nearby.toDF("box", "box_b").where("box < box_b").join(cells, "box").join(_as_partner(cells), "box_b")
     pairs = pairs.where(grid.boxes_may_touch()).withColumnsRenamed({"lowest_id": "a", "lowest_id_b": "b"})

@@ -58,7 +58,8 @@ def _distance_sums(labelled: DataFrame, axes: Sequence[str], anchors: pa.Table,
                     sums = {}
         yield from emit(sums, shared.value)
 
-    return labelled.mapInArrow(scan, "anchor long, own string, labelling long, label string, members double, sum double")
+    schema = "anchor long, own string, labelling long, label string, members double, sum double"
+    return labelled.mapInArrow(scan, schema)
 
 
 def _anchor_silhouettes(labelled: DataFrame, axes: Sequence[str], anchors: DataFrame, n_labellings: int) -> DataFrame:

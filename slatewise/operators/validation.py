@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slatewise.functions.numeric import number, ratio_or_zero
-from slatewise.functions.text import named
+from slatewise.functions.text import named, quoted
 from slatewise.operators.frames import nan_to_null, present
 
 # A failed error makes the table invalid; a failed warning does not.
@@ -71,40 +70,38 @@ PRESET_RULES = {
 }
 
 
-def _outcome(check: str, column: str, observed: Column, passed: Column) -> Column:
-    return F.struct(
-        F.lit(check).alias("check_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(SEVERITIES[check]).alias("severity"),
-        observed.cast("double").alias("observed"),
-        passed.alias("passed"),
-    )
-
-
-def _checks(df: DataFrame, rules: TableRules) -> Iterator[Column]:
+def _checks(df: DataFrame, rules: TableRules) -> Iterator[tuple[str, str, Column, Column]]:
+    """The name, column, observed figure and outcome of every check."""
     n_rows = F.count("*")
     absent = F.lit(len(set(rules.required_columns) - set(df.columns)))
-    yield _outcome("required_columns", WHOLE_TABLE, absent, absent == 0)
-    yield _outcome("min_rows", WHOLE_TABLE, n_rows, n_rows >= rules.min_rows)
+    yield "required_columns", WHOLE_TABLE, absent, absent == 0
+    yield "min_rows", WHOLE_TABLE, n_rows, n_rows >= rules.min_rows
     for name in present(df, rules.column_types):
         fits = isinstance(df.schema[name].dataType, _KINDS.get(rules.column_types[name], T.DataType))
-        yield _outcome("column_type", name, number(None), F.lit(fits))
+        yield "column_type", name, F.lit(None), F.lit(fits)
     for name in rules.unique_columns:
         surplus = n_rows - F.count_distinct(F.struct(named(name))) if name in df.columns else F.lit(0)
-        yield _outcome("unique", name, surplus, surplus == 0)
+        yield "unique", name, surplus, surplus == 0
     for name in present(df, rules.value_ranges):
         outside = F.count_if(~named(name).try_cast("double").between(*rules.value_ranges[name]))
-        yield _outcome("value_range", name, outside, outside == 0)
+        yield "value_range", name, outside, outside == 0
     for name in df.columns:
-        percentage = ratio_or_zero(100.0 * (n_rows - F.count(named(name))), n_rows)
-        yield _outcome("null_percentage", name, percentage, percentage <= rules.max_null_percentage)
+        percentage = F.expr(f"100 * count_if({quoted(name)} is null) / greatest(count(*), 1)")
+        yield "null_percentage", name, percentage, percentage <= rules.max_null_percentage
 
 
 def validate(df: DataFrame, rules: TableRules) -> DataFrame:
     """One row per check, with what was observed, whether it passed, and whether the table as a whole ``is_valid``."""
-    outcomes = nan_to_null(df).agg(F.array(*_checks(df, rules)).alias("checks"))
+    checks, columns, observed, passed = map(list, zip(*_checks(df, rules)))
+    outcomes = F.arrays_zip(
+        F.lit(checks).alias("check_name"),
+        F.lit(columns).alias("column_name"),
+        F.lit([SEVERITIES[check] for check in checks]).alias("severity"),
+        F.array(observed).cast("array<double>").alias("observed"),
+        F.array(passed).alias("passed"),
+    )
     is_valid = F.forall("checks", lambda check: check["passed"] | (check["severity"] != "error"))
-    return outcomes.select(F.inline("checks"), is_valid.alias("is_valid"))
+    return nan_to_null(df).agg(outcomes.alias("checks")).select(F.inline("checks"), is_valid.alias("is_valid"))
 
 
 def issues(checks: DataFrame) -> DataFrame:

@@ -71,10 +71,11 @@ def eval_profit_curve(
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline metrics of all deployed models side by side, ranked within each task."""
+    answered = _predictions(spark, data_dir, "market").dropna(subset="y_pred")
     measured = [
         (evaluation.regression_errors(_predictions(spark, data_dir, "performance"), _MODEL), ["r2"]),
         (evaluation.classification_scores(_predictions(spark, data_dir, "risk", "market"), _MODEL), ["accuracy", "f1"]),
-        (evaluation.probability_scores(_predictions(spark, data_dir, "market").dropna(subset="y_pred"), _MODEL), ["roc_auc"]),
+        (evaluation.probability_scores(answered, _MODEL), ["roc_auc"]),
     ]
     figures = union_all(df.unpivot(_MODEL, metrics, "metric", "metric_value") for df, metrics in measured).dropna()
     best_first = Window.partitionBy("task", "metric").orderBy(F.round("metric_value", DECIMALS).desc(), "model")

@@ -41,7 +41,9 @@ def _results(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_distinct(spark, data_dir, "user_entries", "user_id", "total_score", "payout", *columns)
 
 
-def player_features(spark: SparkSession, data_dir: str, *, windows: Sequence[int] = players.ROLLING_WINDOWS) -> DataFrame:
+def player_features(
+    spark: SparkSession, data_dir: str, *, windows: Sequence[int] = players.ROLLING_WINDOWS
+) -> DataFrame:
     """Rolling form, consistency, trend, value for salary and percentile ranks for every game line."""
     lines = _game_lines(spark, data_dir)
     return _added(players.add_player_features(lines, _GAME_ORDER, windows), lines, "line_id", "player_id")
@@ -74,7 +76,8 @@ def lineup_value_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_wager_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total what each user staked and won, from entries and contest fees, and assign an account tier."""
     entries = read_distinct(spark, data_dir, "user_entries", "user_id", "contest_id", "payout")
-    return users.wager_tiers(read_table(spark, data_dir, "user_profiles"), entries, read_table(spark, data_dir, "contests"))
+    profiles, contests = (read_table(spark, data_dir, name) for name in ("user_profiles", "contests"))
+    return users.wager_tiers(profiles, entries, contests)
 
 
 def scale_entry_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -20,6 +20,9 @@ from slatewise.sources.versions import publish
 from slatewise.workspace import map_concurrently, output_folder, reusable
 
 _TREE_MODELS = (PerformanceModel, RiskModel)
+_FOLD_SCHEMA = (
+    "model string, fold int, n_samples bigint, n_fold bigint, fold_score double, cv_score double, cv_std double"
+)
 
 
 def _train(spark: SparkSession, data_dir: str, model_dir: str | None, kind: type[Model], **settings) -> DataFrame:
@@ -71,11 +74,12 @@ def cross_validate_models(spark: SparkSession, data_dir: str, *, folds: int = 5)
 
     def validate(kind: type[Model]) -> list[tuple]:
         result = cross_validate(kind, kind.usable_rows(training_table(spark, data_dir, kind)), folds)
-        per_fold = enumerate(zip(result.sizes, result.scores))
-        return [(kind.name, fold, sum(result.sizes), *figures, result.score, result.spread) for fold, figures in per_fold]
+        return [
+            (kind.name, fold, sum(result.sizes), size, score, result.score, result.spread)
+            for fold, (size, score) in enumerate(zip(result.sizes, result.scores))
+        ]
 
-    schema = "model string, fold int, n_samples bigint, n_fold bigint, fold_score double, cv_score double, cv_std double"
-    return literal_table(spark, sum(map_concurrently(spark, validate, _TREE_MODELS), []), schema)
+    return literal_table(spark, sum(map_concurrently(spark, validate, _TREE_MODELS), []), _FOLD_SCHEMA)
 
 
 def feature_importances(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slatewise.models import upkeep
 from slatewise.models.features import MARKET_PRICES
 from slatewise.models.training import MODELS, open_registry, train, training_table
 from slatewise.operators import alerts, drift
-from slatewise.operators.frames import literal_table, long_form, union_labelled
-from slatewise.operators.keyed import last_per_key
+from slatewise.operators.frames import long_form, union_labelled
 from slatewise.sources.requests import answerable, performance_requests, risk_requests
 from slatewise.sources.tables import read_distinct, read_table
 from slatewise.sources.versions import append_unseen, publish
@@ -26,10 +26,6 @@ def _is_before(time: str, day: str) -> Column:
     return F.col(time) < F.lit(day).cast("timestamp_ntz")
 
 
-def _alert_level(drifted: Column) -> Column:
-    return F.when(F.col("psi") >= drift.SIGNIFICANT_PSI, "critical").when(drifted, "warning")
-
-
 def data_drift_report(
     spark: SparkSession, data_dir: str, *, baseline_end: str = BASELINE_END, output_dir: str | None = None
 ) -> DataFrame:
@@ -40,7 +36,8 @@ def data_drift_report(
         ("market_odds", "timestamp", (*MARKET_PRICES, "result")),
     ):
         rows = read_distinct(spark, data_dir, name, time, *figures)
-        cells[name] = long_form(rows.withColumn("is_baseline", _is_before(time, baseline_end)), figures, ["is_baseline"])
+        sided = rows.withColumn("is_baseline", _is_before(time, baseline_end))
+        cells[name] = long_form(sided, figures, keep=["is_baseline"])
     compared = drift.compare_cells(union_labelled(cells, "dataset"), ["dataset", "column_name"])
     report = publish(compared, f"{folder}/drift_report")
     publish(drift.summarize(report, ["dataset"]), f"{folder}/drift_summary")
@@ -57,9 +54,11 @@ def monthly_drift_alerts(
     baseline = drift.fit_baseline(entries.where(in_baseline), _ENTRY_FIGURES)
     months = drift.stability(long_form(later, _ENTRY_FIGURES, keep=["month_start"]), baseline, ["month_start"])
     shown = ("column_name", "month_start", "n_values", "psi", "out_of_range_share", "interpretation")
-    months, _ = materialize(months.select(*shown, _alert_level(F.col("drifted")).alias("alert_level")))
+    level = drift.alert_level(F.col("psi"), F.col("drifted"))
+    months, _ = materialize(months.select(*shown, level.alias("alert_level")))
 
-    message = F.format_string("%s in %s during %s", "interpretation", "column_name", F.date_format("month_start", "y-MM"))
+    month = F.date_format("month_start", "yyyy-MM")
+    message = F.format_string("%s in %s during %s", "interpretation", "column_name", month)
     raised = alerts.raise_alerts(months, "monthly_drift", ["column_name", "month_start"], F.col("alert_level"), message)
     append_unseen(raised, f"{output_folder(spark, output_dir)}/alerts", "alert_id")
     return months
@@ -90,20 +89,15 @@ def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feature_drift(spark: SparkSession, data_dir: str, baseline_end: str) -> DataFrame:
-    """Each model's features as it is being asked about them, against those that it learns from."""
-    requests = read_table(spark, data_dir, "api_requests")
-    markets, in_baseline = read_distinct(spark, data_dir, "market_odds"), _is_before("timestamp", baseline_end)
+    """Players and users are compared with the logged requests about them, and later markets with earlier ones."""
+    requests, in_baseline = read_table(spark, data_dir, "api_requests"), _is_before("timestamp", baseline_end)
+    tables = {kind.table: training_table(spark, data_dir, kind) for kind in MODELS}
     asked = {
         "players": answerable(performance_requests(requests)).distinct(),
         "user_profiles": answerable(risk_requests(requests)).distinct(),
-        "market_odds": markets.where(~in_baseline),
+        "market_odds": tables["market_odds"].where(~in_baseline),
     }
-    cells = {}
-    for kind in MODELS:
-        known = markets.where(in_baseline) if kind.table == "market_odds" else training_table(spark, data_dir, kind)
-        numeric = [name for name in kind.features if name != "market_type"]
-        cells[kind.name] = drift.paired_cells(known, asked[kind.table], numeric)
-    return drift.compare_cells(union_labelled(cells, "model"), ["model", "column_name"])
+    return upkeep.feature_drift(tables | {"market_odds": tables["market_odds"].where(in_baseline)}, asked)
 
 
 def monitor_and_retrain(
@@ -122,44 +116,12 @@ def monitor_and_retrain(
     """
     folder, registry = output_folder(spark, output_dir), open_registry(spark, model_dir)
     features = publish(_feature_drift(spark, data_dir, baseline_end), f"{folder}/feature_drift")
-    accuracy = performance_drift(spark, data_dir).where(F.col("model") == deployed).drop("model")
-    days = publish(accuracy.replace(_LOGGED_TASKS, subset="task").withColumnRenamed("task", "model"), f"{folder}/accuracy")
-
-    on_features = alerts.raise_alerts(
-        features,
-        "feature_drift",
-        ["model", "column_name", "n_baseline", "n_current"],
-        _alert_level(F.col("drifted")),
-        F.format_string("The %s sent to %s has drifted from its training data", "column_name", "model"),
-    )
-    on_accuracy = alerts.raise_alerts(
-        days,
-        "performance_drift",
-        ["model", "scored_date"],
-        F.when(F.col("degraded"), "critical"),
-        F.format_string("The accuracy of %s fell to %.3f on %s", "model", "accuracy", F.col("scored_date").cast("string")),
-    )
-    append_unseen(on_features.unionByName(on_accuracy), f"{folder}/alerts", "alert_id")
-
-    saved = registry.available()
-    latest_day = last_per_key(days, ["model"], ["scored_date"], degraded_days=F.count_if("degraded"))
-    reason = (
-        F.when(~F.col("is_saved"), "no saved model")
-        .when(F.col("degraded"), "accuracy degraded")
-        .when(F.col("overall_drift"), "feature drift")
-    )
-    findings = (
-        literal_table(spark, [(kind.name, kind.name in saved) for kind in MODELS], "model string, is_saved boolean")
-        .join(drift.summarize(features, ["model"]), "model", "left")
-        .join(latest_day, "model", "left")
-        .select("model", "columns_checked", "columns_drifted", "degraded_days", reason.alias("reason"))
-        .fillna(0)
-        .withColumn("retrained", F.col("reason").isNotNull())
-    )
+    days = performance_drift(spark, data_dir).where(F.col("model") == deployed).withColumn("model", F.col("task"))
+    days = publish(days.replace(_LOGGED_TASKS, subset="model"), f"{folder}/daily_accuracy")
+    append_unseen(upkeep.upkeep_alerts(features, days), f"{folder}/alerts", "alert_id")
+
+    findings = upkeep.assess(features, days, registry.available()).withColumn("retrained", F.col("reason").isNotNull())
     stale = {row.model for row in findings.where("retrained").collect()}
-    map_concurrently(
-        spark,
-        lambda kind: train(kind, training_table(spark, data_dir, kind), registry),
-        [kind for kind in MODELS if kind.name in stale],
-    )
+    due = [kind for kind in MODELS if kind.name in stale]
+    map_concurrently(spark, lambda kind: train(kind, training_table(spark, data_dir, kind), registry), due)
     return findings.join(registry.listing(), "model")

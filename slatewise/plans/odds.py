@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from slatewise.operators import bookmakers
 from slatewise.operators.features.markets import add_market_features
-from slatewise.operators.keyed import last_per_key, lookup
 from slatewise.sources.feeds import odds
 from slatewise.sources.feeds.payloads import latest
 from slatewise.sources.tables import read_distinct, read_table
@@ -28,45 +27,14 @@ def feed_scores(spark: SparkSession, data_dir: str, *, sport: str | None = None)
 def odds_feed_closing_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last price quoted before each event, with the line movement and closing-line value between."""
     quotes = odds.quotes(read_distinct(spark, data_dir, "feed_payloads"), before_start=True)
-    quote = F.struct(*odds.QUOTE_ORDER, "price", "point")
-    ends = quotes.groupBy(*odds.QUOTE_KEY).agg(
-        F.count("*").alias("quotes"),
-        F.min(quote)["price"].alias("opening_odds"),
-        F.max(quote)["price"].alias("closing_odds"),
-        F.min(quote)["point"].alias("opening_line"),
-        F.max(quote)["point"].alias("closing_line"),
-    )
+    ends = bookmakers.opening_and_closing(quotes, odds.QUOTE_KEY, odds.QUOTE_ORDER)
     features = ("line_movement", "implied_probability", "clv", "beat_closing_line")
     return add_market_features(ends).select(*ends.columns, *features)
 
 
-def _team_results(payloads: DataFrame) -> DataFrame:
-    """``result`` 1 or 0 for each team, as ``selection``, of every event whose latest record shows a winner."""
-
-    def magnitude(score: str) -> Column:
-        digits = F.regexp_extract(score, r"\A0*([0-9]+)\z", 1)
-        return F.when(digits != "", F.struct(F.length(digits).alias("length"), digits.alias("digits")))
-
-    home, away = magnitude("home_score"), magnitude("away_score")
-    sides = [
-        F.struct(F.col(team).alias("selection"), won.cast("int").alias("result"))
-        for team, won in (("home_team", home > away), ("away_team", home < away))
-    ]
-    decided = latest(odds.scores(payloads), ["event_id"]).where(F.col("completed") & (home != away))
-    return decided.select("event_id", F.inline(F.array(*sides)))
-
-
 def bookmaker_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle the closing moneyline prices against the final scores, and measure each bookmaker by them."""
     payloads = read_table(spark, data_dir, "feed_payloads")
-    closing = last_per_key(odds.quotes(payloads, "h2h", before_start=True), odds.QUOTE_KEY, odds.QUOTE_ORDER)
-    settled = lookup(closing, _team_results(payloads), ["event_id", "selection"], "inner")
-    return (
-        add_market_features(settled.withColumnRenamed("price", "closing_odds"))
-        .groupBy("bookmaker")
-        .agg(
-            F.count("*").alias("quotes"),
-            F.avg("prediction_correct").alias("accuracy"),
-            F.avg("calibration_error").alias("mean_calibration_error"),
-        )
-    )
+    quotes = odds.quotes(payloads, "h2h", before_start=True)
+    prices = bookmakers.opening_and_closing(quotes, odds.QUOTE_KEY, odds.QUOTE_ORDER)
+    return bookmakers.efficiency(prices, bookmakers.team_results(latest(odds.scores(payloads), ["event_id"])))

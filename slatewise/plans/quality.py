@@ -19,19 +19,28 @@ def _publish_survivors(kept: DataFrame, n_before: int, path: str, **figures) ->
     return written
 
 
-def validate_datasets(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Check players, profiles and contests against the house rules. Also writes the issues and a summary of each."""
-    folder = output_folder(spark, output_dir)
+def _preset_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     per_table = {
         name: validation.validate(read_raw(spark, data_dir, name), rules)
         for name, rules in validation.PRESET_RULES.items()
     }
-    checks = publish(union_labelled(per_table, "dataset"), f"{folder}/validation_checks")
-    publish(validation.issues(checks), f"{folder}/validation_issues")
-    publish(validation.summarize(checks, ["dataset"]), f"{folder}/validation_summary")
+    return union_labelled(per_table, "dataset")
+
+
+def validate_datasets(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Check players, profiles and contests against the house rules. Also writes the issues and a summary of each."""
+    folder = output_folder(spark, output_dir)
+    checks = publish(_preset_checks(spark, data_dir), f"{folder}/validation_checks")
+    digests = {"issues": validation.issues(checks), "summary": validation.summarize(checks, ["dataset"])}
+    map_concurrently(spark, lambda name: publish(digests[name], f"{folder}/validation_{name}"), digests)
     return checks
 
 
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether players, profiles and contests are valid, in one line each and without writing anything."""
+    return validation.summarize(_preset_checks(spark, data_dir), ["dataset"])
+
+
 def clean_players(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Clean the player sheet. A column too sparse to keep is left out of the written table, and returned as null."""
     players = read_raw(spark, data_dir, "players")

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatewise.functions.numeric import DECIMALS
+from slatewise.operators import racing
 from slatewise.operators.frames import matching, union_labelled
-from slatewise.operators.keyed import lookup, top_per_key
-from slatewise.operators.ordered import with_positions
 from slatewise.sources.feeds import race
 from slatewise.sources.tables import read_distinct, read_table
 from slatewise.sources.versions import publish
@@ -22,12 +20,21 @@ def feed_race_calendar(spark: SparkSession, data_dir: str, *, year: int = 2025)
     return race.calendar(read_table(spark, data_dir, "feed_payloads"), year)
 
 
+def feed_race_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    meeting_key: int | None = None,
+    session_type: str | None = None,
+    year: int | None = None,
+) -> DataFrame:
+    """The practice, qualifying and race sessions of every meeting."""
+    return _current(spark, data_dir, "sessions", meeting_key=meeting_key, session_type=session_type, year=year)
+
+
 def feed_race_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry list of every session, with the size of each team and a mark on the latest session."""
-    entrants = reusable(_current(spark, data_dir, "drivers"))
-    teams = entrants.dropna(subset="team_name").groupBy("session_key", "team_name").agg(F.count("*").alias("team_size"))
-    is_latest = F.col("session_key") == entrants.select(F.max("session_key")).scalar()
-    return lookup(entrants, teams, ["session_key", "team_name"]).withColumn("is_latest_session", is_latest)
+    return racing.entry_lists(_current(spark, data_dir, "drivers"))
 
 
 def feed_race_laps(
@@ -39,7 +46,8 @@ def feed_race_laps(
     lap_number: int | None = None,
 ) -> DataFrame:
     """One typed row per lap from overlapping polls, with later corrections applied."""
-    return _current(spark, data_dir, "laps", session_key=session_key, driver_number=driver_number, lap_number=lap_number)
+    laps = _current(spark, data_dir, "laps")
+    return matching(laps, session_key=session_key, driver_number=driver_number, lap_number=lap_number)
 
 
 def feed_race_telemetry(
@@ -51,31 +59,17 @@ def feed_race_telemetry(
 
 def race_lap_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field of every session ranked by mean lap time, fastest first."""
-    pace = (
-        _current(spark, data_dir, "laps")
-        .dropna(subset="lap_duration")
-        .groupBy("session_key", "driver_number")
-        .agg(F.count("*").alias("laps"), F.avg("lap_duration").alias("avg_lap_duration"))
-        .withColumn("rounded", F.round("avg_lap_duration", DECIMALS))
-    )
-    ranked = with_positions(pace, ["session_key"], ["rounded", "driver_number"], "pace_rank").drop("rounded")
-    return ranked.withColumn("pace_rank", (F.col("pace_rank") + 1).cast("int"))
+    return racing.lap_pace(_current(spark, data_dir, "laps"))
 
 
 def race_tyre_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each session's stints were run on each tyre compound."""
-    stints = _current(spark, data_dir, "stints").dropna(subset="compound")
-    usage = reusable(stints.groupBy("session_key", "compound").agg(F.count("*").alias("stints")))
-    totals = usage.groupBy("session_key").agg(F.sum("stints").alias("in_session"))
-    shares = lookup(usage, totals, ["session_key"]).withColumn("stint_share", F.col("stints") / F.col("in_session"))
-    return shares.drop("in_session")
+    return racing.tyre_usage(_current(spark, data_dir, "stints"))
 
 
 def race_recent_weather(spark: SparkSession, data_dir: str, *, readings: int = 20) -> DataFrame:
     """The last weather readings of every session, newest first."""
-    weather = _current(spark, data_dir, "weather")
-    recent = top_per_key(weather, ["session_key"], [F.desc("date")], readings, "recency")
-    return recent.select("session_key", "recency", *weather.drop("session_key").columns)
+    return racing.recent_weather(_current(spark, data_dir, "weather"), readings)
 
 
 def race_session_bundle(
@@ -98,7 +92,9 @@ def race_session_bundle(
         bundle = {name: table.join(sessions, "session_key", "semi") for name, table in bundle.items()}
 
     def write(name: str) -> DataFrame:
-        return publish(bundle[name].sortWithinPartitions("session_key"), f"{folder}/race_{name}").select("session_key")
+        key = race.RECORD_KEYS[race.BUNDLE_ENDPOINTS[name]]
+        in_order = bundle[name].repartitionByRange(*key).sortWithinPartitions(*key)
+        return publish(in_order, f"{folder}/race_{name}").select("session_key")
 
     written = union_labelled(dict(zip(bundle, map_concurrently(spark, write, bundle))), "table")
     counts = written.groupBy("session_key").agg(*[F.count_if(F.col("table") == name).alias(name) for name in bundle])

@@ -65,6 +65,12 @@ def segment_users_dbscan(
     return labelled.select(F.col("id").alias("user_id"), "segment", "is_core")
 
 
+def account_tier_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the users of each account tier look like: their number, and the mean and spread of every figure."""
+    profiles = read_table(spark, data_dir, "user_profiles").dropna(subset="account_tier")
+    return describe_segments(profiles, "account_tier", measure_columns(profiles))
+
+
 def segment_quality_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the account tiers that staff assign separate the users."""
     profiles = read_table(spark, data_dir, "user_profiles")

@@ -1,5 +1,6 @@
 WITH observations AS (
-    SELECT DISTINCT * FROM experiment_metrics WHERE NOT isnan(metric_value) AND metric = 'conversion' AND arm IS NOT NULL
+    SELECT DISTINCT * FROM experiment_metrics
+    WHERE NOT isnan(metric_value) AND metric = 'conversion' AND arm IS NOT NULL
 ), cells AS (
     SELECT experiment_id, arm, metric_value, coalesce(n, 0) AS observed,
         in_arm * with_value / sum(n) OVER (PARTITION BY experiment_id) AS expected
@@ -7,7 +8,8 @@ WITH observations AS (
     NATURAL JOIN (SELECT experiment_id, metric_value, count(*) AS with_value FROM observations GROUP BY ALL)
     NATURAL LEFT JOIN (SELECT experiment_id, arm, metric_value, count(*) AS n FROM observations GROUP BY ALL)
 ), tested AS (
-    SELECT experiment_id, sum(observed)::BIGINT AS n_values, count(DISTINCT arm) AS r, count(DISTINCT metric_value) AS c,
+    SELECT experiment_id, sum(observed)::BIGINT AS n_values,
+        count(DISTINCT arm) AS r, count(DISTINCT metric_value) AS c,
         ((r - 1) * (c - 1))::INT AS degrees_of_freedom,
         if(
             degrees_of_freedom = 1,

@@ -16,7 +16,9 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'user_profiles' AS dataset, *
-    FROM (SELECT COLUMNS(* EXCLUDE (user_id, username, join_date, last_active, account_tier))::DOUBLE FROM user_profiles)
+    FROM (
+        SELECT COLUMNS(* EXCLUDE (user_id, username, join_date, last_active, account_tier))::DOUBLE FROM user_profiles
+    )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), binned AS (
     SELECT dataset, column_name, min(cell) OVER same_column AS column_min, max(cell) OVER same_column AS column_max,

@@ -24,7 +24,8 @@ WITH cells AS (
     GROUP BY ALL
 )
 SELECT dataset, column_name, row_number() OVER (same_column ORDER BY n_rows DESC, top_value)::INT AS place,
-    top_value, n_rows, count(top_value) OVER same_column AS n_unique, (sum(n_null) OVER same_column)::BIGINT AS null_count
+    top_value, n_rows, count(top_value) OVER same_column AS n_unique,
+    (sum(n_null) OVER same_column)::BIGINT AS null_count
 FROM counted
 WINDOW same_column AS (PARTITION BY dataset, column_name)
 QUALIFY place = 1 OR place <= 10 AND top_value IS NOT NULL

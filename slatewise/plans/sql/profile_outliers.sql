@@ -16,7 +16,9 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'user_profiles' AS dataset, *
-    FROM (SELECT COLUMNS(* EXCLUDE (user_id, username, join_date, last_active, account_tier))::DOUBLE FROM user_profiles)
+    FROM (
+        SELECT COLUMNS(* EXCLUDE (user_id, username, join_date, last_active, account_tier))::DOUBLE FROM user_profiles
+    )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), fenced AS (
     SELECT *, quantile_cont(cell, [0.25, 0.75]) OVER (PARTITION BY dataset, column_name) AS q,
@@ -25,7 +27,8 @@ WITH cells AS (
     WHERE NOT isnan(cell)
 )
 SELECT dataset, column_name, lower_bound, upper_bound,
-    count(*) FILTER (cell < lower_bound OR cell > upper_bound) AS n_outliers, 100 * n_outliers / count(*) AS pct_outliers
+    count(*) FILTER (cell < lower_bound OR cell > upper_bound) AS n_outliers,
+    100 * n_outliers / count(*) AS pct_outliers
 FROM fenced
 GROUP BY dataset, column_name, lower_bound, upper_bound
 HAVING n_outliers > 0

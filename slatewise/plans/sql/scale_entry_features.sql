@@ -8,7 +8,8 @@ WITH entries AS (
 SELECT entry_id,
     (total_score - avg(total_score) OVER ()) / coalesce(nullif(stddev_pop(total_score) OVER (), 0), 1)
         AS total_score_standard,
-    (total_score - min(total_score) OVER ()) / coalesce(nullif(max(total_score) OVER () - min(total_score) OVER (), 0), 1)
+    (total_score - min(total_score) OVER ())
+        / coalesce(nullif(max(total_score) OVER () - min(total_score) OVER (), 0), 1)
         AS total_score_minmax,
     (payout - avg(payout) OVER ()) / coalesce(nullif(stddev_pop(payout) OVER (), 0), 1)
         AS payout_standard,

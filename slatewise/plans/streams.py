@@ -1,7 +1,6 @@
 """The streams, run over whatever has landed in the raw tables. Run again on the same ``output_dir``, they resume."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slatewise.models.training import serving_registry
 from slatewise.operators.rate_limit import RateLimit
@@ -58,7 +57,8 @@ def stream_hourly_drift(spark: SparkSession, data_dir: str, *, output_dir: str |
     folder = f"{output_folder(spark, output_dir)}/hourly_drift"
     watch = DriftWatch(sent, folder, read_table(spark, data_dir, "user_profiles"), ["win_rate"], "received_at")
     watch.start().awaitTermination()
-    return watch.results().select(F.col("window_start").alias("hour_start"), "n_values", "psi", "interpretation", "drifted")
+    hours = watch.results().withColumnRenamed("window_start", "hour_start")
+    return hours.select("hour_start", "n_values", "psi", "interpretation", "drifted")
 
 
 def stream_route_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatewise.operators.contests import check_sheets, fullest_listings, upsert
+from slatewise.operators.contests import fullest_listings, upsert
 from slatewise.operators.frames import union_labelled
 from slatewise.operators.validation import PRESET_RULES
 from slatewise.sources import sheets
 from slatewise.sources.exports import export_table, load_export
+from slatewise.sources.sheet_checks import check_sheets
 from slatewise.sources.tables import RAW_TABLES, read_table
 from slatewise.sources.versions import publish, read_published
 from slatewise.workspace import map_concurrently, materialize, output_folder

@@ -55,9 +55,13 @@ def _numbered(payloads: DataFrame, record_list: Column) -> DataFrame:
     return elements.withColumn("record_no", F.col("record_no") + 1)
 
 
-def records(payloads: DataFrame, feed: str, endpoint: str) -> DataFrame:
-    """One typed row per record of every good response of an endpoint, behind the ``ARRIVAL`` columns."""
-    body, list_type = F.col("body"), f"array<struct<{RECORD_SCHEMAS[feed][endpoint]}>>"
+def records(payloads: DataFrame, feed: str, endpoint: str, allow_lone: bool = False) -> DataFrame:
+    """One typed row per record of every good response of an endpoint, behind the ``ARRIVAL`` columns.
+
+    With ``allow_lone``, a non-empty object sent in place of the list counts as its only record.
+    """
+    body, record_type = F.col("body"), f"struct<{RECORD_SCHEMAS[feed][endpoint]}>"
+    list_type = f"array<{record_type}>"
     if feed in ARRAY_FEEDS:
         parsed, path, usable = F.struct(read_json(body, list_type).alias("data")), "$", opens_with(body, "[")
     else:
@@ -65,6 +69,10 @@ def records(payloads: DataFrame, feed: str, endpoint: str) -> DataFrame:
         usable = F.col("parsed.status") == "success" if feed == "cricket" else F.lit(True)
     # One element that is not an object makes the fast reader give up the list; the variant reader keeps the others.
     record_list = F.coalesce("parsed.data", F.try_variant_get(F.try_parse_json(body), path, list_type))
+    if allow_lone:
+        lone = F.try_variant_get(F.try_parse_json(body), path, record_type)
+        is_record = F.array_size(F.json_object_keys(F.get_json_object(body, path))) > 0
+        record_list = F.coalesce(record_list, F.when(is_record, F.array(lone)))
     whole = answered(payloads, feed, endpoint).withColumn("parsed", F.explode(F.array(parsed)))
     unpacked = _numbered(whole, F.when(usable & is_complete(body), record_list))
     return unpacked.select("payload_id", "fetched_at", "record_no", "record.*")

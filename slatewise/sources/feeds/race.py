@@ -19,6 +19,15 @@ RECORD_KEYS = {
     "weather": ("session_key", "date"),
 }
 
+# The tables that describe a session, and the endpoint that each comes from.
+BUNDLE_ENDPOINTS = {
+    "drivers": "drivers",
+    "laps": "laps",
+    "positions": "position",
+    "stints": "stints",
+    "weather": "weather",
+}
+
 CAR_TELEMETRY = ("position", "pit", "stints", "intervals")
 TRACK_TELEMETRY = ("weather", "race_control")
 
@@ -62,5 +71,4 @@ def telemetry(payloads: DataFrame, session_key: int | None = None, driver_number
 
 def session_bundle(payloads: DataFrame, session_key: int | None = None) -> dict[str, DataFrame]:
     """The five tables that describe a session, or all sessions."""
-    endpoints = {"drivers": "drivers", "laps": "laps", "positions": "position", "stints": "stints", "weather": "weather"}
-    return {table: current(payloads, endpoint, session_key=session_key) for table, endpoint in endpoints.items()}
+    return {table: current(payloads, endpoint, session_key=session_key) for table, endpoint in BUNDLE_ENDPOINTS.items()}

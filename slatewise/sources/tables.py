@@ -1,13 +1,16 @@
-"""The operator's raw tables. Each lies in a data folder as ``<name>.parquet``, a file or a folder of files."""
+"""The operator's raw tables. Each lies in a data folder as ``<name>.<format>``, a file or a folder of files."""
 
-import re
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from slatewise import filesystem
+from slatewise.functions.text import parse_as
 from slatewise.operators.frames import nan_to_null
+from slatewise.sources.files import load_dataset
 
 
 @dataclass(frozen=True)
@@ -77,16 +80,18 @@ AS_OF = datetime(2025, 1, 1)
 CORE_DATASETS = ("players", "contests", "user_entries", "market_odds", "user_profiles")
 
 
-def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
-    path = f"{data_dir}/{name}.parquet"
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(f"Dataset '{name}' is not in {data_dir}")
-    return path
+def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table exactly as it is stored. One in another format than Parquet is converted column by column."""
+    schema, path = RAW_TABLES[name].schema, f"{data_dir}/{name}.parquet"
+    if filesystem.exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    loaded = load_dataset(spark, data_dir, name, inferSchema=False, primitivesAsString=True)
 
+    def convert(field: StructField) -> Column:
+        cell = F.col(field.name) if field.name in loaded.columns else F.lit(None)
+        return F.coalesce(parse_as(cell.cast("string"), field.dataType), cell.try_cast(field.dataType))
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table exactly as it is stored."""
-    return spark.read.schema(RAW_TABLES[name].schema).parquet(_locate(spark, data_dir, name))
+    return loaded.select(*[convert(field).alias(field.name) for field in StructType.fromDDL(schema)])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,10 +110,10 @@ def read_core_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     return {name: read_raw(spark, data_dir, name) for name in CORE_DATASETS}
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(RAW_TABLES[name].schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A Parquet table as a stream of the files that land in it."""
+    if not filesystem.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"There is no {name}.parquet in {data_dir}")
+    reader = spark.readStream.schema(RAW_TABLES[name].schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path to be a folder. As a pattern, the same path may also match a single file.
-    return nan_to_null(reader.parquet(re.sub(r"parquet$", "{parquet}", _locate(spark, data_dir, name))))
+    return nan_to_null(reader.parquet(f"{data_dir}/{name}.{{parquet}}"))

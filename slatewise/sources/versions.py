@@ -5,6 +5,7 @@ leaves readers on the version before, and no write removes anything.
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from slatewise import filesystem
 
+log = logging.getLogger(__name__)
+
 
 class VersionedFolder:
     """``<path>/<version>/`` holds a version's files, and ``<path>/_entries/<version>.json`` describes it."""
@@ -89,6 +92,7 @@ def append_unseen(df: DataFrame, path: str, key: str) -> None:
 def publish_report(spark: SparkSession, path: str, **figures) -> None:
     """Record the few figures that describe a run."""
     VersionedFolder(spark, path).add(lambda _: {"figures": figures})
+    log.info("%s: %s", path, figures)
 
 
 def read_report(spark: SparkSession, path: str) -> dict | None:

@@ -24,7 +24,9 @@ def _folder_name(endpoint: str) -> str:
 
 
 def _unpack(accepted: DataFrame, feed: str, endpoint: str) -> DataFrame:
-    return records(accepted, feed, endpoint) if endpoint in RECORD_SCHEMAS[feed] else untyped_records(accepted)
+    if endpoint in RECORD_SCHEMAS[feed]:
+        return records(accepted, feed, endpoint, allow_lone=True)
+    return untyped_records(accepted)
 
 
 class FeedRefresher:

@@ -1,9 +1,12 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,7 +26,7 @@ DEFAULT_LIMITS = {
     "localGraphEdges": 500_000,
 }
 
-_scratch = OwnFolders()
+_scratch = ContextVar("scratch", default=OwnFolders())
 
 
 def size_limit(spark: SparkSession, name: str) -> int:
@@ -56,7 +59,7 @@ def write_measured(df: DataFrame, path: str, **metrics: Column) -> dict[str, Any
 def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Compute ``df`` once into a scratch table, which cuts its lineage. Returns a scan of it, and ``metrics``."""
     spark = df.sparkSession
-    path = _scratch.new(application_folder(spark), "scratch")
+    path = _scratch.get().new(application_folder(spark), "scratch")
     measured = write_measured(df, path, **metrics)
     return spark.read.schema(df.schema).parquet(path), measured
 
@@ -78,13 +81,26 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)[0]
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables this process wrote. DataFrames built on them stop working."""
-    _scratch.remove_all(spark)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables written inside; DataFrames built on them then stop working."""
+    token = _scratch.set(OwnFolders())
+    try:
+        yield
+    finally:
+        _scratch.get().remove_all(spark)
+        _scratch.reset(token)
+
+
+@atexit.register
+def _remove_unscoped_scratch() -> None:
+    spark = SparkSession.getActiveSession()
+    if spark:
+        _scratch.get().remove_all(spark)
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that short stages do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]

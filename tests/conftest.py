@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from slatewise.operators.frames import literal_table
 from slatewise.session import build_session
 from slatewise.sources.tables import RAW_TABLES
-from slatewise.workspace import clear_scratch
 from tests.support import settings
 
 # The columns that are never null besides the id, and the column in which one value gets a third of the rows.
@@ -35,11 +34,10 @@ _HOT_COLUMN = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark() -> SparkSession:
     session = build_session(local_cores=4)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    clear_scratch(session)
+    return session
 
 
 @pytest.fixture

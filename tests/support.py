@@ -60,7 +60,8 @@ def _in_order(rows: list[tuple], inexact: set[int]) -> list[tuple]:
 
 def _is_same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, int | float):
-        return math.isclose(actual, expected, rel_tol=1e-8, abs_tol=1e-11) or (actual != actual and expected != expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-8, abs_tol=1e-11)
     return actual == expected
 
 

@@ -58,7 +58,8 @@ def test_clean_players_writes_the_table_and_its_report(spark, tiny_dir, tmp_path
 
 
 def test_errors_make_a_table_invalid(table):
-    rules = validation.TableRules(["id", "absent"], {"id": "string", "absent": "float"}, unique_columns=["id"], min_rows=4)
+    types = {"id": "string", "absent": "float"}
+    rules = validation.TableRules(["id", "absent"], types, unique_columns=["id"], min_rows=4)
     checks = validation.validate(table("id int", [(None,), (None,), (1,)]), rules)
     expected = [("required_columns", 1.0), ("column_type", None), ("unique", 1.0), ("min_rows", 3.0)]
     assert_same_rows(validation.issues(checks).select("check_name", "observed"), expected)

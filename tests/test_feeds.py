@@ -16,7 +16,10 @@ from tests.support import assert_same_rows, executed_plan
 def payloads(table):
     def build(feed, endpoint, *bodies, params="{}"):
         texts = [body if isinstance(body, str) else json.dumps(body) for body in bodies]
-        rows = [(n, feed, endpoint, params.replace("#", str(n)), datetime(2024, 1, 1), 200, b) for n, b in enumerate(texts)]
+        rows = [
+            (n, feed, endpoint, params.replace("#", str(n)), datetime(2024, 1, 1), 200, text)
+            for n, text in enumerate(texts)
+        ]
         return table(RAW_TABLES["feed_payloads"].schema, rows)
 
     return build
@@ -43,7 +46,8 @@ def test_a_bad_field_or_element_costs_nothing_else(payloads):
 
 def test_the_calendar_falls_back_one_season(payloads):
     landed = payloads("race", "meetings", [{"meeting_key": 1, "year": 2023}, {"meeting_key": 2, "year": 2024}])
-    assert [[row.meeting_key for row in race.calendar(landed, year).collect()] for year in (2024, 2025, 2026)] == [[2], [2], []]
+    found = [[row.meeting_key for row in race.calendar(landed, year).collect()] for year in (2024, 2025, 2026)]
+    assert found == [[2], [2], []]
 
 
 def test_a_gap_is_a_number_or_text_as_it_was_sent(payloads):
@@ -78,15 +82,15 @@ def test_refusals_carry_the_providers_message(payloads):
 
 def test_games_are_filtered_after_corrections(payloads):
     game = {"id": 1, "season": 2024, "home_team": {"id": 5}, "visitor_team": {"id": 6}}
-    landed = payloads("basketball", "games", {"data": [game | {"date": "planned"}]}, {"data": [game | {"date": "moved"}]})
+    landed = payloads("basketball", "games", *[{"data": [game | {"date": date}]} for date in ("planned", "moved")])
     assert basketball.games(landed, dates=["planned"]).count() == basketball.games(landed, team_ids=[7]).count() == 0
     assert basketball.games(landed, dates=["moved"], seasons=[2024], team_ids=[6]).count() == 1
 
 
 def test_odds_are_filtered_by_alias_and_market(payloads):
     books = [{"title": "A", "markets": [{"key": key, "outcomes": [{"price": 100}] * 2} for key in ("h2h", "totals")]}]
-    events = [{"sport_key": sport, "bookmakers": books} for sport in ("basketball_nba", "curling")] + [{"bookmakers": []}]
-    landed = payloads("odds", "odds", events)
+    events = [{"sport_key": sport, "bookmakers": books} for sport in ("basketball_nba", "curling")]
+    landed = payloads("odds", "odds", [*events, {"bookmakers": []}])
     filters = [(), ("nba",), ("curling", "h2h")]
     assert [odds.outcomes(landed, *chosen).count() for chosen in filters] == [8, 4, 2]
 

@@ -44,7 +44,7 @@ def workbook(frame):
                 cells.append(f'<c r="{letter}{number}"><v>{value}</v></c>')
         rows.append(f"<row>{''.join(cells)}</row>")
     parts = {
-        "workbook.xml": '<workbook xmlns="m" xmlns:r="r"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "workbook.xml": '<workbook xmlns:r="r"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
         "_rels/workbook.xml.rels": '<R><R Id="a" Target="sheet1.xml"/><R Id="b" Target="/xl/sheet2.xml"/></R>',
         "sheet1.xml": '<worksheet xmlns="m"><sheetData/></worksheet>',
         "sheet2.xml": f'<worksheet xmlns="m"><sheetData>{"".join(rows)}</sheetData></worksheet>',
@@ -87,7 +87,8 @@ def uploaded(table, tmp_path_factory):
         folder = tmp_path_factory.mktemp("uploads")
         rows = [(file_id, f"inbox/{name}", datetime(2024, 1, day), content) for file_id, name, day, content in given]
         table(RAW_TABLES["uploaded_files"].schema, rows).write.parquet(f"{folder}/uploaded_files.parquet")
-        listings = [(99, sport, *[None] * 4, n, None, None) for sport, n in (("a", 1), (None, 5), ("b", 5), ("a", None))]
+        variants = [("a", 1), (None, 5), ("b", 5), ("a", None)]
+        listings = [(99, sport, *[None] * 4, entries, None, None) for sport, entries in variants]
         table(RAW_TABLES["contests"].schema, listings).write.parquet(f"{folder}/contests.parquet")
         return str(folder)
 
@@ -172,7 +173,8 @@ def test_the_sample_uploads_load_as_pandas_reads_them(spark, data_dir, tmp_path)
     loaded = uploads.load_uploaded_files(spark, data_dir, output_dir=str(tmp_path)).toPandas()
     skipped = {row.file_id for row in read_published(spark, f"{tmp_path}/skipped_files").collect()}
     for file in pd.read_parquet(f"{data_dir}/uploaded_files.parquet").itertuples():
-        suffix, rows = file.file_path.lower().rsplit(".")[-1], loaded[loaded.file_id == file.file_id].sort_values("row_no")
+        suffix = file.file_path.lower().rsplit(".")[-1]
+        rows = loaded[loaded.file_id == file.file_id].sort_values("row_no")
         if file.file_id in skipped:
             assert rows.empty
         elif suffix in readers:

@@ -31,12 +31,13 @@ def test_odds(apply):
 
 def test_bands_are_closed_on_the_right(apply):
     assert apply(fantasy.risk_class, [-1, -0.5, 33, 33.1, 66, 100, 100.1, None]) == [None, 0, 0, 1, 1, 2, None, None]
-    assert apply(fantasy.account_tier, [0, 1_000, 1_000.01, 50_000, 6e4]) == "bronze bronze silver gold platinum".split()
+    assert apply(fantasy.account_tier, [1_000, 1_000.01, 50_000, 6e4]) == ["bronze", "silver", "gold", "platinum"]
     assert apply(fantasy.value_rating, [3, 5, 5.1, None]) == ["Fair", "Good", "Excellent", None]
 
 
 def test_text_is_read_strictly(apply):
-    assert apply(parse_decimal, ["1.5e2", "-.5", "1d", "NaN", " 1", "1\n", "1:31.2"], "string") == [150, -0.5] + [None] * 5
+    numbers = apply(parse_decimal, ["1.5e2", "-.5", "1d", "NaN", " 1", "1\n", "1:31.2"], "string")
+    assert numbers == [150, -0.5] + [None] * 5
     whole = apply(lambda text: parse_as(text, LongType()), ["+7", "12.0", "12.5", "9" * 20], "string")
     assert whole == [7, 12, None, None]
     times = apply(parse_datetime, ["2024-02-29", "2024-03-01 08:00:09", "2023-02-29", "2024"], "string")

@@ -165,7 +165,7 @@ def test_the_stream_answers_as_the_batch_jobs_do(spark, rough_dir, scored, regis
         .union(users.select("request_id", "confidence_pct", "risk_level"))
         .union(bets.select("request_id", "expected_value", "recommendation")),
     )
-    set_aside = [read_published(spark, f"{tmp_path}/refused_{route}_requests") for route in ("performance", "risk", "market")]
+    set_aside = [read_published(spark, str(path)) for path in tmp_path.glob("refused_*")]
     assert answers.where("not scored").count() == sum(df.count() for df in set_aside) > 0
     assert answers.where("anomaly_score < 0").count() == users.count()
 
@@ -173,7 +173,8 @@ def test_the_stream_answers_as_the_batch_jobs_do(spark, rough_dir, scored, regis
 def test_upkeep_retrains_just_the_models_that_drift(spark, data_dir, scored, registry, tmp_path, monkeypatch):
     retrained = set()
     monkeypatch.setattr(monitoring, "train", lambda kind, table, registry: retrained.add(kind.name))
-    report = monitoring.monitor_and_retrain(spark, data_dir, model_dir=registry.path, output_dir=str(tmp_path)).collect()
+    folders = {"model_dir": registry.path, "output_dir": str(tmp_path)}
+    report = monitoring.monitor_and_retrain(spark, data_dir, **folders).collect()
     assert len(report) == 4 and "risk_scoring" in retrained
     assert retrained == {row.model for row in report if row.retrained}
     assert all(row.retrained for row in report if row.columns_drifted)

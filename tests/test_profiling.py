@@ -15,7 +15,8 @@ AWKWARD_ROWS = [(n, value, 0.1, None, None) for n, value in enumerate([1, 2, 2,
 def test_constant_and_empty_columns_have_defined_profiles(table):
     tables = {"awkward": table(AWKWARD, AWKWARD_ROWS), "bare": table("name string", [])}
     numeric = profiling.numeric_summary(tables).where("column_name != 'a.b'")
-    assert_same_rows(numeric.select("column_name", "n_values", "std", "kurtosis"), [("same", 5, 0, 0), ("empty", 0, None, None)])
+    shapes = numeric.select("column_name", "n_values", "std", "kurtosis")
+    assert_same_rows(shapes, [("same", 5, 0, 0), ("empty", 0, None, None)])
     pairs = profiling.correlations(tables).select("n_pairs", "correlation", "is_high")
     assert_same_rows(pairs, [(5, None, False), (0, None, False), (0, None, False)])
     bins = profiling.histograms(tables, bins=2).select("column_name", "bin_no", "n_values")

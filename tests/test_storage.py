@@ -1,23 +1,26 @@
 from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from slatewise.plans import features, sql_definitions, uploads
+from slatewise import filesystem
+from slatewise.plans import dashboards, features, sql_definitions, uploads
 from slatewise.sources.exports import export_table, load_export
 from slatewise.sources.feature_store import FeatureStore
 from slatewise.sources.tables import read_table
-from slatewise.workspace import application_folder, materialize
+from slatewise.workspace import application_folder, materialize, scratch_scope
 from tests.support import assert_same_rows, run_sql
 
 # Text made up to trip a delimited format.
-AWKWARD_TEXTS = ["a,b", "a\tb", '"', 'say "hi"', " padded ", "l1\nl2", "l1\r\nl2", "cr\r", "\\", '\\"', "#x", "null", "é😀"]
+AWKWARD_TEXTS = ["a,b", "a\tb", '"', 'say "hi"', " pad ", "1\n2", "1\r\n2", "cr\r", "\\", '\\"', "#x", "null", "é😀"]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "tsv", "json"])
 def test_an_export_loads_back_exactly_and_replaces_the_last(spark, table, tmp_path, file_format):
-    schema, moment = "text string, n bigint, x double, at timestamp_ntz, last string", datetime(2024, 3, 10, 2, 30, 0, 7)
+    schema = "text string, n bigint, x double, at timestamp_ntz, last string"
+    moment = datetime(2024, 3, 10, 2, 30, 0, 7)
     rows = [(text, 2**62 + n, 0.1 + n * 1e-15, moment, text) for n, text in enumerate(AWKWARD_TEXTS)]
     export_table(table(schema, rows[:1]), str(tmp_path), file_format)
     export_table(table(schema, [*rows, ("", 0, float("nan"), None, None)]), str(tmp_path), file_format)
@@ -68,7 +71,11 @@ def test_deleting_withdraws_all_versions_and_removes_only_its_own_files(spark, t
 
 
 def test_the_published_feature_sets_hold_the_features(spark, rough_dir):
-    checked = {"player_features": "points_per_dollar", "user_features": "avg_score", "market_features": "implied_probability"}
+    checked = {
+        "player_features": "points_per_dollar",
+        "user_features": "avg_score",
+        "market_features": "implied_probability",
+    }
     twins = {name: run_sql(sql_definitions()[name], rough_dir).to_pandas() for name in checked}
     listing = features.feature_store_publish(spark, rough_dir).where("version != '' and checksum != ''")
     expected = [(name, len(twin), twin[checked[name]].mean()) for name, twin in twins.items()]
@@ -80,3 +87,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert n_rows == 3 and application_folder(spark).startswith(shared)
     assert all(application_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_scope_removes_just_the_scratch_tables_written_in_it(spark):
+    outer, _ = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner_files = materialize(spark.range(3))[0].inputFiles()
+    assert outer.count() == 3 and not any(filesystem.exists(spark, path) for path in inner_files)
+
+
+def test_a_raw_table_may_be_a_csv_file(spark, tiny_dir, tmp_path):
+    profiles = pd.read_parquet(f"{tiny_dir}/user_profiles.parquet")
+    profiles.iloc[:, ::-1].drop(columns="username").to_csv(tmp_path / "user_profiles.csv", index=False)
+    assert_same_rows(dashboards.risk_dashboard(spark, str(tmp_path)), dashboards.risk_dashboard(spark, tiny_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slatewise.operators.rate_limit import RateLimit
 from slatewise.plans import sql_definitions, streams
-from slatewise.sources.tables import read_stream
+from slatewise.sources.tables import RAW_TABLES, read_stream
 from slatewise.streaming.alert_router import AlertRouter
 from slatewise.streaming.feed_refresh import FeedRefresher
 from slatewise.streaming.sinks import AppendTable, UpsertTable, run_batches
@@ -121,3 +121,21 @@ def test_a_failing_feed_blocks_no_other(spark, tiny_dir, tmp_path):
     assert refresher.errors().count() == status.agg(F.sum("rejected")).first()[0]
     for row in status.collect():
         assert refresher.records(row.feed, row.endpoint).count() == row.records
+
+
+def test_responses_of_unusual_form_are_counted_by_the_feeds_rules(spark, table, tmp_path):
+    # Made-up responses: lone objects, empty ones, stray elements, the wrong form, an unknown endpoint and feed.
+    sent = [
+        ("basketball", "teams", '{"data": {"id": 1}}'),
+        ("basketball", "teams", '{"data": { }}'),
+        ("basketball", "teams", '{"data": "[1]"}'),
+        ("basketball", "teams", "[]"),
+        ("basketball", "../new", '{"data": [1, null, {"a": 2}]}'),
+        ("race", "laps", '[{"lap_number": 1}, 5, null]'),
+        ("race", "laps", '{"detail": "not found"}'),
+        ("chess", "games", "[]"),
+    ]
+    rows = [(n, feed, endpoint, "{}", datetime(2024, 1, 1), 200, body) for n, (feed, endpoint, body) in enumerate(sent)]
+    table(RAW_TABLES["feed_payloads"].schema, rows).write.parquet(f"{tmp_path}/feed_payloads.parquet")
+    status = streams.stream_refresh_feeds(spark, str(tmp_path)).toArrow()
+    assert_same_rows(status, run_sql(sql_definitions()["stream_refresh_feeds"], str(tmp_path)))
