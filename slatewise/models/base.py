@@ -13,9 +13,6 @@ from slatewise.operators.frames import require_columns
 
 SEED = 42
 
-# MLlib looks for splits among this many quantiles of each feature.
-SPLIT_CANDIDATES = 128
-
 _FEWEST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
@@ -68,6 +65,18 @@ class Model(ABC):
         """Read what ``save`` wrote."""
 
 
+def boosting_settings(trees: int, depth: int, learning_rate: float, min_leaf_rows: int) -> dict:
+    """MLlib does not shrink its first tree, so leaves need a minimum size to keep single noisy rows out of it."""
+    return {
+        "maxIter": trees,
+        "maxDepth": depth,
+        "stepSize": learning_rate,
+        "minInstancesPerNode": min_leaf_rows,
+        "maxBins": 128,
+        "seed": SEED,
+    }
+
+
 def with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector that MLlib works on."""
     require_columns(df, features)

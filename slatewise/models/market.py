@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slatewise import filesystem
 from slatewise.functions.numeric import clip, flag
-from slatewise.models.base import SEED, SPLIT_CANDIDATES, Model, figures_of, spread_for_training, with_vector
+from slatewise.models.base import Model, boosting_settings, figures_of, spread_for_training, with_vector
 from slatewise.models.features import MARKET_FEATURES, MARKET_PRICES
 from slatewise.models.splits import with_folds
 from slatewise.operators.cleaning import complete_cases
@@ -77,17 +77,11 @@ class MarketModel(Model):
         if len(seen) > _MAX_MARKET_TYPES:
             raise ValueError(f"market_type has more than {_MAX_MARKET_TYPES} different values")
         market_types = sorted(row.market_type for row in seen)
+        settings = boosting_settings(trees, depth, learning_rate, min_leaf_rows=50)
 
         def fit_member(fold: int) -> _CalibratedBooster:
             others = spread_for_training(folded.where(F.col("fold") != fold), cls.key)
-            booster = GBTClassifier(
-                labelCol=cls.label,
-                maxIter=trees,
-                maxDepth=depth,
-                stepSize=learning_rate,
-                maxBins=SPLIT_CANDIDATES,
-                seed=SEED,
-            ).fit(_with_market_vector(others, market_types))
+            booster = GBTClassifier(labelCol=cls.label, **settings).fit(_with_market_vector(others, market_types))
             unseen = _with_score(booster, _with_market_vector(folded.where(F.col("fold") == fold), market_types))
             pooled = unseen.groupBy("_score").agg(F.avg(cls.label).alias("label"), F.count("*").alias("weight"))
             isotonic = IsotonicRegression(featuresCol="_score", weightCol="weight", predictionCol="win_probability")

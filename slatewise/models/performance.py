@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from slatewise.models.base import SEED, SPLIT_CANDIDATES, Model, figures_of, spread_for_training, with_vector
+from slatewise.models.base import Model, boosting_settings, figures_of, spread_for_training, with_vector
 from slatewise.models.features import PERFORMANCE_FEATURES
 from slatewise.operators.evaluation import regression_errors
 
@@ -23,14 +23,7 @@ class PerformanceModel(Model):
 
     @classmethod
     def fit(cls, rows: DataFrame, trees: int = 200, depth: int = 4, learning_rate: float = 0.05) -> Self:
-        booster = GBTRegressor(
-            labelCol=cls.label,
-            maxIter=trees,
-            maxDepth=depth,
-            stepSize=learning_rate,
-            maxBins=SPLIT_CANDIDATES,
-            seed=SEED,
-        )
+        booster = GBTRegressor(labelCol=cls.label, **boosting_settings(trees, depth, learning_rate, min_leaf_rows=5))
         return cls(booster.fit(with_vector(spread_for_training(rows, cls.key), cls.features)))
 
     def transform(self, df: DataFrame) -> DataFrame:
