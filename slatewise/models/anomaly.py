@@ -124,11 +124,12 @@ class AnomalyModel(Model):
     def save(self, path: str) -> None:
         spark = SparkSession.active()
         spark.createDataFrame(self.forest).coalesce(1).write.parquet(f"{path}/forest")
-        settings = {"scaler": self.scaler.to_dict(), "sample_size": self.sample_size, "cutoff": self.cutoff}
+        self.scaler.save(spark, f"{path}/scaler")
+        settings = {"sample_size": self.sample_size, "cutoff": self.cutoff}
         filesystem.create_text(spark, path, "settings.json", json.dumps(settings))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         settings = json.loads(filesystem.read_text(spark, f"{path}/settings.json"))
         forest = spark.read.schema(_TREE_SCHEMA).parquet(f"{path}/forest").toArrow()
-        return cls(Scaler.from_dict(settings["scaler"]), forest, settings["sample_size"], settings["cutoff"])
+        return cls(Scaler.load(spark, f"{path}/scaler"), forest, settings["sample_size"], settings["cutoff"])

@@ -13,7 +13,6 @@ from slatewise.operators.frames import require_columns
 
 SEED = 42
 
-_FEWEST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -65,34 +64,22 @@ class Model(ABC):
         """Read what ``save`` wrote."""
 
 
-def boosting_settings(trees: int, depth: int, learning_rate: float, min_leaf_rows: int) -> dict:
-    """MLlib does not shrink its first tree, so leaves need a minimum size to keep single noisy rows out of it."""
-    return {
-        "maxIter": trees,
-        "maxDepth": depth,
-        "stepSize": learning_rate,
-        "minInstancesPerNode": min_leaf_rows,
-        "maxBins": 128,
-        "seed": SEED,
-    }
-
-
 def with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector that MLlib works on."""
     require_columns(df, features)
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
 
 
-def spread_for_training(rows: DataFrame, key: str) -> DataFrame:
+def spread_for_training(rows: DataFrame, keys: Sequence[str], fewest_per_task: int = 25_000) -> DataFrame:
     """Deal the rows out by key, so that a fit does not depend on their order or on the files they came in.
 
-    Growing trees takes hundreds of short stages, so a small table gets few tasks and a large one the whole cluster.
+    Growing trees takes many short stages, so a small table gets few tasks and a large one the whole cluster.
     """
     n_rows = rows.count()
     if not n_rows:
         raise ValueError("There are no usable rows to train on")
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
-    return rows.repartition(max(2, busy, n_rows // _MOST_ROWS_PER_TASK), key).sortWithinPartitions(key)
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / fewest_per_task))
+    return rows.repartition(max(2, busy, n_rows // _MOST_ROWS_PER_TASK), *keys).sortWithinPartitions(*keys)
 
 
 def figures_of(measured: DataFrame, *names: str) -> dict[str, float | None]:

@@ -1,38 +1,67 @@
 """The chance that a bet wins, from its lines, odds and market type."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from math import inf
 from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewise import filesystem
+from slatewise.functions.hashing import uniform
 from slatewise.functions.numeric import clip, flag
-from slatewise.models.base import Model, boosting_settings, figures_of, spread_for_training, with_vector
+from slatewise.models.base import SEED, Model, figures_of, spread_for_training, with_vector
 from slatewise.models.features import MARKET_FEATURES, MARKET_PRICES
-from slatewise.models.splits import with_folds
 from slatewise.operators.cleaning import complete_cases
 from slatewise.operators.ensemble import predict_together
 from slatewise.operators.evaluation import classification_scores, probability_scores
 from slatewise.operators.frames import require_columns
+from slatewise.operators.quantiles import column_quantiles
 from slatewise.workspace import map_concurrently, materialize
 
+_PRICE_BINS = 32
+_CODES = [f"_{name}_code" for name in MARKET_FEATURES]
+
 # Market types are a short house list. Far more than that means the column holds something else.
 _MAX_MARKET_TYPES = 1_000
 
+# Results are close to coin flips, so a leaf of fewer markets than this would mostly learn noise.
+_MIN_LEAF_MARKETS = 50
+
 # Scores are pooled at this many decimals before calibration, which bounds the points that the isotonic fit merges.
 _SCORE_DECIMALS = 5
 
 
-def _with_market_vector(df: DataFrame, market_types: list[str]) -> DataFrame:
-    """A market type is coded by its place among the known ones, from 1. An unseen one is 0, and null is -1."""
-    require_columns(df, MARKET_FEATURES)
-    code = F.array_position(F.lit(market_types).cast("array<string>"), F.col("market_type"))
-    return with_vector(df.withColumn("_type", F.coalesce(code, F.lit(-1))), [*MARKET_PRICES, "_type"]).drop("_type")
+@dataclass(frozen=True)
+class _Coding:
+    """A price is coded by its quantile bin, and a market type by its place from 1; an unseen one is 0, and null -1."""
+
+    price_edges: list[list[float]]
+    market_types: list[str]
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> Self:
+        seen = [row.market_type for row in rows.select("market_type").distinct().take(_MAX_MARKET_TYPES + 1)]
+        if not seen:
+            raise ValueError("There are no usable rows to train on")
+        if len(seen) > _MAX_MARKET_TYPES:
+            raise ValueError(f"market_type has more than {_MAX_MARKET_TYPES} different values")
+        quantiles = column_quantiles(rows, MARKET_PRICES, [step / _PRICE_BINS for step in range(1, _PRICE_BINS)])
+        return cls([sorted(set(edges)) for edges in quantiles.values()], sorted(set(seen) - {None}))
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        require_columns(df, MARKET_FEATURES)
+        splits = [[-inf, *edges, inf] for edges in self.price_edges]
+        binned = Bucketizer(splitsArray=splits, inputCols=MARKET_PRICES, outputCols=_CODES[:-1]).transform(df)
+        place = F.array_position(F.lit(self.market_types).cast("array<string>"), F.col("market_type"))
+        # The casts drop the mark by which MLlib would take the bins for unordered categories.
+        ordered = {code: F.col(code).cast("int") for code in _CODES[:-1]}
+        return binned.withColumns(ordered | {_CODES[-1]: F.coalesce(place, F.lit(-1))})
 
 
 def _with_score(booster: GBTClassificationModel, vectors: DataFrame) -> DataFrame:
@@ -45,6 +74,19 @@ class _CalibratedBooster:
     booster: GBTClassificationModel
     calibration: IsotonicRegressionModel
 
+    @classmethod
+    def fit(cls, seen: DataFrame, unseen: DataFrame, **settings) -> Self:
+        """Both tables hold codes, a ``label`` and the ``weight`` of markets that have them."""
+        pooled = seen.groupBy(*_CODES, "label").agg(F.sum("weight").alias("weight"))
+        leaf_share = min(_MIN_LEAF_MARKETS / seen.agg(F.sum("weight")).first()[0], 0.25)
+        classifier = GBTClassifier(weightCol="weight", minWeightFractionPerNode=leaf_share, seed=SEED, **settings)
+        booster = classifier.fit(with_vector(spread_for_training(pooled, [*_CODES, "label"]), _CODES))
+
+        win_share = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
+        by_score = _with_score(booster, with_vector(unseen, _CODES)).groupBy("_score")
+        isotonic = IsotonicRegression(featuresCol="_score", weightCol="weight", predictionCol="win_probability")
+        return cls(booster, isotonic.fit(by_score.agg(win_share.alias("label"), F.sum("weight").alias("weight"))))
+
     def __call__(self, vectors: DataFrame) -> DataFrame:
         return self.calibration.transform(_with_score(self.booster, vectors))
 
@@ -54,13 +96,16 @@ class MarketModel(Model):
     """One boosted classifier per fold, each calibrated on the fold it did not see.
 
     Adds ``win_probability``, the mean of their calibrated outputs, and ``predicted_result``.
+
+    Trees cannot tell apart markets whose prices fall in the same bins, so those are counted first. The hundreds of
+    boosting passes then run over weighted combinations of codes, whose number stops growing with the table.
     """
 
     name = "market_predictor"
     table, key, features, label = "market_odds", "event_id", MARKET_FEATURES, "result"
     headline_metric = "roc_auc"
 
-    market_types: list[str]
+    coding: _Coding
     members: list[_CalibratedBooster]
 
     @classmethod
@@ -72,28 +117,25 @@ class MarketModel(Model):
     def fit(
         cls, rows: DataFrame, trees: int = 200, depth: int = 4, learning_rate: float = 0.05, folds: int = 5
     ) -> Self:
-        folded, _ = materialize(with_folds(rows, cls.key, folds, strata=[cls.label]))
-        seen = folded.select("market_type").dropna().distinct().take(_MAX_MARKET_TYPES + 1)
-        if len(seen) > _MAX_MARKET_TYPES:
-            raise ValueError(f"market_type has more than {_MAX_MARKET_TYPES} different values")
-        market_types = sorted(row.market_type for row in seen)
-        settings = boosting_settings(trees, depth, learning_rate, min_leaf_rows=50)
+        coding = _Coding.fit(rows)
+        drawn_fold = F.floor(uniform(SEED, F.lit("fold"), cls.key) * folds).alias("fold")
+        alike = coding.apply(rows).groupBy(drawn_fold, *_CODES, F.col(cls.label).alias("label"))
+        counts, _ = materialize(alike.agg(F.count("*").alias("weight")))
+        filled = sorted(row.fold for row in counts.select("fold").distinct().collect())
+        if len(filled) < 2:
+            raise ValueError("There are too few usable rows to both train and calibrate")
 
         def fit_member(fold: int) -> _CalibratedBooster:
-            others = spread_for_training(folded.where(F.col("fold") != fold), cls.key)
-            booster = GBTClassifier(labelCol=cls.label, **settings).fit(_with_market_vector(others, market_types))
-            unseen = _with_score(booster, _with_market_vector(folded.where(F.col("fold") == fold), market_types))
-            pooled = unseen.groupBy("_score").agg(F.avg(cls.label).alias("label"), F.count("*").alias("weight"))
-            isotonic = IsotonicRegression(featuresCol="_score", weightCol="weight", predictionCol="win_probability")
-            return _CalibratedBooster(booster, isotonic.fit(pooled))
+            seen, unseen = counts.where(F.col("fold") != fold), counts.where(F.col("fold") == fold)
+            return _CalibratedBooster.fit(seen, unseen, maxIter=trees, maxDepth=depth, stepSize=learning_rate)
 
-        return cls(market_types, map_concurrently(rows.sparkSession, fit_member, range(folds)))
+        return cls(coding, map_concurrently(rows.sparkSession, fit_member, filled))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        blended = predict_together(_with_market_vector(df, self.market_types), self.members, "win_probability")
+        blended = predict_together(with_vector(self.coding.apply(df), _CODES), self.members, "win_probability")
         probability = F.col("win_probability")
         answers = {"win_probability": clip(probability, 0.0, 1.0), "predicted_result": flag(probability > 0.5)}
-        return blended.withColumns(answers).drop("features")
+        return blended.withColumns(answers).drop("features", *_CODES)
 
     @classmethod
     def evaluate(cls, scored: DataFrame) -> dict[str, float | None]:
@@ -109,8 +151,8 @@ class MarketModel(Model):
             self.members[fold].calibration.save(f"{path}/calibration-{fold}")
 
         map_concurrently(spark, save_member, range(len(self.members)))
-        coding = {"market_types": self.market_types, "folds": len(self.members)}
-        filesystem.create_text(spark, path, "coding.json", json.dumps(coding))
+        settings = {"coding": asdict(self.coding), "folds": len(self.members)}
+        filesystem.create_text(spark, path, "settings.json", json.dumps(settings))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -118,5 +160,5 @@ class MarketModel(Model):
             booster = GBTClassificationModel.load(f"{path}/booster-{fold}")
             return _CalibratedBooster(booster, IsotonicRegressionModel.load(f"{path}/calibration-{fold}"))
 
-        coding = json.loads(filesystem.read_text(spark, f"{path}/coding.json"))
-        return cls(coding["market_types"], map_concurrently(spark, load_member, range(coding["folds"])))
+        settings = json.loads(filesystem.read_text(spark, f"{path}/settings.json"))
+        return cls(_Coding(**settings["coding"]), map_concurrently(spark, load_member, range(settings["folds"])))

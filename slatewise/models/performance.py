@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from slatewise.models.base import Model, boosting_settings, figures_of, spread_for_training, with_vector
+from slatewise.models.base import SEED, Model, figures_of, spread_for_training, with_vector
 from slatewise.models.features import PERFORMANCE_FEATURES
 from slatewise.operators.evaluation import regression_errors
 
@@ -23,8 +23,12 @@ class PerformanceModel(Model):
 
     @classmethod
     def fit(cls, rows: DataFrame, trees: int = 200, depth: int = 4, learning_rate: float = 0.05) -> Self:
-        booster = GBTRegressor(labelCol=cls.label, **boosting_settings(trees, depth, learning_rate, min_leaf_rows=5))
-        return cls(booster.fit(with_vector(spread_for_training(rows, cls.key), cls.features)))
+        # MLlib does not shrink its first tree, so leaves need a minimum size to keep single noisy rows out of it.
+        booster = GBTRegressor(
+            maxIter=trees, maxDepth=depth, stepSize=learning_rate, minInstancesPerNode=5, maxBins=128, seed=SEED
+        )
+        vectors = with_vector(spread_for_training(rows, [cls.key]), cls.features)
+        return cls(booster.setLabelCol(cls.label).fit(vectors))
 
     def transform(self, df: DataFrame) -> DataFrame:
         return self.ensemble.transform(with_vector(df, self.features)).drop("features")

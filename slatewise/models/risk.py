@@ -34,7 +34,7 @@ class RiskModel(Model):
     def fit(cls, rows: DataFrame, trees: int = 200, depth: int = 8) -> Self:
         # Declaring the classes keeps a probability for each, even if the rows lack one.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(RISK_LEVELS)}}
-        labelled = spread_for_training(rows, cls.key).select(
+        labelled = spread_for_training(rows, [cls.key], fewest_per_task=2_000).select(
             *cls.features, F.col(cls.label).cast("double").alias("label", metadata=classes)
         )
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED)

@@ -4,13 +4,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewise.functions.numeric import number
 from slatewise.functions.text import named
 from slatewise.operators.frames import nan_to_null
 from slatewise.operators.moments import Moments, column_moments
+from slatewise.sources.versions import publish_report, read_report
 
 SCALING_METHODS = ("standard", "minmax")
 
@@ -40,9 +41,12 @@ class Scaler:
         """Replace the fitted columns by their scaled values."""
         return nan_to_null(df).withColumns({name: self.scaled(name, method) for name in self.moments})
 
-    def to_dict(self) -> dict:
-        return {name: asdict(fitted) for name, fitted in self.moments.items()}
+    def save(self, spark: SparkSession, path: str) -> None:
+        publish_report(spark, path, **{name: asdict(fitted) for name, fitted in self.moments.items()})
 
     @classmethod
-    def from_dict(cls, stored: Mapping[str, dict]) -> Self:
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        stored = read_report(spark, path)
+        if stored is None:
+            raise FileNotFoundError(f"There is no scaler at {path}")
         return cls({name: Moments(**fitted) for name, fitted in stored.items()})

@@ -5,21 +5,24 @@ express it. The replay runs in NumPy over sorted partitions, and remembers only
 
 A hot client is judged in parallel pieces. A piece has to know the acceptances just before it, and under sustained
 overload those depend on the client's whole past. A relay finds them beforehand from packed timestamps alone, leaping
-from one acceptance to the next.
+from one acceptance to the next. It runs in legs of a bounded number of pieces, and stores what each leg hands on.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from slatewise.operators.frames import union_all
+from slatewise.operators.keyed import last_per_key, lookup
 from slatewise.operators.ordered import PIECE, OrderedGroups
+from slatewise.workspace import materialize, materialize_measured, size_limit
 
 _PACK_ROWS = 1_024
 
@@ -80,27 +83,43 @@ class RateLimit:
         judged = in_order.select(*requests.columns, "_gap").mapInArrow(replay, schema)
         return judged.where(F.col("request_id").isNotNull()).withColumn("accepted", F.col("recent_accepted") < limit)
 
-    def _inherited(self, groups: OrderedGroups) -> DataFrame:
-        """For each hot piece, the last acceptances before it, as rows without an id that are replayed ahead of it."""
+    def _relay(self, packs: DataFrame) -> DataFrame:
+        """Replay consecutive packs of times, and give each piece that follows one the acceptances before it."""
         limit, window = self.limit, self.window_seconds * 1_000_000
-        schema = StructType([groups.rows.schema["client"]]).add(PIECE, "integer").add("_time", "long").toNullable()
+        schema = packs.select("client", PIECE, "times").schema.toNullable()
         arrow_schema = to_arrow_schema(schema)
 
-        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            following = ()
-            for batch in batches:
-                places = zip(*[batch[name].to_pylist() for name in ("client", PIECE, "pack")])
-                for (client, piece, pack), times in zip(places, batch["times"]):
-                    clock = times.values.to_numpy()
-                    if following != (client,):
-                        following, slots = (client,), np.full(limit, clock[0] - window)
-                    elif pack == 0:
-                        yield pa.record_batch([[client] * limit, [piece] * limit, slots], schema=arrow_schema)
-                    slots = np.concatenate([slots, clock[_admit(clock, slots, window)]])[-limit:]
-
-        packs = (
-            groups.hot_rows.withColumn("pack", F.floor(F.row_number().over(groups.window) / _PACK_ROWS))
-            .groupBy(*groups.partition, "pack")
-            .agg(F.sort_array(F.collect_list("_time")).alias("times"))
+        def hand_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]))
+            for client, of_client in groupby(rows, itemgetter(0)):
+                slots = np.full(limit, np.iinfo(np.int64).min)
+                for piece, of_piece in groupby(of_client, itemgetter(1)):
+                    for clock in (times.values.to_numpy() for *_, times in of_piece):
+                        slots = np.concatenate([slots, clock[_admit(clock, slots, window)]])[-limit:]
+                    in_window = slots[slots > clock[-1] - window]
+                    yield pa.record_batch([[client], [piece + 1], [in_window]], schema=arrow_schema)
+
+        in_order = packs.repartition("client").sortWithinPartitions("client", PIECE, "pack")
+        return in_order.select(*schema.names).mapInArrow(hand_on, schema)
+
+    def _inherited(self, groups: OrderedGroups) -> DataFrame:
+        """For each hot piece, the last acceptances before it, as rows without an id that are replayed ahead of it."""
+        leg_pieces = size_limit(groups.rows.sparkSession, "relayPieces")
+        places = {
+            "leg": F.floor((F.col(PIECE) - F.col("first_piece")) / leg_pieces),
+            "pack": F.floor(F.row_number().over(groups.window) / _PACK_ROWS),
+        }
+        packs, legs = materialize_measured(
+            groups.with_totals(groups.hot_rows, {"first_piece": F.min(PIECE)})
+            .withColumns(places)
+            .groupBy(*groups.partition, *places)
+            .agg(F.sort_array(F.collect_list("_time")).alias("times")),
+            last=F.max("leg"),
         )
-        return packs.repartition("client").sortWithinPartitions(*groups.partition, "pack").mapInArrow(relay, schema)
+        handed = packs.select(*groups.partition, "times").limit(0)
+        for leg in range(legs["last"] + 1):
+            stretch = packs.where(F.col("leg") == leg)
+            batons = lookup(last_per_key(handed, ["client"], [PIECE]), stretch.where("pack = 0"), ["client"], "semi")
+            relayed = self._relay(union_all([batons.withColumn("pack", F.lit(-1)), stretch]))
+            handed, _ = materialize(handed.unionByName(relayed))
+        return handed.select(*groups.partition, F.explode("times").alias("_time"))

@@ -15,7 +15,7 @@ from slatewise.operators.features.scaling import SCALING_METHODS, Scaler
 from slatewise.operators.frames import numeric_columns, union_all, union_labelled
 from slatewise.sources.feature_store import FeatureStore
 from slatewise.sources.tables import AS_OF, read_distinct, read_table
-from slatewise.sources.versions import publish, publish_report
+from slatewise.sources.versions import publish
 from slatewise.workspace import map_concurrently, output_folder, reusable
 
 QUARTER_ENDS = ("2024-04-01", "2024-07-01", "2024-10-01", "2025-01-01")
@@ -85,7 +85,7 @@ def scale_entry_features(spark: SparkSession, data_dir: str, *, output_dir: str
     columns = ("total_score", "payout", "rank")
     entries = reusable(read_distinct(spark, data_dir, "user_entries", *columns))
     scaler = Scaler.fit(entries, columns)
-    publish_report(spark, f"{output_folder(spark, output_dir)}/entry_scaler", **scaler.to_dict())
+    scaler.save(spark, f"{output_folder(spark, output_dir)}/entry_scaler")
     scaled = [scaler.scaled(name, method).alias(f"{name}_{method}") for name in columns for method in SCALING_METHODS]
     return entries.select("entry_id", *scaled)
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from slatewise.functions.text import DECIMAL_PATTERN, common_type, parse_as
 from slatewise.operators.cleaning import fix_types
 from slatewise.sources.decoders import DECODERS, UnreadableSheet, decode
+from slatewise.workspace import use_every_core
 
 _BLOCK_SCHEMA = "problem string, header array<string>, n_rows bigint, first_row int, records array<array<string>>"
 _BLOCK_RECORDS = 1_000
@@ -71,7 +72,8 @@ def decode_sheets(files: DataFrame, keep: Sequence[str], file_format: str | None
                     owners, blocks = [], []
 
     schema = StructType(files.select(*keep).schema.fields + block_schema.fields)
-    return files.select(*keep, "content", suffix.alias("_suffix")).mapInArrow(decode_batches, schema)
+    spread = use_every_core(files, *keep, "file_path")
+    return spread.select(*keep, "content", suffix.alias("_suffix")).mapInArrow(decode_batches, schema)
 
 
 def file_outcomes(sheets: DataFrame) -> DataFrame:
@@ -118,8 +120,8 @@ def column_types(sheets: DataFrame, file_key: str) -> DataFrame:
 def _newest_per_name(files: DataFrame) -> DataFrame:
     """The supported file with the highest ``file_id`` for each ``dataset`` name, chosen without reading any content."""
     supported = files.where(file_suffix(F.col("file_path")).isin(*DECODERS))
-    names = supported.groupBy(file_stem(F.col("file_path")).alias("dataset"))
-    return supported.join(names.agg(F.max("file_id").alias("file_id")), "file_id")
+    datasets = supported.withColumn("dataset", file_stem(F.col("file_path")))
+    return datasets.join(datasets.groupBy("dataset").agg(F.max("file_id").alias("file_id")), "file_id", "semi")
 
 
 def catalog(files: DataFrame) -> DataFrame:

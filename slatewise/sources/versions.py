@@ -18,15 +18,21 @@ log = logging.getLogger(__name__)
 
 
 class VersionedFolder:
-    """``<path>/<version>/`` holds a version's files, and ``<path>/_entries/<version>.json`` describes it."""
+    """``<path>/<version>/`` holds a version's files, and ``<path>/_entries/<version>.json`` describes it.
 
-    def __init__(self, spark: SparkSession, path: str):
+    The ``sole_writer`` of a folder remembers its versions, where others list them anew each time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False):
         self.spark, self.path = spark, path
         self._entries = f"{path}/_entries"
         self._written = filesystem.OwnFolders()
+        self._sole_writer, self._remembered = sole_writer, []
 
     def versions(self) -> list[str]:
         """The finished versions, oldest first."""
+        if self._remembered:
+            return self._remembered
         return [name.removesuffix(".json") for name in filesystem.list_names(self.spark, self._entries)]
 
     def location(self, version: str) -> str:
@@ -42,11 +48,14 @@ class VersionedFolder:
 
     def add(self, write: Callable[[str], dict]) -> dict:
         """Call ``write`` on a new location, then publish it under the description that ``write`` returns."""
-        number = 1 + max((int(version.split("-")[0]) for version in self.versions()), default=0)
+        earlier = self.versions()
+        number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
         location = self._written.new(self.path, f"{number:010d}")
         version = location.rsplit("/", 1)[1]
         described = write(location) | {"created_at": datetime.now(UTC).isoformat()}
         filesystem.create_text(self.spark, self._entries, f"{version}.json", json.dumps(described, indent=1))
+        if self._sole_writer:
+            self._remembered = [*earlier, version]
         return described | {"version": version, "location": location}
 
     def remove_own_data(self) -> None:
@@ -89,7 +98,7 @@ def append_unseen(df: DataFrame, path: str, key: str) -> None:
     publish(df.join(stored, key, "anti") if stored else df, path)
 
 
-def publish_report(spark: SparkSession, path: str, **figures) -> None:
+def publish_report(spark: SparkSession, path: str, /, **figures) -> None:
     """Record the few figures that describe a run."""
     VersionedFolder(spark, path).add(lambda _: {"figures": figures})
     log.info("%s: %s", path, figures)

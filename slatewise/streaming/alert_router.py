@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slatewise.operators.alerts import LEVELS
 from slatewise.operators.frames import literal_table, union_all
 from slatewise.streaming.sinks import AppendTable, run_batches
-from slatewise.workspace import map_concurrently
+from slatewise.workspace import map_concurrently, materialize
 
 UNROUTED = "unrouted"
 DESTINATIONS = (*LEVELS, UNROUTED)
@@ -44,6 +44,8 @@ class AlertRouter:
         self._handlers[destination][name] = handler
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        batch, _ = materialize(batch)
+
         def deliver_to(destination: str) -> list[tuple]:
             alerts, failures = batch.where(F.col("destination") == destination), []
             self._tables[destination].write(alerts, batch_id)

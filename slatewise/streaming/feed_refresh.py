@@ -8,7 +8,7 @@ from slatewise.operators.frames import literal_table
 from slatewise.sources.feeds.payloads import records, rejects, untyped_records, with_reject_reason
 from slatewise.sources.feeds.schemas import RECORD_SCHEMAS
 from slatewise.streaming.sinks import AppendTable, run_batches
-from slatewise.workspace import map_concurrently
+from slatewise.workspace import map_concurrently, materialize
 
 _SOURCE = ["feed", "endpoint"]
 _OUTCOME_SCHEMA = "feed string, endpoint string, records bigint, error string"
@@ -43,11 +43,15 @@ class FeedRefresher:
         self._ledger = AppendTable(self._spark, f"{folder}/ledger", _LEDGER_SCHEMA)
         with_error = payloads.withColumn("error", F.lit("")).schema
         self._unwritten = AppendTable(self._spark, f"{folder}/unwritten", with_error)
+        self._tables: dict[str, AppendTable] = {}
 
     def _table(self, feed: str, endpoint: str, unpacked: DataFrame) -> AppendTable:
-        return AppendTable(self._spark, f"{self._folder}/tables/{feed}/{_folder_name(endpoint)}", unpacked.schema)
+        path = f"{self._folder}/tables/{feed}/{_folder_name(endpoint)}"
+        return self._tables.setdefault(path, AppendTable(self._spark, path, unpacked.schema))
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
+        # Stored in this order, each endpoint's job can skip the bodies of the others.
+        batch, _ = materialize(batch.sortWithinPartitions(_SOURCE))
         if self._ledger.holds(batch_id):
             return
         is_good = F.col("reason").isNull()

@@ -11,7 +11,7 @@ from slatewise.models.risk import RiskModel
 from slatewise.models.scoring import answer_all
 from slatewise.sources.requests import MARKET_ROUTE, PERFORMANCE_ROUTE, RISK_ROUTE
 from slatewise.streaming.sinks import AppendTable, run_batches
-from slatewise.workspace import map_concurrently
+from slatewise.workspace import map_concurrently, materialize
 
 SERVED_MODELS = (PerformanceModel, RiskModel, AnomalyModel)
 
@@ -33,7 +33,8 @@ class RequestScorer:
         models = map_concurrently(self._registry.spark, self._registry.load, SERVED_MODELS)
 
         def answer(batch: DataFrame, batch_id: int) -> None:
-            self._table.write(answer_all(batch, *models), batch_id)
+            arrived, _ = materialize(batch)
+            self._table.write(answer_all(arrived, *models), batch_id)
 
         return run_batches(self._requests, self._folder, answer, every)
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from slatewise.operators.frames import literal_table
 from slatewise.operators.keyed import last_per_key
 from slatewise.sources.versions import VersionedFolder
-from slatewise.workspace import write_measured
+from slatewise.workspace import scratch_scope, write_measured
 
 _BATCH = "_batch_id"
 
@@ -18,19 +18,18 @@ _BATCH = "_batch_id"
 def run_batches(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``handle``, cached so that it may be read several times."""
+    """Hand each micro-batch to ``handle``, and remove any scratch tables that it writes.
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        # Stateful operators commit only once every row has been read, even if the batch turns out to be a repeat.
-        batch.persist().count()
-        try:
+    A stateful stream commits its state only as its rows are read, so ``handle`` must read them all, and only once.
+    """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
             handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(handle_cached).start()
+    return writer.foreachBatch(handle_and_tidy).start()
 
 
 class AppendTable:
@@ -39,7 +38,7 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        self._folder = VersionedFolder(spark, path)
+        self._folder = VersionedFolder(spark, path, sole_writer=True)
 
     def holds(self, batch_id: int) -> bool:
         latest = self._folder.latest()
@@ -54,9 +53,15 @@ class AppendTable:
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder.location, versions))
 
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        self._add(rows, batch_id=batch_id)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.holds(batch_id):
-            self._add(rows, batch_id=batch_id)
+        """Store a batch. A replayed one is merely read, which lets the stream's state catch up."""
+        if self.holds(batch_id):
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._store(rows, batch_id)
 
     def rows_in_last_batch(self) -> int:
         return self._folder.latest()["n_rows"]
@@ -68,8 +73,8 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table of the latest row per key: by ``order``, and among equals by batch.
 
-    A batch writes only the rows it changes. Every ``merge_every`` batches the whole table is written out instead,
-    so that a reader never has more than that many layers to merge.
+    A batch writes only the rows it changes, one per key. Every ``merge_every`` batches the whole table is written
+    out instead, so that a reader never has more than that many layers to merge.
     """
 
     def __init__(
@@ -89,10 +94,7 @@ class UpsertTable(AppendTable):
         versions = self._folder.versions()
         return versions and versions[-self._folder.entry(versions[-1])["layers"] :]
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """``rows`` must hold each key at most once."""
-        if self.holds(batch_id):
-            return
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
         changes, layers = rows.withColumn(_BATCH, F.lit(batch_id).cast("long")), self._layers()
         if len(layers) < self._merge_every:
             self._add(changes, batch_id=batch_id, layers=len(layers) + 1)

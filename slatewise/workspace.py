@@ -22,10 +22,13 @@ Result = TypeVar("Result")
 DEFAULT_LIMITS = {
     "smallInputBytes": 4 << 20,
     "pieceRows": 100_000,
+    "relayPieces": 64,
     "broadcastRows": 1_000_000,
     "localGraphEdges": 500_000,
 }
 
+_SPLIT_BYTES = 16 << 20
+
 _scratch = ContextVar("scratch", default=OwnFolders())
 
 
@@ -70,10 +73,19 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["rows"]
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether Spark's size estimate says that recomputing ``df`` costs less than storing it."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= size_limit(df.sparkSession, "smallInputBytes")
+    return _estimated_bytes(df) <= size_limit(df.sparkSession, "smallInputBytes")
+
+
+def use_every_core(df: DataFrame, *keys: str) -> DataFrame:
+    """Ahead of work that is dear per byte, spread out an input too small to be split widely. A large one stays put."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if _estimated_bytes(df) < cores * _SPLIT_BYTES else df
 
 
 def reusable(df: DataFrame) -> DataFrame:

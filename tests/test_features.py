@@ -61,9 +61,10 @@ def test_derived_columns_fill_up_a_narrow_table(table):
     assert_same_rows(featured.select("a", "a_to_b_ratio_pct_rank"), [(1, 0.5), (3, None), (5, 1.0)])
 
 
-def test_a_stored_scaler_scales_new_rows_alike(table):
+def test_a_stored_scaler_scales_new_rows_alike(spark, table, tmp_path):
     fitted = Scaler.fit(table("x double, same double", [(0, 0.1), (4, 0.1), (None, 0.1)]), ["x", "same"])
-    scaler, fresh = Scaler.from_dict(fitted.to_dict()), table("x double, same double", [(8, 0.1), (None, None)])
+    fitted.save(spark, str(tmp_path))
+    scaler, fresh = Scaler.load(spark, str(tmp_path)), table("x double, same double", [(8, 0.1), (None, None)])
     assert_same_rows(scaler.transform(fresh), [(3.0, 0.0), (None, None)])
     assert_same_rows(scaler.transform(fresh, "minmax"), [(2.0, 0.0), (None, None)])
     with pytest.raises(ValueError, match="robust"):
