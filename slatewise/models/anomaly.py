@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slatewise import filesystem
 from slatewise.functions.hashing import uniform
-from slatewise.models.base import SEED, Model
+from slatewise.models.base import SEED, TREES, Model
 from slatewise.models.features import RISK_FEATURES
 from slatewise.operators.features.scaling import Scaler
 from slatewise.operators.frames import require_columns
@@ -86,7 +86,7 @@ class AnomalyModel(Model):
     cutoff: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, trees: int = 200, contamination: float = 0.05, sample_size: int = 256) -> Self:
+    def fit(cls, rows: DataFrame, trees: int = TREES, contamination: float = 0.05, sample_size: int = 256) -> Self:
         """``contamination`` is the share of the training rows that will be called anomalies."""
         n_rows = rows.count()
         if not n_rows:

@@ -12,6 +12,7 @@ from slatewise.operators.cleaning import complete_cases
 from slatewise.operators.frames import require_columns
 
 SEED = 42
+TREES = 200
 
 _MOST_ROWS_PER_TASK = 2_000_000
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slatewise import filesystem
 from slatewise.functions.hashing import uniform
 from slatewise.functions.numeric import clip, flag
-from slatewise.models.base import SEED, Model, figures_of, spread_for_training, with_vector
+from slatewise.models.base import SEED, TREES, Model, figures_of, spread_for_training, with_vector
 from slatewise.models.features import MARKET_FEATURES, MARKET_PRICES
 from slatewise.operators.cleaning import complete_cases
 from slatewise.operators.ensemble import predict_together
@@ -115,7 +115,7 @@ class MarketModel(Model):
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, trees: int = 200, depth: int = 4, learning_rate: float = 0.05, folds: int = 5
+        cls, rows: DataFrame, trees: int = TREES, depth: int = 4, learning_rate: float = 0.05, folds: int = 5
     ) -> Self:
         coding = _Coding.fit(rows)
         drawn_fold = F.floor(uniform(SEED, F.lit("fold"), cls.key) * folds).alias("fold")

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from slatewise.models.base import SEED, Model, figures_of, spread_for_training, with_vector
+from slatewise.models.base import SEED, TREES, Model, figures_of, spread_for_training, with_vector
 from slatewise.models.features import PERFORMANCE_FEATURES
 from slatewise.operators.evaluation import regression_errors
 
@@ -22,7 +22,7 @@ class PerformanceModel(Model):
     ensemble: GBTRegressionModel
 
     @classmethod
-    def fit(cls, rows: DataFrame, trees: int = 200, depth: int = 4, learning_rate: float = 0.05) -> Self:
+    def fit(cls, rows: DataFrame, trees: int = TREES, depth: int = 4, learning_rate: float = 0.05) -> Self:
         # MLlib does not shrink its first tree, so leaves need a minimum size to keep single noisy rows out of it.
         booster = GBTRegressor(
             maxIter=trees, maxDepth=depth, stepSize=learning_rate, minInstancesPerNode=5, maxBins=128, seed=SEED

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewise.functions.fantasy import RISK_LEVELS, risk_class
-from slatewise.models.base import SEED, Model, figures_of, spread_for_training, with_vector
+from slatewise.models.base import SEED, TREES, Model, figures_of, spread_for_training, with_vector
 from slatewise.models.features import RISK_FEATURES
 from slatewise.operators.evaluation import classification_scores
 
@@ -31,7 +31,7 @@ class RiskModel(Model):
         return super().usable_rows(table.withColumn(cls.label, risk_class(F.col("risk_score"))))
 
     @classmethod
-    def fit(cls, rows: DataFrame, trees: int = 200, depth: int = 8) -> Self:
+    def fit(cls, rows: DataFrame, trees: int = TREES, depth: int = 8) -> Self:
         # Declaring the classes keeps a probability for each, even if the rows lack one.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(RISK_LEVELS)}}
         labelled = spread_for_training(rows, [cls.key], fewest_per_task=2_000).select(

@@ -6,26 +6,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions.numeric import holds
+from slatewise.operators.frames import aliased
 from slatewise.operators.keyed import lookup
 
 LEVELS = ("info", "warning", "critical")
 
 
+def _log_rows(df: DataFrame, action: str, log_id: Column, **fields: Column) -> DataFrame:
+    usual = {
+        "log_id": log_id,
+        "monitor_id": F.col("monitor_id"),
+        "logged_at": F.localtimestamp(),
+        "action": F.lit(action),
+        "alert_id": F.lit(None).cast("bigint"),
+        **dict.fromkeys(("level", "source", "message", "details"), F.lit(None).cast("string")),
+    }
+    return df.select(*aliased(usual | fields))
+
+
 def raise_alerts(findings: DataFrame, source: str, subject: Sequence[str], level: Column, message: Column) -> DataFrame:
-    """One alert for each finding with a non-null ``level``; the finding itself becomes its ``details``.
+    """Log rows that trigger an alert for each finding with a non-null ``level``; the finding becomes its ``details``.
 
-    ``alert_id`` depends only on the source and the ``subject`` columns, so a repeat of an alert can be recognised.
+    Each source is a monitor. The ids depend only on it and the ``subject`` columns, so a repeat can be recognised.
     """
-    return findings.where(level.isNotNull()).select(
-        F.xxhash64(F.lit(source), F.to_json(F.struct(*subject))).alias("alert_id"),
-        level.alias("level"),
-        F.lit(source).alias("source"),
-        message.alias("message"),
-        F.to_json(F.struct(*findings.columns)).alias("details"),
-        F.localtimestamp().alias("raised_at"),
+    alert_id = F.xxhash64(F.lit(source), F.to_json(F.struct(*subject)))
+    return _log_rows(
+        findings.where(level.isNotNull()),
+        "trigger",
+        alert_id,
+        monitor_id=F.xxhash64(F.lit(source)),
+        alert_id=alert_id,
+        level=level,
+        source=F.lit(source),
+        message=message,
+        details=F.to_json(F.struct(*findings.columns)),
     )
 
 
+def acknowledge(alerts: DataFrame) -> DataFrame:
+    """Log rows that acknowledge these alerts."""
+    return _log_rows(alerts, "acknowledge", F.xxhash64("log_id"), alert_id=F.col("alert_id"))
+
+
+def clear(monitors: DataFrame) -> DataFrame:
+    """Log rows that empty the list of every ``monitor_id`` named."""
+    return _log_rows(monitors.select("monitor_id").distinct(), "clear", F.xxhash64("monitor_id", F.localtimestamp()))
+
+
 def _moment() -> Column:
     return F.struct("logged_at", "log_id")
 

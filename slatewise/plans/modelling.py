@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slatewise.models import scoring
 from slatewise.models.anomaly import AnomalyModel
-from slatewise.models.base import Model
+from slatewise.models.base import TREES, Model
 from slatewise.models.market import MarketModel
 from slatewise.models.performance import PerformanceModel
+from slatewise.models.registry import SomeModel
 from slatewise.models.risk import CLASS_PROBABILITIES, RiskModel
 from slatewise.models.training import MODELS, cross_validate, open_registry, serving_registry, train, training_table
 from slatewise.operators.frames import literal_table
@@ -25,55 +26,66 @@ _FOLD_SCHEMA = (
 )
 
 
-def _train(spark: SparkSession, data_dir: str, model_dir: str | None, kind: type[Model], **settings) -> DataFrame:
-    return train(kind, training_table(spark, data_dir, kind), open_registry(spark, model_dir), **settings)
+def _train(spark: SparkSession, data_dir: str, model_dir: str | None, kind: type[Model], trees: int) -> DataFrame:
+    return train(kind, training_table(spark, data_dir, kind), open_registry(spark, model_dir), trees=trees)
 
 
-def _load(spark: SparkSession, data_dir: str, model_dir: str | None, kind: type[Model]):
+def _load(spark: SparkSession, data_dir: str, model_dir: str | None, kind: type[SomeModel]) -> SomeModel:
     return serving_registry(spark, data_dir, model_dir, [kind]).load(kind)
 
 
-def train_performance_model(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def train_performance_model(
+    spark: SparkSession, data_dir: str, *, trees: int = TREES, model_dir: str | None = None
+) -> DataFrame:
     """Train, evaluate and save the fantasy-points model, and return its prediction for every usable player."""
-    scored = _train(spark, data_dir, model_dir, PerformanceModel)
+    scored = _train(spark, data_dir, model_dir, PerformanceModel, trees)
     return scored.select("player_id", "fantasy_points", "is_holdout", "prediction")
 
 
-def train_risk_model(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def train_risk_model(
+    spark: SparkSession, data_dir: str, *, trees: int = TREES, model_dir: str | None = None
+) -> DataFrame:
     """Train, evaluate and save the risk model, and return its class probabilities for every usable profile."""
-    scored = _train(spark, data_dir, model_dir, RiskModel)
+    scored = _train(spark, data_dir, model_dir, RiskModel, trees)
     return scored.select("user_id", "risk_class", "is_holdout", *CLASS_PROBABILITIES, "predicted_class")
 
 
-def train_market_model(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def train_market_model(
+    spark: SparkSession, data_dir: str, *, trees: int = TREES, model_dir: str | None = None
+) -> DataFrame:
     """Train, calibrate, evaluate and save the market model, and return its probability for every settled market."""
-    scored = _train(spark, data_dir, model_dir, MarketModel)
+    scored = _train(spark, data_dir, model_dir, MarketModel, trees)
     return scored.select("event_id", "result", "is_holdout", "win_probability", "predicted_result")
 
 
-def train_anomaly_model(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def train_anomaly_model(
+    spark: SparkSession, data_dir: str, *, trees: int = TREES, model_dir: str | None = None
+) -> DataFrame:
     """Train and save the isolation forest, and flag the strangest twentieth of the accounts."""
-    return _train(spark, data_dir, model_dir, AnomalyModel).select("user_id", "anomaly_score", "is_anomaly")
+    scored = _train(spark, data_dir, model_dir, AnomalyModel, trees)
+    return scored.select("user_id", "anomaly_score", "is_anomaly")
 
 
-def train_all_models(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def train_all_models(
+    spark: SparkSession, data_dir: str, *, trees: int = TREES, model_dir: str | None = None
+) -> DataFrame:
     """Train, cross-validate and save all four models side by side, check that they reload, and list them."""
     registry = open_registry(spark, model_dir)
     tables = {kind: training_table(spark, data_dir, kind) for kind in MODELS}
 
     def train_and_reload(kind: type[Model]) -> None:
-        train(kind, tables[kind], registry, cv_folds=5)
+        train(kind, tables[kind], registry, cv_folds=5, trees=trees)
         registry.load(kind)
 
     map_concurrently(spark, train_and_reload, MODELS)
     return registry.listing()
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str, *, folds: int = 5) -> DataFrame:
+def cross_validate_models(spark: SparkSession, data_dir: str, *, folds: int = 5, trees: int = TREES) -> DataFrame:
     """The score of every fold for the performance model (RMSE) and the risk model (accuracy)."""
 
     def validate(kind: type[Model]) -> list[tuple]:
-        result = cross_validate(kind, kind.usable_rows(training_table(spark, data_dir, kind)), folds)
+        result = cross_validate(kind, kind.usable_rows(training_table(spark, data_dir, kind)), folds, trees=trees)
         return [
             (kind.name, fold, sum(result.sizes), size, score, result.score, result.spread)
             for fold, (size, score) in enumerate(zip(result.sizes, result.scores))

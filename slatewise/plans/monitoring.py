@@ -60,7 +60,7 @@ def monthly_drift_alerts(
     month = F.date_format("month_start", "yyyy-MM")
     message = F.format_string("%s in %s during %s", "interpretation", "column_name", month)
     raised = alerts.raise_alerts(months, "monthly_drift", ["column_name", "month_start"], F.col("alert_level"), message)
-    append_unseen(raised, f"{output_folder(spark, output_dir)}/alerts", "alert_id")
+    append_unseen(raised, f"{output_folder(spark, output_dir)}/alerts", "log_id")
     return months
 
 
@@ -118,7 +118,7 @@ def monitor_and_retrain(
     features = publish(_feature_drift(spark, data_dir, baseline_end), f"{folder}/feature_drift")
     days = performance_drift(spark, data_dir).where(F.col("model") == deployed).withColumn("model", F.col("task"))
     days = publish(days.replace(_LOGGED_TASKS, subset="model"), f"{folder}/daily_accuracy")
-    append_unseen(upkeep.upkeep_alerts(features, days), f"{folder}/alerts", "alert_id")
+    append_unseen(upkeep.upkeep_alerts(features, days), f"{folder}/alerts", "log_id")
 
     findings = upkeep.assess(features, days, registry.available()).withColumn("retrained", F.col("reason").isNotNull())
     stale = {row.model for row in findings.where("retrained").collect()}

@@ -11,15 +11,18 @@ from slatewise.streaming.drift_watch import DriftWatch
 from slatewise.streaming.feed_refresh import FeedRefresher
 from slatewise.streaming.odds_board import OddsBoard
 from slatewise.streaming.rate_limiter import RateLimiter
+from slatewise.streaming.repeats import once
 from slatewise.streaming.scoring import SERVED_MODELS, RequestScorer
 from slatewise.streaming.user_behavior import LiveUserBehavior
 from slatewise.workspace import output_folder
 
 
-def stream_refresh_feeds(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_refresh_feeds(
+    spark: SparkSession, data_dir: str, *, horizon: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Append newly landed responses to a table per feed endpoint, and return the state of each endpoint."""
     folder = f"{output_folder(spark, output_dir)}/feeds"
-    refresher = FeedRefresher(read_stream(spark, data_dir, "feed_payloads"), folder)
+    refresher = FeedRefresher(read_stream(spark, data_dir, "feed_payloads"), folder, horizon)
     refresher.start().awaitTermination()
     return refresher.status()
 
@@ -50,10 +53,12 @@ def stream_rate_limit(
     return limiter.verdicts()
 
 
-def stream_hourly_drift(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_drift(
+    spark: SparkSession, data_dir: str, *, horizon: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Measure hour by hour how far the win rates sent for risk scoring are from those of the profiles."""
     requests = risk_requests(read_stream(spark, data_dir, "api_requests"))
-    sent = requests.select("request_id", "received_at", "win_rate").dropna().dropDuplicates(["request_id"])
+    sent = once(requests.select("request_id", "received_at", "win_rate").dropna(), "request_id", "received_at", horizon)
     folder = f"{output_folder(spark, output_dir)}/hourly_drift"
     watch = DriftWatch(sent, folder, read_table(spark, data_dir, "user_profiles"), ["win_rate"], "received_at")
     watch.start().awaitTermination()
@@ -61,19 +66,27 @@ def stream_hourly_drift(spark: SparkSession, data_dir: str, *, output_dir: str |
     return hours.select("hour_start", "n_values", "psi", "interpretation", "drifted")
 
 
-def stream_route_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_route_alerts(
+    spark: SparkSession, data_dir: str, *, horizon: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Deliver each new alert to the destination for its level, and return what the destinations hold."""
-    router = AlertRouter(read_stream(spark, data_dir, "alert_log"), f"{output_folder(spark, output_dir)}/routed_alerts")
+    folder = f"{output_folder(spark, output_dir)}/routed_alerts"
+    router = AlertRouter(read_stream(spark, data_dir, "alert_log"), folder, horizon)
     router.start().awaitTermination()
     return router.delivered()
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    horizon: str | None = None,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Answer new requests with the saved models and the market rule, flag anomalous users, and return all answers."""
     registry = serving_registry(spark, data_dir, model_dir, SERVED_MODELS)
     folder = f"{output_folder(spark, output_dir)}/scored_requests"
-    scorer = RequestScorer(read_stream(spark, data_dir, "api_requests"), folder, registry)
+    scorer = RequestScorer(read_stream(spark, data_dir, "api_requests"), folder, registry, horizon)
     scorer.start().awaitTermination()
     return scorer.answers()

@@ -4,5 +4,6 @@ Each takes a stream and a folder, in which it keeps its checkpoint and its table
 resumes without losing or doubling a row. ``start()`` processes what has landed and stops; ``start(every="1 minute")``
 keeps running.
 
-Rows may be repeated or late by any amount, so there are no watermarks, and the ids seen so far stay in the state store.
+By default rows may be repeated or late by any amount, so the ids seen so far stay in the state store. Where delays are
+known to be bounded, a ``horizon`` bounds that state as well.
 """

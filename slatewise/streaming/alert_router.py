@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slatewise.operators.alerts import LEVELS
 from slatewise.operators.frames import literal_table, union_all
+from slatewise.streaming.repeats import once
 from slatewise.streaming.sinks import AppendTable, run_batches
 from slatewise.workspace import map_concurrently, materialize
 
@@ -22,13 +23,12 @@ _FAILURE_SCHEMA = "batch_id bigint, destination string, handler string, error st
 class AlertRouter:
     """Every destination is a table that receives each of its alerts exactly once."""
 
-    def __init__(self, log: DataFrame, folder: str):
+    def __init__(self, log: DataFrame, folder: str, horizon: str | None = None):
         spark, level = log.sparkSession, F.col("level")
         self._alerts = (
-            log.where(F.col("action") == "trigger")
+            once(log.where(F.col("action") == "trigger"), "log_id", "logged_at", horizon)
             .withColumn("destination", F.when(level.isin(*LEVELS), level).otherwise(UNROUTED))
             .select("log_id", "destination", "monitor_id", "alert_id", "logged_at", "source", "message", "details")
-            .dropDuplicates(["log_id"])
         )
         self._folder = folder
         self._tables = {name: AppendTable(spark, f"{folder}/{name}", self._alerts.schema) for name in DESTINATIONS}

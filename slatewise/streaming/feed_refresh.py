@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slatewise.operators.frames import literal_table
 from slatewise.sources.feeds.payloads import records, rejects, untyped_records, with_reject_reason
 from slatewise.sources.feeds.schemas import RECORD_SCHEMAS
+from slatewise.streaming.repeats import once
 from slatewise.streaming.sinks import AppendTable, run_batches
 from slatewise.workspace import map_concurrently, materialize
 
@@ -36,9 +37,9 @@ class FeedRefresher:
     ``unwritten``, to be landed again later, and the other endpoints go on.
     """
 
-    def __init__(self, payloads: DataFrame, folder: str):
+    def __init__(self, payloads: DataFrame, folder: str, horizon: str | None = None):
         self._spark, self._folder, self._payload_schema = payloads.sparkSession, folder, payloads.schema
-        self._judged = with_reject_reason(payloads.dropDuplicates(["payload_id"]), check_form=True)
+        self._judged = with_reject_reason(once(payloads, "payload_id", "fetched_at", horizon), check_form=True)
         self._errors = AppendTable(self._spark, f"{folder}/errors", rejects(self._judged).schema)
         self._ledger = AppendTable(self._spark, f"{folder}/ledger", _LEDGER_SCHEMA)
         with_error = payloads.withColumn("error", F.lit("")).schema

@@ -10,6 +10,7 @@ from slatewise.models.registry import ModelRegistry
 from slatewise.models.risk import RiskModel
 from slatewise.models.scoring import answer_all
 from slatewise.sources.requests import MARKET_ROUTE, PERFORMANCE_ROUTE, RISK_ROUTE
+from slatewise.streaming.repeats import once
 from slatewise.streaming.sinks import AppendTable, run_batches
 from slatewise.workspace import map_concurrently, materialize
 
@@ -24,9 +25,10 @@ _ANSWER_SCHEMA = (
 class RequestScorer:
     """The models are loaded once, at the start, so retraining does not change the answers of a running stream."""
 
-    def __init__(self, requests: DataFrame, folder: str, registry: ModelRegistry):
+    def __init__(self, requests: DataFrame, folder: str, registry: ModelRegistry, horizon: str | None = None):
         scoring = requests.where(F.col("route").isin(MARKET_ROUTE, PERFORMANCE_ROUTE, RISK_ROUTE))
-        self._requests, self._folder, self._registry = scoring.dropDuplicates(["request_id"]), folder, registry
+        self._requests = once(scoring, "request_id", "received_at", horizon)
+        self._folder, self._registry = folder, registry
         self._table = AppendTable(requests.sparkSession, f"{folder}/answers", _ANSWER_SCHEMA)
 
     def start(self, every: str | None = None) -> StreamingQuery:

@@ -73,6 +73,12 @@ def test_documents_keep_their_whole_value(payloads):
     assert [row.payload_id for row in same_id.collect()] == [3]
 
 
+def test_the_sample_documents_parse_back_to_their_data(spark, data_dir):
+    bodies = dict(spark.read.parquet(f"{data_dir}/feed_payloads.parquet").select("payload_id", "body").collect())
+    documents = feeds.feed_cricket_documents(spark, data_dir).collect()
+    assert documents and all(json.loads(d.document) == json.loads(bodies[d.payload_id])["data"] for d in documents)
+
+
 def test_refusals_carry_the_providers_message(payloads):
     landed = payloads("cricket", "series", {"status": "success"}, {"status": "failure", "info": "quota"}, [], "{")
     found = rejects(with_reject_reason(landed)).drop("feed", "endpoint", "http_status")

@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,3 +181,22 @@ def test_upkeep_retrains_just_the_models_that_drift(spark, data_dir, scored, reg
     assert all(row.retrained for row in report if row.columns_drifted)
     n_findings = sum(row.columns_drifted + row.degraded_days for row in report)
     assert read_appended(spark, f"{tmp_path}/alerts").count() == n_findings
+
+
+def test_the_whole_training_job_replaces_the_saved_models(spark, rough_dir, tmp_path):
+    options, saved = {"trees": 2, "model_dir": str(tmp_path)}, ModelRegistry(spark, str(tmp_path))
+    jobs = {
+        "player_performance": modelling.train_performance_model,
+        "risk_scoring": modelling.train_risk_model,
+        "market_predictor": modelling.train_market_model,
+        "anomaly_detection": modelling.train_anomaly_model,
+    }
+    n_scored = map_concurrently(spark, lambda job: job(spark, rough_dir, **options).dropna().count(), jobs.values())
+    listing = modelling.train_all_models(spark, rough_dir, **options)
+    assert_same_rows(listing.select("model", "n_samples"), zip(jobs, n_scored))
+
+    players = pd.read_parquet(f"{rough_dir}/players.parquet").select_dtypes("number").dropna().drop_duplicates()
+    assert saved.metadata("player_performance")["n_samples"] == len(players)
+    folds = modelling.cross_validate_models(spark, rough_dir, trees=2).select("model", "cv_score").distinct()
+    metrics = {"player_performance": "cv_rmse", "risk_scoring": "cv_accuracy"}
+    assert_same_rows(folds, [(name, saved.metadata(name)["metrics"][metric]) for name, metric in metrics.items()])

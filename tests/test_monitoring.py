@@ -2,10 +2,11 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from slatewise.operators import alerts, drift
 from slatewise.plans import monitoring
-from slatewise.sources.versions import read_appended
+from slatewise.sources.versions import append_unseen, read_appended
 from tests.support import assert_same_rows
 
 
@@ -51,3 +52,15 @@ def test_a_rerun_raises_no_drift_alert_twice(spark, tiny_dir, tmp_path):
     raised = read_appended(spark, f"{tmp_path}/alerts")
     assert raised.count() > 0
     assert_same_rows(raised.select("level"), months.select("alert_level").dropna())
+
+
+def test_raised_alerts_can_be_acknowledged_and_cleared(spark, table, tmp_path):
+    def append(rows):
+        append_unseen(rows, str(tmp_path), "log_id")
+        return alerts.current_alerts(read_appended(spark, str(tmp_path)))
+
+    findings = table("name string, severity string", [("a", "warning"), ("b", "critical"), ("c", None)])
+    current = append(alerts.raise_alerts(findings, "checks", ["name"], F.col("severity"), F.upper("name")))
+    current = append(alerts.acknowledge(current.where("level = 'warning'")))
+    assert_same_rows(current.select("message", "acknowledged"), [("A", True), ("B", False)])
+    assert append(alerts.clear(current)).count() == 0

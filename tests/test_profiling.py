@@ -6,6 +6,7 @@ import pandas as pd
 
 from slatewise.operators import profiling
 from slatewise.plans import profiles
+from slatewise.sources.tables import CORE_DATASETS
 from tests.support import assert_same_rows
 
 AWKWARD = "row_id int, `a.b` double, same double, empty double, note string"
@@ -39,6 +40,16 @@ def test_the_full_report_has_every_section(table):
     assert figures["outliers", "a.b", None, "n_outliers"] == 1
 
 
+def test_the_report_of_the_core_datasets_agrees_with_pandas(spark, rough_dir):
+    report = profiles.eda_full_report(spark, rough_dir).where("metric in ('median', 'skewness')")
+    expected = []
+    for dataset in CORE_DATASETS:
+        measures = pd.read_parquet(f"{rough_dir}/{dataset}.parquet").select_dtypes("number").filter(regex="(?<!_id)$")
+        for metric, figures in (("median", measures.median()), ("skewness", measures.skew())):
+            expected += [(dataset, column, metric, figure) for column, figure in figures.items()]
+    assert_same_rows(report.select("dataset", "column_name", "metric", "value"), expected)
+
+
 def test_sketches_stay_close_to_the_exact_profile(spark, data_dir):
     entries = pd.read_parquet(f"{data_dir}/user_entries.parquet")
     months = dict(iter(entries.groupby(entries.entry_time.dt.strftime("%Y-%m-01"))))

@@ -108,6 +108,15 @@ def test_user_segments_are_converged_numbered_and_repeatable(spark, data_dir, tm
     assert silhouette == pytest.approx(brute_silhouettes(matrix, labels).mean())
 
 
+def test_choosing_k_scores_the_same_clusterings_as_fitting_one(spark, rough_dir):
+    tried = {row.k: row for row in segments.segment_choose_k(spark, rough_dir).collect()}
+    assert sorted(tried) == list(range(2, 11))
+    assert [k for k, row in tried.items() if row.is_best] == [max(tried, key=lambda k: tried[k].silhouette)]
+    users = segments.segment_users_kmeans(spark, rough_dir, k=3).orderBy("user_id").toPandas()
+    silhouettes = brute_silhouettes(standardized(rough_dir)[1], users.segment.to_numpy())
+    assert tried[3][1:3] == pytest.approx(((users.distance**2).sum(), silhouettes.mean()))
+
+
 def test_the_planted_number_of_clusters_is_chosen(as_points):
     matrix = np.random.default_rng(0).normal(0, 0.1, (9_000, 2)) + np.tile([[1, 1], [-1, 1], [0, -1]], (3_000, 1))
     tried = {row.k: row for row in kmeans.choose_k(as_points(matrix), [2, 3, 4, 10_000], starts=3).collect()}

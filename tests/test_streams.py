@@ -60,6 +60,18 @@ def test_late_and_repeated_rows_across_restarts(in_three_runs, rough_dir, job, n
     assert_same_rows(in_three_runs(job, name), run_sql(sql_definitions()[job.__name__], rough_dir))
 
 
+def test_a_horizon_drops_only_rows_that_are_later_than_it(in_three_runs, rough_dir):
+    delivered = in_three_runs(streams.stream_route_alerts, "alert_log", horizon="90 days").to_pandas()
+    alerts = run_sql(sql_definitions()["stream_route_alerts"], rough_dir).to_pandas()
+    recent = alerts[alerts.logged_at > alerts.logged_at.max() - timedelta(days=90)]
+    assert delivered.log_id.is_unique and set(recent.log_id) <= set(delivered.log_id) < set(alerts.log_id)
+
+
+def test_a_wide_horizon_changes_nothing(in_three_runs, rough_dir):
+    hours = in_three_runs(streams.stream_hourly_drift, "api_requests", horizon="2 days")
+    assert_same_rows(hours, run_sql(sql_definitions()["stream_hourly_drift"], rough_dir))
+
+
 def test_late_requests_are_judged_in_their_place(in_three_runs, rough_dir):
     log = pq.read_table(f"{rough_dir}/api_requests.parquet").to_pylist()
     requests = [(row["request_id"], row["client_host"] or "unknown", row["received_at"]) for row in log]
