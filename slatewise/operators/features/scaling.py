@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from math import inf
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,11 @@ class Scaler:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Self:
-        return cls(column_moments(df, columns))
+        moments = column_moments(df, columns)
+        for name, fitted in moments.items():
+            if fitted.minimum is not None and fitted.population_std in (None, inf):
+                raise ValueError(f"{name} cannot be scaled: it holds infinite or overflowing values")
+        return cls(moments)
 
     def scaled(self, name: str, method: str = "standard") -> Column:
         fitted = self.moments[name]

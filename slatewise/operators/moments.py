@@ -29,5 +29,5 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     value = F.col("value")
     spreads = F.sqrt(sample_variance(value)), F.sqrt(population_variance(value))
     figures = long_form(df, columns).groupBy("column_name").agg(F.avg(value), *spreads, F.min(value), F.max(value))
-    found = {name: Moments(*values) for name, *values in figures.collect()}
+    found = {name: Moments(*values) for name, *values in nan_to_null(figures).collect()}
     return {name: found.get(name, Moments()) for name in columns}

@@ -207,7 +207,7 @@ def correlations(tables: Tables) -> DataFrame:
     pearson = F.when(both_vary, F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")))
     measured = union_all(cells).groupBy("pair").agg(F.count("*").alias("n_pairs"), pearson.alias("correlation"))
     return (
-        listing.join(F.broadcast(measured), "pair", "left")
+        listing.join(F.broadcast(nan_to_null(measured)), "pair", "left")
         .drop("pair")
         .fillna({"n_pairs": 0})
         .withColumn("is_high", holds(F.abs("correlation") > STRONG_CORRELATION))

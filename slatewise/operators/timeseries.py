@@ -191,7 +191,7 @@ class TimeSeries:
         )
         ends = rows.groupBy(*self.keys).agg(F.max(self.time).alias("end"))
         return (
-            lookup(levels.dropna(subset="margin"), ends, self.keys)
+            lookup(levels.dropna(subset="exponential"), ends, self.keys)
             .unpivot([*self.keys, "end", "margin"], list(methods), "method", "forecast")
             .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
             .select(

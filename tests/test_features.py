@@ -2,6 +2,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from slatewise.operators.cleaning import flag_extremes
 from slatewise.operators.features import players, users
 from slatewise.operators.features.encoding import CategoryEncoder
 from slatewise.operators.features.generic import add_generic_features
@@ -71,6 +72,13 @@ def test_a_stored_scaler_scales_new_rows_alike(spark, table, tmp_path):
         scaler.transform(fresh, "robust")
 
 
+def test_infinity_is_refused_by_the_scaler_and_flags_nobody(table):
+    df = table("x double", [(1,), (2,), (float("inf"),)])
+    assert flag_extremes(df, ["x"]).where("x_anomaly").count() == 0
+    with pytest.raises(ValueError, match="infinite"):
+        Scaler.fit(df, ["x"])
+
+
 def test_a_stored_encoder_codes_new_rows_alike(spark, table, tmp_path):
     schema = "id int, few string, many string"
     known = table(schema, [(1, "A", "z"), (2, "B.c", "a"), (3, "b.c", "m"), (4, None, "é"), (5, "A", None)])
