@@ -38,13 +38,15 @@ class RiskModel(Model):
             *cls.features, F.col(cls.label).cast("double").alias("label", metadata=classes)
         )
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED)
-        return cls(forest.setPredictionCol("predicted_class").fit(with_vector(labelled, cls.features)))
+        return cls(forest.setRawPredictionCol("").setPredictionCol("").fit(with_vector(labelled, cls.features)))
 
     def transform(self, df: DataFrame) -> DataFrame:
+        shares = F.col("probability")
         scored = self.forest.transform(with_vector(df, self.features))
-        scored = scored.withColumn("probability", vector_to_array(F.col("probability")))
-        probabilities = [F.col("probability")[index].alias(name) for index, name in enumerate(CLASS_PROBABILITIES)]
-        return scored.select(*df.columns, *probabilities, F.col("predicted_class").cast("int"))
+        scored = scored.withColumn("probability", vector_to_array(shares))
+        probabilities = [shares[index].alias(name) for index, name in enumerate(CLASS_PROBABILITIES)]
+        most_probable = (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("predicted_class")
+        return scored.select(*df.columns, *probabilities, most_probable)
 
     @classmethod
     def evaluate(cls, scored: DataFrame) -> dict[str, float | None]:

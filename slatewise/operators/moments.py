@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions.numeric import number, population_variance, sample_variance
-from slatewise.operators.frames import long_form
+from slatewise.operators.frames import long_form, nan_to_null
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from slatewise.operators.frames import aliased, union_all
 from slatewise.operators.keyed import lookup, top_per_key
-from slatewise.workspace import is_small, materialize, size_limit
+from slatewise.workspace import is_small, materialize, materialize_measured, size_limit
 
 # The pieces of a hot group have consecutive numbers. The column is null in a group that is left whole.
 PIECE = "_piece"
@@ -43,7 +43,8 @@ class OrderedGroups:
             cuts, n_cuts = self._choose_cuts(n_rows)
         self.any_hot = n_cuts > 0
         if self.any_hot:
-            marked = self._attach(self.source, cuts.select(*keys, F.lit(0).alias(PIECE)).distinct())
+            hot_groups = cuts.select(F.inline("points")).select(*keys, F.lit(0).alias(PIECE)).distinct()
+            marked = self._attach(self.source, hot_groups)
             self.rows = self._find_pieces(marked, cuts, n_cuts)
             self.hot_rows = self._find_pieces(marked.dropna(subset=PIECE), cuts, n_cuts)
         else:
@@ -51,7 +52,7 @@ class OrderedGroups:
             self.hot_rows = self.rows.limit(0)
 
     def _choose_cuts(self, n_rows: int) -> tuple[DataFrame | None, int]:
-        """The key and order of every row at which a new piece starts, and the number of those."""
+        """One row with the sorted ``points``, each a key and order, at which new pieces start; and their number."""
         piece_rows = size_limit(self.source.sparkSession, "pieceRows")
         if n_rows <= piece_rows:
             return None, 0
@@ -61,12 +62,15 @@ class OrderedGroups:
         sample = self.source.select(*self.keys, *self.order).sample(fraction, seed=0)
         earlier = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)) - 1
         is_cut = (F.col("_earlier") > 0) & (F.col("_earlier") % spacing == 0)
-        return materialize(sample.withColumn("_earlier", earlier).where(is_cut).drop("_earlier"))
+        points = F.sort_array(F.collect_list(F.struct(*sample.columns))).alias("points")
+        cuts, measured = materialize_measured(
+            sample.withColumn("_earlier", earlier).where(is_cut).agg(points), n_cuts=F.max(F.size("points"))
+        )
+        return cuts, measured["n_cuts"]
 
     def _find_pieces(self, rows: DataFrame, cuts: DataFrame, n_cuts: int) -> DataFrame:
         """Advance ``PIECE`` from 0 to the number of cuts at or before each row, by a binary search."""
-        piece, point = F.col(PIECE), F.struct(*self.keys, *self.order)
-        in_order = cuts.agg(F.sort_array(F.collect_list(point))).scalar()
+        piece, point, in_order = F.col(PIECE), F.struct(*self.keys, *self.order), cuts.scalar()
         for bit in reversed(range(n_cuts.bit_length())):
             further = piece + (1 << bit)
             rows = rows.withColumn(PIECE, F.when(F.get(in_order, further - 1) <= point, further).otherwise(piece))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions.hashing import uniform
-from slatewise.functions.numeric import squared_length
+from slatewise.functions.numeric import NOISE, squared_length
 from slatewise.operators.frames import literal_table
 from slatewise.operators.segmentation.points import Points, as_matrix, squared_distances
 from slatewise.operators.segmentation.quality import mean_silhouettes
@@ -81,7 +81,8 @@ def _fit_sample(points: np.ndarray, weights: np.ndarray, k: int, random: np.rand
     return centres
 
 
-def _starting_centres(points: Points, ks: Sequence[int], starts: int, seed: int) -> dict[tuple, np.ndarray]:
+def _starting_centres(points: Points, ks: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
+    """The centres that each start of each k converges to on the coreset."""
     axes = points.axes
     # Standardized points have a mean squared length of one per axis, so these chances add up to the sample size.
     importance = (1 + squared_length(map(F.col, axes)) / len(axes)) / (2 * points.size)
@@ -95,38 +96,63 @@ def _starting_centres(points: Points, ks: Sequence[int], starts: int, seed: int)
 
     runs = sample.withColumn("k", F.explode(F.lit(list(ks)))).withColumn("start", F.explode(F.lit(list(range(starts)))))
     fitted = runs.groupBy("k", "start").applyInPandas(fit_run, "k int, start int, centres array<double>").collect()
-    return {(k, start): np.reshape(centres, (k, -1)) for k, start, centres in sorted(fitted)}
+    return [np.reshape(run.centres, (run.k, -1)) for run in sorted(fitted)]
 
 
-def _lloyd_pass(points: Points, centres: dict[tuple, np.ndarray], previous: dict[tuple, np.ndarray]) -> pd.DataFrame:
-    """One scan for all runs: each cluster's size, sums, points gained since ``previous``, and farthest point."""
-    axes = points.axes
+@dataclass
+class _Run:
+    """One start of one k: the ``centres`` to try next, and the clustering of the step before."""
+
+    centres: np.ndarray
+    result: Clustering | None = None
+    converged: bool = False
+
+    def advance(self, clusters: pd.DataFrame, total_squares: float) -> None:
+        """Take a Lloyd step from the totals of the clusters around ``centres``."""
+        sizes = clusters.members.to_numpy()[:, None]
+        tried_its_means = self.result is not None and np.array_equal(self.result.means, self.centres)
+        if tried_its_means and clusters.gained.sum() <= _UNSETTLED_SHARE * sizes.sum():
+            self.converged = True
+            return
+        means = np.divide(np.stack(clusters.sums), sizes, out=self.centres.copy(), where=sizes > 0)
+        self.result = Clustering(self.centres, means, max(0.0, float(total_squares - (sizes * means**2).sum())))
+        self.centres = means.copy()
+        squared_distance, *farthest_point = max(map(list, clusters.farthest))
+        if not sizes.all() and squared_distance > NOISE**2:
+            self.centres[sizes.argmin()] = farthest_point
+
+
+def _cluster_totals(points: np.ndarray, centres: np.ndarray, earlier_centres: np.ndarray) -> dict:
+    """Per cluster: its members, their sums, and how many of them it has gained. If one is empty, also a new seed."""
+    k, cluster = len(centres), _nearest(points, centres)
+    sizes, sums = _totals(points, np.ones(len(points)), cluster, k)
+    gained = np.bincount(cluster[cluster != _nearest(points, earlier_centres)], minlength=k)
+    farthest = [0.0]
+    if not sizes.all():
+        distances = ((points - centres[cluster]) ** 2).sum(axis=1)
+        farthest = [distances.max(), *points[distances.argmax()]]
+    return {"cluster": np.arange(k), "members": sizes, "gained": gained, "sums": list(sums), "farthest": [farthest] * k}
+
+
+def _lloyd_pass(points: Points, runs: Sequence[_Run]) -> list[pd.DataFrame]:
+    """The cluster totals of every run, from one scan."""
+    axes, tried = points.axes, [(run.centres, (run.result or run).centres) for run in runs]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            matrix, clusters = as_matrix(batch, axes), []
-            for (k, start), current in centres.items():
-                cluster = _nearest(matrix, current)
-                sizes, sums = _totals(matrix, np.ones(len(matrix)), cluster, k)
-                moved = cluster != _nearest(matrix, previous[k, start]) if (k, start) in previous else cluster >= 0
-                gained = np.bincount(cluster[moved], minlength=k)
-                farthest = [0.0]
-                if not sizes.all():
-                    strays = ((matrix - current[cluster]) ** 2).sum(axis=1)
-                    farthest = [strays.max(), *matrix[strays.argmax()]]
-                clusters += [(k, start, c, sizes[c], gained[c], sums[c], farthest) for c in range(k)]
-            names = ["k", "start", "cluster", "members", "gained", "sums", "farthest"]
-            yield pa.record_batch(list(map(pa.array, zip(*clusters))), names=names)
-
-    schema = "k long, start long, cluster long, members double, gained long, sums array<double>, farthest array<double>"
-    per_cluster = points.df.select(*axes).mapInArrow(summarize, schema).groupBy("k", "start", "cluster")
+            matrix = as_matrix(batch, axes)
+            for number, (centres, earlier) in enumerate(tried):
+                yield pa.record_batch({"run": [number] * len(centres)} | _cluster_totals(matrix, centres, earlier))
+
+    schema = "run long, cluster long, members double, gained long, sums array<double>, farthest array<double>"
+    per_cluster = points.df.select(*axes).mapInArrow(summarize, schema).groupBy("run", "cluster")
     totals = per_cluster.agg(
         F.sum("members").alias("members"),
         F.sum("gained").alias("gained"),
-        F.array(*[F.sum(F.col("sums")[index]) for index in range(len(axes))]).alias("sums"),
+        F.array(*[F.sum(F.get("sums", index)) for index in range(len(axes))]).alias("sums"),
         F.max("farthest").alias("farthest"),
     )
-    return totals.toArrow().to_pandas().sort_values(["k", "start", "cluster"])
+    return [clusters.sort_values("cluster") for _, clusters in totals.toArrow().to_pandas().groupby("run")]
 
 
 def fit_kmeans(points: Points, ks: Sequence[int], starts: int = 10, seed: int = 42) -> dict[int, Clustering]:
@@ -134,24 +160,15 @@ def fit_kmeans(points: Points, ks: Sequence[int], starts: int = 10, seed: int =
     if not (ks and points.size):
         return {}
     total_squares = points.df.agg(F.sum(squared_length(map(F.col, points.axes)))).first()[0]
-    active = _starting_centres(points, ks, starts, seed)
-    runs: dict[tuple, Clustering] = {}
+    runs = [_Run(centres) for centres in _starting_centres(points, ks, starts, seed)]
     for _ in range(_MAX_STEPS):
-        totals = _lloyd_pass(points, active, {run: runs[run].centres for run in active if run in runs})
-        for run, clusters in totals.groupby(["k", "start"]):
-            if clusters.gained.sum() <= _UNSETTLED_SHARE * points.size and np.array_equal(runs[run].means, active[run]):
-                del active[run]
-                continue
-            sizes = clusters.members.to_numpy()[:, None]
-            means = np.divide(np.stack(clusters.sums), sizes, out=active[run].copy(), where=sizes > 0)
-            runs[run] = Clustering(active[run], means, max(0.0, float(total_squares - (sizes * means**2).sum())))
-            active[run] = means.copy()
-            distance, *stray = clusters.farthest.iloc[0]
-            if not sizes.all() and distance > 1e-18:
-                active[run][sizes.argmin()] = stray
+        active = [run for run in runs if not run.converged]
         if not active:
             break
-    return {k: min((runs[k, start] for start in range(starts)), key=lambda run: round(run.inertia, 6)) for k in ks}
+        for run, clusters in zip(active, _lloyd_pass(points, active)):
+            run.advance(clusters, total_squares)
+    best_first = sorted((run.result for run in runs), key=lambda clustering: round(clustering.inertia, 6))
+    return {k: next(clustering for clustering in best_first if len(clustering.means) == k) for k in ks}
 
 
 def segment(points: Points, k: int, starts: int = 10, seed: int = 42) -> DataFrame:

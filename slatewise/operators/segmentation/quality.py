@@ -18,45 +18,52 @@ from slatewise.workspace import materialize
 # Silhouettes within a segment usually deviate by 0.3 or less, which makes the standard error of their mean 0.004.
 ANCHORS = 5_000
 
-# The most anchors that are broadcast at once, and the distances that a task holds at a time.
+# The most anchors that are broadcast at once, the side of a tile of distances, and the sums that a task holds.
 _ANCHORS_PER_SCAN = 50_000
-_TILE_DISTANCES = 1 << 18
+_TILE = 384
 _HELD_SUMS = 1 << 22
 
 # Distances from a matrix product are this far from zero between equal points.
 _DISTANCE_NOISE = 1e-6
 
 
+def _tile_sums(tile: pa.RecordBatch, axes: Sequence[str], anchors: np.ndarray, n_labellings: int) -> Iterator[tuple]:
+    """For each segment that a few rows touch: its key, its number of rows, and their total distance to every anchor."""
+    segments, masks = [], []
+    for labelling in range(n_labellings):
+        labels = tile[f"label_{labelling}"].dictionary_encode()
+        segments += [(labelling, label) for label in labels.dictionary.to_pylist()]
+        masks.append(np.arange(len(labels.dictionary))[:, None] == labels.indices.to_numpy())
+    membership, points = np.concatenate(masks).astype(float), as_matrix(tile, axes)
+    totals = [
+        membership @ np.sqrt(squared_distances(points, anchors[start : start + _TILE]))
+        for start in range(0, len(anchors), _TILE)
+    ]
+    return zip(segments, membership.sum(axis=1), np.hstack(totals))
+
+
+def _sums_as_batches(sums: dict, anchors: pa.Table) -> Iterator[pa.RecordBatch]:
+    for (labelling, label), (members, distance) in sums.items():
+        about = {"labelling": labelling, "label": label, "members": members}
+        repeated = {name: pa.repeat(value, len(anchors)) for name, value in about.items()}
+        own = anchors[f"label_{labelling}"]
+        yield from pa.table({"anchor": anchors["anchor"], "own": own, **repeated, "sum": distance}).to_batches()
+
+
 def _distance_sums(labelled: DataFrame, axes: Sequence[str], anchors: pa.Table, n_labellings: int) -> DataFrame:
     """Each anchor's partial sums of distance to the members of each segment, with the members' count."""
     shared = labelled.sparkSession.sparkContext.broadcast(anchors)
 
-    def emit(sums: dict, table: pa.Table) -> Iterator[pa.RecordBatch]:
-        for (labelling, label), (members, distance) in sums.items():
-            own = table[f"label_{labelling}"].combine_chunks()
-            constants = {"labelling": labelling, "label": label, "members": members}
-            repeated = {name: pa.repeat(value, len(own)) for name, value in constants.items()}
-            yield pa.record_batch({"anchor": table["anchor"].combine_chunks(), "own": own, **repeated, "sum": distance})
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        targets, sums = as_matrix(shared.value, axes), {}
-        for batch in batches:
-            for tile in (batch.slice(start, 512) for start in range(0, batch.num_rows, 512)):
-                segments, membership = [], []
-                for labelling in range(n_labellings):
-                    labels = tile[f"label_{labelling}"].dictionary_encode()
-                    segments += [(labelling, label) for label in labels.dictionary.to_pylist()]
-                    membership.append(np.arange(len(labels.dictionary))[:, None] == labels.indices.to_numpy())
-                membership, matrix = np.concatenate(membership).astype(float), as_matrix(tile, axes)
-                parts = np.array_split(targets, math.ceil(len(targets) * len(matrix) / _TILE_DISTANCES))
-                totals = np.hstack([membership @ np.sqrt(squared_distances(matrix, part)) for part in parts])
-                for key, count, total in zip(segments, membership.sum(axis=1), totals):
-                    members, distance = sums.get(key, (0.0, 0.0))
-                    sums[key] = (members + count, distance + total)
-                if len(sums) * len(targets) > _HELD_SUMS:
-                    yield from emit(sums, shared.value)
-                    sums = {}
-        yield from emit(sums, shared.value)
+        coordinates, sums = as_matrix(shared.value, axes), {}
+        for tile in (batch.slice(start, _TILE) for batch in batches for start in range(0, len(batch), _TILE)):
+            for segment, count, total in _tile_sums(tile, axes, coordinates, n_labellings):
+                members, distance = sums.get(segment, (0.0, 0.0))
+                sums[segment] = (members + count, distance + total)
+            if len(sums) * len(coordinates) > _HELD_SUMS:
+                yield from _sums_as_batches(sums, shared.value)
+                sums = {}
+        yield from _sums_as_batches(sums, shared.value)
 
     schema = "anchor long, own string, labelling long, label string, members double, sum double"
     return labelled.mapInArrow(scan, schema)

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from slatewise import filesystem
 from slatewise.functions.text import parse_as
@@ -88,8 +88,10 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     loaded = load_dataset(spark, data_dir, name, inferSchema=False, primitivesAsString=True)
 
     def convert(field: StructField) -> Column:
-        cell = F.col(field.name) if field.name in loaded.columns else F.lit(None)
-        return F.coalesce(parse_as(cell.cast("string"), field.dataType), cell.try_cast(field.dataType))
+        text = (F.col(field.name) if field.name in loaded.columns else F.lit(None)).cast("string")
+        if isinstance(field.dataType, ArrayType):
+            return F.from_json(text, field.dataType)
+        return F.coalesce(text.try_cast(field.dataType), parse_as(text, field.dataType))
 
     return loaded.select(*[convert(field).alias(field.name) for field in StructType.fromDDL(schema)])
 
