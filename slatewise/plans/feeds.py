@@ -10,7 +10,7 @@ from slatewise.operators.features.players import current_form
 from slatewise.operators.frames import union_all, union_labelled
 from slatewise.operators.keyed import lookup
 from slatewise.sources.feeds import basketball, cricket, odds
-from slatewise.sources.feeds.payloads import rejects, with_reject_reason
+from slatewise.sources.feeds.payloads import rejects, set_aside, with_reject_reason
 from slatewise.sources.tables import read_distinct, read_table
 from slatewise.workspace import reusable
 
@@ -27,7 +27,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_flat_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest teams, sports and season averages in one table, each under a text key."""
-    payloads = _payloads(spark, data_dir)
+    payloads = set_aside(_payloads(spark, data_dir), "teams", "sports", "season_averages")
     lists = {
         "teams": basketball.teams(payloads).select(F.col("id").cast("string").alias("item_key"), "*").drop("id"),
         "sports": odds.sports(payloads).withColumnRenamed("key", "item_key"),

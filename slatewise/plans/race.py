@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slatewise.operators import racing
 from slatewise.operators.frames import matching, union_labelled
 from slatewise.sources.feeds import race
+from slatewise.sources.feeds.payloads import set_aside
 from slatewise.sources.tables import read_distinct, read_table
 from slatewise.sources.versions import publish
 from slatewise.workspace import map_concurrently, output_folder, reusable
@@ -85,7 +86,8 @@ def race_session_bundle(
 
     The files are sorted by session, so reading one session skips the others without a folder for each.
     """
-    folder, payloads = output_folder(spark, output_dir), read_table(spark, data_dir, "feed_payloads")
+    folder = output_folder(spark, output_dir)
+    payloads = set_aside(read_table(spark, data_dir, "feed_payloads"), "sessions", *race.BUNDLE_ENDPOINTS.values())
     filters = {"meeting_key": meeting_key, "session_type": session_type, "year": year}
     sessions, bundle = reusable(matching(race.current(payloads, "sessions"), **filters)), race.session_bundle(payloads)
     if any(value is not None for value in filters.values()):

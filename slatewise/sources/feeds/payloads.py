@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from slatewise.functions.text import is_complete, is_valid_json, opens_with, read_json
 from slatewise.operators.keyed import last_per_key
 from slatewise.sources.feeds.schemas import ARRAY_FEEDS, RECORD_SCHEMAS
+from slatewise.workspace import reusable
 
 # Polls overlap and later ones correct earlier ones. This order says which of two records is the later.
 ARRIVAL = ("fetched_at", "payload_id", "record_no")
@@ -50,6 +51,11 @@ def answered(payloads: DataFrame, feed: str, *endpoints: str) -> DataFrame:
     return payloads.where((F.col("feed") == feed) & F.col("endpoint").isin(*endpoints) & (F.col("http_status") == 200))
 
 
+def set_aside(payloads: DataFrame, *endpoints: str) -> DataFrame:
+    """The responses of several endpoints from one scan of the bodies, where unpacking each would take its own."""
+    return reusable(payloads.where(F.col("endpoint").isin(*endpoints) & (F.col("http_status") == 200)))
+
+
 def _numbered(payloads: DataFrame, record_list: Column) -> DataFrame:
     elements = payloads.select("payload_id", "fetched_at", F.posexplode(record_list).alias("record_no", "record"))
     return elements.withColumn("record_no", F.col("record_no") + 1)

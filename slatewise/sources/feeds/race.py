@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slatewise.functions.text import parse_decimal
 from slatewise.operators.frames import matching, union_all
-from slatewise.sources.feeds.payloads import latest, records
+from slatewise.sources.feeds.payloads import latest, records, set_aside
 from slatewise.workspace import reusable
 
 # What identifies a record of each endpoint that later polls may correct.
@@ -59,6 +59,7 @@ def telemetry_feed(payloads: DataFrame, endpoint: str) -> DataFrame:
 
 def telemetry(payloads: DataFrame, session_key: int | None = None, driver_number: int | None = None) -> DataFrame:
     """All six telemetry feeds in one table. Weather and race control concern every car, whichever one is asked for."""
+    payloads = set_aside(payloads, *CAR_TELEMETRY, *TRACK_TELEMETRY)
 
     def one_feed(endpoint: str) -> DataFrame:
         car = driver_number if endpoint in CAR_TELEMETRY else None

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from slatewise.operators.frames import literal_table
 from slatewise.session import build_session
 from slatewise.sources.tables import RAW_TABLES
-from tests.support import settings
+from tests.support import LOW_LIMITS, settings
 
 # The columns that are never null besides the id, and the column in which one value gets a third of the rows.
 _ALWAYS_FILLED = {
@@ -48,9 +48,7 @@ def table(spark):
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Lowers every size limit, so that a few hundred rows take the paths meant for billions."""
-    limits = {"smallInputBytes": -1, "pieceRows": 48, "broadcastRows": 0, "localGraphEdges": 40}
-    with settings(spark, {f"spark.slatewise.{name}": value for name, value in limits.items()}):
+    with settings(spark, LOW_LIMITS):
         yield
 
 

@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slatewise.sources.tables import RAW_TABLES
 
+# Size limits so low that a few hundred rows take the paths meant for billions.
+LOW_LIMITS = {
+    "spark.slatewise.smallInputBytes": -1,
+    "spark.slatewise.pieceRows": 48,
+    "spark.slatewise.broadcastRows": 0,
+    "spark.slatewise.localGraphEdges": 40,
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:

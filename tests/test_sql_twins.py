@@ -1,22 +1,37 @@
 """Every job that has an SQL twin returns what the twin does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from slatewise.cli import jobs
 from slatewise.plans import sql_definitions
-from tests.support import assert_same_rows, run_sql
+from tests.support import LOW_LIMITS, assert_same_rows, run_sql, settings
 
 JOBS, TWINS = jobs(), sql_definitions()
 
+# The fixture that gives each case's data folder, and the settings that the case runs under.
+CASES = {"samples": ("data_dir", {}), "rough_with_hot_keys_split": ("rough_dir", LOW_LIMITS)}
 
-@pytest.mark.parametrize("name", TWINS)
-def test_on_rough_tables_with_hot_keys_split(spark, rough_dir, as_if_large, name):
-    assert_same_rows(JOBS[name](spark, rough_dir).toArrow(), run_sql(TWINS[name], rough_dir))
+
+@pytest.fixture(scope="module", params=CASES)
+def finished(request, spark):
+    """A case's folder, and the rows and plan of each selected job. The jobs are short, so they run side by side."""
+    folder_fixture, limits = CASES[request.param]
+    folder = request.getfixturevalue(folder_fixture)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name):
+        result = JOBS[name](spark, folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    with settings(spark, limits), ThreadPoolExecutor(max_workers=6) as pool:
+        return folder, {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", TWINS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_same_rows(result.toArrow(), run_sql(TWINS[name], data_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_a_job_agrees_with_its_twin(finished, name):
+    folder, outcomes = finished
+    rows, plan = outcomes[name].result()
+    assert_same_rows(rows, run_sql(TWINS[name], folder))
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
