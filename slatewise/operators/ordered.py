@@ -35,6 +35,7 @@ class OrderedGroups:
         self.keys, self.order = list(keys), list(order)
         self.partition = [*keys, PIECE]
         self.window = Window.partitionBy(*self.partition).orderBy(*order)
+        self._sort_columns = list(dict.fromkeys([*keys, *order]))
         self._before, self._after = before, after
 
         self.source, n_cuts = df, 0
@@ -59,7 +60,7 @@ class OrderedGroups:
         # A piece holds at least the sampled rows between its cuts, so no frame reaches past the next piece.
         spacing = max(_SAMPLE_ROWS_PER_PIECE, self._before, self._after)
         fraction = min(1.0, spacing / piece_rows, _MAX_SAMPLE_ROWS / n_rows)
-        sample = self.source.select(*self.keys, *self.order).sample(fraction, seed=0)
+        sample = self.source.select(*self._sort_columns).sample(fraction, seed=0)
         earlier = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)) - 1
         is_cut = (F.col("_earlier") > 0) & (F.col("_earlier") % spacing == 0)
         points = F.sort_array(F.collect_list(F.struct(*sample.columns))).alias("points")
@@ -70,7 +71,7 @@ class OrderedGroups:
 
     def _find_pieces(self, rows: DataFrame, cuts: DataFrame, n_cuts: int) -> DataFrame:
         """Advance ``PIECE`` from 0 to the number of cuts at or before each row, by a binary search."""
-        piece, point, in_order = F.col(PIECE), F.struct(*self.keys, *self.order), cuts.scalar()
+        piece, point, in_order = F.col(PIECE), F.struct(*self._sort_columns), cuts.scalar()
         for bit in reversed(range(n_cuts.bit_length())):
             further = piece + (1 << bit)
             rows = rows.withColumn(PIECE, F.when(F.get(in_order, further - 1) <= point, further).otherwise(piece))

@@ -15,7 +15,7 @@ from slatewise.functions.numeric import (
     sample_variance,
     snap_to_zero,
 )
-from slatewise.operators.frames import nan_to_null
+from slatewise.operators.frames import nan_to_null, text_columns
 from slatewise.operators.inference.significance import SIGNIFICANCE_LEVEL, t_test
 from slatewise.operators.keyed import lookup, top_per_key
 from slatewise.operators.ordered import OrderedGroups
@@ -34,7 +34,8 @@ _FADED = 1e-40
 class TimeSeries:
     """One series of ``value`` per combination of ``keys``, in order of ``time`` and then ``tiebreak``.
 
-    Rows without a key or a time belong to no series. Except in ``decompose``, rows without a value take no position.
+    Times given as text are parsed before they are sorted. Rows without a key or a time belong to no series. Except in
+    ``decompose``, rows without a value take no position.
     """
 
     df: DataFrame
@@ -48,7 +49,10 @@ class TimeSeries:
         return [self.time, *self.tiebreak]
 
     def _rows(self) -> DataFrame:
-        return nan_to_null(self.df.select(*self.keys, *self._order, self.value)).dropna(subset=[*self.keys, self.time])
+        rows = nan_to_null(self.df.select(*self.keys, *self._order, self.value))
+        if self.time in text_columns(rows):
+            rows = rows.withColumn(self.time, F.col(self.time).cast("timestamp_ntz"))
+        return rows.dropna(subset=[*self.keys, self.time])
 
     def _observed(self) -> DataFrame:
         return self._rows().where(F.col(self.value).isNotNull())

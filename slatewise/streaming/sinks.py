@@ -73,8 +73,8 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table of the latest row per key: by ``order``, and among equals by batch.
 
-    A batch writes only the rows it changes, one per key. Every ``merge_every`` batches the whole table is written
-    out instead, so that a reader never has more than that many layers to merge.
+    A batch writes only the rows it changes, one per key, as a new layer. Once there are ``max_layers``, it absorbs
+    the newest ones down to the first that is much larger, so large old layers are rewritten only rarely.
     """
 
     def __init__(
@@ -84,25 +84,28 @@ class UpsertTable(AppendTable):
         schema: StructType | str,
         keys: Sequence[str],
         order: Sequence[str] = (),
-        merge_every: int = 32,
+        max_layers: int = 32,
     ):
         super().__init__(spark, path, schema)
         self.schema = self.schema.add(_BATCH, "long")
-        self._keys, self._order, self._merge_every = keys, [*order, _BATCH], merge_every
+        self._keys, self._order, self._max_layers = keys, [*order, _BATCH], max_layers
 
-    def _layers(self) -> list[str]:
-        versions = self._folder.versions()
-        return versions and versions[-self._folder.entry(versions[-1])["layers"] :]
+    def _layers(self) -> dict[str, int]:
+        """The versions that make up the table, oldest first, with their row counts."""
+        top = self._folder.latest()
+        return top["beneath"] | {top["version"]: top["n_rows"]} if top else {}
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
-        changes, layers = rows.withColumn(_BATCH, F.lit(batch_id).cast("long")), self._layers()
-        if len(layers) < self._merge_every:
-            self._add(changes, batch_id=batch_id, layers=len(layers) + 1)
-        else:
-            merged = last_per_key(changes.unionByName(self._scan(layers)), self._keys, self._order)
-            self._add(merged, batch_id=batch_id, layers=1)
+        changes, kept, absorbed = rows.withColumn(_BATCH, F.lit(batch_id).cast("long")), self._layers(), {}
+        for version, n_rows in reversed(list(kept.items())):
+            if len(kept) < self._max_layers and (not absorbed or n_rows > 2 * sum(absorbed.values())):
+                break
+            absorbed[version] = kept.pop(version)
+        if absorbed:
+            changes = last_per_key(changes.unionByName(self._scan(list(absorbed))), self._keys, self._order)
+        self._add(changes, batch_id=batch_id, beneath=kept)
 
     def read(self) -> DataFrame:
-        layers = self._layers()
+        layers = list(self._layers())
         stored = self._scan(layers)
         return (last_per_key(stored, self._keys, self._order) if len(layers) > 1 else stored).drop(_BATCH)

@@ -32,6 +32,13 @@ def test_rolling_windows_are_parameters(table):
     assert_same_rows(rolled.drop("player_id", "points_avg"), [(1, 1.0), (2, 1.0), (3, 9.0), (4, 7.0)])
 
 
+def test_a_season_sheet_of_one_row_per_player_gets_features_too(table, as_if_large):
+    schema = "player_id int, fantasy_points double, consistency_score double"
+    sheet = table(schema, [(n, n, 0.5) for n in range(1, 101)])
+    featured = players.add_player_features(sheet, ["player_id"]).select("fp_floor", "consistency_score", "overall_rank")
+    assert_same_rows(featured, [(n, 1, n / 100) for n in range(1, 101)])
+
+
 def test_days_are_floored_in_any_time_zone(spark, table):
     ages = [timedelta(hours=23), timedelta(days=1), timedelta(days=200, microseconds=-1), timedelta(seconds=-1)]
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):

@@ -104,13 +104,16 @@ def test_a_batch_replayed_after_a_crash_is_written_once(spark, tiny_dir, tmp_pat
     assert_same_rows(target.read(), spark.read.parquet(f"{tiny_dir}/alert_log.parquet").distinct())
 
 
-def test_upserts_are_merged_into_few_layers(spark, table, tmp_path):
-    target = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], merge_every=2)
+def test_small_upserts_are_merged_without_rewriting_a_large_base(spark, table, tmp_path):
+    target = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], max_layers=3)
     assert target.read().count() == 0
-    for batch_id in range(5):
-        target.write(table("key int, value int", [(0, batch_id), (batch_id + 1, 0)]), batch_id)
-    assert_same_rows(target.read(), [(0, 4), *[(key, 0) for key in range(1, 6)]])
-    assert len({Path(path).parent for path in target.read().inputFiles()}) == 1
+    target.write(table("key int, value int", [(key, -1) for key in range(100)]), 0)
+    base = set(target.read().inputFiles())
+    for batch_id in range(1, 7):
+        target.write(table("key int, value int", [(0, batch_id), (batch_id, 0)]), batch_id)
+    assert_same_rows(target.read(), [(0, 6), *[(key, 0 if key < 7 else -1) for key in range(1, 100)]])
+    files = set(target.read().inputFiles())
+    assert base < files and len({Path(path).parent for path in files}) <= 3
 
 
 def test_a_failing_handler_blocks_no_other(spark, tiny_dir, tmp_path):

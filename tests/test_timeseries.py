@@ -43,3 +43,8 @@ def test_a_forecast_starts_after_the_last_row_even_without_a_value(table):
     assert_same_rows(series.forecast(days=1), expected)
     with pytest.raises(ValueError, match="arima"):
         series.forecast(methods=["arima"])
+
+
+def test_times_in_text_are_sorted_as_times(table):
+    series = TimeSeries(table("t string, x int", [("2024-10-1", 5), ("2024-9-1", 1)]), [], "t", "x")
+    assert series.summary().first().trend_direction == "upward"
