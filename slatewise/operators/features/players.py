@@ -50,12 +50,12 @@ def _add_form(history: OrderedGroups, windows: Sequence[int]) -> DataFrame:
 
     columns = present(history.source, ROLLING_COLUMNS)
     means = {f"{name}_rolling_{size}": rolling(name, size) for name in columns for size in windows}
-    recent = {f"_recent_{size}": rolling(POINTS, size) for size in TREND_WINDOWS if POINTS in columns}
+    recent = {f"{POINTS}_rolling_{size}": rolling(POINTS, size) for size in TREND_WINDOWS if POINTS in columns}
     rows = history.slide(lambda lines: lines.withColumns(means | recent))
     if recent:
-        trends = {f"trend_{size}g": trend(F.col(f"_recent_{size}"), F.col("fp_mean")) for size in TREND_WINDOWS}
+        trends = {f"trend_{size}g": trend(F.col(name), F.col("fp_mean")) for size, name in zip(TREND_WINDOWS, recent)}
         rows = _add_consistency(history, rows).withColumns(trends)
-    return rows.drop(PIECE, *recent)
+    return rows.drop(PIECE, *(recent.keys() - means.keys()))
 
 
 def add_value_score(df: DataFrame, population: DataFrame | None = None) -> DataFrame:

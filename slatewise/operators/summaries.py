@@ -16,9 +16,9 @@ from slatewise.workspace import reusable
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], k: int, descending: bool = False) -> DataFrame:
     """The first ``k`` rows in a unique order, numbered from 1 as ``place``. No task passes on more than ``k``."""
-    keyed = df.select(F.struct(*order).alias("key"), F.struct(*map(named, df.columns)).alias("row"))
-    leaders = keyed.orderBy("key", ascending=not descending).limit(k)
-    ranked = leaders.agg(F.sort_array(F.collect_list(F.struct("key", "row")), asc=not descending).alias("leaders"))
+    leaders = df.orderBy(*order, ascending=not descending).limit(k)
+    keyed = F.struct(F.struct(*order).alias("key"), F.struct("*").alias("row"))
+    ranked = leaders.agg(F.sort_array(F.collect_list(keyed), asc=not descending).alias("leaders"))
     return ranked.select(F.posexplode("leaders.row")).select((F.col("pos") + 1).alias("place"), "col.*")
 
 

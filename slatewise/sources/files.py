@@ -36,10 +36,11 @@ def _existing(spark: SparkSession, path: str, base_dir: str | None = None) -> st
 
 
 def landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, ``landed_at`` and ``content`` of a file, or of all files beneath a folder."""
+    """A file, or all files beneath a folder, as a table of uploads. The later a file landed, the higher its id."""
     files = spark.read.load(_existing(spark, path), format="binaryFile", recursiveFileLookup=True)
     landed_at = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(F.col("path").alias("file_path"), landed_at.alias("landed_at"), "content")
+    file_id = F.concat_ws(" ", F.lpad(F.unix_millis("modificationTime"), 15, "0"), "path").alias("file_id")
+    return files.select(file_id, F.col("path").alias("file_path"), landed_at.alias("landed_at"), "content")
 
 
 def load_sheets(spark: SparkSession, path: str, schema: str, file_format: str | None = None) -> DataFrame:

@@ -113,6 +113,11 @@ def test_datasets_are_found_by_name(spark, landing):
     assert files.load(spark, f"{landing}/notes.txt", file_format="csv").first().id == 1
 
 
+def test_a_real_folder_can_be_catalogued(spark, landing):
+    listed = sheets.catalog(files.landed_files(spark, landing)).drop("file_id")
+    assert_same_rows(listed, [(name.rsplit(".", 1)[0], 3, 4, 1, 3) for name in ENCODINGS])
+
+
 def test_what_cannot_be_loaded_is_an_error(spark, landing):
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
         files.load(spark, f"{landing}/nowhere.csv")
