@@ -108,16 +108,20 @@ def _probability(tail: Callable[..., np.ndarray], *arguments: Column) -> Column:
 
 
 def f_upper_tail(statistic: Column, between_degrees: Column, within_degrees: Column) -> Column:
+    """The chance of an F statistic at least this large."""
     return _probability(_f_tail, statistic, between_degrees, within_degrees)
 
 
 def t_two_sided(statistic: Column, degrees: Column) -> Column:
+    """The chance of a t statistic at least this far from zero."""
     return f_upper_tail(statistic * statistic, F.lit(1), degrees)
 
 
 def chi_square_upper_tail(statistic: Column, degrees: Column) -> Column:
+    """The chance of a chi-square statistic at least this large."""
     return _probability(_chi_square_tail, statistic, degrees)
 
 
 def kolmogorov_upper_tail(statistic: Column) -> Column:
+    """The limiting chance of a scaled Kolmogorov-Smirnov statistic at least this large."""
     return _probability(_kolmogorov_tail, statistic)

@@ -29,6 +29,7 @@ def value_rating(value: Column) -> Column:
 
 
 def account_tier(wagered: Column) -> Column:
+    """The tier that a total stake earns."""
     return band(wagered, [-inf, 1_000, 10_000, 50_000, inf], ["bronze", "silver", "gold", "platinum"])
 
 

@@ -41,6 +41,7 @@ def clip(value: Column, low: float, high: float) -> Column:
 
 
 def snap_to_zero(value: Column, below: float = NOISE) -> Column:
+    """The value, or exactly 0 if its size is under ``below``."""
     return F.when(F.abs(value) < below, 0.0).otherwise(value)
 
 

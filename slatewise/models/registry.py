@@ -22,6 +22,8 @@ class ModelNotFoundError(LookupError):
 
 
 class ModelRegistry:
+    """The models saved under ``path``, each with its features, metrics and row count."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
@@ -47,9 +49,11 @@ class ModelRegistry:
         log.info("Saved %s, from %d rows: %s", model.name, n_samples, metrics)
 
     def available(self) -> list[str]:
+        """The names of the models that can be loaded."""
         return [name for name in filesystem.list_names(self.spark, self.path) if self._folder(name).versions()]
 
     def metadata(self, name: str) -> dict:
+        """What was recorded with the current model of this name."""
         entry = self._folder(name).latest()
         if entry is None:
             raise ModelNotFoundError(f"Model '{name}' is not in {self.path}; train it first")

@@ -11,6 +11,7 @@ from slatewise.operators.ordered import with_positions
 
 
 def is_holdout(key: str, share: float = 0.2, seed: int = SEED) -> Column:
+    """True for a random ``share`` of the keys."""
     return uniform(seed, key) < share
 
 

@@ -89,6 +89,7 @@ def is_trained_on(kind: type[Model], table: DataFrame, registry: ModelRegistry)
 
 
 def training_table(spark: SparkSession, data_dir: str, kind: type[Model]) -> DataFrame:
+    """The distinct rows of the raw table that a model learns from."""
     return read_distinct(spark, data_dir, kind.table)
 
 

@@ -123,6 +123,8 @@ def flag_extremes(df: DataFrame, columns: Sequence[str], threshold: float = 3.0)
 
 @dataclass(frozen=True)
 class Cleaned:
+    """A cleaned table, and the columns that were too sparse to keep."""
+
     table: DataFrame
     dropped_columns: list[str]
 

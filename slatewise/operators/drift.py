@@ -50,6 +50,7 @@ def _psi(expected: Column, actual: Column) -> Column:
 
 
 def interpret(psi: Column) -> Column:
+    """A population stability index in words."""
     return (
         F.when(psi >= SIGNIFICANT_PSI, "Significant drift")
         .when(psi >= MODERATE_PSI, "Moderate drift")
@@ -136,6 +137,7 @@ def compare_tables(baseline: DataFrame, current: DataFrame, columns: Sequence[st
 
 
 def summarize(compared: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How many columns were compared, which of them drifted, and whether any did."""
     return compared.groupBy(*by).agg(
         F.count("*").alias("columns_checked"),
         F.count_if("drifted").alias("columns_drifted"),

@@ -4,7 +4,7 @@ The columns are ``y_true``, ``y_pred``, ``score`` (the probability of class 1) a
 class). Rows lacking what a measure needs are left out of it, and ``by`` evaluates many models in one job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,7 +46,7 @@ def _class_tables(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return tables.withColumn("classes", F.array_union("cells.actual", "cells.predicted"))
 
 
-def _rows_where(condition) -> Column:
+def _rows_where(condition: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.filter("cells", condition), F.lit(0).cast("bigint"), lambda total, cell: total + cell["n"])
 
 

@@ -28,6 +28,7 @@ class CategoryEncoder:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str] | None = None, max_levels: int = 10) -> Self:
+        """Columns of up to ``max_levels`` values get indicators. The others get each value's place in sorted order."""
         columns = text_columns(df) if columns is None else columns
         values, _ = materialize(long_form(df, columns, as_type="string").distinct())
         leading = top_per_key(values.dropna(), ["column_name"], ["value"], max_levels + 1, "place")

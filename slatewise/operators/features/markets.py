@@ -12,6 +12,7 @@ SIGNIFICANT_MOVE = 0.05
 
 
 def add_line_movement(df: DataFrame) -> DataFrame:
+    """How far and which way the line moved between open and close."""
     if not has_columns(df, "opening_line", "closing_line"):
         return df
     movement = F.col("closing_line") - F.col("opening_line")
@@ -27,6 +28,7 @@ def add_line_movement(df: DataFrame) -> DataFrame:
 
 
 def add_implied_probabilities(df: DataFrame) -> DataFrame:
+    """The chances of winning that the closing and the opening odds stand for."""
     outputs = {"closing_odds": "implied_probability", "opening_odds": "opening_implied_prob"}
     return df.withColumns({outputs[odds]: implied_probability(F.col(odds)) for odds in present(df, outputs)})
 
@@ -58,6 +60,7 @@ def add_efficiency(df: DataFrame) -> DataFrame:
 
 
 def add_market_features(markets: DataFrame) -> DataFrame:
+    """All market features."""
     return (
         nan_to_null(markets)
         .transform(add_line_movement)

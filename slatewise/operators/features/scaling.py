@@ -32,6 +32,7 @@ class Scaler:
         return cls(moments)
 
     def scaled(self, name: str, method: str = "standard") -> Column:
+        """The scaled value of one fitted column."""
         fitted = self.moments[name]
         if method == "standard":
             origin, unit = number(fitted.mean), number(fitted.population_std)

@@ -39,6 +39,7 @@ def _return_on(wagered: str, won: str) -> Column:
 
 
 def add_engagement(df: DataFrame, as_of: datetime) -> DataFrame:
+    """Account age, idle days, activity per day, and whether the account is dormant."""
     elapsed = {"join_date": "account_age_days", "last_active": "days_since_active"}
     df = df.withColumns({elapsed[name]: _whole_days(name, as_of) for name in present(df, elapsed)})
     if has_columns(df, "account_age_days"):
@@ -51,6 +52,7 @@ def add_engagement(df: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def add_finances(df: DataFrame) -> DataFrame:
+    """Return on stakes, profit margin, fees relative to stakes, and the win-rate tier."""
     features = {}
     if has_columns(df, "total_wagered", "total_won"):
         features["roi"] = features["profit_margin"] = _return_on("total_wagered", "total_won")

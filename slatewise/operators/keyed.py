@@ -1,6 +1,6 @@
 """Per-key joins and selections that hold up when one key owns much of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,9 @@ def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= size_limit(table.sparkSession, "broadcastRows") else table
 
 
-def _row_per_key(df: DataFrame, keys: Sequence[str], choose, order: Sequence[Column | str], extras: dict) -> DataFrame:
+def _row_per_key(
+    df: DataFrame, keys: Sequence[str], choose: Callable, order: Sequence[Column | str], extras: dict[str, Column]
+) -> DataFrame:
     others = F.struct(*[quoted(name) for name in df.columns if name not in keys])
     chosen = choose(others, F.struct(*order)).alias("_row")
     grouped = df.groupBy(*map(quoted, keys)).agg(chosen, *aliased(extras))

@@ -26,6 +26,7 @@ class Moments:
 
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
+    """The moments of each column, all from one scan."""
     value = F.col("value")
     spreads = F.sqrt(sample_variance(value)), F.sqrt(population_variance(value))
     figures = long_form(df, columns).groupBy("column_name").agg(F.avg(value), *spreads, F.min(value), F.max(value))

@@ -4,7 +4,7 @@ Each function takes tables by name and returns one long table with a ``dataset``
 and unpivoted, so the number of scans and shuffles does not grow with the number of columns.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +41,7 @@ def _schema_table(tables: Tables, rows: list, schema: str) -> DataFrame:
     return literal_table(next(iter(tables.values())).sparkSession, rows, schema)
 
 
-def _listing(tables: Tables, choose_columns) -> DataFrame:
+def _listing(tables: Tables, choose_columns: Callable[[DataFrame], list[str]]) -> DataFrame:
     rows = [(dataset, name) for dataset, df in tables.items() for name in choose_columns(df)]
     return _schema_table(tables, rows, "dataset string, column_name string")
 

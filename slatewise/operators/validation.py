@@ -105,6 +105,7 @@ def validate(df: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def issues(checks: DataFrame) -> DataFrame:
+    """The failed checks."""
     return checks.where(~F.col("passed")).drop("passed", "is_valid")
 
 

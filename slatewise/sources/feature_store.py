@@ -65,6 +65,7 @@ class FeatureStore:
         return entries[-1]
 
     def load(self, name: str, version: str | None = None) -> DataFrame:
+        """One version of a set, by default the latest."""
         return read_entry(self.spark, self.describe(name, version))
 
     def catalog(self) -> DataFrame:

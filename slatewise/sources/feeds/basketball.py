@@ -16,6 +16,7 @@ def _current(payloads: DataFrame, endpoint: str, *keys: str) -> DataFrame:
 
 
 def teams(payloads: DataFrame) -> DataFrame:
+    """The latest record of every team."""
     return _current(payloads, "teams", "id")
 
 

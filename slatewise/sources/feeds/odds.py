@@ -28,6 +28,7 @@ QUOTE_ORDER = (*ARRIVAL, "bookmaker_no", "market_no", "outcome_no")
 
 
 def sports(payloads: DataFrame) -> DataFrame:
+    """The latest record of every sport."""
     return latest(records(payloads, "odds", "sports"), ["key"])
 
 

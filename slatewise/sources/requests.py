@@ -77,8 +77,10 @@ def player_lookups(requests: DataFrame) -> DataFrame:
 
 
 def answerable(parsed: DataFrame) -> DataFrame:
+    """The parsed requests that have no problem."""
     return parsed.where(F.col("problem").isNull()).drop("problem")
 
 
 def refused(parsed: DataFrame) -> DataFrame:
+    """The parsed requests that cannot be answered, and why."""
     return parsed.where(F.col("problem").isNotNull()).select(*_KEPT, "problem")

@@ -109,6 +109,7 @@ def read_distinct(spark: SparkSession, data_dir: str, name: str, *columns: str)
 
 
 def read_core_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The ``CORE_DATASETS`` as they are stored, by name."""
     return {name: read_raw(spark, data_dir, name) for name in CORE_DATASETS}
 
 

@@ -68,4 +68,5 @@ class AlertRouter:
         return union_all(self._tables[name].read() for name in destinations or DESTINATIONS)
 
     def failures(self) -> DataFrame:
+        """Every batch on which a handler raised, with the error."""
         return self._failures.read()

@@ -39,4 +39,5 @@ class DriftWatch:
         return run_batches(self._results, self._folder, self._table.write, every, mode="update")
 
     def results(self) -> DataFrame:
+        """The current stability index of every column in every window."""
         return self._table.read()

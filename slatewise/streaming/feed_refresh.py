@@ -89,9 +89,11 @@ class FeedRefresher:
         return self._table(feed, endpoint, _unpack(no_payloads, feed, endpoint)).read()
 
     def errors(self) -> DataFrame:
+        """The rejected payloads, with the reason."""
         return self._errors.read()
 
     def unwritten(self) -> DataFrame:
+        """The good payloads whose table could not be written, with the error."""
         return self._unwritten.read()
 
     def status(self) -> DataFrame:

@@ -24,5 +24,6 @@ class OddsBoard:
         return run_batches(self._quotes, self._folder, upsert, every)
 
     def prices(self) -> DataFrame:
+        """The board as it stands."""
         probability = implied_probability(F.col("price")).alias("implied_probability")
         return self._table.read().select(*QUOTE_KEY, "fetched_at", "price", "point", probability)

@@ -40,4 +40,5 @@ class RateLimiter:
         return run_batches(self._requests, self._folder, self._judge, every)
 
     def verdicts(self) -> DataFrame:
+        """The current verdict on every request so far."""
         return self._table.read()

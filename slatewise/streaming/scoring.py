@@ -41,4 +41,5 @@ class RequestScorer:
         return run_batches(self._requests, self._folder, answer, every)
 
     def answers(self) -> DataFrame:
+        """One row for every request so far."""
         return self._table.read()

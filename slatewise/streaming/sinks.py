@@ -41,6 +41,7 @@ class AppendTable:
         self._folder = VersionedFolder(spark, path, sole_writer=True)
 
     def holds(self, batch_id: int) -> bool:
+        """Whether this batch has been stored already."""
         latest = self._folder.latest()
         return latest is not None and latest["batch_id"] >= batch_id
 

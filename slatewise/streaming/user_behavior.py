@@ -19,4 +19,5 @@ class LiveUserBehavior:
         return run_batches(self._features, self._folder, self._table.write, every, mode="update")
 
     def features(self) -> DataFrame:
+        """The current features of every user seen so far."""
         return self._table.read()
