@@ -48,6 +48,14 @@ def test_a_whole_table_is_numbered_without_keys(skewed, as_if_large):
     assert_same_rows(numbered.select("id", "position"), [(n, n) for n in range(1_500)])
 
 
+def test_lost_shuffle_output_is_rebuilt_to_the_same_positions(spark, skewed, as_if_large):
+    numbered = with_positions(skewed, ["key"], ["time", "id"], "position")
+    before = numbered.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(numbered.collect(), before)
+
+
 def test_quantiles_interpolate_exactly(table, as_if_large):
     values = np.concatenate([np.random.default_rng(1).lognormal(size=500), np.ones(250)])
     df = table("`a.b` double, empty int", [(value, None) for value in [*values, None, float("nan")]])
