@@ -1,23 +1,34 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatewise.operators.keyed import lookup
-from slatewise.workspace import materialize, size_limit
+from slatewise.operators.keyed import broadcast_if_few, lookup
+from slatewise.workspace import materialize
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add links to a labelling in which ``roots[i]`` is the smallest index connected to ``i``."""
+    roots, ends = roots.copy(), roots[np.stack([left, right])]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
 
 
-def _solve_in_memory(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, ends = np.unique(np.concatenate([edges.a, edges.b]), return_inverse=True)
-    ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        ends = parent[ends]
-    return pd.DataFrame({"node": nodes, "component": nodes[parent]})
+def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every node of a batch of edges, the node with the lowest hash that those edges connect it to."""
+    for batch in batches:
+        a, b, hash_a, hash_b = (column.to_numpy() for column in batch.columns)
+        hashes, firsts, ends = np.unique(np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True)
+        nodes, roots = np.concatenate([a, b])[firsts], unite(np.arange(len(hashes)), *ends.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "leader": nodes[roots], "hash": hashes[roots]})
 
 
 def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -27,18 +38,19 @@ def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """``node`` and ``component``, one of its nodes, for an undirected graph given as edges ``a``, ``b``.
+    """``node`` and ``component``, one of its nodes, for an undirected graph given as edges ``a``, ``b`` of longs.
 
-    Every node merges into the neighbour with the lowest hash, which shrinks any graph, long chains included, by a
-    constant factor. Once no more than ``localGraphEdges`` edges remain, one task finishes.
+    Every node merges into the lowest-hashed node that a batch of edges connects it to, which is at least as low as
+    any neighbour. That shrinks any graph, long chains included, by a constant factor, until no edge is left.
     """
     ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     edges, n_edges = materialize(ordered.distinct())
-    if n_edges <= size_limit(edges.sparkSession, "localGraphEdges"):
-        return materialize(edges.groupBy().applyInPandas(_solve_in_memory, edges.toDF("node", "component").schema))[0]
-
-    ends = edges.withColumn("node", F.explode(F.array("a", "b"))).withColumn("other", F.explode(F.array("a", "b")))
-    leader = F.min_by("other", F.xxhash64(F.lit(depth), "other")).alias("component")
-    merged, _ = materialize(ends.groupBy("node").agg(leader))
-    rest = connected_components(relabel(relabel(edges, "a", merged), "b", merged), depth + 1)
-    return materialize(relabel(merged, "component", rest))[0]
+    if not n_edges:
+        return edges.toDF("node", "component").limit(0)
+
+    hashed = edges.select("a", "b", *[F.xxhash64(F.lit(depth), end).alias(f"hash_{end}") for end in "ab"])
+    proposals = hashed.mapInArrow(_propose_leaders, "node long, leader long, hash long")
+    merged, n_nodes = materialize(proposals.groupBy("node").agg(F.min_by("leader", "hash").alias("component")))
+    leaders = broadcast_if_few(merged, n_nodes)
+    rest = connected_components(relabel(relabel(edges, "a", leaders), "b", leaders), depth + 1)
+    return relabel(merged, "component", rest)

@@ -24,7 +24,6 @@ DEFAULT_LIMITS = {
     "pieceRows": 100_000,
     "relayPieces": 64,
     "broadcastRows": 1_000_000,
-    "localGraphEdges": 500_000,
 }
 
 _SPLIT_BYTES = 16 << 20
@@ -52,6 +51,11 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or f"{application_folder(spark)}/output-{uuid.uuid4().hex[:16]}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that is removed with the current ``scratch_scope``, or else when the process ends."""
+    return _scratch.get().new(application_folder(spark), "scratch")
+
+
 def write_measured(df: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
     """Write a new Parquet table and return the aggregates ``metrics`` of its rows, taken in the same pass."""
     observation = Observation()
@@ -62,7 +66,7 @@ def write_measured(df: DataFrame, path: str, **metrics: Column) -> dict[str, Any
 def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Compute ``df`` once into a scratch table, which cuts its lineage. Returns a scan of it, and ``metrics``."""
     spark = df.sparkSession
-    path = _scratch.get().new(application_folder(spark), "scratch")
+    path = scratch_path(spark)
     measured = write_measured(df, path, **metrics)
     return spark.read.schema(df.schema).parquet(path), measured
 

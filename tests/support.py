@@ -16,7 +16,6 @@ LOW_LIMITS = {
     "spark.slatewise.smallInputBytes": -1,
     "spark.slatewise.pieceRows": 48,
     "spark.slatewise.broadcastRows": 0,
-    "spark.slatewise.localGraphEdges": 40,
 }
 
 
