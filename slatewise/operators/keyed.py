@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slatewise.functions.numeric import all_of
 from slatewise.functions.text import named, quoted
 from slatewise.operators.frames import aliased
-from slatewise.workspace import size_limit
+from slatewise.workspace import materialize, size_limit
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,6 +30,15 @@ def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= size_limit(table.sparkSession, "broadcastRows") else table
 
 
+def distinct_rows(df: DataFrame, key: str) -> DataFrame:
+    """``df.distinct()`` for wide rows. Repeated keys are found from that column, and only their rows are compared."""
+    repeated, n_repeated = materialize(df.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").select(key))
+    if not n_repeated:
+        return df
+    repeated = broadcast_if_few(repeated, n_repeated)
+    return lookup(df, repeated, [key], "anti").unionByName(lookup(df, repeated, [key], "semi").distinct())
+
+
 def _row_per_key(
     df: DataFrame, keys: Sequence[str], choose: Callable, order: Sequence[Column | str], extras: dict[str, Column]
 ) -> DataFrame:
