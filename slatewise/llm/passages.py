@@ -25,7 +25,7 @@ from slatewise.llm.chaining import Alignment, align_chain, collinear_chains
 from slatewise.llm.documents import boxed, map_slices, text_digest, texts_of
 from slatewise.llm.scratch import keeps_only_its_result
 from slatewise.llm.words import Words
-from slatewise.operators.keyed import lookup
+from slatewise.operators.keyed import distinct_rows, lookup
 from slatewise.workspace import materialize, use_every_core
 
 _DOCUMENT, _SOURCE = ["doc_id", "digest"], ["source_doc_id", "source_digest"]
@@ -222,7 +222,7 @@ def _digest() -> Column:
 
 @keeps_only_its_result
 def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    texts, _ = materialize(use_every_core(texts_of(docs, _digest()).dropDuplicates(_DOCUMENT)))
+    texts = use_every_core(distinct_rows(texts_of(docs, _digest()), "doc_id"))
     matches = _match_to_first(texts, partial(_winnow, rules=rules))
     aligned = _aligned_passages(texts, matches, rules)
     return aligned.unionByName(_remaining_exact_passages(texts, matches, aligned, rules))
