@@ -1,7 +1,11 @@
 """Small-file access on whichever file system Spark itself would use for a path."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +55,29 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise OSError(f"Could not create {folder}/{name}")
 
 
+def _in_task(uri: str) -> tuple[FileSystem, str]:
+    """Tasks have no way into Spark's own file systems, so they reach a ``full_uri`` through PyArrow's."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def open_in_task(uri: str) -> NativeFile:
+    """A file for reading at any position."""
+    system, path = _in_task(uri)
+    return system.open_input_file(path)
+
+
+@contextmanager
+def create_in_task(uri: str) -> Iterator[NativeFile]:
+    """A file that appears whole or not at all. Another attempt of the same task must write the same content."""
+    system, path = _in_task(uri)
+    folder = path.rsplit("/", 1)[0]
+    system.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(draft) as stream:
+        yield stream
+    system.move(draft, path)
+
+
 class OwnFolders:
     """Hands out unused folder paths, and can remove those and no others."""
 
