@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from slatewise.operators.keyed import broadcast_if_few, lookup
 from slatewise.workspace import materialize
 
+_EDGES_PER_TASK = 250_000
+
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Add links to a labelling in which ``roots[i]`` is the smallest index connected to ``i``."""
@@ -37,20 +39,29 @@ def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_component", column)).drop("_component")
 
 
-def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """``node`` and ``component``, one of its nodes, for an undirected graph given as edges ``a``, ``b`` of longs.
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    Every node merges into the lowest-hashed node that a batch of edges connects it to, which is at least as low as
-    any neighbour. That shrinks any graph, long chains included, by a constant factor, until no edge is left.
-    """
-    ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    edges, n_edges = materialize(ordered.distinct())
+
+def _contract(edges: DataFrame, depth: int) -> DataFrame:
+    edges, n_edges = materialize(edges)
     if not n_edges:
         return edges.toDF("node", "component").limit(0)
-
+    # The graph shrinks quickly, and the number of tasks and files with it.
+    tasks = n_edges // _EDGES_PER_TASK + 2
     hashed = edges.select("a", "b", *[F.xxhash64(F.lit(depth), end).alias(f"hash_{end}") for end in "ab"])
-    proposals = hashed.mapInArrow(_propose_leaders, "node long, leader long, hash long")
-    merged, n_nodes = materialize(proposals.groupBy("node").agg(F.min_by("leader", "hash").alias("component")))
+    proposals = hashed.coalesce(tasks).mapInArrow(_propose_leaders, "node long, leader long, hash long")
+    chosen = proposals.groupBy("node").agg(F.min_by("leader", "hash").alias("component"))
+    merged, n_nodes = materialize(chosen.coalesce(tasks))
     leaders = broadcast_if_few(merged, n_nodes)
-    rest = connected_components(relabel(relabel(edges, "a", leaders), "b", leaders), depth + 1)
-    return relabel(merged, "component", rest)
+    rest = _simple(relabel(relabel(edges, "a", leaders), "b", leaders)).coalesce(tasks)
+    return relabel(merged, "component", _contract(rest, depth + 1))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, one of its nodes, for an undirected graph given as edges ``a``, ``b`` of longs.
+
+    Every node merges into the lowest-hashed node that a batch of edges connects it to, which is at least as low as
+    any neighbour. That shrinks any graph, long chains included, by a constant factor, until no edge is left.
+    """
+    return _contract(_simple(edges), 0)
