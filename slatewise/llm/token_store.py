@@ -12,21 +12,18 @@ A key is a ``doc_id`` and an ``occurrence``, which numbers from 0 the rows that
 the files through PyArrow, so the store must lie on a file system that it can open from every executor.
 """
 
-import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from slatewise import filesystem
+from slatewise.filesystem import create_in_task, full_uri, open_in_task
 from slatewise.llm.arrays import binaries, sliced
 from slatewise.llm.documents import map_slices, text_digest, texts_of
 from slatewise.llm.perfect_hash import bucket_count, buckets_of, find_displacements, slots_of
@@ -42,22 +39,6 @@ _RECORD = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"),
 _READ_BYTES = 1 << 20
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-@contextmanager
-def _new_file(uri: str) -> Iterator[pa.NativeFile]:
-    """A file that appears whole or not at all. Another attempt of the same task writes the same bytes."""
-    system, path = _file_system(uri)
-    folder = path.rsplit("/", 1)[0]
-    system.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as stream:
-        yield stream
-    system.move(draft, path)
-
-
 def _read_ranges(file: pa.NativeFile, starts: np.ndarray, lengths: np.ndarray | int) -> list[bytes]:
     ends, order, found = starts + lengths, np.argsort(starts), [b""] * len(starts)
     for nearby in np.split(order, np.flatnonzero(np.diff(starts[order] // _READ_BYTES)) + 1):
@@ -74,7 +55,7 @@ def _equal_runs(numbers: np.ndarray) -> Iterable[slice]:
 
 def _with_address(keys: DataFrame, n_parts: int) -> DataFrame:
     """Add ``fingerprint`` and ``part``. XXH64 is one to one on a single long, so different ids never share the former."""
-    fingerprint: Column = F.xxhash64(F.col("occurrence").cast("long"), F.col("doc_id").cast("long"))
+    fingerprint = F.xxhash64(F.col("occurrence").cast("long"), F.col("doc_id").cast("long"))
     return keys.withColumns({"fingerprint": fingerprint, "part": F.shiftrightunsigned(fingerprint, 1) % n_parts})
 
 
@@ -90,15 +71,14 @@ class TokenStore:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "TokenStore":
         """The latest finished version under ``path``."""
-        entry = VersionedFolder(spark, filesystem.full_uri(spark, path)).latest()
+        entry = VersionedFolder(spark, full_uri(spark, path)).latest()
         if entry is None:
             raise FileNotFoundError(f"There is no token store in {path}")
         return cls(entry["location"], **entry["layout"])
 
     def _records(self, part: int, fingerprints: np.ndarray) -> np.ndarray:
         """The record in each fingerprint's slot. It has no tokens if the slot belongs to another key."""
-        system, path = _file_system(f"{self.location}/index/{part:06d}.mph")
-        with system.open_input_file(path) as file:
+        with open_in_task(f"{self.location}/index/{part:06d}.mph") as file:
             n_keys = int.from_bytes(file.read_at(8, 0), "little")
             if not n_keys:
                 return np.zeros(len(fingerprints), _RECORD)
@@ -110,9 +90,8 @@ class TokenStore:
         return records
 
     def _payloads(self, shard: int, offsets: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-        system, path = _file_system(f"{self.location}/payload/{shard:06d}.bin")
         width = np.dtype(self.id_type).itemsize
-        with system.open_input_file(path) as file:
+        with open_in_task(f"{self.location}/payload/{shard:06d}.bin") as file:
             payloads = _read_ranges(file, width * offsets, width * n_tokens.astype(np.int64))
         return np.frombuffer(b"".join(payloads), self.id_type)
 
@@ -161,7 +140,7 @@ def _write_payload(docs: DataFrame, location: str, encoder: SharedEncoder, end_i
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
-        with _new_file(f"{location}/payload/{shard:06d}.bin") as file:
+        with create_in_task(f"{location}/payload/{shard:06d}.bin") as file:
             for batch in sliced(batches, "text"):
                 ids, offsets = encoder.local().encode(batch["text"], end_id)
                 file.write(ids)
@@ -184,7 +163,7 @@ def _write_index(placed: DataFrame, location: str, n_parts: int) -> None:
         slots = slots_of(keys, displacements[buckets_of(keys, len(keys))], len(keys))
         for name in _RECORD.names:
             records[name][slots] = rows[name].to_numpy()
-        with _new_file(f"{location}/index/{part['part'][0].as_py():06d}.mph") as file:
+        with create_in_task(f"{location}/index/{part['part'][0].as_py():06d}.mph") as file:
             file.write(len(keys).to_bytes(8, "little") + displacements.tobytes() + records.tobytes())
         return part
 
@@ -213,5 +192,5 @@ def write_token_store(
         starts = np.cumsum(np.bincount(shards.to_numpy() + 1, sizes.to_numpy()).astype(np.int64))
         return {"layout": {"id_type": encoder.id_type.str, "n_parts": n_parts, "shard_starts": starts.tolist()}}
 
-    entry = VersionedFolder(spark, filesystem.full_uri(spark, path)).add(write)
+    entry = VersionedFolder(spark, full_uri(spark, path)).add(write)
     return TokenStore(entry["location"], **entry["layout"])
