@@ -22,6 +22,14 @@ from slatewise.llm.words import WHITE_SPACE, byte_class
 
 _PUNCTUATION = byte_class(b",.;:!?")
 
+# In UTF-8 bytes: a space or line break, then letters of ASCII or Latin-1. Byte-level vocabularies spell the first as
+# one of the two marks.
+_PLAIN_WORD = r"^[ \n](?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+$"
+_SPACE_MARKS = ("Ġ", "Ċ")
+
+_WORDS_PER_TEXT = 128
+_TEXTS_PER_CALL = 128
+
 # Together these bound the memory of a worker's cache to about 200 MB.
 _CACHED_SEGMENTS = 1 << 20
 _CACHED_SEGMENT_BYTES = 32
@@ -78,23 +86,42 @@ class Encoder:
         self._tokenizer.no_padding()
         self._cache: dict[bytes, bytes] = {}
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def _ask_library(self, segments: Sequence[bytes]) -> list[bytes]:
+        # A vocabulary marks either the last token of a word with a suffix, or the first with the white space before it.
+        self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._is_mark = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self._is_mark[number] = token.endswith(self._word_end) if self._word_end else token.startswith(_SPACE_MARKS)
+
+    def _ask_library(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, and the offset of each one's first id."""
         ids = []
-        for start in range(0, len(segments), 512):
-            strings = [segment.decode(errors="replace") for segment in segments[start : start + 512]]
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            strings = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
             ids += [found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), self.id_type)
-        return binaries(flat, offsets_of(np.fromiter(map(len, ids), np.int64))).to_pylist()
+        return np.fromiter(chain.from_iterable(ids), self.id_type), offsets_of(np.fromiter(map(len, ids), np.int64))
+
+    def _ask_about_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_ask_library``, but twice as fast: the words go in as running text, which the ids' own marks divide."""
+        runs = [b"".join(words[start : start + _WORDS_PER_TEXT]) for start in range(0, len(words), _WORDS_PER_TEXT)]
+        ids, _ = self._ask_library(runs)
+        marks = np.flatnonzero(self._is_mark[ids])
+        if len(marks) != len(words):
+            return self._ask_library(words)
+        return ids, np.append(0, marks + 1) if self._word_end else np.append(marks, len(ids))
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         segments = distinct.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._cache.get, segments), object, len(segments))
         unknown = np.flatnonzero(np.equal(ids, None))
-        ids[unknown] = np.fromiter(self._ask_library(segments[unknown]), object, len(unknown))
-        if len(self._cache) + len(unknown) > _CACHED_SEGMENTS:
-            self._cache.clear()
+        is_word = pc.match_substring_regex(distinct.take(unknown), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for chosen, ask in ((unknown[is_word], self._ask_about_words), (unknown[~is_word], self._ask_library)):
+            ids[chosen] = binaries(*ask(segments[chosen])).to_numpy(zero_copy_only=False)
+
         short = unknown[lengths_of(distinct)[unknown] <= _CACHED_SEGMENT_BYTES]
+        # Frequent segments were met early, so the newest ones make room.
+        for _ in range(min(len(self._cache), len(self._cache) + len(short) - _CACHED_SEGMENTS)):
+            self._cache.popitem()
         self._cache.update(zip(segments[short], ids[short]))
         return pa.array(ids, pa.large_binary())
 
@@ -121,9 +148,9 @@ class Encoder:
         probe = "".join(chain.from_iterable(product(_PROBE_PARTS, repeat=3))) + " a ".join([*added, ""])
         splitter, segments = self._tokenizer.pre_tokenizer, cut_segments(pa.array([probe]))[0].to_pylist()
 
-        def outcome(parts: list[bytes]) -> tuple[list[str], bytes]:
+        def outcome(parts: list[bytes]) -> tuple[list[str], list[int]]:
             pre_tokens = [text for part in parts for text, _ in splitter.pre_tokenize_str(part.decode())]
-            return pre_tokens, b"".join(self._ask_library(parts))
+            return pre_tokens, self._ask_library(parts)[0].tolist()
 
         return splitter is not None and outcome(segments) == outcome([probe.encode()])
 
