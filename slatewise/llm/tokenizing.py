@@ -52,7 +52,8 @@ def _endings(characters: Sequence[str]) -> np.ndarray:
 
 
 _AFTER_SPACE = _endings(["\u180e", *filter(str.isspace, map(chr, range(0x3001)))])
-_AFTER_LETTER = _endings([*"0123456789", *filter(str.isalpha, map(chr, range(0x500)))])
+# A dotted capital I does not count as a letter: lower-cased, it ends in a combining mark.
+_AFTER_LETTER = _endings([*"0123456789", *[c for c in map(chr, range(0x500)) if c.lower().isalpha()]])
 
 
 def cut_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
