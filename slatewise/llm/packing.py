@@ -132,6 +132,10 @@ def _serve_block(parts: pa.Table, sequence_length: int) -> pa.Table:
 def _cut_pieces(batch: pa.RecordBatch, id_type: np.dtype, sequence_length: int) -> dict:
     row = np.repeat(np.arange(len(batch)), lengths_of(batch["lengths"]))
     lengths, places = (batch[name].flatten().to_numpy() for name in ("lengths", "places"))
+    # Where only the end of a block parted two pieces, they are joined again.
+    goes_on = (row[1:] == row[:-1]) & (places[1:] == (places + lengths)[:-1]) & (places[1:] % sequence_length > 0)
+    fresh = np.flatnonzero(np.append(True, ~goes_on))
+    row, places, lengths = row[fresh], places[fresh], np.add.reduceat(lengths, fresh)
     offsets = offsets_of(lengths)
     return {name: batch[name].take(row) for name in ("doc_id", "occurrence", "source", "doc_tokens")} | {
         "start": offsets[:-1] - offsets_of(batch["doc_tokens"].to_numpy())[row],
