@@ -54,7 +54,7 @@ def _equal_runs(numbers: np.ndarray) -> Iterable[slice]:
 
 
 def _with_address(keys: DataFrame, n_parts: int) -> DataFrame:
-    """Add ``fingerprint`` and ``part``. XXH64 is one to one on a single long, so different ids never share the former."""
+    """Add ``fingerprint`` and ``part``. XXH64 is one to one on a long, so different ids never share the former."""
     fingerprint = F.xxhash64(F.col("occurrence").cast("long"), F.col("doc_id").cast("long"))
     return keys.withColumns({"fingerprint": fingerprint, "part": F.shiftrightunsigned(fingerprint, 1) % n_parts})
 

@@ -115,7 +115,9 @@ class ClassifierChain:
         return docs.where(F.size(flags) == 0)
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int, folds: int) -> DataFrame:
+def _labelled_sample(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int, folds: int
+) -> DataFrame:
     """``text``, ``labels`` and ``fold`` of at most ``limit`` documents. Equal texts share a fold."""
     flags = F.array(*[F.max((named(name).cast("double") >= 0.5).cast("int")) for name in categories]).alias("labels")
     per_id = labels.groupBy("doc_id").agg(flags).where(F.isnotnull("doc_id") & F.exists("labels", F.isnotnull))
@@ -178,7 +180,7 @@ def fit_classifier_chain(
     lexicon_size: int = 512,
     ridge: float = 0.05,
 ) -> ClassifierChain:
-    """Fit a logistic model for each of ``categories``, in that order. They are columns of ``labels``, positive from 0.5.
+    """Fit a logistic model for each of ``categories`` in turn. They are columns of ``labels``, positive from 0.5.
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of ``doc_id``. A null label leaves a document
     out of that category only, and a document that is labelled several times is positive if any label is. A category
