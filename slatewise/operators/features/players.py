@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions.fantasy import value_per_thousand, value_rating
-from slatewise.functions.numeric import DECIMALS, band, clip, holds, sample_variance, sum_of
+from slatewise.functions.numeric import DECIMALS, band, clip, sample_variance
 from slatewise.operators.frames import has_columns, nan_to_null, present
-from slatewise.operators.keyed import broadcast_if_few, top_per_key
+from slatewise.operators.keyed import lookup_skewed, top_per_key
 from slatewise.operators.moments import column_moments
 from slatewise.operators.ordered import PIECE, OrderedGroups
 from slatewise.operators.quantiles import column_quantile, with_group_quantiles, with_percentile_ranks
-from slatewise.workspace import materialize
+from slatewise.workspace import materialize, reusable
 
 POINTS = "fantasy_points"
 ROLLING_COLUMNS = ("points_avg", "assists_avg", "rebounds_avg", POINTS)
@@ -88,10 +88,12 @@ def add_ranks(df: DataFrame, population: DataFrame | None = None) -> DataFrame:
 
 def add_player_features(lines: DataFrame, order: Sequence[str], windows: Sequence[int] = ROLLING_WINDOWS) -> DataFrame:
     """All player features, for lines that ``order`` puts in playing order within each ``player_id``."""
-    featured = population = nan_to_null(lines)
+    featured = nan_to_null(lines)
+    compared = present(lines, ("position", "salary", POINTS))
+    population = reusable(featured.select(*compared)) if compared else featured
     if has_columns(lines, "player_id"):
-        history = OrderedGroups(population, ["player_id"], order, before=max(*windows, *TREND_WINDOWS) - 1)
-        featured, population = _add_form(history, windows), history.source
+        history = OrderedGroups(featured, ["player_id"], order, before=max(*windows, *TREND_WINDOWS) - 1)
+        featured = _add_form(history, windows)
     for step in (add_value_score, add_salary_tier, add_ranks):
         featured = step(featured, population)
     return featured
@@ -113,23 +115,23 @@ def rate_lineups(entries: DataFrame, players: DataFrame) -> DataFrame:
     """Total the salary and points of each entry's ``lineup``, a JSON array of player ids, and rate its value.
 
     The ``outcome`` is ``invalid`` unless there are eight different ids, and ``incomplete`` if a player is unknown or
-    lacks a figure. Stars are in a large share of all lineups, so the joins are broadcast or skew-split ones.
+    lacks a figure. ``entry_id`` must be unique. Stars are in a large share of all lineups, and are never shuffled on.
     """
     figures, n_players = materialize(nan_to_null(players).select("player_id", "salary", POINTS).dropna().distinct())
-    ids = F.split(F.regexp_extract("lineup", _LINEUP_PATTERN, 1), ",").try_cast("array<bigint>")
-    lineups, slots = entries.select("entry_id", ids.alias("ids")), range(LINEUP_SIZE)
-    for slot in slots:
-        pick = broadcast_if_few(figures, n_players).toDF(f"id_{slot}", f"salary_{slot}", f"points_{slot}")
-        lineups = lineups.join(pick, F.get("ids", slot) == F.col(f"id_{slot}"), "left")
-
-    is_valid = F.size(F.array_distinct("ids")) == LINEUP_SIZE
-    salary, points = (sum_of(F.col(f"{figure}_{slot}") for slot in slots) for figure in ("salary", "points"))
-    outcome = F.when(~holds(is_valid), "invalid").when(salary.isNull(), "incomplete").otherwise("rated")
-    is_rated = F.col("outcome") == "rated"
+    # Ids are told apart by their digits, since some do not fit in a long.
+    digits = F.split(F.regexp_replace(F.regexp_extract("lineup", _LINEUP_PATTERN, 1), r"\s|-(?=0)", ""), ",")
+    picks = entries.select("entry_id", F.explode_outer(F.array_distinct(digits)).alias("player_id"))
+    picks = picks.withColumn("player_id", F.col("player_id").try_cast("bigint"))
+    is_rated = F.count("salary") == LINEUP_SIZE
+    outcome = F.when(is_rated, "rated").when(F.count("*") == LINEUP_SIZE, "incomplete").otherwise("invalid")
     return (
-        lineups.withColumn("outcome", outcome)
-        .withColumns({"total_salary": F.when(is_rated, salary), "projected_points": F.when(is_rated, points)})
-        .select("entry_id", "outcome", "total_salary", "projected_points")
+        lookup_skewed(picks, figures, n_players, "player_id")
+        .groupBy("entry_id")
+        .agg(
+            outcome.alias("outcome"),
+            F.when(is_rated, F.sum("salary")).alias("total_salary"),
+            F.when(is_rated, F.sum(POINTS)).alias("projected_points"),
+        )
         .withColumn("value_per_1k", value_per_thousand(F.col("projected_points"), F.col("total_salary")))
         .withColumn("value_rating", value_rating(F.round("value_per_1k", DECIMALS)))
     )

@@ -1,5 +1,6 @@
 """Per-key joins and selections that hold up when one key owns much of the table."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,13 @@ from slatewise.functions.text import named, quoted
 from slatewise.operators.frames import aliased
 from slatewise.workspace import materialize, size_limit
 
+# The most keys that ``lookup_skewed`` broadcasts as hot. Any other key has at most that fraction of the rows.
+_HOT_KEYS = 1_000
+
+# ``spread_evenly`` makes more partitions than the first only to keep each under the second number of rows.
+_BUSY_TASKS = 64
+_MOST_ROWS_PER_TASK = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add to ``rows`` the other columns of ``table``, which has one row per key. Null keys match each other.
@@ -30,6 +38,29 @@ def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= size_limit(table.sparkSession, "broadcastRows") else table
 
 
+def lookup_skewed(rows: DataFrame, table: DataFrame, n_rows: int, key: str) -> DataFrame:
+    """``lookup`` in a counted, narrow table, where a few keys are known to be in a large share of ``rows``.
+
+    If the table is too large to broadcast, its hottest rows are, and only the other keys are shuffled.
+    """
+    if n_rows <= size_limit(table.sparkSession, "broadcastRows"):
+        return lookup(rows, F.broadcast(table), [key])
+    commonest = rows.groupBy(key).agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), key).limit(_HOT_KEYS)
+    hot, _ = materialize(lookup(commonest.select(key), table, [key]))
+    others = lookup(rows, F.broadcast(hot.select(key)), [key], "anti")
+    return lookup(rows, F.broadcast(hot), [key], "inner").unionByName(lookup(others, table, [key]))
+
+
+def spread_evenly(rows: DataFrame, n_rows: int, keys: Sequence[str], fewest_per_task: int = 25_000) -> DataFrame:
+    """Deal rows out by their unique ``keys``, to partitions and in an order that depend on nothing but the rows.
+
+    MLlib seeds its randomness by partition, so this makes a fit the same on every cluster. Fits take many short stages,
+    so a small table gets few tasks.
+    """
+    busy = min(_BUSY_TASKS, math.ceil(n_rows / fewest_per_task))
+    return rows.repartition(max(2, busy, n_rows // _MOST_ROWS_PER_TASK), *keys).sortWithinPartitions(*keys)
+
+
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     """``df.distinct()`` for wide rows. Repeated keys are found from that column, and only their rows are compared."""
     repeated, n_repeated = materialize(df.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").select(key))

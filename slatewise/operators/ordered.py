@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewise.operators.frames import aliased, union_all
-from slatewise.operators.keyed import lookup, top_per_key
-from slatewise.workspace import is_small, materialize, materialize_measured, size_limit
+from slatewise.operators.keyed import broadcast_if_few, lookup, top_per_key
+from slatewise.workspace import is_small, materialize, materialize_measured, reusable, size_limit
 
 # The pieces of a hot group have consecutive numbers. The column is null in a group that is left whole.
 PIECE = "_piece"
@@ -29,38 +29,57 @@ class OrderedGroups:
 
     ``before`` and ``after`` say how many rows a sliding frame will reach back and ahead. The methods return frames
     that carry ``PIECE`` and share one partitioning, so that chaining them shuffles the rows once.
+
+    The rows of hot groups are read several times. Unless ``df`` already ``is_stored``, they alone go to scratch.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0):
+    def __init__(
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        before: int = 0,
+        after: int = 0,
+        is_stored: bool = False,
+    ):
         self.keys, self.order = list(keys), list(order)
         self.partition = [*keys, PIECE]
         self.window = Window.partitionBy(*self.partition).orderBy(*order)
         self._sort_columns = list(dict.fromkeys([*keys, *order]))
-        self._before, self._after = before, after
+        self._before, self._after, self._is_stored = before, after, is_stored
 
         self.source, n_cuts = df, 0
         if not is_small(df):
-            self.source, n_rows = materialize(df)
-            cuts, n_cuts = self._choose_cuts(n_rows)
+            crowded, n_rows = self._crowded_rows()
+            cuts, n_cuts = self._choose_cuts(crowded, n_rows)
         self.any_hot = n_cuts > 0
         if self.any_hot:
             hot_groups = cuts.select(F.inline("points")).select(*keys, F.lit(0).alias(PIECE)).distinct()
-            marked = self._attach(self.source, hot_groups)
-            self.rows = self._find_pieces(marked, cuts, n_cuts)
-            self.hot_rows = self._find_pieces(marked.dropna(subset=PIECE), cuts, n_cuts)
+            self.rows = self._find_pieces(self._attach(df, hot_groups), cuts, n_cuts)
+            self.hot_rows = self._find_pieces(self._attach(crowded, hot_groups).dropna(subset=PIECE), cuts, n_cuts)
         else:
-            self.rows = self.source.withColumn(PIECE, F.lit(None).cast("int"))
+            self.rows = df.withColumn(PIECE, F.lit(None).cast("int"))
             self.hot_rows = self.rows.limit(0)
 
-    def _choose_cuts(self, n_rows: int) -> tuple[DataFrame | None, int]:
+    def _crowded_rows(self) -> tuple[DataFrame, int]:
+        """The rows of the groups that exceed a piece, found by a map-side count, and their number."""
+        sizes = self.source.groupBy(*self.keys).agg(F.count("*").alias("_size"))
+        large = sizes.where(F.col("_size") > size_limit(self.source.sparkSession, "pieceRows"))
+        large, found = materialize_measured(large, groups=F.count("*"), rows=F.coalesce(F.sum("_size"), F.lit(0)))
+        if not (self.keys and found["rows"]):
+            return self.source, found["rows"]
+        crowded = lookup(self.source, broadcast_if_few(large.drop("_size"), found["groups"]), self.keys, "semi")
+        return (crowded, found["rows"]) if self._is_stored else materialize(crowded)
+
+    def _choose_cuts(self, crowded: DataFrame, n_rows: int) -> tuple[DataFrame | None, int]:
         """One row with the sorted ``points``, each a key and order, at which new pieces start; and their number."""
-        piece_rows = size_limit(self.source.sparkSession, "pieceRows")
-        if n_rows <= piece_rows:
+        if not n_rows:
             return None, 0
+        piece_rows = size_limit(crowded.sparkSession, "pieceRows")
         # A piece holds at least the sampled rows between its cuts, so no frame reaches past the next piece.
         spacing = max(_SAMPLE_ROWS_PER_PIECE, self._before, self._after)
         fraction = min(1.0, spacing / piece_rows, _MAX_SAMPLE_ROWS / n_rows)
-        sample = self.source.select(*self._sort_columns).sample(fraction, seed=0)
+        sample = crowded.select(*self._sort_columns).sample(fraction, seed=0)
         earlier = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)) - 1
         is_cut = (F.col("_earlier") > 0) & (F.col("_earlier") % spacing == 0)
         points = F.sort_array(F.collect_list(F.struct(*sample.columns))).alias("points")
@@ -135,13 +154,13 @@ class OrderedGroups:
 
 def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str) -> DataFrame:
     """Number the rows of each group from 0."""
-    groups = OrderedGroups(df, keys, order)
+    groups = OrderedGroups(reusable(df), keys, order, is_stored=True)
     counted = groups.with_running_sums(groups.rows, {position: F.lit(1)})
     return counted.withColumn(position, F.col(position) - 1).drop(PIECE)
 
 
 def accumulate(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """For each column add ``<column>_so_far``, its running sum, and ``<column>_total``, its sum over the group."""
-    groups = OrderedGroups(df, keys, order)
+    groups = OrderedGroups(reusable(df), keys, order, is_stored=True)
     running = groups.with_running_sums(groups.rows, {f"{name}_so_far": F.col(name) for name in columns})
     return groups.with_totals(running, {f"{name}_total": F.sum(name) for name in columns}).drop(PIECE)

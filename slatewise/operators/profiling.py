@@ -27,7 +27,7 @@ from slatewise.operators.frames import (
 from slatewise.operators.keyed import top_per_key
 from slatewise.operators.ordered import accumulate
 from slatewise.operators.quantiles import count_values, quantile
-from slatewise.workspace import materialize, reusable
+from slatewise.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -156,12 +156,12 @@ def outliers(distributions: DataFrame) -> DataFrame:
 
 def histograms(tables: Tables, bins: int = 30) -> DataFrame:
     """Counts in equal-width bins from each measure's minimum to its maximum. A constant column has one bin."""
-    counts = reusable(count_values(_numeric_cells(tables), COLUMN))
-    ranges = counts.groupBy(COLUMN).agg(F.min("value").alias("column_min"), F.max("value").alias("column_max"))
+    cells = _numeric_cells(tables).dropna(subset="value").withColumn("n", F.lit(1))
+    ranges = cells.groupBy(COLUMN).agg(F.min("value").alias("column_min"), F.max("value").alias("column_max"))
     low, high = F.col("column_min"), F.col("column_max")
     last_bin = F.when(low < high, bins - 1).otherwise(0)
     bin_no = F.least(last_bin, F.floor(F.try_divide(bins * (F.col("value") - low), high - low) + NOISE))
-    filled = counts.join(F.broadcast(ranges), COLUMN).withColumn("bin_no", bin_no.cast("int"))
+    filled = cells.join(F.broadcast(ranges), COLUMN).withColumn("bin_no", bin_no.cast("int"))
     empty = ranges.withColumns({"bin_no": F.explode(F.sequence(F.lit(0), last_bin)), "n": F.lit(0)})
     per_bin = union_all([filled, empty]).groupBy(*COLUMN, "bin_no", "column_min", "column_max")
     return per_bin.agg(F.sum("n").alias("n_values"))

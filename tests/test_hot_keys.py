@@ -1,13 +1,17 @@
 """The building blocks give a plain window's results while no task gets a whole hot group."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from slatewise.operators.keyed import first_per_key, last_per_key, lookup, top_per_key
+from slatewise.operators.features.players import rate_lineups
+from slatewise.operators.keyed import distinct_rows, first_per_key, last_per_key, lookup, top_per_key
 from slatewise.operators.ordered import PIECE, OrderedGroups, with_positions
+from slatewise.operators.profiling import histograms
 from slatewise.operators.quantiles import column_quantiles, with_percentile_ranks
 from tests.support import assert_same_rows, executed_plan, settings
 
@@ -91,3 +95,30 @@ def test_a_lookup_in_an_aggregate_is_split_on_a_hot_key(spark):
     }
     with settings(spark, tiny_limits):
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
+
+
+def test_only_the_rows_of_hot_groups_are_stored(spark, skewed, as_if_large):
+    groups = OrderedGroups(skewed, ["key"], ["time", "id"])
+    stored = [spark.read.parquet(path) for path in groups.hot_rows.inputFiles()]
+    assert sum(part.count() for part in stored if part.columns == skewed.columns) == 1_000
+    assert not OrderedGroups(skewed.where("id % 3 = 2"), ["key"], ["time", "id"]).rows.inputFiles()
+
+
+def test_lineups_take_one_shuffled_join_when_players_are_too_many_to_broadcast(spark, as_if_large):
+    players = spark.range(3_000).selectExpr("id as player_id", "id as salary", "double(1) as fantasy_points")
+    lineup = "to_json(array_append(sequence(id + 1, id + 7), 0L)) as lineup"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        rated = rate_lineups(spark.range(2_000).selectExpr("id as entry_id", lineup), players)
+        assert len(re.findall("SortMergeJoin|ShuffledHashJoin", executed_plan(rated))) == 1
+    assert_same_rows([row[:4] for row in rated.collect()], [(n, "rated", 7 * n + 28, 8.0) for n in range(2_000)])
+
+
+def test_wide_rows_are_shuffled_only_if_their_key_repeats(table):
+    rows = [(1, "a"), (2, "b"), (None, "c")]
+    assert "Exchange" not in executed_plan(distinct_rows(table("id int, body string", rows), "id"))
+    repeated = table("id int, body string", [*rows, *rows[1:], (2, "other")])
+    assert_same_rows(distinct_rows(repeated, "id"), [*rows, (2, "other")])
+
+
+def test_histograms_shuffle_no_values(skewed):
+    assert not re.search(r"hashpartitioning\([^)]*value", executed_plan(histograms({"skewed": skewed})))
