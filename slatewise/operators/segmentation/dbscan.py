@@ -22,7 +22,8 @@ from slatewise.workspace import materialize
 
 NOISE_SEGMENT = -1
 
-# Each level cuts a box in four along every axis. After the last, boxes are as small as rounding errors.
+# Each level cuts a box in four along every axis. After the last, boxes are as small as rounding errors, and pairs
+# of them that are still in doubt are settled on their distinct points.
 _SPLIT = 4
 _MAX_LEVELS = 20
 
@@ -106,6 +107,10 @@ def _link_cells(grid: _Grid, core: DataFrame, nearby: DataFrame) -> DataFrame:
         pairs = parents.join(boxes, "parent").join(_as_partner(boxes), "parent_b").where(grid.boxes_may_touch())
         found.append(pairs.where(grid.points_touch()).select("a", "b").distinct())
         doubtful, n_doubtful = materialize(pairs.join(found[-1], ["a", "b"], "anti").select("box", "box_b", "a", "b"))
+    if n_doubtful:
+        spots = core.select(grid.box(_MAX_LEVELS).alias("box"), *grid.axes).distinct()
+        pairs = doubtful.join(spots, "box").join(_as_partner(spots), "box_b")
+        found.append(pairs.where(grid.points_touch()).select("a", "b"))
     if found:
         linked = relabel(linked, "component", connected_components(union_all(found)))
     return linked.withColumnRenamed("box", "cell")

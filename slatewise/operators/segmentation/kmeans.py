@@ -1,195 +1,109 @@
-"""K-means with many restarts and many values of k in the same passes over the data.
-
-MLlib fits one start of one k at a time, so ten starts for each of nine k would scan the table thousands of times.
-Here every run is first brought close to convergence on a small weighted sample (a lightweight coreset: Bachem,
-Lucic and Krause, 2018). All runs then take their Lloyd steps over the whole table together, and are compared by
-their exact cost on it.
-"""
+"""K-means by MLlib: the best of several starts, each seeded from all rows with k-means|| (Bahmani et al., 2012)."""
 
+import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatewise.functions.hashing import uniform
-from slatewise.functions.numeric import NOISE, squared_length
+from slatewise.functions.numeric import population_variance, sum_of
 from slatewise.operators.frames import literal_table
-from slatewise.operators.segmentation.points import Points, as_matrix, squared_distances
+from slatewise.operators.keyed import spread_evenly
+from slatewise.operators.segmentation.points import Points
 from slatewise.operators.segmentation.quality import mean_silhouettes
-from slatewise.workspace import materialize
+from slatewise.workspace import checkpointed, map_concurrently, materialize
+
+log = logging.getLogger(__name__)
+
+_SEEDING_PASSES = 5
+
+
+@dataclass(frozen=True)
+class Search:
+    """Each of ``starts`` runs ends once no centre moves further than ``tolerance``, or else after ``max_steps``."""
 
-_CORESET_ROWS = 6_000
-_MAX_STEPS = 300
+    starts: int = 10
+    seed: int = 42
+    tolerance: float = 1e-3
+    max_steps: int = 300
 
-# A run has converged once no more than this share of the points is nearer to another cluster's mean than its own.
-_UNSETTLED_SHARE = 0.005
+
+def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> Column:
+    # Rounding hides the order in which tasks were summed, so that a rerun gives the very same figures.
+    terms = [[f"pow({axis} - ({x!r}D), 2)" for axis, x in zip(axes, centre)] for centre in centres.round(12).tolist()]
+    return F.array(*[F.expr(" + ".join(parts)) for parts in terms])
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Points belong to the nearest of ``centres``. ``inertia`` is their total squared distance to the ``means``."""
+    """Points belong to the nearest of ``centres``. ``converged`` is false if the run used up its steps."""
 
     centres: np.ndarray
-    means: np.ndarray
-    inertia: float
-
-    def assign(self, axes: Sequence[str]) -> Column:
-        """A struct of each point's ``cluster`` and its ``distance`` to that cluster's mean."""
-        # Rounding hides the order in which tasks were summed, so that a rerun gives the very same figures.
-        centres, means = self.centres.round(12), self.means.round(12)
-
-        @F.pandas_udf("cluster int, distance double")
-        def nearest(*coordinates: pd.Series) -> pd.DataFrame:
-            points = np.column_stack(coordinates)
-            cluster = np.argmin([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
-            return pd.DataFrame({"cluster": cluster, "distance": np.linalg.norm(points - means[cluster], axis=1)})
-
-        return nearest(*axes)
-
-
-def _totals(points: np.ndarray, weights: np.ndarray, cluster: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    membership = np.zeros((k, len(points)))
-    membership[cluster, np.arange(len(points))] = weights
-    return membership.sum(axis=1), membership @ points
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (points @ centres.T - (centres * centres).sum(axis=1) / 2).argmax(axis=1)
-
-
-def _fit_sample(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding and Lloyd steps on weighted points. With under k distinct points, centres repeat."""
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    cost = weights * squared_distances(points[chosen], points)[0]
-    while len(chosen) < k:
-        candidates = random.choice(len(points), 2 + int(math.log(k)), p=cost / cost.sum() if cost.any() else None)
-        costs = np.minimum(cost, weights * squared_distances(points[candidates], points))
-        best = costs.sum(axis=1).argmin()
-        chosen.append(candidates[best])
-        cost = costs[best]
-    centres = points[chosen]
-    for _ in range(_MAX_STEPS):
-        sizes, sums = _totals(points, weights, _nearest(points, centres), k)
-        previous, centres = centres, np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
-        if ((centres - previous) ** 2).sum() < 1e-6:
-            break
-    return centres
-
-
-def _starting_centres(points: Points, ks: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
-    """The centres that each start of each k converges to on the coreset."""
-    axes = points.axes
-    # Standardized points have a mean squared length of one per axis, so these chances add up to the sample size.
-    importance = (1 + squared_length(map(F.col, axes)) / len(axes)) / (2 * points.size)
-    chance = F.least(_CORESET_ROWS * importance, F.lit(1.0))
-    sample = points.df.where(uniform(seed, "id") < chance).select("id", *axes, (1 / chance).alias("weight"))
-
-    def fit_run(run: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows, (k, start) = rows.sort_values("id"), map(int, run)
-        centres = _fit_sample(rows[axes].to_numpy(), rows.weight.to_numpy(), k, np.random.default_rng([seed, k, start]))
-        return pd.DataFrame({"k": [k], "start": [start], "centres": [centres.ravel()]})
-
-    runs = sample.withColumn("k", F.explode(F.lit(list(ks)))).withColumn("start", F.explode(F.lit(list(range(starts)))))
-    fitted = runs.groupBy("k", "start").applyInPandas(fit_run, "k int, start int, centres array<double>").collect()
-    return [np.reshape(run.centres, (run.k, -1)) for run in sorted(fitted)]
-
-
-@dataclass
-class _Run:
-    """One start of one k: the ``centres`` to try next, and the clustering of the step before."""
+    cost: float
+    converged: bool
 
-    centres: np.ndarray
-    result: Clustering | None = None
-    converged: bool = False
-
-    def advance(self, clusters: pd.DataFrame, total_squares: float) -> None:
-        """Take a Lloyd step from the totals of the clusters around ``centres``."""
-        sizes = clusters.members.to_numpy()[:, None]
-        tried_its_means = self.result is not None and np.array_equal(self.result.means, self.centres)
-        if tried_its_means and clusters.gained.sum() <= _UNSETTLED_SHARE * sizes.sum():
-            self.converged = True
-            return
-        means = np.divide(np.stack(clusters.sums), sizes, out=self.centres.copy(), where=sizes > 0)
-        self.result = Clustering(self.centres, means, max(0.0, float(total_squares - (sizes * means**2).sum())))
-        self.centres = means.copy()
-        squared_distance, *farthest_point = max(map(list, clusters.farthest))
-        if not sizes.all() and squared_distance > NOISE**2:
-            self.centres[sizes.argmin()] = farthest_point
-
-
-def _cluster_totals(points: np.ndarray, centres: np.ndarray, earlier_centres: np.ndarray) -> dict:
-    """Per cluster: its members, their sums, and how many of them it has gained. If one is empty, also a new seed."""
-    k, cluster = len(centres), _nearest(points, centres)
-    sizes, sums = _totals(points, np.ones(len(points)), cluster, k)
-    gained = np.bincount(cluster[cluster != _nearest(points, earlier_centres)], minlength=k)
-    farthest = [0.0]
-    if not sizes.all():
-        distances = ((points - centres[cluster]) ** 2).sum(axis=1)
-        farthest = [distances.max(), *points[distances.argmax()]]
-    return {"cluster": np.arange(k), "members": sizes, "gained": gained, "sums": list(sums), "farthest": [farthest] * k}
-
-
-def _lloyd_pass(points: Points, runs: Sequence[_Run]) -> list[pd.DataFrame]:
-    """The cluster totals of every run, from one scan."""
-    axes, tried = points.axes, [(run.centres, (run.result or run).centres) for run in runs]
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            matrix = as_matrix(batch, axes)
-            for number, (centres, earlier) in enumerate(tried):
-                yield pa.record_batch({"run": [number] * len(centres)} | _cluster_totals(matrix, centres, earlier))
-
-    schema = "run long, cluster long, members double, gained long, sums array<double>, farthest array<double>"
-    per_cluster = points.df.select(*axes).mapInArrow(summarize, schema).groupBy("run", "cluster")
-    totals = per_cluster.agg(
-        F.sum("members").alias("members"),
-        F.sum("gained").alias("gained"),
-        F.array(*[F.sum(F.get("sums", index)) for index in range(len(axes))]).alias("sums"),
-        F.max("farthest").alias("farthest"),
-    )
-    return [clusters.sort_values("cluster") for _, clusters in totals.toArrow().to_pandas().groupby("run")]
-
-
-def fit_kmeans(points: Points, ks: Sequence[int], starts: int = 10, seed: int = 42) -> dict[int, Clustering]:
-    """For each k, the clustering of lowest inertia among ``starts`` runs."""
+    def cluster(self, axes: Sequence[str]) -> Column:
+        distances = _squared_distances(axes, self.centres)
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def fit_kmeans(points: Points, ks: Sequence[int], search: Search = Search()) -> dict[int, Clustering]:
+    """For each k, the cheapest clustering of all starts. The runs share one stored input and go side by side."""
     if not (ks and points.size):
         return {}
-    total_squares = points.df.agg(F.sum(squared_length(map(F.col, points.axes)))).first()[0]
-    runs = [_Run(centres) for centres in _starting_centres(points, ks, starts, seed)]
-    for _ in range(_MAX_STEPS):
-        active = [run for run in runs if not run.converged]
-        if not active:
-            break
-        for run, clusters in zip(active, _lloyd_pass(points, active)):
-            run.advance(clusters, total_squares)
-    best_first = sorted((run.result for run in runs), key=lambda clustering: round(clustering.inertia, 6))
-    return {k: next(clustering for clustering in best_first if len(clustering.means) == k) for k in ks}
-
-
-def segment(points: Points, k: int, starts: int = 10, seed: int = 42) -> DataFrame:
+    spread = spread_evenly(points.df.select("id", *points.axes), points.size, ["id"])
+    vectors = checkpointed(VectorAssembler(inputCols=points.axes, outputCol="features").transform(spread)[["features"]])
+
+    def run(start: tuple[int, int]) -> Clustering:
+        k, seed = start
+        model = KMeans(k=k, seed=seed, initSteps=_SEEDING_PASSES, tol=search.tolerance, maxIter=search.max_steps)
+        fitted = model.fit(vectors)
+        summary = fitted.summary
+        return Clustering(np.array(fitted.clusterCenters()), summary.trainingCost, summary.numIter < search.max_steps)
+
+    starts = [(k, search.seed + number) for k in ks if k > 1 for number in range(search.starts)]
+    runs = dict(zip(starts, map_concurrently(points.df.sparkSession, run, starts)))
+    everything, best = Clustering(np.zeros((1, len(points.axes))), math.inf, True), {}
+    for k in ks:
+        tried = [found for start, found in runs.items() if start[0] == k]
+        best[k] = min(tried, key=lambda found: float(f"{found.cost:.9e}"), default=everything)
+        if not best[k].converged:
+            log.warning("K-means with k = %d did not converge within %d steps", k, search.max_steps)
+    return best
+
+
+def segment(points: Points, clustering: Clustering | None) -> DataFrame:
     """The points with their ``segment``, numbered in order of each one's lowest id, and ``distance`` to its mean."""
     if not points.size:
         return points.df.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
-    clustering = fit_kmeans(points, [k], starts, seed)[k]
-    assigned = points.df.withColumn("nearest", clustering.assign(points.axes))
-    lowest_ids = dict(assigned.groupBy("nearest.cluster").agg(F.min("id")).collect())
-    number = F.array_position(F.lit(sorted(lowest_ids, key=lowest_ids.get)), F.col("nearest.cluster")) - 1
-    return assigned.select(*points.df.columns, number.cast("int").alias("segment"), "nearest.distance")
+    assigned = points.df.withColumn("segment", clustering.cluster(points.axes))
+    described = assigned.groupBy("segment").agg(F.min("id"), F.array(*map(F.avg, points.axes))).collect()
+    clusters, _, means = zip(*sorted(described, key=lambda row: row[1]))
+    number = F.array_position(F.lit(list(clusters)), F.col("segment")) - 1
+    numbered = assigned.withColumn("segment", number.cast("int"))
+    return numbered.withColumn("distance", F.sqrt(F.get(_squared_distances(points.axes, np.array(means)), "segment")))
+
+
+def _inertias(labelled: DataFrame, axes: Sequence[str], labellings: Sequence[str]) -> dict[str, float]:
+    """Under each labelling, the total squared distance of the points to the means of their clusters."""
+    squares = F.count("*") * sum_of(population_variance(F.col(axis)) for axis in axes)
+    clusters = labelled.unpivot(list(axes), list(labellings), "labelling", "cluster").groupBy("labelling", "cluster")
+    return dict(clusters.agg(squares.alias("squares")).groupBy("labelling").sum("squares").collect())
 
 
-def choose_k(points: Points, ks: Sequence[int], starts: int = 10, seed: int = 42) -> DataFrame:
+def choose_k(points: Points, ks: Sequence[int], search: Search = Search()) -> DataFrame:
     """Inertia and silhouette for each k below the number of points. The lowest k of highest silhouette ``is_best``."""
-    fitted = fit_kmeans(points, sorted(k for k in ks if k < points.size), starts, seed)
-    labellings = {f"k{k}": clustering.assign(points.axes)["cluster"] for k, clustering in fitted.items()}
-    rows = []
+    fitted, rows = fit_kmeans(points, sorted(k for k in ks if k < points.size), search), []
     if fitted:
+        labellings = {f"k{k}": clustering.cluster(points.axes) for k, clustering in fitted.items()}
         labelled, _ = materialize(points.df.withColumns(labellings))
-        silhouettes = dict(zip(fitted, mean_silhouettes(labelled, points.axes, list(labellings), seed=seed).values()))
+        inertias = _inertias(labelled, points.axes, list(labellings))
+        silhouettes = dict(zip(fitted, mean_silhouettes(labelled, points.axes, list(labellings)).values()))
         best = max(fitted, key=lambda k: -math.inf if silhouettes[k] is None else silhouettes[k])
-        rows = [(k, clustering.inertia, silhouettes[k], k == best) for k, clustering in fitted.items()]
+        rows = [(k, inertias[f"k{k}"], silhouettes[k], k == best) for k in fitted]
     return literal_table(points.df.sparkSession, rows, "k int, inertia double, silhouette double, is_best boolean")

@@ -14,9 +14,6 @@ from slatewise.operators.features.scaling import Scaler
 from slatewise.operators.frames import long_form
 from slatewise.workspace import materialize
 
-# Distance arithmetic is dear for its size in bytes, so points are dealt out by count.
-_POINTS_PER_TASK = 2_500
-
 
 @dataclass(frozen=True)
 class Points:
@@ -34,9 +31,6 @@ class Points:
         axes = [f"x{index}" for index in range(len(features))]
         coordinates = [scaler.scaled(name).alias(axis) for name, axis in zip(features, axes)]
         table, size = materialize(filled.select(F.col(key).alias("id"), *coordinates, *keep))
-        tasks = min(size // _POINTS_PER_TASK, df.sparkSession.sparkContext.defaultParallelism)
-        if len(table.inputFiles()) < tasks:
-            table, _ = materialize(table.repartition(tasks, "id"))
         return cls(table, axes, size)
 
 

@@ -15,26 +15,37 @@ from slatewise.sources.versions import publish, publish_report
 from slatewise.workspace import materialize, materialize_measured, output_folder
 
 
-def segment_users_kmeans(spark: SparkSession, data_dir: str, *, k: int = 4, output_dir: str | None = None) -> DataFrame:
+def segment_users_kmeans(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 4,
+    search: kmeans.Search = kmeans.Search(),
+    output_dir: str | None = None,
+) -> DataFrame:
     """Split the users into ``k`` segments. Also writes what each segment looks like, and how distinct they are."""
     folder, profiles = output_folder(spark, output_dir), read_table(spark, data_dir, "user_profiles")
     features = measure_columns(profiles)
     points = Points.standardize(profiles, "user_id", features, keep=features)
-    segmented, _ = materialize(kmeans.segment(points, k))
+    clustering = kmeans.fit_kmeans(points, [k], search).get(k)
+    segmented, _ = materialize(kmeans.segment(points, clustering))
     publish(describe_segments(segmented, "segment", features), f"{folder}/kmeans_segments")
     publish_report(
         spark,
         f"{folder}/kmeans_report",
+        converged=clustering is None or clustering.converged,
         silhouette=quality.mean_silhouettes(segmented, points.axes, ["segment"])["segment"],
         calinski_harabasz=quality.calinski_harabasz(segmented, points.axes, "segment"),
     )
     return segmented.select(F.col("id").alias("user_id"), "segment", "distance")
 
 
-def segment_choose_k(spark: SparkSession, data_dir: str, *, ks: Sequence[int] = range(2, 11)) -> DataFrame:
+def segment_choose_k(
+    spark: SparkSession, data_dir: str, *, ks: Sequence[int] = range(2, 11), search: kmeans.Search = kmeans.Search()
+) -> DataFrame:
     """Try several numbers of user segments, and mark the one with the best silhouette."""
     profiles = read_table(spark, data_dir, "user_profiles")
-    return kmeans.choose_k(Points.standardize(profiles, "user_id", measure_columns(profiles)), ks)
+    return kmeans.choose_k(Points.standardize(profiles, "user_id", measure_columns(profiles)), ks, search)
 
 
 def segment_users_dbscan(

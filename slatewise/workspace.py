@@ -77,6 +77,12 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["rows"]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared folder with its partitions and their order as they are, which a table would lose."""
+    application_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -2,13 +2,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from slatewise.operators.segmentation import dbscan as density
 from slatewise.operators.segmentation import kmeans, quality
 from slatewise.operators.segmentation.components import connected_components
 from slatewise.operators.segmentation.dbscan import dbscan
 from slatewise.operators.segmentation.points import Points
 from slatewise.plans import segments
 from slatewise.sources.versions import read_published, read_report
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
+
+# How near to brute force a silhouette must be once a segment has more points than cells.
+SUMMARY_ERROR = 0.005
 
 
 def distances(points, others):
@@ -16,13 +20,24 @@ def distances(points, others):
 
 
 def brute_silhouettes(points, labels):
-    between, scores = distances(points, points), np.zeros(len(points))
-    for index, label in enumerate(labels):
-        if (labels == label).sum() > 1:
-            inside = between[index, labels == label].sum() / ((labels == label).sum() - 1)
-            outside = min(between[index, labels == other].mean() for other in set(labels) - {label})
-            scores[index] = (outside - inside) / max(inside, outside)
-    return scores
+    own = labels[:, None] == np.unique(labels)
+    totals = np.vstack([distances(part, points) @ own for part in np.array_split(points, len(points) // 200 + 1)])
+    others = own.sum(axis=0) - own
+    inside = totals[own] / np.maximum(others[own], 1)
+    outside = np.where(own, np.inf, totals / own.sum(axis=0)).min(axis=1)
+    return np.where(others[own] > 0, (outside - inside) / np.maximum(inside, outside), 0)
+
+
+def plain_kmeans_inertia(points, k, seed):
+    """Of a single k-means++ run, taken to convergence."""
+    dice, labels = np.random.default_rng(seed), None
+    centres = dice.choice(points, 1)
+    while len(centres) < k:
+        cost = distances(points, centres).min(axis=1) ** 2
+        centres = np.vstack([centres, dice.choice(points, p=cost / cost.sum())])
+    while not np.array_equal(labels, labels := distances(points, centres).argmin(axis=1)):
+        centres = np.array([points[labels == cluster].mean(axis=0) for cluster in np.unique(labels)])
+    return (distances(points, centres).min(axis=1) ** 2).sum()
 
 
 def brute_dbscan(points, eps, min_samples):
@@ -57,7 +72,8 @@ def as_points(table):
 
 def test_long_chains_contract_to_their_components(spark, as_if_large):
     chains = spark.range(600).where("id % 200 != 199").selectExpr("id as a", "id + 1 as b")
-    found = connected_components(chains).collect()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        found = connected_components(chains).collect()
     assert len(found) == 600
     assert len({row.component for row in found}) == len({(row.component, row.node // 200) for row in found}) == 3
 
@@ -78,17 +94,24 @@ def test_points_exactly_eps_apart_are_neighbours(as_points):
     assert_same_rows(dbscan(as_points(line), 0.5, 2).select("id", "segment"), enumerate([0, 0, 0, 1, 1]))
 
 
+def test_boxes_still_in_doubt_after_the_last_level_are_settled_on_their_points(as_points, monkeypatch):
+    monkeypatch.setattr(density, "_MAX_LEVELS", 0)
+    line = np.array([[0.01], [0.74], [0.2], [0.6], [2.01], [2.02], [2.73], [2.74]])
+    assert_same_rows(dbscan(as_points(line), 0.5, 2).select("id", "segment"), enumerate([0, 0, 0, 0, 1, 1, 2, 2]))
+
+
 def test_dense_user_groups_and_their_report(spark, data_dir, tmp_path):
     profiles, matrix = standardized(data_dir, ["total_entries", "win_rate", "avg_entry_fee"])
     labels, core = brute_dbscan(matrix, 0.3, 5)
     found = segments.segment_users_dbscan(spark, data_dir, eps=0.3, output_dir=str(tmp_path))
     assert_same_rows(found, zip(profiles.index, labels, core))
     clustered = np.array(labels) >= 0
+    silhouette = brute_silhouettes(matrix[clustered], np.array(labels)[clustered]).mean()
     assert read_report(spark, f"{tmp_path}/dbscan_report") == {
         "n_segments": max(labels) + 1,
         "n_noise": labels.count(-1),
         "noise_pct": pytest.approx(100 * labels.count(-1) / len(labels)),
-        "silhouette": pytest.approx(brute_silhouettes(matrix[clustered], np.array(labels)[clustered]).mean()),
+        "silhouette": pytest.approx(silhouette, abs=SUMMARY_ERROR),
     }
 
 
@@ -104,8 +127,9 @@ def test_user_segments_are_converged_numbered_and_repeatable(spark, data_dir, tm
 
     sizes = read_published(spark, f"{tmp_path}/kmeans_segments").select("segment", "size").distinct()
     assert_same_rows(sizes, enumerate(np.bincount(labels).tolist()))
-    silhouette = read_report(spark, f"{tmp_path}/kmeans_report")["silhouette"]
-    assert silhouette == pytest.approx(brute_silhouettes(matrix, labels).mean())
+    report = read_report(spark, f"{tmp_path}/kmeans_report")
+    assert report["converged"]
+    assert report["silhouette"] == pytest.approx(brute_silhouettes(matrix, labels).mean(), abs=SUMMARY_ERROR)
 
 
 def test_choosing_k_scores_the_same_clusterings_as_fitting_one(spark, rough_dir):
@@ -119,15 +143,17 @@ def test_choosing_k_scores_the_same_clusterings_as_fitting_one(spark, rough_dir)
 
 def test_the_planted_number_of_clusters_is_chosen(as_points):
     matrix = np.random.default_rng(0).normal(0, 0.1, (9_000, 2)) + np.tile([[1, 1], [-1, 1], [0, -1]], (3_000, 1))
-    tried = {row.k: row for row in kmeans.choose_k(as_points(matrix), [2, 3, 4, 10_000], starts=3).collect()}
+    chosen = kmeans.choose_k(as_points(matrix), [2, 3, 4, 10_000], kmeans.Search(starts=3))
+    tried = {row.k: row for row in chosen.collect()}
     assert {k: row.is_best for k, row in tried.items()} == {2: False, 3: True, 4: False}
     assert tried[3].inertia == pytest.approx(sum(matrix[part::3].var(axis=0).sum() * 3_000 for part in range(3)))
 
 
 def test_no_segment_stays_empty_while_there_are_distinct_points(as_points):
     matrix = np.vstack([np.zeros((30_000, 1)), [[0.001], [0.002], [0.004]]])
-    assert kmeans.segment(as_points(matrix), 4, starts=2).select("segment").distinct().count() == 4
-    assert kmeans.segment(as_points(matrix[:9]), 4, starts=2).select("segment").distinct().count() == 1
+    for points, expected in ((as_points(matrix), 4), (as_points(matrix[:9]), 1)):
+        clustering = kmeans.fit_kmeans(points, [4], kmeans.Search(starts=2))[4]
+        assert kmeans.segment(points, clustering).select("segment").distinct().count() == expected
 
 
 def test_tier_quality_equals_brute_force(spark, rough_dir):
@@ -142,10 +168,35 @@ def test_tier_quality_equals_brute_force(spark, rough_dir):
     assert not members
 
 
-def test_anchors_estimate_the_silhouette_over_several_scans(table, monkeypatch):
-    monkeypatch.setattr(quality, "_ANCHORS_PER_SCAN", 400)
-    labels = np.arange(2_000) % 2
-    matrix = np.random.default_rng(2).normal(size=(2_000, 1)) + 3 * labels[:, None]
-    df = table("id int, x double, side int, same int", zip(range(2_000), matrix[:, 0], labels, 0 * labels))
-    found = quality.mean_silhouettes(df, ["x"], ["side", "same"], anchors=1_000)
-    assert found == {"side": pytest.approx(brute_silhouettes(matrix, labels).mean(), abs=0.02), "same": None}
+@pytest.fixture(scope="module")
+def many_profiles():
+    """Twelve thousand standardized points with heavy tails and correlated axes."""
+    dice = np.random.default_rng(4)
+    matrix = np.exp(dice.normal(size=(12_000, 8)) @ dice.uniform(-0.2, 0.5, (8, 8)))
+    return (matrix - matrix.mean(axis=0)) / matrix.std(axis=0)
+
+
+def test_a_large_clustering_is_cheap_and_scored_on_every_point(as_points, many_profiles):
+    points = as_points(many_profiles)
+    segmented = kmeans.segment(points, kmeans.fit_kmeans(points, [4])[4])
+    found = segmented.orderBy("id").toPandas()
+    assert (found.distance**2).sum() <= 1.05 * np.median([plain_kmeans_inertia(many_profiles, 4, n) for n in range(5)])
+    expected = brute_silhouettes(many_profiles, found.segment.to_numpy()).mean()
+    silhouettes = quality.mean_silhouettes(segmented.selectExpr("*", "0 as same"), points.axes, ["segment", "same"])
+    assert silhouettes == {"segment": pytest.approx(expected, abs=SUMMARY_ERROR), "same": None}
+
+
+def test_fifty_tiers_are_scored_in_several_blocks(as_points, many_profiles, monkeypatch):
+    monkeypatch.setattr(quality, "_BLOCK_POINTS", 5_000)
+    monkeypatch.setattr(quality, "_BLOCK_CELLS", 4_000)
+    in_order = many_profiles[np.argsort(many_profiles[:, 0])]
+    points, tiers = as_points(in_order), np.floor(np.sqrt(np.arange(12_000) / 4.8))
+    tiered = points.df.selectExpr("*", "floor(sqrt(id / double(4.8))) as tier")
+    scores, found = brute_silhouettes(in_order, tiers), quality.silhouette_by_segment(tiered, points.axes, "tier")
+    expected = [(tier, (tiers == tier).sum(), scores[tiers == tier].mean()) for tier in range(50)]
+    assert np.array(sorted(found.collect())) == pytest.approx(np.array(expected), abs=SUMMARY_ERROR)
+
+
+def test_a_run_that_uses_up_its_steps_says_so(as_points, many_profiles, caplog):
+    assert not kmeans.fit_kmeans(as_points(many_profiles[:500]), [5], kmeans.Search(starts=1, max_steps=1))[5].converged
+    assert "did not converge" in caplog.text
