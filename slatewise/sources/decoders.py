@@ -1,17 +1,20 @@
-"""From the bytes of one uploaded sheet to its header and records. Typing the cells is left to Spark."""
+"""From the bytes of one uploaded sheet to Arrow columns of text. Typing the cells is left to Spark."""
 
-import csv
-import io
 import json
-import posixpath
+import re
 import zipfile
 import zlib
+from collections.abc import Sequence
+from typing import NamedTuple
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import csv
 
-Sheet = tuple[list, list[list]]
+from slatewise.sources.workbooks import read_workbook
 
 # What the libraries below raise on a file that is cut off or is not what its suffix says.
 _DAMAGE = (
@@ -20,7 +23,6 @@ _DAMAGE = (
     OSError,
     EOFError,
     RuntimeError,
-    csv.Error,
     zlib.error,
     zipfile.BadZipFile,
     ElementTree.ParseError,
@@ -32,13 +34,66 @@ class UnreadableSheet(Exception):
     """The bytes are not a table in the stated format."""
 
 
+class Sheet(NamedTuple):
+    """A column of ``n_rows`` texts for each name of ``header``."""
+
+    header: list
+    columns: list[pa.Array]
+    n_rows: int
+    date_system: int | None = None
+
+    def records(self) -> pa.Array:
+        """One list of cells per row, with null for an empty cell."""
+        width, cells = len(self.columns), pa.concat_arrays([pa.array([], pa.string()), *self.columns])
+        by_row = np.arange(len(cells)).reshape(width, self.n_rows).T.ravel()
+        is_empty = pc.binary_length(cells).to_numpy(zero_copy_only=False)[by_row] == 0
+        offsets = width * np.arange(self.n_rows + 1, dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, cells.take(pa.array(by_row, mask=is_empty)))
+
+
+def _read_cells(content: bytes, separator: str, width: int) -> pa.Table:
+    """Every line that is not blank as ``width`` texts. A record with fewer cells is filled up; more are an error."""
+    short: dict[int, str] = {}
+
+    def set_aside(row: csv.InvalidRow) -> str:
+        short[row.number - 1] = row.text + separator * (width - row.actual_columns)
+        return "skip" if row.actual_columns < width else "error"
+
+    names = list(map(str, range(width)))
+    table = csv.read_csv(
+        pa.BufferReader(content),
+        csv.ReadOptions(column_names=names, use_threads=False, block_size=len(content) + 1),
+        csv.ParseOptions(delimiter=separator, newlines_in_values=True, invalid_row_handler=set_aside),
+        csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+    )
+    if not short:
+        return table
+    filled = _read_cells("\n".join(["", *short.values()]).encode(), separator, width)
+    places = np.concatenate([np.delete(np.arange(len(table) + len(short)), list(short)), list(short)])
+    return pa.concat_tables([table, filled]).take(np.argsort(places))
+
+
 def _delimited(content: bytes, separator: str) -> Sheet:
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    text = io.StringIO(content.decode("utf-8-sig"), newline="")
-    header, *records = filter(None, csv.reader(text, delimiter=separator, strict=True))
-    if any(len(record) > len(header) for record in records):
-        raise ValueError("a record has more cells than the header")
-    return header, records
+    # Arrow's reader forgives a quote that is never closed, which is how a file that was cut off shows.
+    cell = rf'(?:"(?:[^"]++|"")*+"|(?!")[^{separator}\r\n]*+)'
+    text = content.decode("utf-8-sig").lstrip("\r\n")
+    if not text or not re.fullmatch(rf"(?:{cell}[{separator}\r\n])*+{cell}", text):
+        raise ValueError("there is no header, or a quoted cell does not end properly")
+    all_but_last_name = re.match(rf"(?:{cell}{separator})*+", text)[0]
+    table = _read_cells(content, separator, len(re.findall(cell + separator, all_but_last_name)) + 1)
+    columns = [column.combine_chunks() for column in table.columns]
+    return Sheet([column[0].as_py() for column in columns], [column[1:] for column in columns], len(table) - 1)
+
+
+def _json_text(value) -> str | None:
+    if value is None or value != value:
+        return None
+    text = json.dumps(value, default=str) if isinstance(value, bool | list | dict) else str(value)
+    return text if text.isascii() else text.encode(errors="replace").decode()
+
+
+def _json_column(values: Sequence) -> pa.Array:
+    return pa.array(map(_json_text, values), pa.string())
 
 
 def _json(content: bytes) -> Sheet:
@@ -49,53 +104,34 @@ def _json(content: bytes) -> Sheet:
         raise ValueError("the document holds neither records nor columns")
     inner_keys = list(dict.fromkeys(key for member in members for key in member))
     if isinstance(document, list):
-        return inner_keys, [[record.get(name) for name in inner_keys] for record in members]
-    return list(document), [[column.get(index) for column in members] for index in sorted(inner_keys, key=int)]
+        columns = [_json_column([record.get(name) for record in members]) for name in inner_keys]
+        return Sheet(list(map(_json_text, inner_keys)), columns, len(members))
+    indexes = sorted(inner_keys, key=int)
+    columns = [_json_column(list(map(column.get, indexes))) for column in members]
+    return Sheet(list(map(_json_text, document)), columns, len(indexes))
 
 
-def _parquet(content: bytes) -> Sheet:
-    table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-    return table.column_names, list(map(list, zip(*[column.to_pylist() for column in table.columns])))
-
+def _as_text(column: pa.Array) -> pa.Array:
+    """A typed column as the text that the other formats would hold for it."""
+    if pa.types.is_nested(column.type):
+        return _json_column(column.to_pylist())
+    text = column.cast(pa.string())
+    if pa.types.is_floating(column.type):
+        return pc.if_else(pc.is_nan(column), None, pc.replace_substring_regex(text, r"^(-?\d+)$", r"\1.0"))
+    if pa.types.is_timestamp(column.type):
+        return pc.replace_substring_regex(text, r"\.0+$", "")
+    return text
 
-def _rich_text(element: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in element.findall("{*}t") + element.findall("{*}r/{*}t"))
 
-
-def _workbook_row(row: ElementTree.Element, shared: list[str]) -> list:
-    """A row omits its empty cells, so each cell's address (such as ``C7``) says where it belongs."""
-    values = []
-    for cell in row:
-        column = 0
-        for letter in cell.get("r", "").rstrip("0123456789")[:3]:
-            column = column * 26 + ord(letter) - ord("A") + 1
-        values += [None] * (column - 1 - len(values))
-        kind, value = cell.get("t"), cell.findtext(cell.tag[:-1] + "v")
-        if kind == "inlineStr":
-            value = "".join(map(_rich_text, cell))
-        elif value and kind == "s":
-            value = shared[int(value)]
-        elif value and kind == "b":
-            value = value == "1"
-        values.append(value)
-    return values
+def _parquet(content: bytes) -> Sheet:
+    table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
+    return Sheet(table.column_names, [_as_text(column.combine_chunks()) for column in table.columns], len(table))
 
 
 def _workbook(content: bytes) -> Sheet:
-    """The first sheet of an Office Open XML workbook."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-
-        def part(name: str) -> ElementTree.Element:
-            return ElementTree.fromstring(archive.read(posixpath.join("/xl", name).lstrip("/")))
-
-        first = part("workbook.xml").findall("{*}sheets/{*}sheet")[0]
-        (link,) = (value for name, value in first.items() if name.endswith("}id"))
-        targets = {relation.get("Id"): relation.get("Target", "") for relation in part("_rels/workbook.xml.rels")}
-        has_strings = "xl/sharedStrings.xml" in archive.namelist()
-        shared = list(map(_rich_text, part("sharedStrings.xml"))) if has_strings else []
-        rows = part(targets[link]).iterfind("{*}sheetData/{*}row")
-        header, *records = (_workbook_row(row, shared) for row in rows)
-    return header, records
+    (header, *rows), date_system = read_workbook(content)
+    columns = [[row[place] if place < len(row) else None for row in rows] for place in range(len(header))]
+    return Sheet(header, [pa.array(column, pa.string()) for column in columns], len(rows), date_system)
 
 
 DECODERS = {
@@ -107,25 +143,14 @@ DECODERS = {
 }
 
 
-def _cell_text(value) -> str | None:
-    if value is None or value == "" or value != value:
-        return None
-    text = json.dumps(value, default=str) if isinstance(value, bool | list | dict) else str(value)
-    return text if text.isascii() else text.encode(errors="replace").decode()
-
-
 def decode(content: bytes, suffix: str) -> Sheet:
-    """The named columns of a sheet and its records as text, with ``None`` for an empty cell.
-
-    Of two columns with one name, the first counts.
-    """
+    """The named columns of a sheet. Of two columns with one name, the first counts."""
     try:
-        header, records = DECODERS[suffix](content)
+        sheet = DECODERS[suffix](content)
     except _DAMAGE as error:
         raise UnreadableSheet(ascii(error)) from error
-    places: dict[str, int] = {}
-    for place, name in enumerate(map(_cell_text, header)):
-        if name is not None:
-            places.setdefault(name, place)
-    cells = [[_cell_text(row[place]) if place < len(row) else None for place in places.values()] for row in records]
-    return list(places), cells
+    named: dict[str, pa.Array] = {}
+    for name, column in zip(sheet.header, sheet.columns):
+        if name:
+            named.setdefault(name, column)
+    return sheet._replace(header=list(named), columns=list(named.values()))

@@ -49,11 +49,19 @@ def load_sheets(spark: SparkSession, path: str, schema: str, file_format: str |
     return typed_records(sheets, ["file_path"], schema)
 
 
+def load_workbooks(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """As ``load_sheets`` for a folder of workbooks, with each one's ``date_system``: 1900 or 1904."""
+    sheets = decode_sheets(landed_files(spark, path), ["file_path"], ".xlsx")
+    return typed_records(sheets, ["file_path", "date_system"], schema)
+
+
 def _holds_json_columns(spark: SparkSession, path: str) -> bool:
-    """Whether the JSON at ``path`` is an object of columns, which Spark's reader would take for a single record."""
-    opening = spark.read.text(path).select(F.regexp_extract("value", r"[\[{]", 0).alias("bracket"))
-    first = opening.where(F.col("bracket") != "").first()
-    return first is not None and first.bracket == "{"
+    """Whether any file at ``path`` is an object of columns, which Spark's reader would take for a single record.
+
+    If so, the files go to the sheet decoder, which tells the layout of each on its own.
+    """
+    opens_with_brace = F.col("content").cast("string").rlike(r"\A[^\[{]*+\{")
+    return not landed_files(spark, path).where(opens_with_brace).isEmpty()
 
 
 def _load_decoded(spark: SparkSession, path: str, suffix: str, schema: str | None) -> DataFrame:
@@ -72,7 +80,7 @@ def load(
     base_dir: str | None = None,
     **options,
 ) -> DataFrame:
-    """Load a CSV, TSV, JSON, Parquet or workbook file, or a folder of files that share a format and layout.
+    """Load a CSV, TSV, JSON, Parquet or workbook file, or a folder of files that share a format.
 
     The format defaults to the path's suffix, and a path that does not exist is also tried beneath ``base_dir``.
     Declaring a ``schema`` saves the pass that infers one. ``options`` go to Spark's reader; ``multiLine=False``

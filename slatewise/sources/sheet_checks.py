@@ -38,4 +38,4 @@ def check_sheets(sheets: DataFrame, rules: TableRules) -> DataFrame:
         F.array_compact(F.concat(in_shape, F.coalesce("_failed_in_cells", F.array())))
     )
     checked = file_outcomes(sheets).join(_failed_cell_checks(sheets, rules), "file_id", "left")
-    return checked.withColumn("failed_checks", failed).drop("problem", "header", "_failed_in_cells")
+    return checked.withColumn("failed_checks", failed).drop("problem", "header", "date_system", "_failed_in_cells")

@@ -5,6 +5,7 @@ from file to file, so each is decoded inside a task to text cells, and everythin
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,11 @@ from pyspark.sql.types import StructType
 
 from slatewise.functions.text import DECIMAL_PATTERN, common_type, parse_as
 from slatewise.operators.cleaning import fix_types
-from slatewise.sources.decoders import DECODERS, UnreadableSheet, decode
+from slatewise.sources.decoders import DECODERS, Sheet, UnreadableSheet, decode
 from slatewise.workspace import use_every_core
 
-_BLOCK_SCHEMA = "problem string, header array<string>, n_rows bigint, first_row int, records array<array<string>>"
+_FILE_SCHEMA = "problem string, header array<string>, n_rows bigint, date_system int"
+_BLOCK_SCHEMA = f"{_FILE_SCHEMA}, first_row int, records array<array<string>>"
 _BLOCK_RECORDS = 1_000
 _BLOCKS_PER_BATCH = 256
 
@@ -32,27 +34,34 @@ def file_stem(path: Column) -> Column:
     return F.regexp_replace(F.substring_index(path, "/", -1), r"\.[^.]*\z", "")
 
 
-def _blocks(content: bytes | None, suffix: str) -> Iterator[dict]:
-    header, records, problem = [], [], None
+def _blocks(content: bytes | None, suffix: str) -> Iterator[tuple[dict, pa.Array]]:
+    sheet, problem = Sheet([], [], 0), None
     if suffix not in DECODERS:
         problem = "unsupported format"
     elif not content:
         problem = "empty file"
     else:
         try:
-            header, records = decode(content, suffix)
+            sheet = decode(content, suffix)
         except UnreadableSheet as error:
             problem = f"unreadable: {error}"
-    about = {"problem": problem, "header": header, "n_rows": len(records)}
-    for start in range(0, max(len(records), 1), _BLOCK_RECORDS):
-        yield about | {"first_row": start + 1, "records": records[start : start + _BLOCK_RECORDS]}
+    about = {"problem": problem, "header": sheet.header, "n_rows": sheet.n_rows, "date_system": sheet.date_system}
+    records = sheet.records()
+    for start in range(0, max(sheet.n_rows, 1), _BLOCK_RECORDS):
+        yield about | {"first_row": start + 1}, records[start : start + _BLOCK_RECORDS]
+
+
+def _block_columns(blocks: Sequence[tuple[dict, pa.Array]], schema: pa.Schema) -> list[pa.Array]:
+    about, records = zip(*blocks)
+    nested = pa.ListArray.from_arrays(list(accumulate(map(len, records), initial=0)), pa.concat_arrays(records))
+    return [*pa.RecordBatch.from_pylist(about, schema).columns[:-1], nested]
 
 
 def decode_sheets(files: DataFrame, keep: Sequence[str], file_format: str | None = None) -> DataFrame:
     """Decode ``content`` by the suffix of ``file_path``, or as ``file_format``, into blocks of text records.
 
     Every file gives at least one block, whose ``first_row`` is 1. Each block carries the file's ``keep`` columns,
-    its ``header`` and ``n_rows``, and the ``problem`` that kept it from being read, if any.
+    its ``header``, ``n_rows`` and, of a workbook, ``date_system``, and the ``problem`` that kept it unread, if any.
     """
     suffix = F.lit(file_format) if file_format else file_suffix(F.col("file_path"))
     block_schema = StructType.fromDDL(_BLOCK_SCHEMA)
@@ -66,8 +75,7 @@ def decode_sheets(files: DataFrame, keep: Sequence[str], file_format: str | None
                 blocks += _blocks(content.as_py(), kind)
                 owners += [index] * (len(blocks) - len(owners))
                 if len(blocks) >= _BLOCKS_PER_BATCH or index == batch.num_rows - 1:
-                    decoded = pa.RecordBatch.from_pylist(blocks, arrow_schema)
-                    columns = batch.select(keep).take(owners).columns + decoded.columns
+                    columns = batch.select(keep).take(owners).columns + _block_columns(blocks, arrow_schema)
                     yield pa.record_batch(columns, names=keep + arrow_schema.names)
                     owners, blocks = [], []
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from slatewise import filesystem
 from slatewise.functions.text import parse_as
 from slatewise.operators.frames import nan_to_null
+from slatewise.operators.keyed import distinct_rows
 from slatewise.sources.files import load_dataset
 
 
@@ -72,6 +73,13 @@ RAW_TABLES = {
         "log_id bigint, monitor_id bigint, logged_at timestamp_ntz, action string, alert_id bigint, level string, "
         "source string, message string, details string"
     ),
+    "case_features": RawTable(
+        "case_id bigint, task string, captured_at timestamp_ntz, games_played bigint, points_avg double, "
+        "assists_avg double, rebounds_avg double, steals_avg double, blocks_avg double, turnovers_avg double, "
+        "fg_pct double, salary bigint, consistency_score double, total_entries bigint, win_rate double, "
+        "avg_entry_fee double, total_wagered double, total_won double, net_profit double, market_type string, "
+        "opening_line double, closing_line double, opening_odds bigint, closing_odds bigint"
+    ),
 }
 
 # The moment that the raw tables describe.
@@ -81,11 +89,15 @@ CORE_DATASETS = ("players", "contests", "user_entries", "market_odds", "user_pro
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table exactly as it is stored. One in another format than Parquet is converted column by column."""
+    """A table exactly as it is stored. One in another format than Parquet is converted column by column.
+
+    Where no record spans lines, set ``spark.slatewise.oneLineRecords``, so that large text files are read in splits.
+    """
     schema, path = RAW_TABLES[name].schema, f"{data_dir}/{name}.parquet"
     if filesystem.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    loaded = load_dataset(spark, data_dir, name, inferSchema=False, primitivesAsString=True)
+    spans_lines = spark.conf.get("spark.slatewise.oneLineRecords", "false").lower() != "true"
+    loaded = load_dataset(spark, data_dir, name, inferSchema=False, primitivesAsString=True, multiLine=spans_lines)
 
     def convert(field: StructField) -> Column:
         text = (F.col(field.name) if field.name in loaded.columns else F.lit(None)).cast("string")
@@ -108,6 +120,11 @@ def read_distinct(spark: SparkSession, data_dir: str, name: str, *columns: str)
     return df.distinct() if RAW_TABLES[name].has_repeats else df
 
 
+def read_payloads(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """Each landed response of a feed once. Only the bodies of those that were delivered again are shuffled."""
+    return distinct_rows(read_raw(spark, data_dir, "feed_payloads").where(F.col("feed") == feed), "payload_id")
+
+
 def read_core_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The ``CORE_DATASETS`` as they are stored, by name."""
     return {name: read_raw(spark, data_dir, name) for name in CORE_DATASETS}

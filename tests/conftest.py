@@ -22,6 +22,7 @@ _ALWAYS_FILLED = {
     "model_predictions": {"task", "model", "case_id", "scored_at"},
     "experiment_metrics": {"experiment_id", "metric", "observed_at"},
     "alert_log": {"monitor_id", "logged_at", "action"},
+    "case_features": {"task", "captured_at"},
 }
 _HOT_COLUMN = {
     "player_games": "player_id",

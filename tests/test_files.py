@@ -1,7 +1,9 @@
 """The files in these tests, the damaged ones included, are made up for them."""
 
+import csv
 import io
 import json
+import random
 import zipfile
 from datetime import datetime
 from xml.sax.saxutils import escape
@@ -11,9 +13,10 @@ import pytest
 
 from slatewise.plans import uploads
 from slatewise.sources import files, sheets
+from slatewise.sources.decoders import UnreadableSheet, decode
 from slatewise.sources.tables import RAW_TABLES, read_table
 from slatewise.sources.versions import read_published
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 SHEET = pd.DataFrame(
     {
@@ -31,8 +34,8 @@ RECORDS = [
 ]
 
 
-def workbook(frame):
-    """A workbook whose first sheet is not the first file in the archive."""
+def workbook(frame, date1904=0):
+    """A workbook whose first sheet is not the first file in the archive. A pair is a number and its style."""
     strings, rows = [], []
     for number, record in enumerate([frame.columns, *frame.to_numpy(object)], 1):
         cells = []
@@ -40,11 +43,21 @@ def workbook(frame):
             if isinstance(value, str):
                 cells.append(f'<c r="{letter}{number}" t="s"><v>{len(strings)}</v></c>')
                 strings.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>")
+            elif isinstance(value, tuple):
+                cells.append(f'<c r="{letter}{number}" s="{value[1]}"><v>{value[0]}</v></c>')
             elif value is not None:
                 cells.append(f'<c r="{letter}{number}"><v>{value}</v></c>')
         rows.append(f"<row>{''.join(cells)}</row>")
     parts = {
-        "workbook.xml": '<workbook xmlns:r="r"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "workbook.xml": (
+            f'<workbook xmlns:r="r"><workbookPr date1904="{date1904}"/>'
+            '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>'
+        ),
+        "styles.xml": (
+            '<styleSheet xmlns="m"><numFmts><numFmt numFmtId="164" formatCode="[Red]0.0 &quot;days&quot;"/>'
+            '<numFmt numFmtId="165" formatCode="D.M.YY H:MM"/></numFmts>'
+            '<cellXfs><xf/><xf numFmtId="164"/><xf numFmtId="14"/><xf numFmtId="165"/></cellXfs></styleSheet>'
+        ),
         "_rels/workbook.xml.rels": '<R><R Id="a" Target="sheet1.xml"/><R Id="b" Target="/xl/sheet2.xml"/></R>',
         "sheet1.xml": '<worksheet xmlns="m"><sheetData/></worksheet>',
         "sheet2.xml": f'<worksheet xmlns="m"><sheetData>{"".join(rows)}</sheetData></worksheet>',
@@ -106,6 +119,54 @@ def test_a_single_file_loads_with_inferred_types(spark, landing, name):
     assert_same_rows(loaded, SHEET[["id", "notes"]].values.tolist())
 
 
+def test_delimited_text_decodes_as_the_standard_library_reads_it():
+    dice, parts = random.Random(0), ["a", "é", "b", ",", ",", '"', '""', '"x,\n"', "\n", "\r\n"]
+    for _ in range(3_000):
+        text = "".join(dice.choices(parts, k=dice.randint(1, 14)))
+        try:
+            header, *rows = filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))
+            if any(len(row) > len(header) for row in rows):
+                raise ValueError
+        except (csv.Error, ValueError):
+            with pytest.raises(UnreadableSheet):
+                decode(text.encode(), ".csv")
+            continue
+        names = list(filter(None, dict.fromkeys(header)))
+        expected = [[[*row, *[""] * len(header)][header.index(name)] or None for name in names] for row in rows]
+        sheet = decode(text.encode(dice.choice(["utf-8", "utf-8-sig"])), ".csv")
+        assert (sheet.header, sheet.records().to_pylist()) == (names, expected), text
+
+
+def test_typed_parquet_columns_decode_to_plain_text():
+    typed = pd.DataFrame({"fee": [5.0, float("nan")], "at": [datetime(2024, 1, 2, 3, 4, 50), None], "tags": [[1], []]})
+    expected = [["5.0", "2024-01-02 03:04:50", "[1]"], [None, None, "[]"]]
+    assert decode(typed.to_parquet(index=False), ".parquet").records().to_pylist() == expected
+
+
+def test_date_cells_load_as_times_in_both_date_systems(spark, tmp_path):
+    for date1904, day in ((0, 45_292), (1, 43_830)):
+        cells = pd.DataFrame({"span": [(45_292.5, 1)], "day": [(day, 2)], "moment": [(day + 0.5000115, 3)]})
+        (tmp_path / f"{date1904}.xlsx").write_bytes(workbook(cells, date1904))
+    record = (45_292.5, datetime(2024, 1, 1), datetime(2024, 1, 1, 12, 0, 1))
+    assert_same_rows(files.load(spark, str(tmp_path), "xlsx"), [record] * 2)
+    declared = files.load_workbooks(spark, str(tmp_path), "span double, day timestamp_ntz, moment timestamp_ntz")
+    assert_same_rows(declared.drop("file_path", "row_no"), [(1900, *record), (1904, *record)])
+
+
+def test_a_folder_with_both_json_layouts_loads_whole(spark, tmp_path):
+    for name in ("records.json", "columns.json"):
+        (tmp_path / name).write_bytes(ENCODINGS[name])
+    assert_same_rows(files.load(spark, str(tmp_path), "json", SCHEMA), RECORDS * 2)
+
+
+def test_a_raw_csv_table_can_be_read_in_splits(spark, tmp_path):
+    (tmp_path / "contests.csv").write_text("contest_id,sport\n" + "".join(f"{n},golf\n" for n in range(2_000)))
+    with settings(spark, {"spark.slatewise.oneLineRecords": True, "spark.sql.files.maxPartitionBytes": 4_000}):
+        contests = read_table(spark, str(tmp_path), "contests").select("contest_id", "sport")
+        assert contests.rdd.getNumPartitions() > 3
+        assert_same_rows(contests, [(n, "golf") for n in range(2_000)])
+
+
 def test_datasets_are_found_by_name(spark, landing):
     assert "notes" not in files.list_datasets(spark, landing)
     assert files.load_dataset(spark, landing, "tab.v2").count() == 3
