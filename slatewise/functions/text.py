@@ -8,6 +8,9 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DATETIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
+JSON_KINDS = ("null", "number", "text", "boolean", "nested")
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -74,3 +77,35 @@ def is_valid_json(text: Column) -> Column:
 def opens_with(text: Column, bracket: str) -> Column:
     """Whether JSON text is an array (``[``) or an object (``{``)."""
     return text.rlike(rf"\A\s*\{bracket}")
+
+
+def shield_json(text: Column) -> Column:
+    """Valid JSON with every string turned into ``":<string>"`` and every number into ``"<number>:"``.
+
+    Asked for text, Spark's reader drops the quotes of strings and respells numbers, and its variant reader refuses a
+    repeated key. Shielded values come through with their kind and spelling, and ``unshield_json`` restores them.
+    """
+    return F.regexp_replace(text, rf'"({_STRING_CONTENT})"|(-?[0-9][0-9.eE+-]*+)', '"$2:$1"')
+
+
+def unshield_json(value: Column) -> Column:
+    """The original JSON of a value that was read as text from shielded JSON."""
+    nested = F.regexp_replace(value, rf'("):({_STRING_CONTENT}")|"([^":]++):"', "$1$2$3")
+    quoted_again = F.to_json(F.substr(value, F.lit(2)).cast("variant"))
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(":"), quoted_again)
+        .when(value.endswith(":"), F.rtrim(value, F.lit(":")))
+        .otherwise(nested)
+    )
+
+
+def shielded_kind(value: Column) -> Column:
+    """Which of ``JSON_KINDS`` a value is that was read as text from shielded JSON."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(":"), "text")
+        .when(value.endswith(":"), "number")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("nested")
+    )

@@ -10,9 +10,10 @@ from slatewise.operators.features.players import current_form
 from slatewise.operators.frames import union_all, union_labelled
 from slatewise.operators.keyed import lookup
 from slatewise.sources.feeds import basketball, cricket, odds
+from slatewise.sources.feeds.archive import RecordArchive, field_inventory
 from slatewise.sources.feeds.payloads import rejects, set_aside, with_reject_reason
-from slatewise.sources.tables import read_distinct, read_table
-from slatewise.workspace import reusable
+from slatewise.sources.tables import read_payloads, read_table
+from slatewise.workspace import output_folder, reusable
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,13 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects(with_reject_reason(_payloads(spark, data_dir))).distinct()
 
 
+def feed_whole_records(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Store the records of the pass-through feeds whole, and list every field met with the kinds of its values."""
+    archive = RecordArchive(spark, f"{output_folder(spark, output_dir)}/whole_records")
+    archive.add(_payloads(spark, data_dir))
+    return field_inventory(archive.records())
+
+
 def feed_flat_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest teams, sports and season averages in one table, each under a text key."""
     payloads = set_aside(_payloads(spark, data_dir), "teams", "sports", "season_averages")
@@ -40,7 +48,7 @@ def feed_flat_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_cricket_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polled live or listed cricket match, with both teams and readable score lines."""
-    payloads = read_distinct(spark, data_dir, "feed_payloads")
+    payloads = read_payloads(spark, data_dir, "cricket")
     return union_all([cricket.live_matches(payloads), cricket.listed_matches(payloads)])
 
 
@@ -76,9 +84,17 @@ def feed_basketball_games(
     return basketball.games(_payloads(spark, data_dir), dates, seasons, team_ids)
 
 
-def feed_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_box_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    player_ids: Sequence[int] | None = None,
+    game_ids: Sequence[int] | None = None,
+    seasons: Sequence[int] | None = None,
+) -> DataFrame:
     """The corrected box-score line of every player and game, scored in fantasy points."""
-    return basketball.box_scores(_payloads(spark, data_dir)).withColumn("fantasy_points", F.bround(fantasy_points(), 1))
+    lines = basketball.box_scores(_payloads(spark, data_dir), player_ids, game_ids, seasons)
+    return lines.withColumn("fantasy_points", F.bround(fantasy_points(), 1))
 
 
 def box_score_player_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,25 +8,25 @@ from slatewise.operators import bookmakers
 from slatewise.operators.features.markets import add_market_features
 from slatewise.sources.feeds import odds
 from slatewise.sources.feeds.payloads import latest
-from slatewise.sources.tables import read_distinct, read_table
+from slatewise.sources.tables import read_payloads, read_table
 
 
 def feed_odds(
     spark: SparkSession, data_dir: str, *, sport: str | None = None, markets: str | Sequence[str] | None = None
 ) -> DataFrame:
     """One row per poll, event, bookmaker, market and outcome."""
-    flat = odds.outcomes(read_distinct(spark, data_dir, "feed_payloads"), sport, markets)
+    flat = odds.outcomes(read_payloads(spark, data_dir, "odds"), sport, markets)
     return flat.drop("record_no", "bookmaker_no", "market_no", "outcome_no")
 
 
 def feed_scores(spark: SparkSession, data_dir: str, *, sport: str | None = None) -> DataFrame:
     """One row per poll and event, with each score matched to the home or away team by name."""
-    return odds.scores(read_distinct(spark, data_dir, "feed_payloads"), sport).drop("fetched_at")
+    return odds.scores(read_payloads(spark, data_dir, "odds"), sport).drop("fetched_at")
 
 
 def odds_feed_closing_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last price quoted before each event, with the line movement and closing-line value between."""
-    quotes = odds.quotes(read_distinct(spark, data_dir, "feed_payloads"), before_start=True)
+    quotes = odds.quotes(read_payloads(spark, data_dir, "odds"), before_start=True)
     ends = bookmakers.opening_and_closing(quotes, odds.QUOTE_KEY, odds.QUOTE_ORDER)
     features = ("line_movement", "implied_probability", "clv", "beat_closing_line")
     return add_market_features(ends).select(*ends.columns, *features)

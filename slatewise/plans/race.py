@@ -1,4 +1,4 @@
-"""Tables and reports from the motor-racing feed."""
+"""Tables and reports from the motor-racing feed. A ``session_key`` may be ``"latest"``, for the greatest one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from slatewise.operators import racing
 from slatewise.operators.frames import matching, union_labelled
 from slatewise.sources.feeds import race
 from slatewise.sources.feeds.payloads import set_aside
-from slatewise.sources.tables import read_distinct, read_table
+from slatewise.sources.tables import read_payloads, read_table
 from slatewise.sources.versions import publish
 from slatewise.workspace import map_concurrently, output_folder, reusable
 
@@ -33,29 +33,29 @@ def feed_race_sessions(
     return _current(spark, data_dir, "sessions", meeting_key=meeting_key, session_type=session_type, year=year)
 
 
-def feed_race_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_race_drivers(spark: SparkSession, data_dir: str, *, session_key: int | str | None = None) -> DataFrame:
     """The entry list of every session, with the size of each team and a mark on the latest session."""
-    return racing.entry_lists(_current(spark, data_dir, "drivers"))
+    return race.of_session(racing.entry_lists(_current(spark, data_dir, "drivers")), session_key)
 
 
 def feed_race_laps(
     spark: SparkSession,
     data_dir: str,
     *,
-    session_key: int | None = None,
+    session_key: int | str | None = None,
     driver_number: int | None = None,
     lap_number: int | None = None,
 ) -> DataFrame:
     """One typed row per lap from overlapping polls, with later corrections applied."""
-    laps = _current(spark, data_dir, "laps")
-    return matching(laps, session_key=session_key, driver_number=driver_number, lap_number=lap_number)
+    laps = race.of_session(_current(spark, data_dir, "laps"), session_key)
+    return matching(laps, driver_number=driver_number, lap_number=lap_number)
 
 
 def feed_race_telemetry(
-    spark: SparkSession, data_dir: str, *, session_key: int | None = None, driver_number: int | None = None
+    spark: SparkSession, data_dir: str, *, session_key: int | str | None = None, driver_number: int | None = None
 ) -> DataFrame:
     """Every polled record of positions, pit stops, stints, intervals, weather and race control."""
-    return race.telemetry(read_distinct(spark, data_dir, "feed_payloads"), session_key, driver_number)
+    return race.telemetry(read_payloads(spark, data_dir, "race"), session_key, driver_number)
 
 
 def race_lap_pace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,7 @@ def race_session_bundle(
     spark: SparkSession,
     data_dir: str,
     *,
+    session_key: int | str | None = None,
     meeting_key: int | None = None,
     session_type: str | None = None,
     year: int | None = None,
@@ -92,6 +93,9 @@ def race_session_bundle(
     sessions, bundle = reusable(matching(race.current(payloads, "sessions"), **filters)), race.session_bundle(payloads)
     if any(value is not None for value in filters.values()):
         bundle = {name: table.join(sessions, "session_key", "semi") for name, table in bundle.items()}
+    chosen = race.resolve_session(session_key, sessions, *bundle.values())
+    sessions = matching(sessions, session_key=chosen)
+    bundle = {name: matching(table, session_key=chosen) for name, table in bundle.items()}
 
     def write(name: str) -> DataFrame:
         key = race.RECORD_KEYS[race.BUNDLE_ENDPOINTS[name]]

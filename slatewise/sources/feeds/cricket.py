@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatewise.functions.text import is_complete, opens_with, parse_decimal, read_json
+from slatewise.functions.text import is_complete, opens_with, parse_decimal, read_json, shield_json, unshield_json
 from slatewise.operators.keyed import last_per_key
 from slatewise.sources.feeds.payloads import answered, contains_text, latest, records
 
 DOCUMENT_ENDPOINTS = ("match_info", "match_scoreCard", "players_info")
 
+_SCORE_NUMBER = r'("[rwo]"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+
 
 def score_line(innings: Column) -> Column:
     """An element of a match's ``score`` as text such as ``143/6 (17.4 ov)``; empty until there are runs."""
@@ -22,7 +24,9 @@ def score_line(innings: Column) -> Column:
 
 
 def _matches(payloads: DataFrame, endpoint: str) -> DataFrame:
-    return records(payloads, "cricket", endpoint).select(
+    # Spark's readers respell numbers, 17.40 as 17.4. In quotes, those of a score stay as they were written.
+    as_written = payloads.withColumn("body", F.regexp_replace("body", _SCORE_NUMBER, '$1"$2"'))
+    return records(as_written, "cricket", endpoint).select(
         "payload_id",
         "record_no",
         F.lit(endpoint).alias("endpoint"),
@@ -71,14 +75,15 @@ def search_players(payloads: DataFrame, text: str) -> DataFrame:
 def documents(payloads: DataFrame) -> DataFrame:
     """The latest match, scorecard or player document for each id that was asked for, as JSON text."""
     body, params = F.col("body"), F.col("params")
-    envelope = F.when(is_complete(body), read_json(body, "status string, data variant"))
+    envelope = F.when(is_complete(body), read_json(body, "status string"))
     asked_for = F.when(is_complete(params), read_json(params, "id string")["id"])
+    data = F.explode(F.array(read_json(shield_json(body), "`:data` string")[":data"])).alias("data")
     found = (
         answered(payloads, "cricket", *DOCUMENT_ENDPOINTS)
-        .select("endpoint", asked_for.alias("document_id"), "payload_id", "fetched_at", F.inline(F.array(envelope)))
-        .where((F.col("status") == "success") & F.col("document_id").isNotNull())
-        .withColumn("document", F.coalesce(F.nullif(F.to_json("data"), F.lit("null")), F.lit("{}")))
-        .drop("status", "data")
+        .where((envelope["status"] == "success") & asked_for.isNotNull())
+        .select("endpoint", asked_for.alias("document_id"), "payload_id", "fetched_at", data)
+        .withColumn("document", F.when(F.isnull("data"), "{}").otherwise(unshield_json(F.col("data"))))
+        .drop("data")
     )
     document = F.col("document")
     return last_per_key(found, ["endpoint", "document_id"], ["fetched_at", "payload_id"]).select(
@@ -86,6 +91,6 @@ def documents(payloads: DataFrame) -> DataFrame:
         "document_id",
         "payload_id",
         F.when(opens_with(document, "{"), read_json(document, "name string")["name"]).alias("name"),
-        F.coalesce(F.array_size(F.json_object_keys(document)), F.lit(0)).alias("n_fields"),
+        F.coalesce(F.array_size(F.array_distinct(F.json_object_keys(document))), F.lit(0)).alias("n_fields"),
         document,
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatewise.functions.text import is_complete, is_valid_json, opens_with, read_json
+from slatewise.functions.text import is_complete, is_valid_json, opens_with, read_json, shield_json, unshield_json
 from slatewise.operators.keyed import last_per_key
 from slatewise.sources.feeds.schemas import ARRAY_FEEDS, RECORD_SCHEMAS
 from slatewise.workspace import reusable
@@ -56,15 +56,27 @@ def set_aside(payloads: DataFrame, *endpoints: str) -> DataFrame:
     return reusable(payloads.where(F.col("endpoint").isin(*endpoints) & (F.col("http_status") == 200)))
 
 
-def _numbered(payloads: DataFrame, record_list: Column) -> DataFrame:
-    elements = payloads.select("payload_id", "fetched_at", F.posexplode(record_list).alias("record_no", "record"))
-    return elements.withColumn("record_no", F.col("record_no") + 1)
+def _numbered(payloads: DataFrame, record_list: Column, *keep: str) -> DataFrame:
+    elements = F.posexplode(record_list).alias("record_no", "record")
+    return payloads.select(*keep, "payload_id", "fetched_at", elements).withColumn("record_no", F.col("record_no") + 1)
 
 
-def records(payloads: DataFrame, feed: str, endpoint: str, allow_lone: bool = False) -> DataFrame:
+def _with_record_texts(good_payloads: DataFrame) -> DataFrame:
+    """Add ``record_texts``: each record as JSON, with every field and number as it was sent. A lone object is one."""
+    body, data = shield_json(F.col("body")), F.col("record_texts")
+    found = F.when(F.col("feed").isin(*ARRAY_FEEDS), body).otherwise(read_json(body, "`:data` string")[":data"])
+    is_list, is_record = opens_with(data, "["), opens_with(data, "{") & ~data.rlike(r"\A\s*\{\s*\}")
+    listed = F.when(is_list, read_json(data, "array<string>")).when(is_record, F.array(data))
+    # Behind a generator the body is parsed once.
+    parsed = good_payloads.withColumn("record_texts", F.explode(F.array(found)))
+    return parsed.withColumn("record_texts", F.transform(listed, unshield_json))
+
+
+def records(payloads: DataFrame, feed: str, endpoint: str, whole: bool = False) -> DataFrame:
     """One typed row per record of every good response of an endpoint, behind the ``ARRIVAL`` columns.
 
-    With ``allow_lone``, a non-empty object sent in place of the list counts as its only record.
+    To keep what was sent ``whole``, each row also has its ``record`` as JSON, undeclared fields included, and a
+    non-empty object sent in place of the list counts as its only record.
     """
     body, record_type = F.col("body"), f"struct<{RECORD_SCHEMAS[feed][endpoint]}>"
     list_type = f"array<{record_type}>"
@@ -75,22 +87,20 @@ def records(payloads: DataFrame, feed: str, endpoint: str, allow_lone: bool = Fa
         usable = F.col("parsed.status") == "success" if feed == "cricket" else F.lit(True)
     # One element that is not an object makes the fast reader give up the list; the variant reader keeps the others.
     record_list = F.coalesce("parsed.data", F.try_variant_get(F.try_parse_json(body), path, list_type))
-    if allow_lone:
-        lone = F.try_variant_get(F.try_parse_json(body), path, record_type)
-        is_record = F.array_size(F.json_object_keys(F.get_json_object(body, path))) > 0
-        record_list = F.coalesce(record_list, F.when(is_record, F.array(lone)))
-    whole = answered(payloads, feed, endpoint).withColumn("parsed", F.explode(F.array(parsed)))
-    unpacked = _numbered(whole, F.when(usable & is_complete(body), record_list))
-    return unpacked.select("payload_id", "fetched_at", "record_no", "record.*")
+    good = answered(payloads, feed, endpoint).withColumn("parsed", F.explode(F.array(parsed)))
+    if not whole:
+        unpacked = _numbered(good, F.when(usable & is_complete(body), record_list))
+        return unpacked.select("payload_id", "fetched_at", "record_no", "record.*")
+    lone = F.array(F.try_variant_get(F.try_parse_json(body), path, record_type))
+    pairs = F.arrays_zip(F.coalesce(record_list, lone).alias("typed"), "record_texts")
+    pairs = F.when(usable & is_complete(body), F.slice(pairs, 1, F.array_size("record_texts")))
+    unpacked = _numbered(_with_record_texts(good), pairs)
+    return unpacked.selectExpr("payload_id", "fetched_at", "record_no", "record.typed.*", "record.record_texts record")
 
 
 def untyped_records(good_payloads: DataFrame) -> DataFrame:
-    """``records`` for endpoints without a declared schema: each ``record`` is JSON text. A lone object is one."""
-    body, data = F.col("body"), F.col("data")
-    wrapped = F.to_json(read_json(body, "data variant")["data"])
-    found = good_payloads.withColumn("data", F.when(F.col("feed").isin(*ARRAY_FEEDS), body).otherwise(wrapped))
-    is_list, is_record = opens_with(data, "["), opens_with(data, "{") & (data != "{}")
-    return _numbered(found, F.when(is_list, read_json(data, "array<string>")).when(is_record, F.array(data)))
+    """The records of any endpoints, without a declared schema: ``feed``, ``endpoint`` and each ``record`` as JSON."""
+    return _numbered(_with_record_texts(good_payloads), F.col("record_texts"), "feed", "endpoint")
 
 
 def latest(found: DataFrame, keys: Sequence[str]) -> DataFrame:

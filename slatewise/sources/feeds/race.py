@@ -32,6 +32,19 @@ CAR_TELEMETRY = ("position", "pit", "stints", "intervals")
 TRACK_TELEMETRY = ("weather", "race_control")
 
 
+def resolve_session(session_key: int | str | None, *tables: DataFrame) -> list[int] | None:
+    """A filter on sessions for ``matching``. ``"latest"`` stands for the greatest key in ``tables``."""
+    if session_key == "latest":
+        greatest = union_all(df.select("session_key") for df in tables).agg(F.max("session_key")).first()[0]
+        return [] if greatest is None else [greatest]
+    return None if session_key is None else [int(session_key)]
+
+
+def of_session(df: DataFrame, session_key: int | str | None) -> DataFrame:
+    """The rows of one session, of the ``"latest"`` among them, or for ``None`` of all."""
+    return matching(df, session_key=resolve_session(session_key, df))
+
+
 def current(payloads: DataFrame, endpoint: str, **filters) -> DataFrame:
     """The corrected records of an endpoint in ``RECORD_KEYS``, optionally filtered on any of their fields."""
     kept = latest(records(payloads, "race", endpoint), RECORD_KEYS[endpoint])
@@ -57,19 +70,21 @@ def telemetry_feed(payloads: DataFrame, endpoint: str) -> DataFrame:
     return split.withColumnRenamed("interval", "gap_to_next")
 
 
-def telemetry(payloads: DataFrame, session_key: int | None = None, driver_number: int | None = None) -> DataFrame:
+def telemetry(payloads: DataFrame, session_key: int | str | None = None, driver_number: int | None = None) -> DataFrame:
     """All six telemetry feeds in one table. Weather and race control concern every car, whichever one is asked for."""
     payloads = set_aside(payloads, *CAR_TELEMETRY, *TRACK_TELEMETRY)
 
     def one_feed(endpoint: str) -> DataFrame:
         car = driver_number if endpoint in CAR_TELEMETRY else None
-        found = matching(telemetry_feed(payloads, endpoint), session_key=session_key, driver_number=car)
+        found = matching(telemetry_feed(payloads, endpoint), driver_number=car)
         fields = found.drop("payload_id", "fetched_at", "record_no").columns
         return found.select("payload_id", "record_no", F.lit(endpoint).alias("endpoint"), *fields)
 
-    return union_all(map(one_feed, CAR_TELEMETRY + TRACK_TELEMETRY))
+    return of_session(union_all(map(one_feed, CAR_TELEMETRY + TRACK_TELEMETRY)), session_key)
 
 
-def session_bundle(payloads: DataFrame, session_key: int | None = None) -> dict[str, DataFrame]:
-    """The five tables that describe a session, or all sessions."""
-    return {table: current(payloads, endpoint, session_key=session_key) for table, endpoint in BUNDLE_ENDPOINTS.items()}
+def session_bundle(payloads: DataFrame, session_key: int | str | None = None) -> dict[str, DataFrame]:
+    """The five tables that describe a session, the ``"latest"`` one in any of them, or all sessions."""
+    bundle = {table: current(payloads, endpoint) for table, endpoint in BUNDLE_ENDPOINTS.items()}
+    chosen = resolve_session(session_key, *bundle.values())
+    return {table: matching(df, session_key=chosen) for table, df in bundle.items()}

@@ -1,12 +1,17 @@
 """The responses in this file, the broken ones included, are made up for the tests."""
 
 import json
+from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import datetime
 
+import pandas as pd
 import pytest
 
 from slatewise.plans import feeds
+from slatewise.plans import race as race_jobs
 from slatewise.sources.feeds import basketball, cricket, odds, race
+from slatewise.sources.feeds.archive import RecordArchive, field_inventory
 from slatewise.sources.feeds.payloads import rejects, with_reject_reason
 from slatewise.sources.tables import RAW_TABLES
 from tests.support import assert_same_rows, executed_plan
@@ -112,3 +117,81 @@ def test_an_endpoint_is_filtered_in_the_scan_and_parsed_once(spark, tiny_dir):
     plan = executed_plan(feeds.feed_basketball_games(spark, tiny_dir))
     assert "EqualTo(feed,basketball)" in plan
     assert plan.count("from_json(") == 1
+
+
+def test_score_numbers_stay_as_written_beside_malformed_elements(payloads):
+    match = '{"score": [{"r": 143, "w": 6, "o": 17.40}, {"o" : 20.0 , "r": 1e2}], "name": "\\"o\\": 1.50,"}'
+    bodies = [f'{{"status": "success", "data": [{match}{stray}]}}' for stray in ("", ", 5")]
+    found = cricket.live_matches(payloads("cricket", "currentMatches", *bodies)).where("record_no = 1")
+    expected = ('"o": 1.50,', "143/6 (17.40 ov)", "1e2/ (20.0 ov)")
+    assert_same_rows(found.select("name", "score_1", "score_2"), [expected] * 2)
+
+
+def test_a_document_with_a_repeated_key_is_kept(payloads):
+    landed = payloads("cricket", "match_info", '{"data": {"a":1,"a":2}, "status": "success"}', params='{"id": "x"}')
+    assert_same_rows(cricket.documents(landed).select("document", "n_fields"), [('{"a":1,"a":2}', 1)])
+
+
+def test_whole_records_keep_every_field_and_are_stored_once(spark, payloads, tmp_path):
+    odd = '{"session_key":9,"a":"7","a":1e400,"A":[":",{"b\\"":"1:"}],"":"","on":true}'
+    landed = payloads("race", "novel", f'[{odd}, "{{}}", 3, null, {{}}]', [{"session_key": 4, "a": None}], "[{")
+    archive, day = RecordArchive(spark, str(tmp_path)), datetime(2024, 1, 1)
+    for arrived in (landed.where("payload_id = 1"), landed.union(landed)):
+        archive.add(arrived)
+    assert_same_rows(archive.records("race", "novel", "latest").select("record_no", "record"), [(1, odd)])
+    expected = [
+        ("session_key", 1, 0, 2, 0, 0, 0),
+        ("a", 1, 1, 1, 0, 0, 0),
+        ("A", 2, 0, 0, 0, 0, 1),
+        ("", 2, 0, 0, 1, 0, 0),
+        ("on", 2, 0, 0, 0, 1, 0),
+    ]
+    listed = [("race", "novel", field, 3, *counts, day, day) for field, *counts in expected]
+    assert_same_rows(field_inventory(archive.records()), listed)
+
+
+def test_the_field_inventory_of_the_samples_equals_plain_parsing(spark, rough_dir):
+    kinds = {type(None): 0, int: 1, float: 1, str: 2, bool: 3, list: 4, dict: 4}
+    n_records, seen = Counter(), defaultdict(list)
+    for row in pd.read_parquet(f"{rough_dir}/feed_payloads.parquet").drop_duplicates().itertuples():
+        if row.http_status == 200 and (row.feed == "race" or row.endpoint in ("teams", "season_averages", "sports")):
+            with suppress(TypeError, ValueError, KeyError):
+                sent = json.loads(row.body)["data"] if row.feed == "basketball" else json.loads(row.body)
+                for record in (record for record in sent if isinstance(record, dict)):
+                    n_records[row.feed, row.endpoint] += 1
+                    for field, value in record.items():
+                        seen[row.feed, row.endpoint, field].append((row.fetched_at, kinds[type(value)]))
+    expected = []
+    for key, values in seen.items():
+        (times, found), total = zip(*values), n_records[key[:2]]
+        expected.append((*key, total, total - len(found), *map(found.count, range(5)), min(times), max(times)))
+    assert_same_rows(feeds.feed_whole_records(spark, rough_dir), expected)
+
+
+def test_race_jobs_take_a_session_or_the_latest(spark, payloads, tmp_path):
+    sent = {
+        "sessions": [{"session_key": 1, "year": 2024}, {"year": 2025}],
+        "drivers": [{"session_key": key, "driver_number": 7} for key in (1, 2, 2)],
+        "laps": [lap(1, 90, session_key=1), lap(1, 91, session_key=2), lap(2, 92, session_key=2)],
+        "weather": [{"session_key": 1, "date": "a"}, {"session_key": 2, "date": "a"}, {"session_key": 2}],
+    }
+    for endpoint, records in sent.items():
+        payloads("race", endpoint, records).write.parquet(f"{tmp_path}/feed_payloads.parquet", mode="append")
+    jobs = {race_jobs.feed_race_drivers: 1, race_jobs.feed_race_laps: 2, race_jobs.feed_race_telemetry: 2}
+    for job, n_rows in jobs.items():
+        assert_same_rows(job(spark, str(tmp_path), session_key="latest").select("session_key"), [(2,)] * n_rows)
+    for chosen, expected in ((1, (1, None, None, None, 2024, 1, 1)), ("latest", (2, None, None, None, None, 1, 2))):
+        bundle = race_jobs.race_session_bundle(spark, str(tmp_path), session_key=chosen)
+        assert_same_rows(bundle, [(*expected, 0, 0, 1)])
+
+
+def test_box_scores_are_corrected_scored_and_filtered(spark, payloads, tmp_path):
+    figures = {"pts": 10, "ast": 2, "reb": 1, "stl": 1, "blk": 0, "turnover": 2}
+    first = figures | {"player": {"id": 1, "last_name": "Ito"}, "game": {"id": 5, "season": 2024}}
+    sent = [first | {"pts": 99}, first, figures | {"player": {"id": 2}, "game": 5, "blk": None}, figures | {"game": 5}]
+    payloads("basketball", "stats", {"data": sent}).write.parquet(f"{tmp_path}/feed_payloads.parquet")
+    ito, nameless = (1, 5, " Ito", 15.2), (2, 5, " ", None)
+    cases = [({"game_ids": [5]}, [ito, nameless]), ({"player_ids": [2]}, [nameless]), ({"seasons": [2024]}, [ito])]
+    for filters, expected in cases:
+        lines = feeds.feed_box_scores(spark, str(tmp_path), **filters)
+        assert_same_rows(lines.select("player_id", "game_id", "player_name", "fantasy_points"), expected)
