@@ -72,12 +72,20 @@ def fit_baseline(df: DataFrame, columns: Sequence[str], bins: int = BINS) -> Dat
     return binned.groupBy("column_name", "edges").agg(_shares(bins, "n").alias("shares"))
 
 
-def stability(cells: DataFrame, baseline: DataFrame, by: Sequence[Column | str] = (), bins: int = BINS) -> DataFrame:
+def stability(
+    cells: DataFrame,
+    baseline: DataFrame,
+    by: Sequence[Column | str] = (),
+    bins: int = BINS,
+    keep_unfitted: bool = False,
+) -> DataFrame:
     """The stability index of long-form ``cells`` against a fitted baseline, per column and group.
 
-    This is one aggregation behind a broadcast of one row per column, so ``cells`` may be a stream.
+    This is one aggregation behind a broadcast of one row per column, so ``cells`` may be a stream. A column
+    without a baseline is left out or, with ``keep_unfitted``, has no bins and the index 0.
     """
-    binned = _with_bin(cells.where(F.col("value").isNotNull()).join(F.broadcast(baseline), "column_name"), bins)
+    values = cells.where(F.col("value").isNotNull())
+    binned = _with_bin(values.join(F.broadcast(baseline), "column_name", "left" if keep_unfitted else "inner"), bins)
     expected = F.array(*[F.max(F.get("shares", index)) for index in range(bins)])
     measured = binned.groupBy("column_name", *by).agg(
         F.count("*").alias("n_values"),
@@ -93,10 +101,11 @@ def stability(cells: DataFrame, baseline: DataFrame, by: Sequence[Column | str]
     )
 
 
-def compare_cells(cells: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
+def compare_cells(cells: DataFrame, keys: Sequence[str], bins: int = BINS, keep_one_sided: bool = False) -> DataFrame:
     """The stability index and the two-sample Kolmogorov-Smirnov test per column; either can find it ``drifted``.
 
-    ``cells`` are long-form values marked by ``is_baseline``, and ``keys`` say which column each belongs to.
+    ``cells`` are long-form values marked by ``is_baseline``, and ``keys`` say which column each belongs to. A column
+    with values on one side only is left out or, with ``keep_one_sided``, has its counts and null for the rest.
     """
     in_baseline = F.col("is_baseline")
     per_value = cells.dropna(subset=["value", "is_baseline"]).groupBy(*keys, "value")
@@ -109,12 +118,12 @@ def compare_cells(cells: DataFrame, keys: Sequence[str], bins: int = BINS) -> Da
         .agg(_edges(bins, "old").alias("edges"), F.max(gap).alias("ks_statistic"))
     )
     compared = (
-        _with_bin(counts.join(F.broadcast(per_column), list(keys)), bins)
+        _with_bin(counts.join(F.broadcast(per_column), list(keys), "left" if keep_one_sided else "inner"), bins)
         .groupBy(*keys)
         .agg(
             F.sum("old").alias("n_baseline"),
             F.sum("new").alias("n_current"),
-            _psi(_shares(bins, "old"), _shares(bins, "new")).alias("psi"),
+            F.when(F.count("ks_statistic") > 0, _psi(_shares(bins, "old"), _shares(bins, "new"))).alias("psi"),
             F.max("ks_statistic").alias("ks_statistic"),
         )
     )

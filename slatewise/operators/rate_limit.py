@@ -3,9 +3,10 @@
 Rejected requests do not count against the limit, so each verdict depends on the earlier ones and no window frame can
 express it. The replay runs in NumPy over sorted partitions, and remembers only the last ``limit`` acceptances.
 
-A hot client is judged in parallel pieces. A piece has to know the acceptances just before it, and under sustained
-overload those depend on the client's whole past. A relay finds them beforehand from packed timestamps alone, leaping
-from one acceptance to the next. It runs in legs of a bounded number of pieces, and stores what each leg hands on.
+A hot client is judged in parallel pieces, each of which has to know the acceptances just before it. A pause of a whole
+window frees every slot, so those depend only on the *burst* of requests since the last such pause. A relay finds them
+beforehand from packed timestamps alone, leaping from one acceptance to the next, for all bursts in parallel. Only a
+burst that spans very many pieces takes several legs, one after the other.
 """
 
 from collections.abc import Iterator
@@ -15,16 +16,18 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from slatewise.functions.numeric import holds
 from slatewise.operators.frames import union_all
-from slatewise.operators.keyed import last_per_key, lookup
+from slatewise.operators.keyed import lookup
 from slatewise.operators.ordered import PIECE, OrderedGroups
 from slatewise.workspace import materialize, materialize_measured, size_limit
 
 _PACK_ROWS = 1_024
+_BURST = ("client", "burst")
 
 
 def _microseconds(time: str) -> Column:
@@ -84,42 +87,58 @@ class RateLimit:
         return judged.where(F.col("request_id").isNotNull()).withColumn("accepted", F.col("recent_accepted") < limit)
 
     def _relay(self, packs: DataFrame) -> DataFrame:
-        """Replay consecutive packs of times, and give each piece that follows one the acceptances before it."""
+        """Replay each burst's packs of times, and give each piece that follows one the acceptances before it."""
         limit, window = self.limit, self.window_seconds * 1_000_000
-        schema = packs.select("client", PIECE, "times").schema.toNullable()
+        schema = packs.select(*_BURST, PIECE, "times").schema.toNullable()
         arrow_schema = to_arrow_schema(schema)
 
         def hand_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]))
-            for client, of_client in groupby(rows, itemgetter(0)):
+            rows = (row for batch in batches for row in zip(*[key.to_pylist() for key in batch.columns[:3]], batch[3]))
+            for (client, burst), of_burst in groupby(rows, itemgetter(0, 1)):
                 slots = np.full(limit, np.iinfo(np.int64).min)
-                for piece, of_piece in groupby(of_client, itemgetter(1)):
+                for piece, of_piece in groupby(of_burst, itemgetter(2)):
                     for clock in (times.values.to_numpy() for *_, times in of_piece):
                         slots = np.concatenate([slots, clock[_admit(clock, slots, window)]])[-limit:]
                     in_window = slots[slots > clock[-1] - window]
-                    yield pa.record_batch([[client], [piece + 1], [in_window]], schema=arrow_schema)
+                    yield pa.record_batch([[client], [burst], [piece + 1], [in_window]], schema=arrow_schema)
 
-        in_order = packs.repartition("client").sortWithinPartitions("client", PIECE, "pack")
+        in_order = packs.repartition(*_BURST).sortWithinPartitions(*_BURST, PIECE, "pack")
         return in_order.select(*schema.names).mapInArrow(hand_on, schema)
 
+    def _bursts(self, groups: OrderedGroups) -> DataFrame:
+        """For each hot piece, the ``burst`` that runs to its end, named by its first piece, and ``since`` when."""
+        time, window = F.col("_time"), self.window_seconds * 1_000_000
+        resumed = F.when(~holds(time - F.lag(time).over(groups.window) < window), time)
+        pieces = (
+            groups.hot_rows.withColumn("resumed", resumed)
+            .groupBy(*groups.partition)
+            .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.max("resumed").alias("since"))
+        )
+        in_order = Window.partitionBy("client").orderBy(PIECE)
+        goes_on = (F.col("since") == F.col("first")) & (F.col("first") - F.lag("last").over(in_order) < window)
+        opening = pieces.withColumn("opens", F.when(~holds(goes_on), F.col(PIECE)))
+        return opening.select(*groups.partition, "since", F.max("opens").over(in_order).alias("burst"))
+
     def _inherited(self, groups: OrderedGroups) -> DataFrame:
         """For each hot piece, the last acceptances before it, as rows without an id that are replayed ahead of it."""
         leg_pieces = size_limit(groups.rows.sparkSession, "relayPieces")
         places = {
-            "leg": F.floor((F.col(PIECE) - F.col("first_piece")) / leg_pieces),
+            "leg": F.floor((F.col(PIECE) - F.col("burst")) / leg_pieces),
             "pack": F.floor(F.row_number().over(groups.window) / _PACK_ROWS),
         }
         packs, legs = materialize_measured(
-            groups.with_totals(groups.hot_rows, {"first_piece": F.min(PIECE)})
+            lookup(groups.hot_rows, F.broadcast(self._bursts(groups)), groups.partition)
+            .where(F.col("_time") >= F.col("since"))
             .withColumns(places)
-            .groupBy(*groups.partition, *places)
+            .groupBy(*_BURST, PIECE, *places)
             .agg(F.sort_array(F.collect_list("_time")).alias("times")),
             last=F.max("leg"),
         )
-        handed = packs.select(*groups.partition, "times").limit(0)
+        handed = []
         for leg in range(legs["last"] + 1):
             stretch = packs.where(F.col("leg") == leg)
-            batons = lookup(last_per_key(handed, ["client"], [PIECE]), stretch.where("pack = 0"), ["client"], "semi")
-            relayed = self._relay(union_all([batons.withColumn("pack", F.lit(-1)), stretch]))
-            handed, _ = materialize(handed.unionByName(relayed))
-        return handed.select(*groups.partition, F.explode("times").alias("_time"))
+            if handed:
+                batons = lookup(handed[-1], stretch.where("pack = 0"), [*_BURST, PIECE], "semi")
+                stretch = union_all([batons.withColumn("pack", F.lit(-1)), stretch])
+            handed.append(materialize(self._relay(stretch))[0])
+        return union_all(handed).select(*groups.partition, F.explode("times").alias("_time"))

@@ -31,7 +31,8 @@ class DriftWatch:
     ):
         spark, path = stream.sparkSession, f"{folder}/baseline"
         fitted = read_published(spark, path) or publish(fit_baseline(baseline, columns), path)
-        measured = stability(long_form(stream, columns, keep=[time]), fitted, [F.window(time, window, slide or window)])
+        windows = [F.window(time, window, slide or window)]
+        measured = stability(long_form(stream, columns, keep=[time]), fitted, windows, keep_unfitted=True)
         self._results, self._folder = measured.withColumn("window_start", F.col("window.start")).drop("window"), folder
         self._table = UpsertTable(spark, f"{folder}/results", self._results.schema, ["column_name", "window_start"])
 

@@ -1,54 +1,82 @@
 """A table per feed endpoint, kept current from newly landed responses."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slatewise.operators.frames import literal_table
+from slatewise.operators.frames import literal_table, union_all
+from slatewise.sources.feeds.cricket import DOCUMENT_ENDPOINTS
 from slatewise.sources.feeds.payloads import records, rejects, untyped_records, with_reject_reason
 from slatewise.sources.feeds.schemas import RECORD_SCHEMAS
 from slatewise.streaming.repeats import once
 from slatewise.streaming.sinks import AppendTable, run_batches
 from slatewise.workspace import map_concurrently, materialize
 
+log = logging.getLogger(__name__)
+
 _SOURCE = ["feed", "endpoint"]
-_OUTCOME_SCHEMA = "feed string, endpoint string, records bigint, error string"
 _LEDGER_SCHEMA = (
-    "feed string, endpoint string, accepted bigint, rejected bigint, records bigint, "
+    "feed string, endpoint string, accepted bigint, rejected bigint, "
     "latest struct<fetched_at timestamp_ntz, payload_id bigint>"
 )
 
+# Tables are named ``<feed>/<endpoint>``. Endpoints that nobody has declared share one, so their number does not matter.
+_TYPED = [f"{feed}/{endpoint}" for feed, endpoints in RECORD_SCHEMAS.items() for endpoint in endpoints]
+_DECLARED = [*_TYPED, *[f"cricket/{endpoint}" for endpoint in DOCUMENT_ENDPOINTS]]
+_UNDECLARED = "undeclared"
 
-def _folder_name(endpoint: str) -> str:
-    """Endpoint names come from the data, so all but plain letters and digits is spelled out."""
-    return "".join(c if c.isascii() and (c.isalnum() or c == "_") else f"-{ord(c):x}-" for c in endpoint) or "-"
 
+def _destination() -> Column:
+    name = F.concat_ws("/", *_SOURCE)
+    return F.when(name.isin(_DECLARED), name).otherwise(_UNDECLARED)
 
-def _unpack(accepted: DataFrame, feed: str, endpoint: str) -> DataFrame:
-    if endpoint in RECORD_SCHEMAS[feed]:
-        return records(accepted, feed, endpoint, allow_lone=True)
-    return untyped_records(accepted)
+
+def _unpack(accepted: DataFrame, table: str) -> DataFrame:
+    if table in _TYPED:
+        return records(accepted, *table.split("/"), whole=True)
+    return untyped_records(accepted.where(_destination() == table))
 
 
 class FeedRefresher:
-    """Records are typed where the endpoint has a declared schema, and kept as JSON text otherwise.
+    """Every record is kept as JSON text and, where its endpoint has a declared schema, also in typed columns.
 
-    Failed responses go to ``errors``. If an endpoint's table cannot be written, its payloads are set aside whole in
-    ``unwritten``, to be landed again later, and the other endpoints go on.
+    Failed responses go to ``errors``. If a table cannot be written, its payloads are parked under their batch's id and
+    the other tables go on. They are tried again at every start and with every batch. A table takes all that is parked
+    for it in one version, so its last batch id alone says which parked payloads it still lacks.
     """
 
     def __init__(self, payloads: DataFrame, folder: str, horizon: str | None = None):
-        self._spark, self._folder, self._payload_schema = payloads.sparkSession, folder, payloads.schema
+        self._spark, self._folder = payloads.sparkSession, folder
+        self._no_payloads = literal_table(self._spark, [], payloads.schema)
         self._judged = with_reject_reason(once(payloads, "payload_id", "fetched_at", horizon), check_form=True)
         self._errors = AppendTable(self._spark, f"{folder}/errors", rejects(self._judged).schema)
         self._ledger = AppendTable(self._spark, f"{folder}/ledger", _LEDGER_SCHEMA)
-        with_error = payloads.withColumn("error", F.lit("")).schema
-        self._unwritten = AppendTable(self._spark, f"{folder}/unwritten", with_error)
-        self._tables: dict[str, AppendTable] = {}
+        parked_schema = f"{payloads.schema.toDDL()}, table string, error string, batch_id bigint"
+        self._parked = AppendTable(self._spark, f"{folder}/unwritten", parked_schema)
+
+    def _table(self, name: str, unpacked: DataFrame | None = None) -> AppendTable:
+        """A table of records. Without ``unpacked`` rows to give its schema, it can only tell how far it has come."""
+        return AppendTable(self._spark, f"{self._folder}/tables/{name}", (unpacked or self._no_payloads).schema)
+
+    def _deliver(self, arrived: DataFrame) -> dict[str, str]:
+        """Append the accepted payloads that ``arrived``, and all parked ones. Returns each failed table's error."""
+        due = arrived if self._parked.last_batch() < 0 else union_all([arrived, self.unwritten()])
+
+        def append(work: tuple[str, int]) -> str | None:
+            name, batch_id = work
+            try:
+                unpacked = _unpack(due, name)
+                self._table(name, unpacked).write(unpacked, batch_id)
+            except Exception as error:
+                log.warning("The payloads for %s stay parked: %r", name, error)
+                return repr(error)
+            return None
 
-    def _table(self, feed: str, endpoint: str, unpacked: DataFrame) -> AppendTable:
-        path = f"{self._folder}/tables/{feed}/{_folder_name(endpoint)}"
-        return self._tables.setdefault(path, AppendTable(self._spark, path, unpacked.schema))
+        newest = dict(due.groupBy(_destination()).max("batch_id").collect())
+        outcomes = map_concurrently(arrived.sparkSession, append, newest.items())
+        return {name: error for name, error in zip(newest, outcomes) if error}
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         # Stored in this order, each endpoint's job can skip the bodies of the others.
@@ -56,48 +84,52 @@ class FeedRefresher:
         if self._ledger.holds(batch_id):
             return
         is_good = F.col("reason").isNull()
-        accepted = batch.where(is_good)
-
-        def append(source: tuple[str, str]) -> tuple:
-            feed, endpoint = source
-            try:
-                unpacked = _unpack(accepted.where((batch.feed == feed) & (batch.endpoint == endpoint)), feed, endpoint)
-                table = self._table(feed, endpoint, unpacked)
-                table.write(unpacked, batch_id)
-                return feed, endpoint, table.rows_in_last_batch(), None
-            except Exception as error:
-                return feed, endpoint, 0, repr(error)
-
-        results = map_concurrently(batch.sparkSession, append, accepted.select(_SOURCE).distinct().collect())
-        outcomes = literal_table(batch.sparkSession, results, _OUTCOME_SCHEMA)
-        if any(error for *_, error in results):
-            self._unwritten.write(accepted.join(outcomes.dropna(), _SOURCE), batch_id)
+        accepted = batch.where(is_good).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # If this batch was parked before a stop, what it still owes is delivered from there.
+        failures = self._deliver(accepted.limit(0) if self._parked.holds(batch_id) else accepted)
+        if failures:
+            errors = F.broadcast(literal_table(batch.sparkSession, failures.items(), "table string, error string"))
+            self._parked.write(accepted.withColumn("table", _destination()).join(errors, "table"), batch_id)
         self._errors.write(rejects(batch), batch_id)
         tally = batch.groupBy(_SOURCE).agg(
             F.count_if(is_good).alias("accepted"),
             F.count("reason").alias("rejected"),
             F.max(F.when(is_good, F.struct("fetched_at", "payload_id"))).alias("latest"),
         )
-        self._ledger.write(tally.join(outcomes, _SOURCE, "left").fillna({"records": 0}), batch_id)
+        self._ledger.write(tally, batch_id)
 
     def start(self, every: str | None = None) -> StreamingQuery:
+        if self._parked.last_batch() >= 0:
+            self._deliver(self._no_payloads)
         return run_batches(self._judged, self._folder, self._refresh, every)
 
     def records(self, feed: str, endpoint: str) -> DataFrame:
         """Every record that an endpoint's polls have brought, overlaps included."""
-        no_payloads = literal_table(self._spark, [], self._payload_schema)
-        return self._table(feed, endpoint, _unpack(no_payloads, feed, endpoint)).read()
+        name = f"{feed}/{endpoint}"
+        if name in _DECLARED:
+            return self._table(name, _unpack(self._no_payloads, name)).read()
+        return self._undeclared().where((F.col("feed") == feed) & (F.col("endpoint") == endpoint))
+
+    def _undeclared(self) -> DataFrame:
+        return self._table(_UNDECLARED, untyped_records(self._no_payloads)).read()
 
     def errors(self) -> DataFrame:
         """The rejected payloads, with the reason."""
         return self._errors.read()
 
     def unwritten(self) -> DataFrame:
-        """The good payloads whose table could not be written, with the error."""
-        return self._unwritten.read()
+        """The good payloads that are still parked because their table could not be written, with the first error."""
+        progress = [(name, self._table(name).last_batch()) for name in (*_DECLARED, _UNDECLARED)]
+        written = F.broadcast(literal_table(self._spark, progress, "table string, last_batch bigint"))
+        return self._parked.read().join(written, "table").where("batch_id > last_batch").drop("last_batch")
 
     def status(self) -> DataFrame:
         """Per endpoint: its accepted and rejected payloads, the records written, and its latest good payload."""
-        totals = [F.sum(name).alias(name) for name in ("accepted", "rejected", "records")]
-        latest = F.max("latest")["payload_id"].alias("latest_payload_id")
-        return self._ledger.read().groupBy("feed", "endpoint").agg(*totals, latest)
+        sizes = [(*name.split("/"), self._table(name).rows_written()) for name in _DECLARED]
+        written = literal_table(self._spark, sizes, "feed string, endpoint string, records bigint").unionByName(
+            self._undeclared().groupBy(_SOURCE).agg(F.count("*").alias("records"))
+        )
+        totals = [F.sum(name).alias(name) for name in ("accepted", "rejected")]
+        seen = self._ledger.read().groupBy(_SOURCE).agg(*totals, F.max("latest").alias("latest"))
+        shown = "accepted", "rejected", "coalesce(records, 0) as records", "latest.payload_id as latest_payload_id"
+        return seen.join(written, _SOURCE, "left").selectExpr(*_SOURCE, *shown)

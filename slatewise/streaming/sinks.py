@@ -40,10 +40,14 @@ class AppendTable:
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self._folder = VersionedFolder(spark, path, sole_writer=True)
 
+    def last_batch(self) -> int:
+        """The id of the newest batch stored, or -1."""
+        latest = self._folder.latest()
+        return latest["batch_id"] if latest else -1
+
     def holds(self, batch_id: int) -> bool:
         """Whether this batch has been stored already."""
-        latest = self._folder.latest()
-        return latest is not None and latest["batch_id"] >= batch_id
+        return self.last_batch() >= batch_id
 
     def _add(self, rows: DataFrame, **about) -> None:
         stored = rows.select(*self.schema.names)
@@ -55,7 +59,7 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(*map(self._folder.location, versions))
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
-        self._add(rows, batch_id=batch_id)
+        self._add(rows, batch_id=batch_id, rows_before=self.rows_written())
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. A replayed one is merely read, which lets the stream's state catch up."""
@@ -64,8 +68,10 @@ class AppendTable:
         else:
             self._store(rows, batch_id)
 
-    def rows_in_last_batch(self) -> int:
-        return self._folder.latest()["n_rows"]
+    def rows_written(self) -> int:
+        """The rows of all appended batches, without a scan."""
+        latest = self._folder.latest()
+        return latest.get("rows_before", 0) + latest["n_rows"] if latest else 0
 
     def read(self) -> DataFrame:
         return self._scan(self._folder.versions())

@@ -90,6 +90,18 @@ def test_an_overloaded_client_is_judged_exactly_in_pieces(spark, table, as_if_la
         assert_same_rows(judged, brute_rate_limit(requests, limit, 60))
 
 
+def test_separate_bursts_of_a_hot_client_are_relayed_side_by_side(spark, table, as_if_large, monkeypatch):
+    dice, start, legs, relay = random.Random(0), datetime(2024, 12, 31), [], RateLimit._relay
+    monkeypatch.setattr(RateLimit, "_relay", lambda rule, packs: legs.append(packs) or relay(rule, packs))
+    # Thirty bursts of about four pieces each, with pauses of just under, exactly and over a window between them.
+    seconds = [150 * n - n % 3 % 2 + at for n in range(30) for at in (0, 90, *dice.choices(range(90), k=190))]
+    requests = [(n, "gateway", start + timedelta(seconds=at)) for n, at in enumerate(seconds)]
+    with settings(spark, {"spark.slatewise.relayPieces": 4}):
+        judged = RateLimit(20).judge(table("request_id bigint, client string, received_at timestamp_ntz", requests))
+    assert_same_rows(judged, brute_rate_limit(requests, 20, 60))
+    assert 1 < len(legs) <= 3
+
+
 def test_a_batch_replayed_after_a_crash_is_written_once(spark, tiny_dir, tmp_path):
     log = read_stream(spark, tiny_dir, "alert_log").dropDuplicates(["log_id"])
     target = AppendTable(spark, f"{tmp_path}/table", log.schema)
@@ -125,17 +137,45 @@ def test_a_failing_handler_blocks_no_other(spark, tiny_dir, tmp_path):
     assert_same_rows(router.failures().drop("error"), [(0, "critical", "broken")])
 
 
-def test_a_failing_feed_blocks_no_other(spark, tiny_dir, tmp_path):
-    (tmp_path / "tables").mkdir()
-    (tmp_path / "tables" / "odds").write_text("A file in the way of the odds feed's folder.")
-    refresher = FeedRefresher(read_stream(spark, tiny_dir, "feed_payloads"), str(tmp_path))
-    refresher.start().awaitTermination()
-    status = refresher.status()
-    blocked = status.where("feed = 'odds'").agg(F.sum("accepted"), F.sum("records")).first()
+@pytest.mark.parametrize("mended", ["before a restart", "while running"])
+def test_a_failing_feed_blocks_no_other_and_catches_up_once_mended(spark, tiny_dir, tmp_path, mended):
+    payloads, landing = pq.read_table(f"{tiny_dir}/feed_payloads.parquet"), tmp_path / "feed_payloads.parquet"
+    obstacle, half = tmp_path / "tables" / "odds", len(payloads) // 2
+    for folder in (landing, obstacle.parent):
+        folder.mkdir()
+    obstacle.write_text("A file in the way of the odds feed's folder.")
+    pq.write_table(payloads if mended == "before a restart" else payloads[:half], landing / "first.parquet")
+
+    refresher = FeedRefresher(read_stream(spark, str(tmp_path), "feed_payloads"), str(tmp_path))
+    running = refresher.start(every="1 second")
+    running.processAllAvailable()
+    blocked = refresher.status().where("feed = 'odds'").agg(F.sum("accepted"), F.sum("records")).first()
     assert blocked == (refresher.unwritten().count(), 0) and blocked[0] > 0
-    assert refresher.errors().count() == status.agg(F.sum("rejected")).first()[0]
-    for row in status.collect():
-        assert refresher.records(row.feed, row.endpoint).count() == row.records
+    assert refresher.records("race", "laps").count() > 0
+
+    obstacle.unlink()
+    if mended == "while running":
+        spark.createDataFrame(payloads[half:], schema=RAW_TABLES["feed_payloads"].schema).write.parquet(
+            str(landing), mode="append"
+        )
+        running.processAllAvailable()
+    running.stop()
+    if mended == "before a restart":
+        refresher.start().awaitTermination()
+
+    status = refresher.status().toArrow()
+    assert_same_rows(status, run_sql(sql_definitions()["stream_refresh_feeds"], tiny_dir))
+    assert refresher.unwritten().count() == 0 and refresher.errors().count() == sum(status["rejected"].to_pylist())
+    for row in status.to_pylist():
+        assert refresher.records(row["feed"], row["endpoint"]).count() == row["records"]
+
+
+def test_hours_are_reported_even_without_a_baseline(spark, table, tiny_dir, tmp_path):
+    (tmp_path / "api_requests.parquet").symlink_to(Path(tiny_dir, "api_requests.parquet"))
+    table(RAW_TABLES["user_profiles"].schema, []).write.parquet(f"{tmp_path}/user_profiles.parquet")
+    usual = run_sql(sql_definitions()["stream_hourly_drift"], tiny_dir).to_pylist()
+    expected = [(row["hour_start"], row["n_values"], 0.0, "No drift", False) for row in usual]
+    assert_same_rows(streams.stream_hourly_drift(spark, str(tmp_path)), expected)
 
 
 def test_responses_of_unusual_form_are_counted_by_the_feeds_rules(spark, table, tmp_path):
@@ -146,11 +186,15 @@ def test_responses_of_unusual_form_are_counted_by_the_feeds_rules(spark, table,
         ("basketball", "teams", '{"data": "[1]"}'),
         ("basketball", "teams", "[]"),
         ("basketball", "../new", '{"data": [1, null, {"a": 2}]}'),
-        ("race", "laps", '[{"lap_number": 1}, 5, null]'),
+        ("race", "laps", '[{"lap_number": 1, "new": 1.50}, 5, null]'),
         ("race", "laps", '{"detail": "not found"}'),
         ("chess", "games", "[]"),
     ]
     rows = [(n, feed, endpoint, "{}", datetime(2024, 1, 1), 200, body) for n, (feed, endpoint, body) in enumerate(sent)]
     table(RAW_TABLES["feed_payloads"].schema, rows).write.parquet(f"{tmp_path}/feed_payloads.parquet")
-    status = streams.stream_refresh_feeds(spark, str(tmp_path)).toArrow()
-    assert_same_rows(status, run_sql(sql_definitions()["stream_refresh_feeds"], str(tmp_path)))
+    refresher = FeedRefresher(read_stream(spark, str(tmp_path), "feed_payloads"), str(tmp_path))
+    refresher.start().awaitTermination()
+    assert_same_rows(refresher.status().toArrow(), run_sql(sql_definitions()["stream_refresh_feeds"], str(tmp_path)))
+    laps = refresher.records("race", "laps").select("lap_number", "record")
+    assert_same_rows(laps, [(1, '{"lap_number":1,"new":1.50}'), (None, "5"), (None, "null")])
+    assert_same_rows(refresher.records("basketball", "../new").select("record"), [("1",), ("null",), ('{"a":2}',)])
