@@ -1,6 +1,7 @@
 """Named, versioned feature sets stored as Parquet."""
 
 import re
+from collections import defaultdict
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +25,21 @@ _CATALOG_COLUMNS = {
     "checksum": "string",
 }
 
+# By the folder of each set, so that a store that is opened again still knows which versions this process wrote.
+_written_in_this_run: dict[str, filesystem.OwnFolders] = defaultdict(filesystem.OwnFolders)
+
 
 class FeatureStore:
     """A folder of feature sets. Saving never touches earlier versions, so any of them can be loaded again."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._folders: dict[str, VersionedFolder] = {}
 
     def _folder(self, name: str) -> VersionedFolder:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
             raise ValueError(f"'{name}' cannot name a feature set; use letters, digits, dots, dashes and underscores")
-        return self._folders.setdefault(name, VersionedFolder(self.spark, f"{self.path}/{name}"))
+        path = f"{self.path}/{name}"
+        return VersionedFolder(self.spark, path, own=_written_in_this_run[filesystem.full_uri(self.spark, path)])
 
     def save(self, name: str, df: DataFrame, description: str = "") -> str:
         """Store a new version of a set and return its name. Row count and checksum are taken during the write."""
@@ -76,8 +80,8 @@ class FeatureStore:
     def delete(self, name: str) -> list[str]:
         """Withdraw every version of a set; an unknown name changes nothing.
 
-        Files that this store object wrote are removed. Those of earlier runs can no longer be loaded, but other jobs
-        may still be reading them, so their locations are returned for the storage's retention policy to deal with.
+        Files that this run wrote are removed. Those of earlier runs can no longer be loaded, but other jobs may
+        still be reading them, so their locations are returned for the storage's retention policy to deal with.
         """
         withdrawn = self.history(name)
         if withdrawn:

@@ -20,13 +20,16 @@ log = logging.getLogger(__name__)
 class VersionedFolder:
     """``<path>/<version>/`` holds a version's files, and ``<path>/_entries/<version>.json`` describes it.
 
-    The ``sole_writer`` of a folder remembers its versions, where others list them anew each time.
+    The ``sole_writer`` of a folder remembers its versions, where others list them anew each time. Objects that
+    are given the same ``own`` folders can remove each other's versions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, sole_writer: bool = False, own: filesystem.OwnFolders | None = None
+    ):
         self.spark, self.path = spark, path
         self._entries = f"{path}/_entries"
-        self._written = filesystem.OwnFolders()
+        self._written = own or filesystem.OwnFolders()
         self._sole_writer, self._remembered = sole_writer, []
 
     def versions(self) -> list[str]:
@@ -59,7 +62,7 @@ class VersionedFolder:
         return described | {"version": version, "location": location}
 
     def remove_own_data(self) -> None:
-        """Remove the files of the versions that this very object wrote."""
+        """Remove the files of the versions among its own folders."""
         self._written.remove_all(self.spark)
 
 

@@ -1,3 +1,4 @@
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -56,10 +57,12 @@ def test_a_failed_save_leaves_the_earlier_version(spark, tmp_path):
     assert store.load("ids").count() == 2
 
 
-def test_deleting_withdraws_all_versions_and_removes_only_its_own_files(spark, tmp_path):
-    FeatureStore(spark, str(tmp_path)).save("ids", spark.range(1))
-    store = FeatureStore(spark, str(tmp_path))
-    store.save("ids", spark.range(2))
+def test_deleting_withdraws_all_versions_and_removes_only_the_files_of_this_run(spark, tmp_path):
+    FeatureStore(spark, f"{tmp_path}/elsewhere").save("ids", spark.range(1))
+    # A copy stands for what an earlier run left behind.
+    path = shutil.copytree(f"{tmp_path}/elsewhere", f"{tmp_path}/store")
+    FeatureStore(spark, path).save("ids", spark.range(2))
+    store = FeatureStore(spark, path)
     earlier, own = (entry["location"] for entry in store.history("ids"))
     assert store.delete("unknown") == []
     assert store.delete("ids") == [earlier]
