@@ -1,6 +1,6 @@
 """What training, the registry and scoring expect of a model."""
 
-import math
+import inspect
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar, Self
@@ -9,13 +9,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from slatewise.operators.cleaning import complete_cases
-from slatewise.operators.frames import require_columns
+from slatewise.operators.frames import present, require_columns
+from slatewise.operators.keyed import spread_evenly
 
 SEED = 42
 TREES = 200
 
-_MOST_ROWS_PER_TASK = 2_000_000
-
 
 class Model(ABC):
     """A fitted model. The class says what it learns from; an instance scores rows."""
@@ -31,10 +30,32 @@ class Model(ABC):
     headline_metric: ClassVar[str | None] = None
     fold_metric: ClassVar[str | None] = None
 
+    @classmethod
+    def using(cls, features: Sequence[str], **description: str) -> type[Self]:
+        """This kind of model on only some of its features, optionally with another ``name``, ``table`` or ``key``."""
+        if not features or not set(features) <= set(cls.features):
+            raise ValueError(f"{cls.name} needs one or more of the features {', '.join(cls.features)}, and no others")
+        chosen = tuple(name for name in cls.features if name in features)
+        if chosen == cls.features and not description:
+            return cls
+        return type(cls.__name__, (cls,), description | {"features": chosen})
+
+    @classmethod
+    def for_table(cls, table: DataFrame, /, **description: str) -> type[Self]:
+        """This kind of model on whichever of its features ``table`` has."""
+        return cls.using(present(table, cls.features), **description)
+
+    @classmethod
+    def full_settings(cls, **chosen) -> dict:
+        """Every setting of ``fit``: as chosen, or else its default."""
+        _, *parameters = inspect.signature(cls.fit).parameters.values()
+        return {parameter.name: parameter.default for parameter in parameters} | chosen
+
     @classmethod
     def usable_rows(cls, table: DataFrame) -> DataFrame:
         """The key, features and label of the rows that the model can learn from."""
         columns = [cls.key, *cls.features, *([cls.label] if cls.label else [])]
+        require_columns(table, columns)
         return complete_cases(table, columns).select(*columns)
 
     @classmethod
@@ -44,7 +65,7 @@ class Model(ABC):
 
     @abstractmethod
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the model's answers to a table or stream that has all its features. This shuffles nothing."""
+        """Add the model's answers to a table or stream that has all its features."""
 
     @classmethod
     def evaluate(cls, scored: DataFrame) -> dict[str, float | None]:
@@ -72,15 +93,11 @@ def with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def spread_for_training(rows: DataFrame, keys: Sequence[str], fewest_per_task: int = 25_000) -> DataFrame:
-    """Deal the rows out by key, so that a fit does not depend on their order or on the files they came in.
-
-    Growing trees takes many short stages, so a small table gets few tasks and a large one the whole cluster.
-    """
+    """Deal the rows out so that a fit depends neither on their order nor on the cluster. There must be some."""
     n_rows = rows.count()
     if not n_rows:
         raise ValueError("There are no usable rows to train on")
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / fewest_per_task))
-    return rows.repartition(max(2, busy, n_rows // _MOST_ROWS_PER_TASK), *keys).sortWithinPartitions(*keys)
+    return spread_evenly(rows, n_rows, keys, fewest_per_task)
 
 
 def figures_of(measured: DataFrame, *names: str) -> dict[str, float | None]:

@@ -1,7 +1,8 @@
 """The chance that a bet wins, from its lines, odds and market type."""
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 from math import inf
 from typing import Self
 
@@ -21,14 +22,12 @@ from slatewise.operators.cleaning import complete_cases
 from slatewise.operators.ensemble import predict_together
 from slatewise.operators.evaluation import classification_scores, probability_scores
 from slatewise.operators.frames import require_columns
+from slatewise.operators.keyed import broadcast_if_few, lookup
+from slatewise.operators.ordered import with_positions
 from slatewise.operators.quantiles import column_quantiles
 from slatewise.workspace import map_concurrently, materialize
 
 _PRICE_BINS = 32
-_CODES = [f"_{name}_code" for name in MARKET_FEATURES]
-
-# Market types are a short house list. Far more than that means the column holds something else.
-_MAX_MARKET_TYPES = 1_000
 
 # Results are close to coin flips, so a leaf of fewer markets than this would mostly learn noise.
 _MIN_LEAF_MARKETS = 50
@@ -39,29 +38,52 @@ _SCORE_DECIMALS = 5
 
 @dataclass(frozen=True)
 class _Coding:
-    """A price is coded by its quantile bin, and a market type by its place from 1; an unseen one is 0, and null -1."""
+    """A price is coded by its quantile bin, and a market type by its place from 1; an unseen one is 0, and null -1.
+
+    The ``n_types`` places are a table, so there may be any number of them.
+    """
 
-    price_edges: list[list[float]]
-    market_types: list[str]
+    features: Sequence[str]
+    price_edges: dict[str, list[float]]
+    types: DataFrame
+    n_types: int
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> Self:
-        seen = [row.market_type for row in rows.select("market_type").distinct().take(_MAX_MARKET_TYPES + 1)]
-        if not seen:
+    def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
+        if rows.isEmpty():
             raise ValueError("There are no usable rows to train on")
-        if len(seen) > _MAX_MARKET_TYPES:
-            raise ValueError(f"market_type has more than {_MAX_MARKET_TYPES} different values")
-        quantiles = column_quantiles(rows, MARKET_PRICES, [step / _PRICE_BINS for step in range(1, _PRICE_BINS)])
-        return cls([sorted(set(edges)) for edges in quantiles.values()], sorted(set(seen) - {None}))
+        prices = [name for name in features if name in MARKET_PRICES]
+        quantiles = column_quantiles(rows, prices, [step / _PRICE_BINS for step in range(1, _PRICE_BINS)])
+        market_type = F.col("market_type") if "market_type" in features else F.lit(None).cast("string")
+        seen = rows.select(market_type.alias("market_type")).dropna().distinct()
+        types, n_types = materialize(with_positions(seen, [], ["market_type"], "_place"))
+        return cls(features, {name: sorted(set(edges)) for name, edges in quantiles.items()}, types, n_types)
+
+    @property
+    def codes(self) -> list[str]:
+        return [f"_{name}_code" for name in self.features]
 
     def apply(self, df: DataFrame) -> DataFrame:
-        require_columns(df, MARKET_FEATURES)
-        splits = [[-inf, *edges, inf] for edges in self.price_edges]
-        binned = Bucketizer(splitsArray=splits, inputCols=MARKET_PRICES, outputCols=_CODES[:-1]).transform(df)
-        place = F.array_position(F.lit(self.market_types).cast("array<string>"), F.col("market_type"))
-        # The casts drop the mark by which MLlib would take the bins for unordered categories.
-        ordered = {code: F.col(code).cast("int") for code in _CODES[:-1]}
-        return binned.withColumns(ordered | {_CODES[-1]: F.coalesce(place, F.lit(-1))})
+        require_columns(df, self.features)
+        for name, code in zip(self.features, self.codes):
+            if name in self.price_edges:
+                bins = Bucketizer(splits=[-inf, *self.price_edges[name], inf], inputCol=name, outputCol=code)
+                # The cast drops the mark by which MLlib would take the bins for unordered categories.
+                df = bins.transform(df).withColumn(code, F.col(code).cast("int"))
+            else:
+                place = F.when(F.isnull(name), -1).otherwise(F.coalesce(F.col("_place") + 1, F.lit(0)))
+                df = lookup(df, broadcast_if_few(self.types, self.n_types), [name]).withColumn(code, place)
+        return df.drop("_place")
+
+    def save(self, path: str) -> None:
+        self.types.write.parquet(f"{path}/market_types")
+        about = {"price_edges": self.price_edges, "n_types": self.n_types}
+        filesystem.create_text(self.types.sparkSession, path, "coding.json", json.dumps(about))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> Self:
+        about = json.loads(filesystem.read_text(spark, f"{path}/coding.json"))
+        return cls(features, types=spark.read.parquet(f"{path}/market_types"), **about)
 
 
 def _with_score(booster: GBTClassificationModel, vectors: DataFrame) -> DataFrame:
@@ -75,15 +97,15 @@ class _CalibratedBooster:
     calibration: IsotonicRegressionModel
 
     @classmethod
-    def fit(cls, seen: DataFrame, unseen: DataFrame, **settings) -> Self:
-        """Both tables hold codes, a ``label`` and the ``weight`` of markets that have them."""
-        pooled = seen.groupBy(*_CODES, "label").agg(F.sum("weight").alias("weight"))
+    def fit(cls, seen: DataFrame, unseen: DataFrame, codes: Sequence[str], **settings) -> Self:
+        """Both tables hold ``codes``, a ``label`` and the ``weight`` of markets that have them."""
+        pooled = seen.groupBy(*codes, "label").agg(F.sum("weight").alias("weight"))
         leaf_share = min(_MIN_LEAF_MARKETS / seen.agg(F.sum("weight")).first()[0], 0.25)
         classifier = GBTClassifier(weightCol="weight", minWeightFractionPerNode=leaf_share, seed=SEED, **settings)
-        booster = classifier.fit(with_vector(spread_for_training(pooled, [*_CODES, "label"]), _CODES))
+        booster = classifier.fit(with_vector(spread_for_training(pooled, [*codes, "label"]), codes))
 
         win_share = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
-        by_score = _with_score(booster, with_vector(unseen, _CODES)).groupBy("_score")
+        by_score = _with_score(booster, with_vector(unseen, codes)).groupBy("_score")
         isotonic = IsotonicRegression(featuresCol="_score", weightCol="weight", predictionCol="win_probability")
         return cls(booster, isotonic.fit(by_score.agg(win_share.alias("label"), F.sum("weight").alias("weight"))))
 
@@ -110,16 +132,18 @@ class MarketModel(Model):
 
     @classmethod
     def usable_rows(cls, table: DataFrame) -> DataFrame:
-        settled = complete_cases(table, MARKET_PRICES).where(F.col(cls.label).isin(0, 1))
+        require_columns(table, [*cls.features, cls.label])
+        prices = [name for name in cls.features if name in MARKET_PRICES]
+        settled = complete_cases(table, [*prices, cls.label]).where(F.col(cls.label).isin(0, 1))
         return settled.select(cls.key, *cls.features, cls.label)
 
     @classmethod
     def fit(
         cls, rows: DataFrame, trees: int = TREES, depth: int = 4, learning_rate: float = 0.05, folds: int = 5
     ) -> Self:
-        coding = _Coding.fit(rows)
+        coding = _Coding.fit(rows, cls.features)
         drawn_fold = F.floor(uniform(SEED, F.lit("fold"), cls.key) * folds).alias("fold")
-        alike = coding.apply(rows).groupBy(drawn_fold, *_CODES, F.col(cls.label).alias("label"))
+        alike = coding.apply(rows).groupBy(drawn_fold, *coding.codes, F.col(cls.label).alias("label"))
         counts, _ = materialize(alike.agg(F.count("*").alias("weight")))
         filled = sorted(row.fold for row in counts.select("fold").distinct().collect())
         if len(filled) < 2:
@@ -127,15 +151,17 @@ class MarketModel(Model):
 
         def fit_member(fold: int) -> _CalibratedBooster:
             seen, unseen = counts.where(F.col("fold") != fold), counts.where(F.col("fold") == fold)
-            return _CalibratedBooster.fit(seen, unseen, maxIter=trees, maxDepth=depth, stepSize=learning_rate)
+            boosting = {"maxIter": trees, "maxDepth": depth, "stepSize": learning_rate}
+            return _CalibratedBooster.fit(seen, unseen, coding.codes, **boosting)
 
         return cls(coding, map_concurrently(rows.sparkSession, fit_member, filled))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        blended = predict_together(with_vector(self.coding.apply(df), _CODES), self.members, "win_probability")
+        vectors = with_vector(self.coding.apply(df), self.coding.codes)
+        blended = predict_together(vectors, self.members, "win_probability")
         probability = F.col("win_probability")
         answers = {"win_probability": clip(probability, 0.0, 1.0), "predicted_result": flag(probability > 0.5)}
-        return blended.withColumns(answers).drop("features", *_CODES)
+        return blended.withColumns(answers).drop("features", *self.coding.codes)
 
     @classmethod
     def evaluate(cls, scored: DataFrame) -> dict[str, float | None]:
@@ -151,8 +177,8 @@ class MarketModel(Model):
             self.members[fold].calibration.save(f"{path}/calibration-{fold}")
 
         map_concurrently(spark, save_member, range(len(self.members)))
-        settings = {"coding": asdict(self.coding), "folds": len(self.members)}
-        filesystem.create_text(spark, path, "settings.json", json.dumps(settings))
+        self.coding.save(path)
+        filesystem.create_text(spark, path, "settings.json", json.dumps({"folds": len(self.members)}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -161,4 +187,5 @@ class MarketModel(Model):
             return _CalibratedBooster(booster, IsotonicRegressionModel.load(f"{path}/calibration-{fold}"))
 
         settings = json.loads(filesystem.read_text(spark, f"{path}/settings.json"))
-        return cls(_Coding(**settings["coding"]), map_concurrently(spark, load_member, range(settings["folds"])))
+        members = map_concurrently(spark, load_member, range(settings["folds"]))
+        return cls(_Coding.load(spark, path, cls.features), members)

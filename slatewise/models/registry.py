@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slatewise import filesystem
 from slatewise.models.base import Model
 from slatewise.operators.frames import literal_table
-from slatewise.sources.versions import VersionedFolder
+from slatewise.sources.versions import VersionedFolder, publish_report, read_report
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +30,11 @@ class ModelRegistry:
     def _folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
-    def save(self, model: Model, n_samples: int, metrics: dict[str, float | None], data_checksum: str = "") -> None:
-        """Replace the current model of this name. Readers see the old one until the new one is whole."""
+    def save(self, model: Model, n_samples: int, metrics: dict[str, float | None], **provenance) -> None:
+        """Replace the current model of this name, recording ``provenance``: what it was trained on, and how.
+
+        Readers see the old one until the new one is whole.
+        """
 
         def write(location: str) -> dict:
             model.save(location)
@@ -42,7 +45,7 @@ class ModelRegistry:
                 "n_samples": n_samples,
                 "headline_metric": model.headline_metric,
                 "metrics": metrics,
-                "data_checksum": data_checksum,
+                **provenance,
             }
 
         self._folder(model.name).add(write)
@@ -60,7 +63,16 @@ class ModelRegistry:
         return entry
 
     def load(self, kind: type[SomeModel]) -> SomeModel:
-        return kind.load(self.spark, self.metadata(kind.name)["location"])
+        """The current model of this kind. It takes the features that it was saved with."""
+        saved = self.metadata(kind.name)
+        return kind.using(saved["features"]).load(self.spark, saved["location"])
+
+    def upkeep_notes(self, name: str) -> dict:
+        """What the last upkeep recorded for a model: how far its data was checked, and any retraining still owed."""
+        return read_report(self.spark, f"{self.path}/{name}/upkeep") or {}
+
+    def record_upkeep(self, name: str, **notes) -> None:
+        publish_report(self.spark, f"{self.path}/{name}/upkeep", **notes)
 
     def listing(self) -> DataFrame:
         """One row per saved model, with its headline figure on the holdout."""

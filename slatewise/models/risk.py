@@ -12,6 +12,7 @@ from slatewise.functions.fantasy import RISK_LEVELS, risk_class
 from slatewise.models.base import SEED, TREES, Model, figures_of, spread_for_training, with_vector
 from slatewise.models.features import RISK_FEATURES
 from slatewise.operators.evaluation import classification_scores
+from slatewise.operators.frames import require_columns
 
 CLASS_PROBABILITIES = tuple(f"p_{level}" for level in RISK_LEVELS)
 
@@ -28,6 +29,7 @@ class RiskModel(Model):
 
     @classmethod
     def usable_rows(cls, table: DataFrame) -> DataFrame:
+        require_columns(table, ["risk_score"])
         return super().usable_rows(table.withColumn(cls.label, risk_class(F.col("risk_score"))))
 
     @classmethod

@@ -76,16 +76,31 @@ def train(kind: type[Model], table: DataFrame, registry: ModelRegistry, cv_folds
 
     model, fold_metrics = map_concurrently(table.sparkSession, lambda step: step(), [fit, validate])
     scored, _ = materialize(model.transform(rows))
-    registry.save(model, metrics=kind.evaluate(scored.where("is_holdout")) | fold_metrics, **data)
+    metrics = kind.evaluate(scored.where("is_holdout")) | fold_metrics
+    registry.save(model, metrics=metrics, settings=kind.full_settings(**settings), cv_folds=cv_folds, **data)
     return scored
 
 
-def is_trained_on(kind: type[Model], table: DataFrame, registry: ModelRegistry) -> bool:
-    """Whether the registry's model of this kind learned from exactly the usable rows of ``table``."""
-    if kind.name not in registry.available():
+def is_trained_on(kind: type[Model], table: DataFrame, registry: ModelRegistry, **settings) -> bool:
+    """Whether the saved model of this kind has these settings, and learned from just the usable rows of ``table``."""
+    saved = registry.metadata(kind.name) if kind.name in registry.available() else {}
+    if saved.get("settings") != kind.full_settings(**settings) or saved["features"] != list(kind.features):
         return False
     usable = kind.usable_rows(table)
-    return usable.agg(checksum(usable)).first()[0] == registry.metadata(kind.name)["data_checksum"]
+    return usable.agg(checksum(usable)).first()[0] == saved["data_checksum"]
+
+
+def retrain(kind: type[Model], table: DataFrame, registry: ModelRegistry, **if_new) -> bool:
+    """Train a model again with the features, settings and folds that it was saved with, or else with ``if_new``.
+
+    Returns false, and fits nothing, if it has already learned from these very rows: the result would be the same.
+    """
+    saved = registry.metadata(kind.name) if kind.name in registry.available() else {}
+    kind, settings = kind.using(saved.get("features", kind.features)), saved.get("settings", if_new)
+    if is_trained_on(kind, table, registry, **settings):
+        return False
+    train(kind, table, registry, saved.get("cv_folds", 0), **settings)
+    return True
 
 
 def training_table(spark: SparkSession, data_dir: str, kind: type[Model]) -> DataFrame:

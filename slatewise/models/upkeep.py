@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slatewise.models.base import Model
 from slatewise.models.training import MODELS
 from slatewise.operators import drift
 from slatewise.operators.alerts import raise_alerts
@@ -12,23 +13,13 @@ from slatewise.operators.frames import literal_table, numeric_columns, union_lab
 from slatewise.operators.keyed import last_per_key
 
 
-def feature_drift(learned: Mapping[str, DataFrame], asked: Mapping[str, DataFrame]) -> DataFrame:
-    """Compare each model's numeric features between the rows it learns from and the rows it is asked about.
-
-    Both mappings are keyed by training table. Models that share a table share its comparison.
-    """
-    watched = [
-        (kind.name, kind.table, feature)
-        for kind in MODELS
-        for feature in numeric_columns(learned[kind.table].select(*kind.features))
-    ]
+def feature_drift(inputs: Mapping[type[Model], tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Compare each model's numeric features between the rows it knows and the rows it is newly asked about."""
     cells = {
-        table: drift.paired_cells(rows, asked[table], sorted({name for _, source, name in watched if source == table}))
-        for table, rows in learned.items()
+        kind.name: drift.paired_cells(known, asked, numeric_columns(known.select(*kind.features)))
+        for kind, (known, asked) in inputs.items()
     }
-    compared = drift.compare_cells(union_labelled(cells, "table"), ["table", "column_name"])
-    owners = literal_table(compared.sparkSession, watched, "model string, table string, column_name string")
-    return owners.join(compared, ["table", "column_name"]).drop("table")
+    return drift.compare_cells(union_labelled(cells, "model"), ["model", "column_name"])
 
 
 def upkeep_alerts(features: DataFrame, days: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Training the models and scoring with them.
 
 ``model_dir`` is the registry to save to or load from. Without one, the jobs of a Spark application share a registry of
-its own, and a scoring job first trains any model that is not yet there for the data at hand.
+its own, and a scoring job first trains any model that is not yet there for the data at hand. ``features``
+limits a model to some of its inputs, and is saved with it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slatewise.models import scoring
 from slatewise.models.anomaly import AnomalyModel
@@ -16,7 +20,7 @@ from slatewise.models.risk import CLASS_PROBABILITIES, RiskModel
 from slatewise.models.training import MODELS, cross_validate, open_registry, serving_registry, train, training_table
 from slatewise.operators.frames import literal_table
 from slatewise.sources.requests import answerable, performance_requests, refused, risk_requests
-from slatewise.sources.tables import read_table
+from slatewise.sources.tables import read_distinct, read_table
 from slatewise.sources.versions import publish
 from slatewise.workspace import map_concurrently, output_folder, reusable
 
@@ -26,7 +30,15 @@ _FOLD_SCHEMA = (
 )
 
 
-def _train(spark: SparkSession, data_dir: str, model_dir: str | None, kind: type[Model], trees: int) -> DataFrame:
+def _train(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+    kind: type[Model],
+    trees: int,
+    features: Sequence[str] | None,
+) -> DataFrame:
+    kind = kind if features is None else kind.using(features)
     return train(kind, training_table(spark, data_dir, kind), open_registry(spark, model_dir), trees=trees)
 
 
@@ -35,34 +47,54 @@ def _load(spark: SparkSession, data_dir: str, model_dir: str | None, kind: type[
 
 
 def train_performance_model(
-    spark: SparkSession, data_dir: str, *, trees: int = TREES, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    features: Sequence[str] | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Train, evaluate and save the fantasy-points model, and return its prediction for every usable player."""
-    scored = _train(spark, data_dir, model_dir, PerformanceModel, trees)
+    scored = _train(spark, data_dir, model_dir, PerformanceModel, trees, features)
     return scored.select("player_id", "fantasy_points", "is_holdout", "prediction")
 
 
 def train_risk_model(
-    spark: SparkSession, data_dir: str, *, trees: int = TREES, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    features: Sequence[str] | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Train, evaluate and save the risk model, and return its class probabilities for every usable profile."""
-    scored = _train(spark, data_dir, model_dir, RiskModel, trees)
+    scored = _train(spark, data_dir, model_dir, RiskModel, trees, features)
     return scored.select("user_id", "risk_class", "is_holdout", *CLASS_PROBABILITIES, "predicted_class")
 
 
 def train_market_model(
-    spark: SparkSession, data_dir: str, *, trees: int = TREES, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    features: Sequence[str] | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Train, calibrate, evaluate and save the market model, and return its probability for every settled market."""
-    scored = _train(spark, data_dir, model_dir, MarketModel, trees)
+    scored = _train(spark, data_dir, model_dir, MarketModel, trees, features)
     return scored.select("event_id", "result", "is_holdout", "win_probability", "predicted_result")
 
 
 def train_anomaly_model(
-    spark: SparkSession, data_dir: str, *, trees: int = TREES, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    features: Sequence[str] | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Train and save the isolation forest, and flag the strangest twentieth of the accounts."""
-    scored = _train(spark, data_dir, model_dir, AnomalyModel, trees)
+    scored = _train(spark, data_dir, model_dir, AnomalyModel, trees, features)
     return scored.select("user_id", "anomaly_score", "is_anomaly")
 
 
@@ -81,6 +113,33 @@ def train_all_models(
     return registry.listing()
 
 
+def train_on_available_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "player_games",
+    trees: int = TREES,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Train a fantasy-points model on whichever features a table has, and answer player requests from those alone.
+
+    The model is saved under a name of its own, beside the one with all features. Requests that lack one of its features
+    are set aside.
+    """
+    rows, registry = read_distinct(spark, data_dir, table), open_registry(spark, model_dir)
+    name = f"{PerformanceModel.name}_on_{table}"
+    kind = PerformanceModel.for_table(rows, name=name, table=table, key=rows.columns[0])
+    train(kind, rows, registry, trees=trees)
+
+    model = registry.load(kind)
+    requests = reusable(performance_requests(read_table(spark, data_dir, "api_requests"), model.features).distinct())
+    publish(refused(requests), f"{output_folder(spark, output_dir)}/refused_{kind.name}_requests")
+    features = F.lit(",".join(model.features)).alias("features")
+    n_samples = F.lit(registry.metadata(kind.name)["n_samples"]).cast("bigint").alias("n_samples")
+    return model.transform(answerable(requests)).select("request_id", features, n_samples, "prediction")
+
+
 def cross_validate_models(spark: SparkSession, data_dir: str, *, folds: int = 5, trees: int = TREES) -> DataFrame:
     """The score of every fold for the performance model (RMSE) and the risk model (accuracy)."""
 

@@ -1,13 +1,16 @@
 """Watching data and models for drift, the alerts that raises, and retraining in response."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slatewise.functions.numeric import DECIMALS
 from slatewise.models import upkeep
-from slatewise.models.features import MARKET_PRICES
-from slatewise.models.training import MODELS, open_registry, train, training_table
+from slatewise.models.base import TREES, Model
+from slatewise.models.features import MARKET_PRICES, RISK_FEATURES
+from slatewise.models.training import MODELS, open_registry, retrain, training_table
 from slatewise.operators import alerts, drift
-from slatewise.operators.frames import long_form, union_labelled
+from slatewise.operators.frames import literal_table, long_form, union_all, union_labelled
+from slatewise.operators.keyed import broadcast_if_few
 from slatewise.sources.requests import answerable, performance_requests, risk_requests
 from slatewise.sources.tables import read_distinct, read_table
 from slatewise.sources.versions import append_unseen, publish
@@ -17,6 +20,7 @@ from slatewise.workspace import map_concurrently, materialize, output_folder, re
 BASELINE_END = "2024-01-01"
 
 _ENTRY_FIGURES = ("total_score", "payout", "rank")
+_MODEL_DAY = ["task", "model", "scored_date"]
 
 # The task under which the prediction log knows each of our classifiers.
 _LOGGED_TASKS = {"risk": "risk_scoring", "market": "market_predictor"}
@@ -64,17 +68,49 @@ def monthly_drift_alerts(
     return months
 
 
+def _judged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifiers' predictions whose outcome is known, with their ``scored_date``."""
+    log = read_table(spark, data_dir, "model_predictions").where(F.col("task").isin(*_LOGGED_TASKS))
+    return log.dropna(subset=["y_true", "y_pred"]).withColumn("scored_date", F.col("scored_at").cast("date"))
+
+
 def performance_drift(spark: SparkSession, data_dir: str, *, window: int = 10) -> DataFrame:
     """Flag the days on which a deployed classifier is much less accurate than on its previous ones."""
-    log = read_table(spark, data_dir, "model_predictions").where(F.col("task").isin(*_LOGGED_TASKS))
-    daily = (
-        log.dropna(subset=["y_true", "y_pred"])
-        .groupBy("task", "model", F.col("scored_at").cast("date").alias("scored_date"))
-        .agg(F.avg((F.col("y_true") == F.col("y_pred")).cast("int")).alias("accuracy"))
-    )
+    accuracy = F.avg((F.col("y_true") == F.col("y_pred")).cast("int")).alias("accuracy")
+    daily = _judged_predictions(spark, data_dir).groupBy(*_MODEL_DAY).agg(accuracy)
     return drift.metric_drift(daily, ["task", "model"], "scored_date", "accuracy", window)
 
 
+def trace_performance_drift(spark: SparkSession, data_dir: str, *, window: int = 10) -> DataFrame:
+    """For every day on which a classifier degraded, rank its inputs by how far they drifted from the days before.
+
+    The day's cases are compared with those of the days that its accuracy was compared with.
+    """
+    lately = Window.partitionBy("task", "model").orderBy("scored_date").rowsBetween(-window, 0)
+    days = performance_drift(spark, data_dir, window=window)
+    days = days.withColumn("dates", F.collect_list("scored_date").over(lately)).where("degraded")
+    days, n_days = materialize(days.select(*_MODEL_DAY, "dates"))
+    compared_dates = broadcast_if_few(days.select(*_MODEL_DAY, F.explode("dates").alias("date")), n_days * (window + 1))
+    cases = (
+        _judged_predictions(spark, data_dir)
+        .withColumnRenamed("scored_date", "date")
+        .join(compared_dates, ["task", "model", "date"])
+        .select(*_MODEL_DAY, "case_id", (F.col("date") < F.col("scored_date")).alias("is_baseline"))
+        .distinct()
+    )
+    figures = (*RISK_FEATURES, *MARKET_PRICES)
+    inputs = cases.join(read_distinct(spark, data_dir, "case_features", "task", *figures), ["task", "case_id"])
+    key = [*_MODEL_DAY, "column_name"]
+    cells = long_form(inputs, figures, keep=[*_MODEL_DAY, "is_baseline"])
+    compared = drift.compare_cells(cells, key, keep_one_sided=True)
+
+    of_task = F.when(F.col("task") == "risk", F.lit(list(RISK_FEATURES))).otherwise(F.lit(list(MARKET_PRICES)))
+    listed = days.select(*_MODEL_DAY, F.explode(of_task).alias("column_name")).join(compared, key, "left")
+    worst_first = Window.partitionBy(*_MODEL_DAY).orderBy(F.round("psi", DECIMALS).desc_nulls_last(), "column_name")
+    filled = listed.fillna({"n_baseline": 0, "n_current": 0, "drifted": False})
+    return filled.withColumn("place", F.row_number().over(worst_first)).withColumnRenamed("column_name", "feature")
+
+
 def open_alerts(
     spark: SparkSession, data_dir: str, *, level: str | None = None, acknowledged: bool | None = False
 ) -> DataFrame:
@@ -88,16 +124,40 @@ def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.count_by_level(read_table(spark, data_dir, "alert_log"))
 
 
-def _feature_drift(spark: SparkSession, data_dir: str, baseline_end: str) -> DataFrame:
-    """Players and users are compared with the logged requests about them, and later markets with earlier ones."""
-    requests, in_baseline = read_table(spark, data_dir, "api_requests"), _is_before("timestamp", baseline_end)
-    tables = {kind.table: training_table(spark, data_dir, kind) for kind in MODELS}
-    asked = {
-        "players": answerable(performance_requests(requests)).distinct(),
-        "user_profiles": answerable(risk_requests(requests)).distinct(),
-        "market_odds": tables["market_odds"].where(~in_baseline),
-    }
-    return upkeep.feature_drift(tables | {"market_odds": tables["market_odds"].where(in_baseline)}, asked)
+def _is_after(time: str, mark: str | None) -> Column:
+    return F.col(time) > F.lit(mark).cast("timestamp_ntz") if mark else F.col(time).isNotNull()
+
+
+def _newest(df: DataFrame, time: str) -> str | None:
+    return df.agg(F.max(time).cast("string")).first()[0]
+
+
+def _new_inputs(
+    spark: SparkSession, data_dir: str, kind: type[Model], mark: str | None, baseline_end: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that a model is taken to know, and those that it has met since ``mark``, each with ``received_at``.
+
+    Players and users are compared with the logged requests about them, and later markets with earlier ones.
+    """
+    table = training_table(spark, data_dir, kind)
+    if kind.table == "market_odds":
+        is_new = _is_after("timestamp", mark) & ~_is_before("timestamp", baseline_end)
+        return table.where(~is_new), table.where(is_new).withColumnRenamed("timestamp", "received_at")
+    parse = performance_requests if kind.table == "players" else risk_requests
+    requests = read_table(spark, data_dir, "api_requests").where(_is_after("received_at", mark))
+    return table, reusable(answerable(parse(requests)).distinct())
+
+
+def _new_days(spark: SparkSession, data_dir: str, deployed: str, notes: dict[str, dict]) -> DataFrame:
+    """The accuracy of the days that have gained predictions since they were checked, with their ``newest`` time."""
+    log = _judged_predictions(spark, data_dir).where(F.col("model") == deployed)
+    unchecked = union_all(
+        log.where((F.col("task") == task) & _is_after("scored_at", notes[name].get("accuracy_checked_to")))
+        for task, name in _LOGGED_TASKS.items()
+    )
+    touched = unchecked.groupBy(*_MODEL_DAY).agg(F.max("scored_at").alias("newest"))
+    days = performance_drift(spark, data_dir).join(touched, _MODEL_DAY).withColumn("model", F.col("task"))
+    return days.replace(_LOGGED_TASKS, subset="model")
 
 
 def monitor_and_retrain(
@@ -106,22 +166,41 @@ def monitor_and_retrain(
     *,
     deployed: str = "champion",
     baseline_end: str = BASELINE_END,
+    trees: int = TREES,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Periodic upkeep: check features and accuracy for drift, raise alerts, and retrain the models that need it.
+    """Periodic upkeep: check new data and accuracy for drift, raise alerts, and retrain the models that need it.
 
-    A model is retrained if it is missing, if a feature has drifted, or if its ``deployed`` version did badly on its
-    latest day. The result has one row per model, with the reason and the figures of the model that is now saved.
+    Only what is newer than the last upkeep's data is judged. There is a ``reason`` to retrain a model if it is missing,
+    if a feature has drifted, or if its ``deployed`` version did badly on its latest day. It keeps its features,
+    settings and folds; ``trees`` is for a missing one. While its training rows are unchanged a fit would change
+    nothing, so the reason is kept until they change. The result has a row per model, with the saved one's figures.
     """
     folder, registry = output_folder(spark, output_dir), open_registry(spark, model_dir)
-    features = publish(_feature_drift(spark, data_dir, baseline_end), f"{folder}/feature_drift")
-    days = performance_drift(spark, data_dir).where(F.col("model") == deployed).withColumn("model", F.col("task"))
-    days = publish(days.replace(_LOGGED_TASKS, subset="model"), f"{folder}/daily_accuracy")
+    notes = {kind.name: registry.upkeep_notes(kind.name) for kind in MODELS}
+    inputs = {
+        kind: _new_inputs(spark, data_dir, kind, notes[kind.name].get("inputs_checked_to"), baseline_end)
+        for kind in MODELS
+    }
+    features = publish(upkeep.feature_drift(inputs), f"{folder}/feature_drift")
+    days = publish(_new_days(spark, data_dir, deployed, notes), f"{folder}/daily_accuracy")
     append_unseen(upkeep.upkeep_alerts(features, days), f"{folder}/alerts", "log_id")
-
-    findings = upkeep.assess(features, days, registry.available()).withColumn("retrained", F.col("reason").isNotNull())
-    stale = {row.model for row in findings.where("retrained").collect()}
-    due = [kind for kind in MODELS if kind.name in stale]
-    map_concurrently(spark, lambda kind: train(kind, training_table(spark, data_dir, kind), registry), due)
-    return findings.join(registry.listing(), "model")
+    findings = upkeep.assess(features, days, registry.available())
+    found = {row.model: row for row in findings.collect()}
+
+    def look_after(kind: type[Model]) -> tuple:
+        before = notes[kind.name]
+        reason = found[kind.name].reason or before.get("owed_for")
+        retrained = bool(reason) and retrain(kind, training_table(spark, data_dir, kind), registry, trees=trees)
+        marks = {
+            "inputs_checked_to": _newest(inputs[kind][1], "received_at"),
+            "accuracy_checked_to": _newest(days.where(F.col("model") == kind.name), "newest"),
+        }
+        advanced = {name: mark or before.get(name) for name, mark in marks.items()}
+        registry.record_upkeep(kind.name, **advanced, owed_for=None if retrained else reason)
+        action = "retrained" if retrained else "waiting for new training rows" if reason else "kept"
+        return *found[kind.name][:-1], reason, retrained, action
+
+    schema = findings.schema.toNullable().add("retrained", "boolean").add("action", "string")
+    return literal_table(spark, map_concurrently(spark, look_after, MODELS), schema).join(registry.listing(), "model")

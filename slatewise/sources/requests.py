@@ -57,10 +57,10 @@ def market_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def performance_requests(requests: DataFrame) -> DataFrame:
-    """The features sent for a fantasy-points prediction."""
-    parsed = _parse_features(requests, PERFORMANCE_ROUTE, PERFORMANCE_FEATURES)
-    return parsed.withColumn("problem", _malformed(PERFORMANCE_FEATURES)).drop("is_complete", "user_id")
+def performance_requests(requests: DataFrame, features: Sequence[str] = PERFORMANCE_FEATURES) -> DataFrame:
+    """The ``features`` sent for a fantasy-points prediction. Other fields may be absent or malformed."""
+    parsed = _parse_features(requests, PERFORMANCE_ROUTE, features)
+    return parsed.withColumn("problem", _malformed(features)).drop("is_complete", "user_id")
 
 
 def risk_requests(requests: DataFrame) -> DataFrame:

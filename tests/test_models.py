@@ -1,6 +1,8 @@
-"""The models are trained with few trees here, which keeps the tests short and still has to clear the quality bars."""
+"""Most models are trained with few trees here, which keeps the tests short and still has to clear the quality bars."""
 
 import json
+import shutil
+from contextlib import suppress
 from datetime import datetime
 
 import numpy as np
@@ -82,10 +84,11 @@ def test_neither_row_order_nor_the_holdout_affects_a_model(spark, data_dir, scor
     assert_same_rows(again.where("not is_holdout"), scored[RiskModel].where("not is_holdout"))
 
 
-def test_the_registry_knows_which_data_a_model_learned_from(spark, data_dir, tiny_dir, scored, registry):
+def test_the_registry_knows_which_data_and_settings_made_a_model(spark, data_dir, tiny_dir, scored, registry):
     same, other = (training.training_table(spark, folder, RiskModel) for folder in (data_dir, tiny_dir))
-    assert training.is_trained_on(RiskModel, same, registry)
-    assert not training.is_trained_on(RiskModel, other, registry)
+    assert training.is_trained_on(RiskModel, same, registry, **FEW_TREES[RiskModel])
+    assert not training.is_trained_on(RiskModel, other, registry, **FEW_TREES[RiskModel])
+    assert not training.is_trained_on(RiskModel, same, registry)
 
 
 def test_anomalies_are_the_far_out_twentieth(scored):
@@ -171,17 +174,86 @@ def test_the_stream_answers_as_the_batch_jobs_do(spark, rough_dir, scored, regis
     assert answers.where("anomaly_score < 0").count() == users.count()
 
 
-def test_upkeep_retrains_just_the_models_that_drift(spark, data_dir, scored, registry, tmp_path, monkeypatch):
-    retrained = set()
-    monkeypatch.setattr(monitoring, "train", lambda kind, table, registry: retrained.add(kind.name))
-    folders = {"model_dir": registry.path, "output_dir": str(tmp_path)}
-    report = monitoring.monitor_and_retrain(spark, data_dir, **folders).collect()
-    assert len(report) == 4 and "risk_scoring" in retrained
-    assert retrained == {row.model for row in report if row.retrained}
-    assert all(row.retrained for row in report if row.columns_drifted)
-    n_findings = sum(row.columns_drifted + row.degraded_days for row in report)
+def test_upkeep_judges_only_new_data_and_refits_only_on_new_rows(spark, data_dir, scored, registry, tmp_path):
+    folder, saved = tmp_path / "data", ModelRegistry(spark, shutil.copytree(registry.path, f"{tmp_path}/models"))
+    for name in ("players", "user_profiles", "market_odds", "api_requests", "model_predictions"):
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        shutil.copy(f"{data_dir}/{name}.parquet", folder / f"{name}.parquet")
+    training.train(RiskModel, training.training_table(spark, data_dir, RiskModel), saved, cv_folds=2, trees=3)
+    before = {kind.name: saved.metadata(kind.name) for kind in FEW_TREES}
+
+    def upkeep():
+        report = monitoring.monitor_and_retrain(spark, str(folder), model_dir=saved.path, output_dir=str(tmp_path))
+        return {row.model: row for row in report.collect()}
+
+    first, second = upkeep(), upkeep()
+    assert first["risk_scoring"].columns_drifted and not any(row.columns_checked for row in second.values())
+    assert first["risk_scoring"].action == second["risk_scoring"].action == "waiting for new training rows"
+    assert before == {name: saved.metadata(name) for name in before}
+    n_findings = sum(row.columns_drifted + row.degraded_days for row in first.values())
     assert read_appended(spark, f"{tmp_path}/alerts").count() == n_findings
 
+    shifted = {"user_id": -1 - F.col("user_id"), "win_rate": F.col("win_rate") + 0.2}
+    newcomers = spark.read.parquet(f"{data_dir}/user_profiles.parquet").withColumns(shifted)
+    newcomers.write.parquet(f"{folder}/user_profiles.parquet", mode="append")
+    assert {name for name, row in upkeep().items() if row.retrained} == {"risk_scoring", "anomaly_detection"}
+    old, new = before["risk_scoring"], saved.metadata("risk_scoring")
+    assert new["n_samples"] == 2 * old["n_samples"] and new["settings"] == old["settings"]
+    assert new["metrics"]["cv_accuracy"] != old["metrics"]["cv_accuracy"]
+    assert saved.upkeep_notes("risk_scoring")["owed_for"] is None
+
+
+def test_a_missing_model_is_trained_once(spark, tiny_dir, tmp_path):
+    profiles, saved = training.training_table(spark, tiny_dir, RiskModel), ModelRegistry(spark, str(tmp_path))
+    assert [training.retrain(RiskModel, profiles, saved, trees=trees) for trees in (1, 2)] == [True, False]
+
+
+def test_any_number_of_market_types_train_and_reload(spark, tmp_path):
+    markets = spark.range(3_000).selectExpr(
+        "id as event_id", "format_string('t%04d', id div 2) as market_type", "int(id >= 1500) as result"
+    )
+    kind, saved = MarketModel.for_table(markets), ModelRegistry(spark, str(tmp_path))
+    trained = training.train(kind, markets, saved, trees=1, folds=2)
+    assert saved.metadata(kind.name)["metrics"]["accuracy"] > 0.85
+    model = saved.load(MarketModel)
+    assert model.features == ("market_type",) and model.coding.n_types > 1_400
+    assert_same_rows(model.transform(markets), trained.drop("is_holdout"))
+    assert 0 <= model.transform(markets.withColumn("market_type", F.lit("unseen"))).first().win_probability <= 1
+
+
+@pytest.mark.parametrize("kind", [RiskModel, AnomalyModel])
+def test_a_model_is_saved_with_the_features_that_its_table_had(spark, tiny_dir, tmp_path, kind):
+    profiles = training.training_table(spark, tiny_dir, kind).select("user_id", "net_profit", "win_rate", "risk_score")
+    saved = ModelRegistry(spark, str(tmp_path))
+    trained = training.train(kind.for_table(profiles), profiles, saved, trees=2).drop("is_holdout")
+    model = saved.load(kind)
+    assert model.features == ("win_rate", "net_profit")
+    assert_same_rows(model.transform(model.usable_rows(profiles)), trained)
+
+
+def test_a_table_needs_the_label_and_a_feature(spark):
+    with pytest.raises(ValueError, match="one or more of the features"):
+        PerformanceModel.for_table(spark.range(1))
+    with pytest.raises(ValueError, match="fantasy_points"):
+        PerformanceModel.using(["salary"]).usable_rows(spark.range(1).selectExpr("id as player_id", "id as salary"))
+
+
+def test_requests_are_answered_from_the_features_of_game_lines_with_all_200_trees(spark, data_dir, tmp_path):
+    folders = {"model_dir": str(tmp_path / "models"), "output_dir": str(tmp_path)}
+    answers = modelling.train_on_available_features(spark, data_dir, **folders).toPandas().set_index("request_id")
+    features, sent = ["points_avg", "assists_avg", "rebounds_avg", "salary"], {}
+    for request in pd.read_parquet(f"{data_dir}/api_requests.parquet").itertuples():
+        with suppress(TypeError, ValueError, KeyError):
+            values = [json.loads(request.body)["features"][name] for name in features]
+            if request.route == "/predict/player-performance" and {type(value) for value in values} <= {int, float}:
+                sent[request.request_id] = np.dot(values, [1, 1.5, 1.25, 0])
+    lines = pd.read_parquet(f"{data_dir}/player_games.parquet").dropna(subset=[*features, "fantasy_points"])
+    assert sorted(answers.index) == sorted(sent) and answers.prediction.corr(pd.Series(sent)) >= 0.75
+    assert set(zip(answers.features, answers.n_samples)) == {(",".join(features), lines.line_id.nunique())}
+    saved = ModelRegistry(spark, folders["model_dir"])
+    assert saved.available() == ["player_performance_on_player_games"]
+    assert saved.metadata(*saved.available())["settings"] == {"trees": 200, "depth": 4, "learning_rate": 0.05}
+
 
 def test_the_whole_training_job_replaces_the_saved_models(spark, rough_dir, tmp_path):
     options, saved = {"trees": 2, "model_dir": str(tmp_path)}, ModelRegistry(spark, str(tmp_path))
