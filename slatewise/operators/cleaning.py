@@ -129,9 +129,9 @@ class Cleaned:
     dropped_columns: list[str]
 
 
-def clean(df: DataFrame, strategy: str = "median") -> Cleaned:
-    """Drop repeats and sparse columns, fill the remaining gaps, fix types, and then drop outliers by quartiles."""
+def clean(df: DataFrame, strategy: str = "median", retype: bool = True) -> Cleaned:
+    """Drop repeats and sparse columns, fill the other gaps, optionally fix types, and drop outliers by quartiles."""
     distinct, _ = materialize(nan_to_null(df).distinct())
     sparse = sparse_columns(distinct)
     filled = impute_text(impute_numeric(distinct.drop(*sparse), strategy))
-    return Cleaned(drop_outliers_iqr(fix_types(filled)), sparse)
+    return Cleaned(drop_outliers_iqr(fix_types(filled) if retype else filled), sparse)

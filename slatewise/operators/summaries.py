@@ -33,6 +33,11 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long_form(df, columns, as_type="string").dropna().distinct().orderBy("column_name", "value")
 
 
+def with_total(df: DataFrame, by: str, *aggregates: Column) -> DataFrame:
+    """The ``aggregates`` of each group, and with a null group those of all rows, even if there are none."""
+    return df.groupBy(by).agg(*aggregates).unionByName(df.agg(*aggregates), allowMissingColumns=True)
+
+
 def box_summary(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Per group: exact quartiles, whiskers at the furthest values within 1.5 interquartile ranges, and outliers."""
     counts = reusable(count_values(df.select(*by, named(column).cast("double").alias("value")).dropna(), by))

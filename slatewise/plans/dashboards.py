@@ -49,17 +49,14 @@ def contest_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_dashboard(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The number of users at each risk level and in all, with their mean win rate and return."""
     profiles = read_table(spark, data_dir, "user_profiles")
-    return (
-        add_user_features(profiles, as_of)
-        .rollup("risk_level")
-        .agg(
-            F.count("*").alias("users"),
-            (F.count("*") / profiles.count()).alias("user_share"),
-            F.avg("win_rate").alias("avg_win_rate"),
-            F.avg("roi").alias("avg_roi"),
-        )
-        .fillna({"risk_level": "all"})
-    )
+    return summaries.with_total(
+        add_user_features(profiles, as_of),
+        "risk_level",
+        F.count("*").alias("users"),
+        F.try_divide(F.count("*"), F.lit(profiles.count())).alias("user_share"),
+        F.avg("win_rate").alias("avg_win_rate"),
+        F.avg("roi").alias("avg_roi"),
+    ).fillna({"risk_level": "all"})
 
 
 def anomalous_users_report(spark: SparkSession, data_dir: str, *, threshold: float = 3.0) -> DataFrame:
@@ -81,11 +78,10 @@ def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_calibration_error": "calibration_error",
         "win_rate": "result",
     }
+    markets = add_market_features(read_distinct(spark, data_dir, "market_odds", *columns))
+    figures = [F.count("*").alias("markets"), *[F.avg(feature).alias(name) for name, feature in means.items()]]
     return (
-        add_market_features(read_distinct(spark, data_dir, "market_odds", *columns))
-        .fillna({"market_type": "unknown"})
-        .rollup("market_type")
-        .agg(F.count("*").alias("markets"), *[F.avg(feature).alias(name) for name, feature in means.items()])
+        summaries.with_total(markets.fillna({"market_type": "unknown"}), "market_type", *figures)
         .select(F.when(F.col("market_type").isNull(), "all").otherwise("type").alias("scope"), "*")
         .fillna({"market_type": "all"})
     )

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slatewise.functions.numeric import DECIMALS
+from slatewise.functions.odds import BET_THRESHOLD
 from slatewise.operators import ensemble, evaluation
+from slatewise.operators.backtest import daily_profit
 from slatewise.operators.frames import union_all
-from slatewise.sources.tables import read_table
+from slatewise.operators.keyed import first_per_key
+from slatewise.sources.tables import read_distinct, read_table
 
 ENSEMBLE_MODELS = ("champion", "challenger", "legacy")
 ENSEMBLE_WEIGHTS = (3, 2, 1)
@@ -113,3 +116,22 @@ def ensemble_probabilities(
     )
     per_class = cases.select("task", "case_id", F.posexplode(blends).alias("class_label", "blend"))
     return per_class.select("task", "case_id", "class_label", "blend.*")
+
+
+def backtest_model_bets(spark: SparkSession, data_dir: str, *, threshold: float = BET_THRESHOLD) -> DataFrame:
+    """Replay the betting rule on every market model's logged probabilities, and follow its profit day by day.
+
+    A model gets one chance at a market: its first usable probability, against the closing odds.
+    """
+    logged = _predictions(spark, data_dir, "market").where(F.col("score").between(0, 1))
+    logged = logged.select("model", "case_id", "scored_at", "prediction_id", "score", "y_true")
+    first = first_per_key(logged, ["model", "case_id"], ["scored_at", "prediction_id"])
+    prices = read_distinct(spark, data_dir, "case_features", "task", "closing_odds")
+    quotes = first.join(prices.where("task = 'market' and closing_odds != 0"), "case_id").select(
+        "model",
+        F.col("scored_at").cast("date").alias("scored_date"),
+        F.col("score").alias("probability"),
+        F.col("closing_odds").alias("odds"),
+        F.col("y_true").alias("result"),
+    )
+    return daily_profit(quotes, ["model"], "scored_date", threshold)

@@ -7,15 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewise.functions.text import named
+from slatewise.operators import validation
 from slatewise.operators.features import players, users
 from slatewise.operators.features.encoding import CategoryEncoder
 from slatewise.operators.features.generic import add_generic_features
 from slatewise.operators.features.markets import add_market_features
+from slatewise.operators.features.preparation import prepare
 from slatewise.operators.features.scaling import SCALING_METHODS, Scaler
 from slatewise.operators.frames import numeric_columns, union_all, union_labelled
 from slatewise.sources.feature_store import FeatureStore
-from slatewise.sources.tables import AS_OF, read_distinct, read_table
-from slatewise.sources.versions import publish
+from slatewise.sources.tables import AS_OF, read_distinct, read_raw, read_table
+from slatewise.sources.versions import publish, publish_report
 from slatewise.workspace import map_concurrently, output_folder, reusable
 
 QUARTER_ENDS = ("2024-04-01", "2024-07-01", "2024-10-01", "2025-01-01")
@@ -111,6 +113,33 @@ def encode_market_categories(spark: SparkSession, data_dir: str, *, output_dir:
     return wide.select("event_id", F.inline(F.array(*map(outcome, columns))))
 
 
+def prepare_modeling_table(
+    spark: SparkSession, data_dir: str, *, table: str = "user_profiles", output_dir: str | None = None
+) -> DataFrame:
+    """Take a raw table to a model-ready one: validate, clean, derive features, encode and scale.
+
+    Writes the issues, a report, the fitted codes and scaling, and the wide table as a feature set. Returns one row per
+    surviving id and feature, with its value before and after scaling.
+    """
+    folder, raw = output_folder(spark, output_dir), read_raw(spark, data_dir, table)
+    if table in validation.PRESET_RULES:
+        checks = validation.validate(raw, validation.PRESET_RULES[table])
+        publish(validation.issues(checks), f"{folder}/{table}_issues")
+    prepared = prepare(raw)
+    prepared.encoder.save(f"{folder}/{table}_encoder")
+    prepared.scaler.save(spark, f"{folder}/{table}_scaler")
+    FeatureStore(spark, f"{folder}/feature_store").save(f"{table}_prepared", prepared.scaled(), "Ready for modelling")
+    n_raw = raw.count()
+    publish_report(
+        spark,
+        f"{folder}/{table}_report",
+        initial_shape=[n_raw, len(raw.columns)],
+        final_shape=[prepared.n_rows, len(prepared.table.columns)],
+        rows_removed=n_raw - prepared.n_rows,
+    )
+    return prepared.cells(raw.columns[0])
+
+
 def feature_store_publish(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
