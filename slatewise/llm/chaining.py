@@ -5,6 +5,8 @@ An *anchor* is a pair of word positions, one in each document, at which both sho
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import compress, count
+from operator import ne
 from typing import NamedTuple
 
 Anchor = tuple[int, int]
@@ -80,7 +82,11 @@ def _extend(words: Sequence[int], source: Sequence[int], edit_cost: float) -> tu
 
     For one more edit at a time, follow matching words as far as they go on each diagonal that is still promising.
     """
-    best_score, best, reach, edits = 0.0, (0, 0, 0), {0: 0}, 0
+    same = next(compress(count(), map(ne, words, source)), min(len(words), len(source)))
+    # Most seeds lie in a short stock phrase. If no words within reach of its end are equal, edits cannot gain anything.
+    if set(words[same : same + _DROP_EDITS + 1]).isdisjoint(source[same : same + _DROP_EDITS + 1]):
+        return same, same, 0
+    best_score, best, reach, edits = 0.0, (0, 0, 0), {0: same}, 0
     while reach:
         further = {}
         for diagonal, here in reach.items():

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from slatewise.llm.arrays import binaries, bytes_of, lengths_of, mix, offsets_of, ranges
-from slatewise.llm.chaining import Alignment, align_chain, collinear_chains
+from slatewise.llm.arrays import binaries, bytes_of, lengths_of, mix, ranges
+from slatewise.llm.chaining import Alignment, Anchor, align_chain, collinear_chains
 from slatewise.llm.documents import boxed, map_slices, text_digest, texts_of
 from slatewise.llm.scratch import keeps_only_its_result
 from slatewise.llm.words import Words
@@ -103,10 +103,16 @@ def _in_later_documents(matches: DataFrame) -> DataFrame:
     return matches.where("not (doc_id <=> source_doc_id and digest = source_digest)")
 
 
+def _thinned(here: list[int], there: list[int], window: int) -> list[Anchor]:
+    """A run of one repeated word has the same seed at every position. One in each window is enough to align it."""
+    last_to_first = sorted(zip(here, there), reverse=True)
+    return list({(position // window, source): (position, source) for position, source in last_to_first}.values())
+
+
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     def chain(batch: pa.RecordBatch) -> dict:
-        pairs = map(zip, batch["here"].to_pylist(), batch["there"].to_pylist())
-        found = [(row, *zip(*one)) for row, pair in enumerate(pairs) for one in collinear_chains([*pair], rules.max_gap)]
+        pairs = map(partial(_thinned, window=rules.window), batch["here"].to_pylist(), batch["there"].to_pylist())
+        found = [(row, *zip(*one)) for row, pair in enumerate(pairs) for one in collinear_chains(pair, rules.max_gap)]
         rows, here, there = zip(*found)
         return {name: batch[name].take(list(rows)) for name in (*_DOCUMENT, *_SOURCE)} | {"here": here, "there": there}
 
@@ -192,7 +198,7 @@ def _uncovered_runs(batch: pa.RecordBatch, rules: PassageRules) -> dict:
 
 
 def _spans(passages: DataFrame) -> DataFrame:
-    return passages.groupBy(*_DOCUMENT).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    return passages.groupBy(*_DOCUMENT).agg(*[F.collect_list(edge).alias(f"{edge}s") for edge in ("start", "end")])
 
 
 def _remaining_exact_passages(
@@ -203,6 +209,11 @@ def _remaining_exact_passages(
     suspects = lookup(texts, lookup(enough, _spans(aligned), _DOCUMENT).hint("shuffle_hash"), _DOCUMENT, "inner")
     repeats = _in_later_documents(_match_to_first(suspects, partial(_uncovered_runs, rules=rules)))
 
+    # Periodic text matches one source run at many positions. The first and last of those that overlap cover them all.
+    overlapping = repeats.groupBy(*_DOCUMENT, *_SOURCE, "source_position", F.floor(F.col("position") / rules.min_words))
+    outermost = F.array_distinct(F.array(F.min("position"), F.max("position"))).alias("positions")
+    repeats = overlapping.agg(outermost).withColumn("position", F.explode("positions"))
+
     # Runs that follow each other word by word in both documents form one passage.
     diagonal = [*_DOCUMENT, *_SOURCE, "shift"]
     stretch = F.col("position") - F.dense_rank().over(Window.partitionBy(*diagonal).orderBy("position"))
