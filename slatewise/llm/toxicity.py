@@ -33,8 +33,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 # A term's rate is its uses per this many words, up to 1.
 _RATE_WORDS = 50
 
-# The G statistic that a term needs to be considered: one unrelated term in 100,000 reaches it by chance.
-_MIN_EVIDENCE = 19.5
+# The G statistic that a term needs to be considered: one unrelated term in 100 reaches it by chance.
+_MIN_EVIDENCE = 6.63
 
 # The fold that the final models leave out, which no row is in.
 _NO_FOLD = -1
