@@ -15,17 +15,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions.text import named
 from slatewise.llm.arrays import lists, offsets_of, sliced
 from slatewise.llm.documents import map_slices, texts_of, whole_text
+from slatewise.llm.scratch import keeps_only_its_result
 from slatewise.llm.words import Words, byte_class
 from slatewise.operators.keyed import top_per_key
-from slatewise.workspace import map_concurrently, materialize, scratch_scope, use_every_core
+from slatewise.workspace import map_concurrently, scratch_scope
 
 _SEPARATORS = ~byte_class([*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)])
 _STEM_BYTES = (4, 5, 6, 7)
@@ -36,6 +35,8 @@ _RATE_WORDS = 50
 # The G statistic that a term needs to be considered: one unrelated term in 100 reaches it by chance.
 _MIN_EVIDENCE = 6.63
 
+_NEWTON_STEPS = 50
+
 # The fold that the final models leave out, which no row is in.
 _NO_FOLD = -1
 
@@ -115,6 +116,7 @@ class ClassifierChain:
         return docs.where(F.size(flags) == 0)
 
 
+@keeps_only_its_result
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int, folds: int
 ) -> DataFrame:
@@ -126,7 +128,7 @@ def _labelled_sample(
     sample = texts_of(docs).join(chosen, "doc_id").groupBy("doc_id", "labels").agg(F.max("text").alias("text"))
     fold = F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int").alias("fold")
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return materialize(sample.select(F.make_valid_utf8("text").alias("text"), "labels", fold).repartition(cores))[0]
+    return sample.select(F.make_valid_utf8("text").alias("text"), "labels", fold).repartition(cores)
 
 
 def _evidence(with_term: list[Column], in_all: list[int]) -> Column:
@@ -171,6 +173,28 @@ def _training_inputs(batch: pa.RecordBatch, lexicon: np.ndarray, chains: Sequenc
     return {"inputs": lists(inputs.ravel().astype(np.float32), inputs.shape[1] * np.arange(len(batch) + 1))}
 
 
+def _logistic_weights(rows: pa.Table, ridge: float) -> np.ndarray:
+    """The weights of the ``inputs``, then the bias, that minimise the penalised log loss, by damped Newton steps."""
+    inputs = rows["inputs"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    signed = np.column_stack([inputs, np.ones(len(rows))])
+    signed *= 2 * rows["label"].to_numpy()[:, None] - 1
+    penalty, weights = np.append(np.full(inputs.shape[1], ridge), 1e-9), np.zeros(signed.shape[1])
+
+    def loss(tried: np.ndarray) -> float:
+        return np.logaddexp(0, -(signed @ tried)).sum() + penalty @ tried**2 / 2
+
+    for _ in range(_NEWTON_STEPS):
+        wrong = np.exp(-np.logaddexp(0, signed @ weights))
+        scaled, downhill = signed * np.sqrt(wrong * (1 - wrong))[:, None], wrong @ signed - penalty * weights
+        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalty), downhill)
+        if step @ downhill < 1e-6:
+            break
+        while loss(weights + step) > loss(weights):
+            step /= 2
+        weights = weights + step
+    return weights
+
+
 def fit_classifier_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -193,18 +217,22 @@ def fit_classifier_chain(
     left_out = [[_NO_FOLD, *(range(folds) if category < last else [])] for category in range(len(categories))]
     chains: dict[int, list[Link]] = {fold: [] for fold in (_NO_FOLD, *range(folds))}
 
+    # A fit has at most ``max_labelled`` by ``lexicon_size`` inputs. One task solves that in seconds, where a
+    # distributed solver would spend far longer starting a job for each of its steps.
+    def solve(rows: pa.Table) -> pa.Table:
+        return pa.table({"weights": [_logistic_weights(rows, ridge)]})
+
     def fit_link(category: int, fold: int) -> Link:
         lexicon, (negatives, positives) = lexicons[category, fold], class_sizes[category, fold]
         if not (negatives and positives and len(lexicon) + category):
             log_odds = np.log(positives / negatives) if negatives and positives else np.inf if positives else -np.inf
             return Link(lexicon, np.zeros(len(lexicon) + category), log_odds)
         rows = sample.select("text", "fold", F.col("labels")[category].alias("label"))
-        rows = use_every_core(rows.where(F.isnotnull("label") & (F.col("fold") != fold)))
+        rows = rows.where(F.isnotnull("label") & (F.col("fold") != fold))
         prepare = partial(_training_inputs, lexicon=lexicon, chains=[chains[other] for other in range(folds)])
         inputs = map_slices(rows, prepare, "label int, inputs array<float>")
-        learner = LogisticRegression(regParam=ridge / (negatives + positives), standardization=False, maxIter=60)
-        model = learner.fit(inputs.select("label", array_to_vector("inputs").alias("features")))
-        return Link(lexicon, model.coefficients.toArray(), model.intercept)
+        ((weights,),) = inputs.groupBy().applyInArrow(solve, "weights array<double>").collect()
+        return Link(lexicon, np.array(weights[:-1]), weights[-1])
 
     with scratch_scope(spark):
         sample = _labelled_sample(docs, labels, categories, max_labelled, folds)

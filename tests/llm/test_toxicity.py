@@ -40,6 +40,14 @@ def test_a_later_model_learns_from_the_chain_that_did_not_see_the_row():
     assert toxicity._training_inputs(rows, nothing, chains)["inputs"].to_pylist() == [[1], [0], [0.5], [1]]
 
 
+def test_the_logistic_fit_recovers_known_weights():
+    dice = np.random.default_rng(0)
+    inputs = dice.random((20_000, 2))
+    labels = dice.random(20_000) < 1 / (1 + np.exp(1 - inputs @ [3, -2]))
+    rows = pa.table({"label": labels.astype(int), "inputs": list(inputs)})
+    assert np.allclose(toxicity._logistic_weights(rows, ridge=0.05), [3, -2, -1], atol=0.1)
+
+
 def test_held_out_accuracy_on_the_samples(spark, data_dir):
     docs, labels = (queries.read(spark, data_dir, name) for name in ("documents", "labels"))
     seen = labels.where("doc_id % 3 > 0").selectExpr("doc_id", "1 - quality as junk", "toxic")
