@@ -58,20 +58,29 @@ def confusion_matrix(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return grid.select(*by, "actual", "predicted", in_cell.alias("n_rows"))
 
 
-def classification_report(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Precision, recall and F1 per class, beside accuracy and their plain and support-weighted means."""
+def _per_class(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each class's counts and figures. Rows are counted by class, not by pair, so classes may be many."""
     label, support, correct, called = map(F.col, ("class_label", "support", "_correct", "_called"))
-    counts = {
-        "support": _rows_where(lambda cell: cell["actual"] == label),
-        "_called": _rows_where(lambda cell: cell["predicted"] == label),
-        "_correct": _rows_where(lambda cell: (cell["actual"] == label) & (cell["predicted"] == label)),
-    }
+    is_actual, is_called = F.col("y_true") == label, F.col("y_pred") == label
+    counts = {"support": is_actual, "_called": is_called, "_correct": is_actual & is_called}
     per_class = {
         "class_precision": ratio_or_zero(correct, called),
         "class_recall": ratio_or_zero(correct, support),
         "class_f1": ratio_or_zero(2 * correct, called + support),
     }
-    classes = Window.partitionBy(*by)
+    labels = F.when(F.col("y_true") == F.col("y_pred"), F.array("y_true")).otherwise(F.array("y_true", "y_pred"))
+    return (
+        df.dropna(subset=["y_true", "y_pred"])
+        .withColumn("class_label", F.explode(labels))
+        .groupBy(*by, "class_label")
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+        .withColumns(per_class)
+    )
+
+
+def classification_report(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Precision, recall and F1 per class, beside accuracy and their plain and support-weighted means."""
+    support, correct, classes = F.col("support"), F.col("_correct"), Window.partitionBy(*by)
     n_rows = F.sum(support).over(classes)
     figures = {name: F.col(f"class_{name}") for name in _CLASS_FIGURES}
     overall = (
@@ -79,21 +88,15 @@ def classification_report(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         | {f"macro_{name}": F.avg(figure).over(classes) for name, figure in figures.items()}
         | {f"weighted_{name}": F.sum(support * figure).over(classes) / n_rows for name, figure in figures.items()}
     )
-    return (
-        _class_tables(df, by)
-        .withColumn("class_label", F.explode("classes"))
-        .withColumns(counts)
-        .drop("cells", "classes")
-        .withColumns(per_class)
-        .withColumns(overall)
-        .drop("_called", "_correct")
-    )
+    return _per_class(df, by).withColumns(overall).drop("_called", "_correct")
 
 
 def classification_scores(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy and the support-weighted precision, recall and F1."""
-    weighted = [F.col(f"weighted_{name}").alias(name) for name in _CLASS_FIGURES]
-    return classification_report(df, by).select(*by, "accuracy", *weighted).distinct()
+    n_rows = F.sum("support")
+    weighted = [(F.sum(F.col("support") * F.col(f"class_{name}")) / n_rows).alias(name) for name in _CLASS_FIGURES]
+    scores = _per_class(df, by).groupBy(*by).agg((F.sum("_correct") / n_rows).alias("accuracy"), *weighted)
+    return scores.dropna(subset="accuracy")
 
 
 def _binary(df: DataFrame) -> DataFrame:

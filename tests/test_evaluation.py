@@ -31,3 +31,8 @@ def test_models_are_blended_by_normalised_weights(table):
 def test_an_impossible_ensemble_is_an_error(spark, n_models, weights):
     with pytest.raises(ValueError):
         ensemble.blend([F.lit(1.0)] * n_models, weights)
+
+
+def test_any_number_of_classes_can_be_scored(spark):
+    half_right = spark.range(50_000).selectExpr("id as y_true", "id - id % 2 as y_pred")
+    assert_same_rows(evaluation.classification_scores(half_right), [(0.5, 0.25, 0.5, 1 / 3)])
