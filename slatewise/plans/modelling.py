@@ -110,7 +110,7 @@ def train_all_models(
         registry.load(kind)
 
     map_concurrently(spark, train_and_reload, MODELS)
-    return registry.listing()
+    return registry.listing().where(F.col("model").isin([kind.name for kind in MODELS]))
 
 
 def train_on_available_features(

@@ -264,6 +264,7 @@ def test_the_whole_training_job_replaces_the_saved_models(spark, rough_dir, tmp_
         "anomaly_detection": modelling.train_anomaly_model,
     }
     n_scored = map_concurrently(spark, lambda job: job(spark, rough_dir, **options).dropna().count(), jobs.values())
+    modelling.train_on_available_features(spark, rough_dir, **options)
     listing = modelling.train_all_models(spark, rough_dir, **options)
     assert_same_rows(listing.select("model", "n_samples"), zip(jobs, n_scored))
 
