@@ -64,3 +64,5 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZ
         slice_numbers = offsets_of(weights)[:-1] // size
         for start, end in pairwise([*np.flatnonzero(np.diff(slice_numbers, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow keeps freed memory for itself, which in a long-lived worker adds to whatever NumPy needs next.
+            pa.default_memory_pool().release_unused()

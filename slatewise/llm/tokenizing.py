@@ -30,8 +30,8 @@ _SPACE_MARKS = ("Ġ", "Ċ")
 _WORDS_PER_TEXT = 128
 _TEXTS_PER_CALL = 128
 
-# Together these bound the memory of a worker's cache to about 200 MB.
-_CACHED_SEGMENTS = 1 << 20
+# Together these bound the memory of a worker's cache to about 80 MB.
+_CACHED_SEGMENTS = 340_000
 _CACHED_SEGMENT_BYTES = 32
 
 # Every kind of character that decides a cut. A tokenizer is tried on all their triples before it is trusted.
