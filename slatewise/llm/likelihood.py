@@ -101,7 +101,7 @@ class SubwordModel:
             }
 
         schema = "doc_id long, n_words long, log_marginal double, gain double, rare array<binary>"
-        return map_slices(use_every_core(texts_of(docs)), read, schema)
+        return map_slices(texts_of(docs), read, schema)
 
     def score(self, docs: DataFrame, frequent_words: int = 1 << 19) -> DataFrame:
         """One row for each row of ``docs``, also for repeated rows and null ids. A null text is empty.
@@ -142,7 +142,7 @@ def fit_subword_model(
     segmentations, with the vocabulary's own scores worth ``prior_tokens`` observations. Without steps, or without
     training rows, those scores are used unchanged. Repeated rows count as often as they occur.
     """
-    per_slice = map_slices(use_every_core(training.select(whole_text())), _count_tokens, "word binary, count long")
+    per_slice = map_slices(training.select(whole_text()), _count_tokens, "word binary, count long")
     is_end = F.col("word") == F.lit(_END)
     tokens, totals = materialize_measured(
         per_slice.groupBy("word").agg(F.sum("count").alias("count")),
