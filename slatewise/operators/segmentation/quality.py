@@ -14,7 +14,7 @@ from slatewise.operators.segmentation.points import as_matrix, squared_distances
 from slatewise.operators.segmentation.summaries import SEGMENT, summarize
 from slatewise.workspace import materialize_measured
 
-# The cells that stand for a segment. In trials with up to ten axes, this many kept mean silhouettes within 0.005.
+# The cells that stand for a segment. On eight heavy-tailed axes, this many keep mean silhouettes within 0.005.
 CELLS = 256
 
 # A task meets about this many points with this many cells, and holds this many of their distances at a time.
