@@ -37,6 +37,9 @@ _MIN_EVIDENCE = 6.63
 
 _NEWTON_STEPS = 50
 
+# The rows that a Newton step holds in double precision at a time.
+_BLOCK_ROWS = 1_024
+
 # The fold that the final models leave out, which no row is in.
 _NO_FOLD = -1
 
@@ -173,20 +176,30 @@ def _training_inputs(batch: pa.RecordBatch, lexicon: np.ndarray, chains: Sequenc
     return {"inputs": lists(inputs.ravel().astype(np.float32), inputs.shape[1] * np.arange(len(batch) + 1))}
 
 
+def _signed_inputs(block: pa.RecordBatch) -> np.ndarray:
+    """Each row's ``inputs`` and a 1 for the bias, negated if its ``label`` is 0."""
+    inputs = block["inputs"].flatten().to_numpy().reshape(len(block), -1)
+    signs = (2 * block["label"].to_numpy()[:, None] - 1).astype(inputs.dtype)
+    return np.hstack([inputs * signs, signs])
+
+
 def _logistic_weights(rows: pa.Table, ridge: float) -> np.ndarray:
     """The weights of the ``inputs``, then the bias, that minimise the penalised log loss, by damped Newton steps."""
-    inputs = rows["inputs"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    signed = np.column_stack([inputs, np.ones(len(rows))])
-    signed *= 2 * rows["label"].to_numpy()[:, None] - 1
-    penalty, weights = np.append(np.full(inputs.shape[1], ridge), 1e-9), np.zeros(signed.shape[1])
+    blocks = [_signed_inputs(block) for block in rows.to_batches(_BLOCK_ROWS) if len(block)]
+    weights = np.zeros(blocks[0].shape[1])
+    penalty = np.append(np.full(len(weights) - 1, ridge), 1e-9)
 
     def loss(tried: np.ndarray) -> float:
-        return np.logaddexp(0, -(signed @ tried)).sum() + penalty @ tried**2 / 2
+        return sum(np.logaddexp(0, -(signed @ tried)).sum() for signed in blocks) + penalty @ tried**2 / 2
 
     for _ in range(_NEWTON_STEPS):
-        wrong = np.exp(-np.logaddexp(0, signed @ weights))
-        scaled, downhill = signed * np.sqrt(wrong * (1 - wrong))[:, None], wrong @ signed - penalty * weights
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalty), downhill)
+        curvature, downhill = np.diag(penalty), -penalty * weights
+        for signed in blocks:
+            wrong = np.exp(-np.logaddexp(0, signed @ weights))
+            scaled = signed * np.sqrt(wrong * (1 - wrong))[:, None]
+            curvature += scaled.T @ scaled
+            downhill += wrong @ signed
+        step = np.linalg.solve(curvature, downhill)
         if step @ downhill < 1e-6:
             break
         while loss(weights + step) > loss(weights):
