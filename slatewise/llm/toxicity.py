@@ -23,8 +23,7 @@ from slatewise.llm.arrays import lists, offsets_of, sliced
 from slatewise.llm.documents import map_slices, texts_of, whole_text
 from slatewise.llm.scratch import keeps_only_its_result
 from slatewise.llm.words import Words, byte_class
-from slatewise.operators.keyed import top_per_key
-from slatewise.workspace import map_concurrently, scratch_scope
+from slatewise.workspace import map_concurrently, materialize, scratch_scope
 
 _SEPARATORS = ~byte_class([*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)])
 _STEM_BYTES = (4, 5, 6, 7)
@@ -162,10 +161,13 @@ def _choose_lexicons(sample: DataFrame, fits: list[tuple[int, int]], size: int)
     present = map_slices(sample, lambda batch: {"terms": _Terms(batch["text"]).present()}, schema)
     per_term = present.withColumn("term", F.explode("terms")).groupBy("term").agg(*all_counts)
     evidence = per_term.select("term", F.posexplode(F.array(*map(judged, range(len(fits))))).alias("fit", "evidence"))
-    telling = evidence.where(F.col("evidence") >= _MIN_EVIDENCE)
-    best = top_per_key(telling, ["fit"], [F.desc("evidence"), "term"], size, "place").toArrow().sort_by("term")
-    terms, numbers = best["term"].to_numpy(), best["fit"].to_numpy()
-    return class_sizes, {fit: terms[numbers == number] for number, fit in enumerate(fits)}
+    telling, _ = materialize(evidence.where(F.col("evidence") >= _MIN_EVIDENCE))
+
+    def best_terms(number: int) -> np.ndarray:
+        best = telling.where(F.col("fit") == number).orderBy(F.desc("evidence"), "term").take(size)
+        return np.array(sorted(row.term for row in best), np.int64)
+
+    return class_sizes, dict(zip(fits, map_concurrently(sample.sparkSession, best_terms, range(len(fits)))))
 
 
 def _training_inputs(batch: pa.RecordBatch, lexicon: np.ndarray, chains: Sequence[Sequence[Link]]) -> dict:
