@@ -5,7 +5,8 @@ An *anchor* is a pair of word positions, one in each document, at which both sho
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import compress, count
+from itertools import compress, count, product
+from math import ceil, floor
 from operator import ne
 from typing import NamedTuple
 
@@ -77,6 +78,26 @@ class Alignment(NamedTuple):
         return (self.end - self.start + self.source_end - self.source_start) / 2
 
 
+def _edit_cost(min_identity: float) -> float:
+    """The words of an alignment that pay for one edit. Rounded, so that exactly ``min_identity`` is enough."""
+    return floor(round(1e9 / max(1 - min_identity, 1e-12), 3)) / 1e9
+
+
+def most_edits(min_words: int, min_identity: float) -> int:
+    """The most edits in a passage of under twice the minimum length. One half of a longer one is a passage itself."""
+    return int(2 * min_words / (_edit_cost(min_identity) - 0.5))
+
+
+def intact_words(min_words: int, min_identity: float) -> int:
+    """The longest unedited stretch of a passage whose changed and left-out words are spread as evenly as can be."""
+    cost = _edit_cost(min_identity)
+    return min(
+        ceil((length - changed) / (changed + int((length - cost * changed) / (cost - 0.5)) + 1))
+        for length in range(min_words, 2 * min_words)
+        for changed in range(int(length / cost) + 1)
+    )
+
+
 def _extend(words: Sequence[int], source: Sequence[int], edit_cost: float) -> tuple[int, int, int]:
     """The lengths of the two prefixes that align best, and the edits between them (Zhang et al., 2000).
 
@@ -96,7 +117,7 @@ def _extend(words: Sequence[int], source: Sequence[int], edit_cost: float) -> tu
             while here < last and words[here] == source[here - diagonal]:
                 here += 1
             score = here - diagonal / 2 - edit_cost * edits
-            if score > best_score:
+            if score >= best_score:
                 best_score, best = score, (here, here - diagonal, edits)
             if score > best_score - edit_cost * _DROP_EDITS:
                 for onto, position in ((diagonal - 1, here), (diagonal, here + 1), (diagonal + 1, here + 1)):
@@ -126,7 +147,7 @@ def align_chain(
 
     Neighbouring alignments are joined across up to ``max_bridge`` unmatched words, if each of the two could pay for it.
     """
-    edit_cost, joined = 1 / max(1 - min_identity, 1e-12), []
+    edit_cost, joined = _edit_cost(min_identity), []
     for found in _around_anchors(words, source, chain, edit_cost):
         if joined:
             last = joined[-1]
@@ -138,3 +159,75 @@ def align_chain(
                 continue
         joined.append(found)
     return joined
+
+
+def _extensions(words: Sequence[int], source: Sequence[int], edit_cost: float, max_edits: int) -> list[tuple]:
+    """Score, both lengths and edits of the aligned prefixes that end in equal words and outscore all longer ones."""
+    found, reach = [], {0: 0}
+    for edits in range(max_edits + 1):
+        further = {}
+        for diagonal, begin in reach.items():
+            here, last = begin, min(len(words), len(source) + diagonal)
+            if here > last:
+                continue
+            while here < last and words[here] == source[here - diagonal]:
+                here += 1
+            if here > begin or not edits:
+                found.append((here, here - diagonal / 2 - edit_cost * edits, here - diagonal, edits))
+            for onto, position in ((diagonal - 1, here), (diagonal, here + 1), (diagonal + 1, here + 1)):
+                if further.get(onto, -1) < position:
+                    further[onto] = position
+        reach = further
+    best = []
+    for here, score, there, edits in sorted(found, reverse=True):
+        if not best or score > best[-1][0]:
+            best.append((score, here, there, edits))
+    return best
+
+
+def passage_through(
+    words: Sequence[int], source: Sequence[int], anchor: Anchor, min_words: int, min_identity: float
+) -> Alignment | None:
+    """The best alignment through ``anchor`` that is long and similar enough, with equal words at both ends.
+
+    Unlike a local alignment, it keeps an end that does not pay for its own edits, as long as the whole does.
+    """
+    (here, there), limits = anchor, (_edit_cost(min_identity), most_edits(min_words, min_identity))
+    behind = _extensions(words[:here][::-1], source[:there][::-1], *limits)
+    sides = product(behind, _extensions(words[here:], source[there:], *limits))
+    passages = [
+        (score + more_score, Alignment(here - back, here + on, there - source_back, there + source_on, edits + more))
+        for (score, back, source_back, edits), (more_score, on, source_on, more) in sides
+        if back + on >= min_words and score + more_score >= -1e-9
+    ]
+    return max(passages)[1] if passages else None
+
+
+def _holds(one: Alignment, words: Sequence[int], source: Sequence[int], anchor: Anchor) -> bool:
+    """Whether an alignment spans an anchor and all the equal words that follow it."""
+    here, there = anchor
+    if not one.start <= here < one.end:
+        return False
+    beyond = there + one.end - here
+    if one.end == len(words) or beyond >= len(source) or words[one.end] != source[beyond]:
+        return True
+    return words[here : one.end] != source[there:beyond]
+
+
+def passages_along(
+    words: Sequence[int],
+    source: Sequence[int],
+    chain: Sequence[Anchor],
+    min_words: int,
+    min_identity: float,
+    max_bridge: int,
+    thorough: bool,
+) -> list[Alignment]:
+    """The alignments along ``chain`` that have ``min_words``; if ``thorough``, also a passage for any anchor left."""
+    aligned = align_chain(words, source, chain, min_identity, max_bridge)
+    found = [one for one in aligned if one.end - one.start >= min_words]
+    for anchor in chain if thorough else ():
+        is_left = not any(_holds(one, words, source, anchor) for one in found)
+        if is_left and (passage := passage_through(words, source, anchor, min_words, min_identity)):
+            found.append(passage)
+    return found

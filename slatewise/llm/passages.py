@@ -6,12 +6,14 @@
 3. *Align.* The words around each chain are fetched and aligned, which gives the passage's true ends and its edits.
 4. *Complete.* A passage whose seeds all occurred first in other, shorter quotations has no match to its own earlier
    copy. So wherever text is made of shared seeds yet still uncovered, every run of the minimum length is compared too.
+5. *Seed densely.* Frequent edits can destroy every winnowed seed. So in text that is still uncovered, every run as short
+   as the rules guarantee to stay unedited is a seed: four words, for 50 words at an identity of 0.8.
 
 Documents are ordered by id, with null first. Rows with the same id are one document if their texts are equal, and
 are otherwise ordered by a hash of the text. Words are compared by hashes, with A to Z lower-cased.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from slatewise.llm.arrays import binaries, bytes_of, lengths_of, mix, ranges
-from slatewise.llm.chaining import Alignment, Anchor, align_chain, collinear_chains
+from slatewise.llm.chaining import Alignment, Anchor, collinear_chains, intact_words, most_edits, passages_along
 from slatewise.llm.documents import boxed, map_slices, text_digest, texts_of
 from slatewise.llm.scratch import keeps_only_its_result
 from slatewise.llm.words import Words
@@ -39,7 +41,8 @@ class PassageRules:
     """A passage has at least ``min_words`` words, and edits in at most ``1 - min_identity`` of them.
 
     A seed is the lowest-hashed of ``window`` consecutive runs of ``seed_words`` words. Seeds are chained across about
-    ``max_gap`` words without one, and an alignment may span ``max_bridge`` words that match nothing.
+    ``max_gap`` words without one, and alignments are joined across ``max_bridge`` words that match nothing. These
+    sparse seeds only settle most text cheaply. What they miss is searched with seeds of ``intact_words``.
     """
 
     min_words: int = 50
@@ -58,6 +61,16 @@ class PassageRules:
         """The length from which an unedited stretch is certain to hold a seed."""
         return self.seed_words + self.window - 1
 
+    @property
+    def intact_words(self) -> int:
+        """The length of an unedited stretch that every passage is certain to hold."""
+        return intact_words(self.min_words, self.min_identity)
+
+    @property
+    def reach(self) -> int:
+        """How far from one of its seeds a passage of under twice the minimum length can go, in either document."""
+        return 2 * self.min_words + most_edits(self.min_words, self.min_identity)
+
 
 def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each position. Runs wrap around at the end."""
@@ -156,8 +169,9 @@ def _words_around(chains: DataFrame, texts: DataFrame, flank: int) -> DataFrame:
 
 
 @keeps_only_its_result
-def _aligned_passages(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
-    flank = rules.min_words + rules.sure_words
+def _aligned_passages(texts: DataFrame, matches: DataFrame, rules: PassageRules, thorough: bool = False) -> DataFrame:
+    flank = rules.reach if thorough else rules.min_words + rules.sure_words
+    limits = rules.min_words, rules.min_identity, rules.max_bridge
 
     def align(batch: pa.RecordBatch) -> dict:
         found, inputs = [], [batch[name].to_pylist() for name in ("here", "there", "words", "source_words")]
@@ -165,9 +179,8 @@ def _aligned_passages(texts: DataFrame, matches: DataFrame, rules: PassageRules)
             base, source_base = max(here[0] - flank, 0), max(there[0] - flank, 0)
             chain = [(first - base, second - source_base) for first, second in zip(here, there)]
             words, source = (memoryview(b"".join(parts)).cast("I") for parts in blocks)
-            for one in align_chain(words, source, chain, rules.min_identity, rules.max_bridge):
-                if one.end - one.start >= rules.min_words:
-                    found.append((row, *np.add(one, (base, base, source_base, source_base, 0))))
+            for one in passages_along(words, source, chain, *limits, thorough):
+                found.append((row, *np.add(one, (base, base, source_base, source_base, 0))))
         rows, *figures = np.array(found, np.int64).reshape(-1, 6).T
         return {name: batch[name].take(rows) for name in (*_DOCUMENT, *_SOURCE)} | dict(zip(Alignment._fields, figures))
 
@@ -201,6 +214,7 @@ def _spans(passages: DataFrame) -> DataFrame:
     return passages.groupBy(*_DOCUMENT).agg(*[F.collect_list(edge).alias(f"{edge}s") for edge in ("start", "end")])
 
 
+@keeps_only_its_result
 def _remaining_exact_passages(
     texts: DataFrame, matches: DataFrame, aligned: DataFrame, rules: PassageRules
 ) -> DataFrame:
@@ -227,6 +241,22 @@ def _remaining_exact_passages(
     )
 
 
+def _remaining_edited_passages(texts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    dense = replace(rules, seed_words=rules.intact_words, window=1)
+    matches = lookup(_match_to_first(texts, partial(_winnow, rules=dense)), _spans(found), _DOCUMENT)
+    inside = f"span -> span.starts <= position and position + {dense.seed_words} <= span.ends"
+    uncovered = matches.where(f"starts is null or not exists(arrays_zip(starts, ends), {inside})")
+    return _aligned_passages(texts, uncovered, dense, thorough=True)
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Without the passages that lie inside another from the same source."""
+    order = "start", F.desc("end"), "edits", "source_start", "source_end"
+    before = Window.partitionBy(*_DOCUMENT, *_SOURCE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    marked = passages.withColumn("reached", F.max("end").over(before))
+    return marked.where("reached is null or reached < end").drop("reached")
+
+
 def _digest() -> Column:
     return F.shiftright(text_digest(), 32).cast("int").alias("digest")
 
@@ -236,7 +266,8 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     texts = use_every_core(distinct_rows(texts_of(docs, _digest()), "doc_id"))
     matches = _match_to_first(texts, partial(_winnow, rules=rules))
     aligned = _aligned_passages(texts, matches, rules)
-    return aligned.unionByName(_remaining_exact_passages(texts, matches, aligned, rules))
+    found = aligned.unionByName(_remaining_exact_passages(texts, matches, aligned, rules))
+    return _outermost(found.unionByName(_remaining_edited_passages(texts, found, rules)))
 
 
 def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:

@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -22,6 +22,22 @@ def edit_distance(first, second):
     return row[-1]
 
 
+def edited(words, positions):
+    """The words with typos, made up for the tests, at some positions."""
+    return [f"{word}-typo" if n in positions else word for n, word in enumerate(words)]
+
+
+def covered_words(documents, texts):
+    """The words of each document that lie in a passage. Every passage is checked against its true edit distance."""
+    rows, covered = [(n, " ".join(words), None) for n, words in texts.items()], {}
+    for n, source, start, end, source_start, source_end, identity in find_passages(documents(rows)).collect():
+        edits = edit_distance(texts[n][start:end], texts[source][source_start:source_end])
+        assert source < n and end - start >= 50
+        assert 0.8 <= identity <= 1 - 2 * edits / (end - start + source_end - source_start) + 1e-9
+        covered.setdefault(n, set()).update(range(start, end))
+    return covered
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_the_first_chain_is_the_best_of_all_pairs_of_anchors(seed):
     dice = random.Random(seed)
@@ -71,6 +87,16 @@ def test_planted_passages_are_found_and_every_report_is_true(documents):
     assert covered == {n: set(positions) for n, positions in expected.items()}
 
 
+def test_short_copies_with_frequent_edits_are_found(documents):
+    texts, cases = {}, list(product((50, 60, 75, 100), range(5, 16)))
+    for n, (length, step) in enumerate(cases):
+        texts[n] = fresh(f"w{n}-", length)
+        texts[100 + n] = edited(texts[n], range(step - 1, length - 1, step))
+    covered = covered_words(documents, texts)
+    assert set(covered) == {100 + n for n in range(len(cases))}
+    assert all(covered[100 + n] >= set(range(length - 4)) for n, (length, _) in enumerate(cases))
+
+
 def test_removal_keeps_first_occurrences_and_all_else(documents):
     passage = " ".join(fresh("Mot-é", 60))
     untouched = [(None, f"First: {passage}", None), (4, None, None), (5, " short ", "a"), (5, " short ", "a")]
