@@ -7,7 +7,8 @@
 4. *Complete.* A passage whose seeds all occurred first in other, shorter quotations has no match to its own earlier
    copy. So wherever text is made of shared seeds yet still uncovered, every run of the minimum length is compared too.
 5. *Seed densely.* Frequent edits can destroy every winnowed seed. So in text that is still uncovered, every run as short
-   as the rules guarantee to stay unedited is a seed: four words, for 50 words at an identity of 0.8.
+   as the rules guarantee to stay unedited is a seed: four words, for 50 words at an identity of 0.8. Its first
+   occurrence may be a mere quotation, so it is tried against every distinct context in which it occurred earlier.
 
 Documents are ordered by id, with null first. Rows with the same id are one document if their texts are equal, and
 are otherwise ordered by a hash of the text. Words are compared by hashes, with A to Z lower-cased.
@@ -15,6 +16,8 @@ are otherwise ordered by a hash of the text. Words are compared by hashes, with
 
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise, product
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from slatewise.llm.arrays import binaries, bytes_of, lengths_of, mix, ranges
+from slatewise.llm.arrays import binaries, bytes_of, lengths_of, mix, offsets_of, ranges
 from slatewise.llm.chaining import Alignment, Anchor, collinear_chains, intact_words, most_edits, passages_along
+from slatewise.llm.contexts import Contexts
 from slatewise.llm.documents import boxed, map_slices, text_digest, texts_of
 from slatewise.llm.scratch import keeps_only_its_result
 from slatewise.llm.words import Words
@@ -35,6 +39,9 @@ _DOCUMENT, _SOURCE = ["doc_id", "digest"], ["source_doc_id", "source_digest"]
 # Words are fetched for alignment in blocks, so that a long document is not copied to every chain that touches it.
 _BLOCK_WORDS = 128
 
+# The occurrences of a common seed are dealt to groups of about this size, and every two groups meet in some task.
+_GROUP_CONTEXTS = 2_048
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -241,12 +248,124 @@ def _remaining_exact_passages(
     )
 
 
+def _every_seed(batch: pa.RecordBatch, length: int) -> dict:
+    words = Words(batch["text"])
+    hashes, chosen = words.hashes(), np.flatnonzero(words.has_room(length))
+    places = _at_words(batch, words, chosen)
+    before = np.where(places["position"] > 0, hashes[chosen - 1].astype(np.int32), 0)
+    return places | {"seed": _run_hashes(hashes, length)[chosen].view(np.int64), "before": before}
+
+
+@keeps_only_its_result
+def _shared_seeds(texts: DataFrame, length: int) -> DataFrame:
+    """Every occurrence of a run that several documents share. A run ``varies`` if different words come before it."""
+    schema = "seed long, doc_id long, digest int, position int, before int"
+    seeds, document = map_slices(texts, partial(_every_seed, length=length), schema), F.struct(*_DOCUMENT)
+    spread = seeds.groupBy("seed").agg(
+        F.min(document).alias("first"),
+        (F.min(F.xxhash64(*_DOCUMENT)) != F.max(F.xxhash64(*_DOCUMENT))).alias("is_shared"),
+        (F.min("before") != F.max("before")).alias("varies"),
+        F.count("*").alias("n_sources"),
+    )
+    shared, _ = materialize(spread.where("is_shared").drop("is_shared"))
+    occurrences = lookup(seeds.drop("before"), shared.hint("shuffle_hash"), ["seed"], "inner")
+    return occurrences.withColumn("is_later", document > F.col("first")).drop("first")
+
+
+def _open_seeds(batch: pa.RecordBatch, rules: PassageRules) -> dict:
+    """Of the seeds that a document repeats, the uncovered ones at which a match with a new source can begin."""
+    length, seeds = rules.seed_words, batch["seeds"].flatten()
+    row = np.repeat(np.arange(len(batch)), lengths_of(batch["seeds"]))
+    at = (row << 32) + seeds.field("position").to_numpy()
+
+    span_rows = np.repeat(np.arange(len(batch)), lengths_of(batch["starts"])) << 32
+    starts, ends = (np.sort(span_rows + batch[edges].flatten().to_numpy()) for edges in ("starts", "ends"))
+    is_open = np.zeros(len(at), bool)
+    for word in range(length):
+        is_open |= np.searchsorted(starts, at + word, "right") == np.searchsorted(ends, at + word, "right")
+
+    # An edit destroys at most ``length`` seeds, so a passage has several. A stock phrase far from others is in none.
+    fewest = max(ceil(rules.min_words * (1 - length * (1 - rules.min_identity)) - length + 1 - 1e-6), 1)
+    index = np.arange(len(at))
+    crowds = np.flatnonzero(np.searchsorted(at, at + 2 * rules.min_words) - index >= fewest)
+    is_open &= np.searchsorted(crowds, index, "right") > np.searchsorted(crowds, index - fewest, "right")
+
+    opens = ~(np.roll(is_open, 1) & (at == np.roll(at, 1) + 1))
+    chosen = np.flatnonzero(is_open & (opens | seeds.field("varies").to_numpy(zero_copy_only=False)))
+    own = {name: seeds.field(name).take(chosen) for name in ("position", "seed")}
+    return {name: batch[name].take(row[chosen]) for name in _DOCUMENT} | own | {"opens": opens[chosen]}
+
+
+def _contexts(batch: pa.RecordBatch, reach: int) -> dict:
+    words, places = Words(batch["text"]), batch["places"].flatten()
+    row = np.repeat(np.arange(len(batch)), lengths_of(batch["places"]))
+    padded = np.zeros(len(words.starts) + reach * (len(batch) + 1), np.uint32)
+    padded[np.arange(len(words.starts)) + reach * (words.text_numbers + 1)] = words.hashes().astype(np.uint32).clip(1)
+    firsts = words.offsets[row] + places.field("position").to_numpy() + reach * row
+    around = np.lib.stride_tricks.sliding_window_view(padded, 2 * reach)[firsts]
+    own = {field.name: places.field(field.name) for field in places.type}
+    context = binaries(around.ravel(), 2 * reach * np.arange(len(row) + 1))
+    return {name: batch[name].take(row) for name in _DOCUMENT} | own | {"context": context}
+
+
+def _try_contexts(batch: pa.RecordBatch, rules: PassageRules) -> dict:
+    """Match the open seeds of each group to its sources. A group is in document order, and open seeds come first."""
+    members = batch["members"].flatten()
+    words = bytes_of(members.field("context"))[0].view(np.uint32).reshape(len(members), -1)
+    contexts, found = Contexts(words, rules.min_words, rules.min_identity), []
+    is_source, opens = (members.field(name).to_numpy(zero_copy_only=False) for name in ("is_source", "opens"))
+    for begin, end in pairwise(offsets_of(lengths_of(batch["members"])).tolist()):
+        firsts = {words[row].tobytes(): row for row in reversed(range(begin, end)) if is_source[row]}
+        distinct = np.array(sorted(firsts.values()), np.int64)
+        for row in begin + np.flatnonzero(~is_source[begin:end]):
+            found += [(row, other) for other in contexts.sources(row, distinct[distinct < row], opens[row])]
+    rows, others = np.array(found, np.int64).reshape(-1, 2).T
+    sides = product((("", rows), ("source_", others)), (*_DOCUMENT, "position"))
+    return {prefix + name: members.field(name).take(chosen) for (prefix, chosen), name in sides}
+
+
+@keeps_only_its_result
+def _match_to_any(texts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """Seeds that ``found`` leaves uncovered, beside earlier occurrences with which they share a passage."""
+    shared, document = _shared_seeds(texts, rules.seed_words), F.struct(*_DOCUMENT)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "seed", "varies"))).alias("seeds")
+    repeated = lookup(shared.where("is_later").groupBy(*_DOCUMENT).agg(in_order), _spans(found), _DOCUMENT)
+    schema = "doc_id long, digest int, position int, seed long, opens boolean"
+    open_seeds, _ = materialize(map_slices(repeated, partial(_open_seeds, rules=rules), schema, "seeds", 1 << 18))
+
+    wanted = open_seeds.groupBy("seed").agg(F.max(document).alias("last"), F.count("*").alias("n_open"))
+    occurrences = lookup(shared, wanted.hint("shuffle_hash"), ["seed"], "inner")
+    occurrences = lookup(occurrences, open_seeds.drop("seed"), [*_DOCUMENT, "position"])
+    occurrences = occurrences.withColumn("is_source", document < F.col("last")).where("is_source or opens is not null")
+    place = F.struct("position", "seed", "opens", "is_source", "n_sources", "n_open")
+    places = occurrences.groupBy(*_DOCUMENT).agg(F.collect_list(place).alias("places"))
+    schema += ", is_source boolean, n_sources long, n_open long, context binary"
+    placed = lookup(texts, places.hint("shuffle_hash"), _DOCUMENT, "inner")
+    placed = placed.withColumn("size", F.octet_length("text") + F.size("places").cast("long") * rules.reach)
+    contexts = map_slices(placed, partial(_contexts, reach=rules.reach), schema, "size")
+
+    def meetings(is_source: bool, own: str, other: str) -> Column:
+        """An occurrence is in one group of its own side, and meets every group of the other."""
+        mine = F.pmod(F.xxhash64(*_DOCUMENT, "position"), F.ceil(F.col(own) / _GROUP_CONTEXTS))
+
+        def meeting(theirs: Column) -> Column:
+            groups = F.array(mine, theirs) if is_source else F.array(theirs, mine)
+            return F.struct(F.lit(is_source).alias("is_source"), groups.alias("groups"))
+
+        every = F.transform(F.sequence(F.lit(0), F.ceil(F.col(other) / _GROUP_CONTEXTS) - 1), meeting)
+        return F.when(F.col("is_source") if is_source else F.isnotnull("opens"), every).otherwise(F.array())
+
+    both_sides = F.concat(meetings(True, "n_sources", "n_open"), meetings(False, "n_open", "n_sources"))
+    member = F.struct(*_DOCUMENT, "meeting.is_source", "position", "opens", "context")
+    groups = contexts.withColumn("meeting", F.explode(both_sides)).groupBy("seed", "meeting.groups")
+    members = groups.agg(F.sort_array(F.collect_list(member)).alias("members")).select("members")
+    schema = "doc_id long, digest int, position int, source_doc_id long, source_digest int, source_position int"
+    return map_slices(members, partial(_try_contexts, rules=rules), schema, "members", 1 << 12)
+
+
 def _remaining_edited_passages(texts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
     dense = replace(rules, seed_words=rules.intact_words, window=1)
-    matches = lookup(_match_to_first(texts, partial(_winnow, rules=dense)), _spans(found), _DOCUMENT)
-    inside = f"span -> span.starts <= position and position + {dense.seed_words} <= span.ends"
-    uncovered = matches.where(f"starts is null or not exists(arrays_zip(starts, ends), {inside})")
-    return _aligned_passages(texts, uncovered, dense, thorough=True)
+    return _aligned_passages(texts, _match_to_any(texts, found, dense), dense, thorough=True)
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -277,8 +396,8 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     ``source_doc_id`` with at least the given ``identity``. Passages from different sources may overlap.
 
     Every exact repeat of the minimum length is covered, unless its earlier copy is itself wholly covered. An edited
-    passage is found through any seed that occurred first in its source. Repeats inside one document do not count, and
-    null, empty and short texts have no passages.
+    passage begins and ends with equal words, and is found through any unedited stretch of ``intact_words`` that no
+    other passage covers. Repeats inside one document do not count, and null, empty and short texts have no passages.
     """
     length = (F.col("end") - F.col("start") + F.col("source_end") - F.col("source_start")) / 2
     identity = (1 - F.col("edits") / length).alias("identity")

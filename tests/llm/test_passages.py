@@ -4,6 +4,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from slatewise.llm import passages
 from slatewise.llm.chaining import align_chain, collinear_chains
 from slatewise.llm.passages import PassageRules, find_passages, remove_passages
 from tests.llm.corpus import CLASHING_VALUES, odd_documents, words_of
@@ -97,6 +98,14 @@ def test_short_copies_with_frequent_edits_are_found(documents):
     assert all(covered[100 + n] >= set(range(length - 4)) for n, (length, _) in enumerate(cases))
 
 
+def test_an_edited_copy_is_found_behind_earlier_quotations(documents, monkeypatch):
+    monkeypatch.setattr(passages, "_GROUP_CONTEXTS", 4, raising=False)
+    quoted = fresh("quoted", 60)
+    texts = {n: fresh(f"a{n}-", n % 3) + (quoted[:45] if n % 2 else quoted[15:]) for n in range(20)}
+    texts |= {20: fresh("f", 7) + quoted, 21: edited(quoted, [30]) + fresh("g", 5)}
+    assert covered_words(documents, texts) == {21: set(range(60))}
+
+
 def test_removal_keeps_first_occurrences_and_all_else(documents):
     passage = " ".join(fresh("Mot-é", 60))
     untouched = [(None, f"First: {passage}", None), (4, None, None), (5, " short ", "a"), (5, " short ", "a")]
