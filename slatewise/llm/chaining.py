@@ -140,24 +140,33 @@ def _around_anchors(
             yield Alignment(here - back, end, there - source_back, there + source_ahead, edits_before + edits)
 
 
+def _bridge(last: Alignment, found: Alignment) -> int:
+    """The edits that lead from the end of one alignment to the start of the next."""
+    gaps = found.start - last.end, found.source_start - last.source_end
+    return max(*gaps, 0) - min(*gaps, 0)
+
+
 def align_chain(
     words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor], min_identity: float, max_bridge: int
 ) -> list[Alignment]:
     """Local alignments along ``chain``, each with edits in at most ``1 - min_identity`` of its length.
 
-    Neighbouring alignments are joined across up to ``max_bridge`` unmatched words, if each of the two could pay for it.
+    Neighbouring alignments are joined across up to ``max_bridge`` unmatched words, as many as keep the identity
+    together, even if the first few of them would not.
     """
-    edit_cost, joined = _edit_cost(min_identity), []
-    for found in _around_anchors(words, source, chain, edit_cost):
-        if joined:
-            last = joined[-1]
-            gaps = found.start - last.end, found.source_start - last.source_end
-            bridge = max(*gaps, 0) - min(*gaps, 0)
-            if bridge <= max_bridge and all(part.length >= edit_cost * (part.edits + bridge) for part in (last, found)):
-                edits = last.edits + bridge + found.edits
-                joined[-1] = Alignment(last.start, found.end, last.source_start, found.source_end, edits)
-                continue
-        joined.append(found)
+    edit_cost, joined, first = _edit_cost(min_identity), [], 0
+    parts = list(_around_anchors(words, source, chain, edit_cost))
+    while first < len(parts):
+        best = whole = parts[first]
+        for index in range(first + 1, len(parts)):
+            part, bridge = parts[index], _bridge(whole, parts[index])
+            if bridge > max_bridge or part.start < whole.start:
+                break
+            whole = whole._replace(end=part.end, source_end=part.source_end, edits=whole.edits + bridge + part.edits)
+            if whole.length >= edit_cost * whole.edits:
+                best, first = whole, index
+        joined.append(best)
+        first += 1
     return joined
 
 

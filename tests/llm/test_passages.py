@@ -60,6 +60,16 @@ def test_alignments_span_edits_and_short_insertions_but_not_long_ones():
     assert found == [(2, 251, 10, 250, 12), (281, 421, 250, 390, 0)]
 
 
+@pytest.mark.parametrize(("length", "cuts", "inserted"), [(90, [45], 10), (60, [30], 7), (74, [25, 45], 8)])
+def test_short_parts_are_joined_if_the_whole_is_similar_enough(length, cuts, inserted):
+    source, words = list(range(length)), []
+    for word in source:
+        words += [-1] * inserted * (word in cuts) + [word]
+    chain = [(words.index(at), at) for at in (0, *cuts)]
+    assert align_chain(words, source, chain, 0.8, 16) == [(0, len(words), 0, length, inserted * len(cuts))]
+    assert len(align_chain(words, source, chain, 0.95, 16)) == len(chain)
+
+
 def test_planted_passages_are_found_and_every_report_is_true(documents):
     exact, fuzzy, quoted = fresh("exact", 50), fresh("fuzzy", 210), fresh("quoted", 60)
     retold = [f"typo{n}" if n % 30 == 15 else word.upper() for n, word in enumerate(fuzzy) if n != 100]
