@@ -6,7 +6,7 @@ An *anchor* is a pair of word positions, one in each document, at which both sho
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import compress, count, product
-from math import ceil, floor
+from math import ceil, floor, inf
 from operator import ne
 from typing import NamedTuple
 
@@ -16,6 +16,17 @@ Anchor = tuple[int, int]
 _DROP_EDITS = 4
 
 
+class CutOff(NamedTuple):
+    """Whether the document and its source may have more words than those given, before them and after them."""
+
+    before: tuple[bool, bool] = (False, False)
+    after: tuple[bool, bool] = (False, False)
+
+
+class OutOfWords(Exception):
+    """An alignment was still promising where the words given were cut off."""
+
+
 class _PrefixMaxima:
     """A Fenwick tree that gives the largest value stored below a rank."""
 
@@ -98,12 +109,17 @@ def intact_words(min_words: int, min_identity: float) -> int:
     )
 
 
-def _extend(words: Sequence[int], source: Sequence[int], edit_cost: float) -> tuple[int, int, int]:
+def _extend(
+    words: Sequence[int], source: Sequence[int], edit_cost: float, is_cut: tuple[bool, bool]
+) -> tuple[int, int, int]:
     """The lengths of the two prefixes that align best, and the edits between them (Zhang et al., 2000).
 
     For one more edit at a time, follow matching words as far as they go on each diagonal that is still promising.
     """
     same = next(compress(count(), map(ne, words, source)), min(len(words), len(source)))
+    edge, source_edge = len(words) if is_cut[0] else inf, len(source) if is_cut[1] else inf
+    if same + _DROP_EDITS >= min(edge, source_edge):
+        raise OutOfWords
     # Most seeds lie in a short stock phrase. If no words within reach of its end are equal, edits cannot gain anything.
     if set(words[same : same + _DROP_EDITS + 1]).isdisjoint(source[same : same + _DROP_EDITS + 1]):
         return same, same, 0
@@ -116,6 +132,8 @@ def _extend(words: Sequence[int], source: Sequence[int], edit_cost: float) -> tu
                 continue
             while here < last and words[here] == source[here - diagonal]:
                 here += 1
+            if here >= edge or here - diagonal >= source_edge:
+                raise OutOfWords
             score = here - diagonal / 2 - edit_cost * edits
             if score >= best_score:
                 best_score, best = score, (here, here - diagonal, edits)
@@ -128,14 +146,14 @@ def _extend(words: Sequence[int], source: Sequence[int], edit_cost: float) -> tu
 
 
 def _around_anchors(
-    words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor], edit_cost: float
+    words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor], edit_cost: float, cut: CutOff
 ) -> Iterator[Alignment]:
     """Extend, in both directions, each anchor that the alignments before it have not reached."""
     end = 0
     for here, there in chain:
         if here >= end:
-            back, source_back, edits_before = _extend(words[:here][::-1], source[:there][::-1], edit_cost)
-            ahead, source_ahead, edits = _extend(words[here:], source[there:], edit_cost)
+            back, source_back, edits_before = _extend(words[:here][::-1], source[:there][::-1], edit_cost, cut.before)
+            ahead, source_ahead, edits = _extend(words[here:], source[there:], edit_cost, cut.after)
             end = here + ahead
             yield Alignment(here - back, end, there - source_back, there + source_ahead, edits_before + edits)
 
@@ -147,15 +165,20 @@ def _bridge(last: Alignment, found: Alignment) -> int:
 
 
 def align_chain(
-    words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor], min_identity: float, max_bridge: int
+    words: Sequence[int],
+    source: Sequence[int],
+    chain: Sequence[Anchor],
+    min_identity: float,
+    max_bridge: int,
+    cut: CutOff = CutOff(),
 ) -> list[Alignment]:
     """Local alignments along ``chain``, each with edits in at most ``1 - min_identity`` of its length.
 
     Neighbouring alignments are joined across up to ``max_bridge`` unmatched words, as many as keep the identity
-    together, even if the first few of them would not.
+    together, even if the first few of them would not. Raises ``OutOfWords`` if one runs into an end that is ``cut``.
     """
     edit_cost, joined, first = _edit_cost(min_identity), [], 0
-    parts = list(_around_anchors(words, source, chain, edit_cost))
+    parts = list(_around_anchors(words, source, chain, edit_cost, cut))
     while first < len(parts):
         best = whole = parts[first]
         for index in range(first + 1, len(parts)):
@@ -231,9 +254,10 @@ def passages_along(
     min_identity: float,
     max_bridge: int,
     thorough: bool,
+    cut: CutOff = CutOff(),
 ) -> list[Alignment]:
     """The alignments along ``chain`` that have ``min_words``; if ``thorough``, also a passage for any anchor left."""
-    aligned = align_chain(words, source, chain, min_identity, max_bridge)
+    aligned = align_chain(words, source, chain, min_identity, max_bridge, cut)
     found = [one for one in aligned if one.end - one.start >= min_words]
     for anchor in chain if thorough else ():
         is_left = not any(_holds(one, words, source, anchor) for one in found)

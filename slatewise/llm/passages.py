@@ -4,6 +4,7 @@
    Each is joined to its first occurrence in the corpus, so a passage in n documents gives n matches and not n squared.
 2. *Chain.* The matches between two documents are chained in order, with a cost for gaps.
 3. *Align.* The words around each chain are fetched and aligned, which gives the passage's true ends and its edits.
+   More are fetched for as long as an alignment runs into the end of them.
 4. *Complete.* A passage whose seeds all occurred first in other, shorter quotations has no match to its own earlier
    copy. So wherever text is made of shared seeds yet still uncovered, every run of the minimum length is compared too.
 5. *Seed densely.* Frequent edits can destroy every winnowed seed. So in text that is still uncovered, every run as short
@@ -15,7 +16,7 @@ are otherwise ordered by a hash of the text. Words are compared by hashes, with
 """
 
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise, product
 from math import ceil
 
@@ -26,19 +27,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from slatewise.llm.arrays import binaries, bytes_of, lengths_of, mix, offsets_of, ranges
-from slatewise.llm.chaining import Alignment, Anchor, collinear_chains, intact_words, most_edits, passages_along
+from slatewise.llm.chaining import (
+    Alignment,
+    Anchor,
+    CutOff,
+    OutOfWords,
+    collinear_chains,
+    intact_words,
+    most_edits,
+    passages_along,
+)
 from slatewise.llm.contexts import Contexts
 from slatewise.llm.documents import boxed, map_slices, text_digest, texts_of
 from slatewise.llm.scratch import keeps_only_its_result
 from slatewise.llm.words import Words
-from slatewise.operators.keyed import distinct_rows, lookup
-from slatewise.workspace import materialize, use_every_core
+from slatewise.operators.keyed import broadcast_if_few, distinct_rows, lookup
+from slatewise.workspace import materialize, materialize_measured, use_every_core
 
 _DOCUMENT, _SOURCE = ["doc_id", "digest"], ["source_doc_id", "source_digest"]
 
 # Words are fetched for alignment in blocks, so that a long document is not copied to every chain that touches it.
 _BLOCK_WORDS = 128
 
+# Each further fetch reads the texts again, so it reaches this many times as far as the one before.
+_FLANK_GROWTH = 32
+
 # The occurrences of a common seed are dealt to groups of about this size, and every two groups meet in some task.
 _GROUP_CONTEXTS = 2_048
 
@@ -175,26 +188,48 @@ def _words_around(chains: DataFrame, texts: DataFrame, flank: int) -> DataFrame:
     return parts.groupBy("chain").agg(in_order("words"), in_order("source_words"))
 
 
-@keeps_only_its_result
-def _aligned_passages(texts: DataFrame, matches: DataFrame, rules: PassageRules, thorough: bool = False) -> DataFrame:
-    flank = rules.reach if thorough else rules.min_words + rules.sure_words
+def _align(batch: pa.RecordBatch, rules: PassageRules, flank: int, thorough: bool, is_pooled: bool) -> dict:
+    """A row for each passage, and one with the anchors ``here`` and ``there`` of each chain that needs more words."""
     limits = rules.min_words, rules.min_identity, rules.max_bridge
+    found, inputs = [], [batch[name].to_pylist() for name in ("here", "there", "words", "source_words")]
+    for row, (here, there, *blocks) in enumerate(zip(*inputs)):
+        base, source_base = max(min(here) - flank, 0), max(min(there) - flank, 0)
+        anchors = [(first - base, second - source_base) for first, second in zip(here, there)]
+        words, source = (memoryview(b"".join(parts)).cast("I") for parts in blocks)
+        goes_on = base + len(words) == max(here) + flank, source_base + len(source) == max(there) + flank
+        cut = CutOff((base > 0, source_base > 0), goes_on)
+        for chain in collinear_chains(anchors, rules.max_gap) if is_pooled else [anchors]:
+            try:
+                for one in passages_along(words, source, chain, *limits, thorough, cut):
+                    found.append((row, *np.add(one, (base, base, source_base, source_base, 0)), None, None))
+            except OutOfWords:
+                found.append((row, *[None] * 5, *np.add(chain, (base, source_base)).T.tolist()))
+    rows = np.array([one[0] for one in found], np.int64)
+    figures = {name: [one[at] for one in found] for at, name in enumerate((*Alignment._fields, "here", "there"), 1)}
+    return {name: batch[name].take(rows) for name in (*_DOCUMENT, *_SOURCE)} | figures
 
-    def align(batch: pa.RecordBatch) -> dict:
-        found, inputs = [], [batch[name].to_pylist() for name in ("here", "there", "words", "source_words")]
-        for row, (here, there, *blocks) in enumerate(zip(*inputs)):
-            base, source_base = max(here[0] - flank, 0), max(there[0] - flank, 0)
-            chain = [(first - base, second - source_base) for first, second in zip(here, there)]
-            words, source = (memoryview(b"".join(parts)).cast("I") for parts in blocks)
-            for one in passages_along(words, source, chain, *limits, thorough):
-                found.append((row, *np.add(one, (base, base, source_base, source_base, 0))))
-        rows, *figures = np.array(found, np.int64).reshape(-1, 6).T
-        return {name: batch[name].take(rows) for name in (*_DOCUMENT, *_SOURCE)} | dict(zip(Alignment._fields, figures))
-
-    chains = _chains(matches, rules)
-    figures = ", ".join(f"{name} int" for name in Alignment._fields)
+
+@keeps_only_its_result
+def _aligned_passages(texts: DataFrame, matches: DataFrame, rules: PassageRules, thorough: bool = False) -> DataFrame:
+    figures = ", ".join(f"{name} int" for name in Alignment._fields) + ", here array<int>, there array<int>"
     schema = f"doc_id long, digest int, source_doc_id long, source_digest int, {figures}"
-    return map_slices(_words_around(chains, texts, flank).join(chains, "chain"), align, schema, "words", 1 << 13)
+    chains, finished = _chains(matches, rules), []
+    flank = rules.reach if thorough else rules.min_words + rules.sure_words
+    while True:
+        align = partial(_align, rules=rules, flank=flank, thorough=thorough, is_pooled=bool(finished))
+        aligned = map_slices(_words_around(chains, texts, flank).join(chains, "chain"), align, schema, "words", 1 << 13)
+        aligned, counts = materialize_measured(aligned, unfinished=F.count("here"))
+        finished.append(aligned.where("here is null").drop("here", "there"))
+        if not counts["unfinished"]:
+            return reduce(DataFrame.unionByName, finished)
+
+        # Periodic text has many chains between the same two documents. Pooled, they share one copy of the words.
+        anchors = F.flatten(F.collect_list(F.arrays_zip("here", "there"))).alias("anchors")
+        pooled = aligned.where("here is not null").groupBy(*_DOCUMENT, *_SOURCE).agg(anchors)
+        pooled = pooled.select(*_DOCUMENT, *_SOURCE, "anchors.here", "anchors.there")
+        chains, n_pairs = materialize(pooled.withColumn("chain", F.monotonically_increasing_id()))
+        needed = chains.select(*_DOCUMENT).union(chains.select(*_SOURCE))
+        texts, flank = lookup(texts, broadcast_if_few(needed, 2 * n_pairs), _DOCUMENT, "semi"), flank * _FLANK_GROWTH
 
 
 def _marked(words: Words, starts: pa.Array, ends: pa.Array | None = None) -> np.ndarray:

@@ -1,4 +1,5 @@
 import random
+from functools import partial
 from itertools import pairwise, product
 
 import numpy as np
@@ -116,6 +117,15 @@ def test_an_edited_copy_is_found_behind_earlier_quotations(documents, monkeypatc
     assert covered_words(documents, texts) == {21: set(range(60))}
 
 
+def test_a_long_copy_is_followed_far_beyond_its_only_sparse_seeds(documents):
+    source = fresh("long", 6_000)
+    copy = edited(source, {n for n in range(7, 5_990, 8) if not 2_980 < n < 3_020})
+    texts = documents([(1, " ".join(source), None), (2, " ".join(copy), None)]).select("doc_id", "text", "digest")
+    matches = passages._match_to_first(texts, partial(passages._winnow, rules=PassageRules()))
+    for found in passages._aligned_passages(texts, matches, PassageRules()), find_passages(texts):
+        assert_same_rows(found.select("start", "end", "source_start", "source_end"), [(0, 6_000, 0, 6_000)])
+
+
 def test_removal_keeps_first_occurrences_and_all_else(documents):
     passage = " ".join(fresh("Mot-é", 60))
     untouched = [(None, f"First: {passage}", None), (4, None, None), (5, " short ", "a"), (5, " short ", "a")]
