@@ -57,7 +57,7 @@ class Contexts:
         return others[(behind[:, :, None] + ahead[:, None, :] >= self._needed).any(axis=(1, 2))]
 
     def sources(self, row: int, others: np.ndarray, opens: bool) -> Iterator[int]:
-        """The first of ``others`` that shares a passage with ``row``, then any whose equal words lead beyond it.
+        """The first of ``others`` that shares a passage with ``row``, then any that stays equal to it for longer.
 
         Unless the seed ``opens`` a stretch, those with the same word before it were tried with an earlier seed.
         """
@@ -68,9 +68,10 @@ class Contexts:
         while len(others):
             other, others = others[0], others[1:]
             (own, here), (source, there) = _unpadded(words[row]), _unpadded(words[other])
-            if passage := passage_through(own, source, (here, there), self._min_words, self._min_identity):
+            if passage_through(own, source, (here, there), self._min_words, self._min_identity):
                 yield other
-                if passage.end == len(own):
+                differences = np.flatnonzero(words[other, middle:] != words[row, middle:])
+                if not len(differences) or not words[row, middle + differences[0]]:
                     return
-                beyond = slice(middle, middle + passage.end - here + 1)
+                beyond = slice(middle, middle + differences[0] + 1)
                 others = others[(words[others, beyond] == words[row, beyond]).all(axis=1)]

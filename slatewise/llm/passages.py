@@ -311,7 +311,8 @@ def _open_seeds(batch: pa.RecordBatch, rules: PassageRules) -> dict:
     """Of the seeds that a document repeats, the uncovered ones at which a match with a new source can begin."""
     length, seeds = rules.seed_words, batch["seeds"].flatten()
     row = np.repeat(np.arange(len(batch)), lengths_of(batch["seeds"]))
-    at = (row << 32) + seeds.field("position").to_numpy()
+    position = seeds.field("position").to_numpy()
+    at = (row << 32) + position
 
     span_rows = np.repeat(np.arange(len(batch)), lengths_of(batch["starts"])) << 32
     starts, ends = (np.sort(span_rows + batch[edges].flatten().to_numpy()) for edges in ("starts", "ends"))
@@ -325,7 +326,8 @@ def _open_seeds(batch: pa.RecordBatch, rules: PassageRules) -> dict:
     crowds = np.flatnonzero(np.searchsorted(at, at + 2 * rules.min_words) - index >= fewest)
     is_open &= np.searchsorted(crowds, index, "right") > np.searchsorted(crowds, index - fewest, "right")
 
-    opens = ~(np.roll(is_open, 1) & (at == np.roll(at, 1) + 1))
+    # A stretch is opened anew before it outgrows the context of its first seed.
+    opens = ~(np.roll(is_open, 1) & (at == np.roll(at, 1) + 1)) | (position % rules.min_words == 0)
     chosen = np.flatnonzero(is_open & (opens | seeds.field("varies").to_numpy(zero_copy_only=False)))
     own = {name: seeds.field(name).take(chosen) for name in ("position", "seed")}
     return {name: batch[name].take(row[chosen]) for name in _DOCUMENT} | own | {"opens": opens[chosen]}
@@ -430,7 +432,7 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     Words ``start`` up to ``end`` of ``doc_id``, counted from 0, match ``source_start`` up to ``source_end`` of
     ``source_doc_id`` with at least the given ``identity``. Passages from different sources may overlap.
 
-    Every exact repeat of the minimum length is covered, unless its earlier copy is itself wholly covered. An edited
+    Every exact repeat of the minimum length is covered, even if its earlier copy is itself wholly covered. An edited
     passage begins and ends with equal words, and is found through any unedited stretch of ``intact_words`` that no
     other passage covers. Repeats inside one document do not count, and null, empty and short texts have no passages.
     """

@@ -126,6 +126,15 @@ def test_a_long_copy_is_followed_far_beyond_its_only_sparse_seeds(documents):
         assert_same_rows(found.select("start", "end", "source_start", "source_end"), [(0, 6_000, 0, 6_000)])
 
 
+def test_a_repeat_across_the_joint_of_two_copied_passages_is_found(documents):
+    texts, expected = {}, {}
+    for n in range(0, 48, 4):
+        first, second = fresh(f"p{n}-", 60), fresh(f"q{n}-", 60)
+        texts |= {n: first, n + 1: second, n + 2: first + second, n + 3: first[30:] + second[:30]}
+        expected |= {n + 2: set(range(120)), n + 3: set(range(60))}
+    assert covered_words(documents, texts) == expected
+
+
 def test_removal_keeps_first_occurrences_and_all_else(documents):
     passage = " ".join(fresh("Mot-é", 60))
     untouched = [(None, f"First: {passage}", None), (4, None, None), (5, " short ", "a"), (5, " short ", "a")]
