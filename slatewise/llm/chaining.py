@@ -89,19 +89,19 @@ class Alignment(NamedTuple):
         return (self.end - self.start + self.source_end - self.source_start) / 2
 
 
-def _edit_cost(min_identity: float) -> float:
+def words_per_edit(min_identity: float) -> float:
     """The words of an alignment that pay for one edit. Rounded, so that exactly ``min_identity`` is enough."""
     return floor(round(1e9 / max(1 - min_identity, 1e-12), 3)) / 1e9
 
 
 def most_edits(min_words: int, min_identity: float) -> int:
     """The most edits in a passage of under twice the minimum length. One half of a longer one is a passage itself."""
-    return int(2 * min_words / (_edit_cost(min_identity) - 0.5))
+    return int(2 * min_words / (words_per_edit(min_identity) - 0.5))
 
 
 def intact_words(min_words: int, min_identity: float) -> int:
     """The longest unedited stretch of a passage whose changed and left-out words are spread as evenly as can be."""
-    cost = _edit_cost(min_identity)
+    cost = words_per_edit(min_identity)
     return min(
         ceil((length - changed) / (changed + int((length - cost * changed) / (cost - 0.5)) + 1))
         for length in range(min_words, 2 * min_words)
@@ -177,7 +177,7 @@ def align_chain(
     Neighbouring alignments are joined across up to ``max_bridge`` unmatched words, as many as keep the identity
     together, even if the first few of them would not. Raises ``OutOfWords`` if one runs into an end that is ``cut``.
     """
-    edit_cost, joined, first = _edit_cost(min_identity), [], 0
+    edit_cost, joined, first = words_per_edit(min_identity), [], 0
     parts = list(_around_anchors(words, source, chain, edit_cost, cut))
     while first < len(parts):
         best = whole = parts[first]
@@ -224,7 +224,7 @@ def passage_through(
 
     Unlike a local alignment, it keeps an end that does not pay for its own edits, as long as the whole does.
     """
-    (here, there), limits = anchor, (_edit_cost(min_identity), most_edits(min_words, min_identity))
+    (here, there), limits = anchor, (words_per_edit(min_identity), most_edits(min_words, min_identity))
     behind = _extensions(words[:here][::-1], source[:there][::-1], *limits)
     sides = product(behind, _extensions(words[here:], source[there:], *limits))
     passages = [

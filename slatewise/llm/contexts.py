@@ -7,8 +7,13 @@ Two bounds that every passage of under twice the minimum length meets rule out m
 from collections.abc import Iterator
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from slatewise.llm.chaining import most_edits, passage_through
+from slatewise.llm.arrays import offsets_of, ranges
+from slatewise.llm.chaining import most_edits, words_per_edit
+
+# Contexts are aligned this many at a time, since the first that shares a passage mostly ends the search.
+_ALIGNED_AT_ONCE = 128
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -18,15 +23,48 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return table.take(values)
 
 
-def _shortened(hashes: np.ndarray, is_real: np.ndarray) -> np.ndarray:
-    """Sixteen bits of each hash, with 0 only for padding. A collision can only let more pairs pass a bound."""
-    return np.maximum((hashes >> 16).astype(np.uint16), 1) * is_real
-
-
-def _unpadded(context: np.ndarray) -> tuple[list[int], int]:
-    """The real words of a context, and the seed's position among them."""
-    real = np.flatnonzero(context)
-    return context[real[0] : real[-1] + 1].tolist(), int(len(context) // 2 - real[0])
+def _keys(hashes: np.ndarray, is_real: np.ndarray, middle: int) -> np.ndarray:
+    """Sixteen bits for each hash, its side of the seed, and how often it came before on the way out; 0 for padding.
+
+    So a repeated word is shared only as often as both contexts have it. A collision can only let more pairs pass.
+    """
+    keys = (hashes >> 16).astype(np.uint16)
+    for number, side in enumerate((keys[:, middle - 1 :: -1], keys[:, middle:])):
+        order, columns = np.argsort(side, kind="stable"), np.arange(side.shape[1], dtype=np.uint16)
+        rising = np.take_along_axis(side, order, axis=1)
+        repeats = columns - np.maximum.accumulate(columns * (rising != np.roll(rising, 1, axis=1)), axis=1)
+        np.put_along_axis(side, order, rising + (2 * repeats + number) * np.uint16(40_503), axis=1)
+    return np.maximum(keys, 1) * is_real
+
+
+def _best_scores(own: np.ndarray, sources: np.ndarray, edit_cost: float, max_edits: int) -> np.ndarray:
+    """Per row and length, the best score of aligned prefixes that have at least that length and end in equal words.
+
+    All rows advance together, for one more edit at a time, as far as equal words lead on each diagonal.
+    """
+    (n_rows, width), diagonals = own.shape, np.arange(-max_edits, max_edits + 1)
+    shifted = sliding_window_view(np.pad(sources, ((0, 0), (max_edits, max_edits))), width, axis=1)[:, ::-1]
+    is_equal = np.zeros((n_rows, len(diagonals), width + 1), bool)
+    is_equal[:, :, :width] = (shifted == own[:, None]) & (own != 0)[:, None]
+    is_equal = is_equal.ravel()
+    run_ends = np.flatnonzero(is_equal[:-1] > is_equal[1:]) + 1
+    origins = (width + 1) * np.arange(n_rows * len(diagonals)).reshape(n_rows, -1).T.copy()
+    last = np.minimum(np.count_nonzero(own, axis=1), np.count_nonzero(sources, axis=1) + diagonals[:, None])
+
+    best, nowhere = np.full((n_rows, width + 1), -np.inf), -2 - max_edits
+    reach = np.full((len(diagonals) + 2, n_rows), nowhere)
+    best[:, 0], reach[max_edits + 1] = 0, -1
+    for edits in range(max_edits + 1):
+        low, high = max_edits - edits, max_edits + edits + 1
+        here = np.maximum(np.maximum(reach[low:high], reach[low + 1 : high + 1]) + 1, reach[low + 2 : high + 2])
+        here[here > last[low:high]] = nowhere
+        cells = (origins[low:high] + np.maximum(here, 0)).ravel()
+        moved = np.flatnonzero(is_equal[cells] & (here >= 0).ravel())
+        lane, row = np.divmod(moved, n_rows)
+        ends = here[lane, row] = run_ends[np.searchsorted(run_ends, cells[moved], "right")] % (width + 1)
+        np.maximum.at(best, (row, ends), ends - (lane - edits) / 2 - edit_cost * edits)
+        reach[low + 1 : high + 1] = here
+    return np.maximum.accumulate(best[:, ::-1], axis=1)[:, ::-1]
 
 
 class Contexts:
@@ -37,8 +75,13 @@ class Contexts:
         misses = self._misses[:, None] + self._misses
         self._needed = min_identity * np.maximum(min_words, misses / max(1 - min_identity, 1e-12)) - 1e-6
         is_real = words != 0
-        self._singles = _shortened(words, is_real)
-        self._pairs = _shortened(words[:, :-1] * np.uint32(0x9E3779B1) + words[:, 1:], is_real[:, :-1] & is_real[:, 1:])
+        self._singles = _keys(words, is_real, self._middle)
+        pairs = (words[:, :-1] * np.uint32(0x9E3779B1) + words[:, 1:]) * np.uint32(0x85EBCA6B)
+        self._pairs = _keys(pairs, is_real[:, :-1] & is_real[:, 1:], self._middle)
+        self._rows_by_pair = np.argsort(self._pairs.ravel(), kind="stable") // pairs.shape[1]
+        self._pair_counts = np.bincount(self._pairs.ravel(), minlength=1 << 16)
+        self._pair_starts = offsets_of(self._pair_counts)
+        self._pair_counts[0] = 0
 
     def _hits_before_misses(self, is_hit: np.ndarray) -> np.ndarray:
         closed = np.concatenate([is_hit, np.zeros((len(is_hit), len(self._misses)), bool)], axis=1)
@@ -46,7 +89,9 @@ class Contexts:
 
     def _plausible(self, row: int, others: np.ndarray) -> np.ndarray:
         # An edit breaks at most two pairs of neighbouring words.
-        shared_pairs = np.count_nonzero(_among(self._pairs[others], self._pairs[row]), axis=1)
+        own = self._pairs[row]
+        holders = self._rows_by_pair[ranges(self._pair_starts[own], self._pair_counts[own])]
+        shared_pairs = np.bincount(holders, minlength=len(self._words))[others]
         others = others[shared_pairs >= self._min_words * (2 * self._min_identity - 1) - 1 - 1e-6]
         if not len(others):
             return others
@@ -56,6 +101,14 @@ class Contexts:
         ahead = self._hits_before_misses(is_hit[:, self._middle :])
         return others[(behind[:, :, None] + ahead[:, None, :] >= self._needed).any(axis=(1, 2))]
 
+    def _share_passage(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Which of ``others`` align with ``row`` through the seed, as ``chaining.passage_through`` would find."""
+        both = self._words[np.stack([np.full_like(others, row), others])]
+        own, sources = np.concatenate([both[:, :, self._middle - 1 :: -1], both[:, :, self._middle :]], axis=1)
+        scores = _best_scores(own, sources, words_per_edit(self._min_identity), len(self._misses) - 1)
+        behind, ahead = np.split(scores[:, : self._min_words + 1], 2)
+        return (behind + ahead[:, ::-1]).max(axis=1) >= -1e-9
+
     def sources(self, row: int, others: np.ndarray, opens: bool) -> Iterator[int]:
         """The first of ``others`` that shares a passage with ``row``, then any that stays equal to it for longer.
 
@@ -64,14 +117,17 @@ class Contexts:
         words, middle = self._words, self._middle
         if not opens:
             others = others[words[others, middle - 1] != words[row, middle - 1]]
-        others = self._plausible(row, others)
+        if len(others):
+            others = self._plausible(row, others)
         while len(others):
-            other, others = others[0], others[1:]
-            (own, here), (source, there) = _unpadded(words[row]), _unpadded(words[other])
-            if passage_through(own, source, (here, there), self._min_words, self._min_identity):
-                yield other
-                differences = np.flatnonzero(words[other, middle:] != words[row, middle:])
-                if not len(differences) or not words[row, middle + differences[0]]:
-                    return
-                beyond = slice(middle, middle + differences[0] + 1)
-                others = others[(words[others, beyond] == words[row, beyond]).all(axis=1)]
+            sharing = np.flatnonzero(self._share_passage(row, others[:_ALIGNED_AT_ONCE]))
+            if not len(sharing):
+                others = others[_ALIGNED_AT_ONCE:]
+                continue
+            other, others = others[sharing[0]], others[sharing[0] + 1 :]
+            yield other
+            differences = np.flatnonzero(words[other, middle:] != words[row, middle:])
+            if not len(differences) or not words[row, middle + differences[0]]:
+                return
+            beyond = slice(middle, middle + differences[0] + 1)
+            others = others[(words[others, beyond] == words[row, beyond]).all(axis=1)]
