@@ -7,8 +7,8 @@
    More are fetched for as long as an alignment runs into the end of them.
 4. *Complete.* A passage whose seeds all occurred first in other, shorter quotations has no match to its own earlier
    copy. So wherever text is made of shared seeds yet still uncovered, every run of the minimum length is compared too.
-5. *Seed densely.* Frequent edits can destroy every winnowed seed. So in text that is still uncovered, every run as short
-   as the rules guarantee to stay unedited is a seed: four words, for 50 words at an identity of 0.8. Its first
+5. *Seed densely.* Frequent edits can destroy every winnowed seed. So in text that is still uncovered, every run as
+   short as the rules guarantee to stay unedited is a seed: four words, for 50 words at an identity of 0.8. Its first
    occurrence may be a mere quotation, so it is tried against every distinct context in which it occurred earlier.
 
 Documents are ordered by id, with null first. Rows with the same id are one document if their texts are equal, and
