@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from slatewise.llm.arrays import ranges
 from slatewise.llm.chaining import passage_through
 from slatewise.llm.contexts import Contexts
 from slatewise.llm.passages import PassageRules
@@ -30,3 +31,18 @@ def test_contexts_are_matched_exactly_where_an_alignment_finds_a_passage(n_words
         assert list(contexts.sources(1, np.array([0]), opens=True)) == [0] * is_passage
         outcomes.add(is_passage)
     assert outcomes == {True, False}
+
+
+def test_a_stock_phrase_neither_hides_a_source_nor_lists_all_who_quote_it(monkeypatch):
+    dice, reach, listed = np.random.default_rng(0), PassageRules().reach, []
+    words = dice.integers(1, 2**32, (600, 2 * reach), np.uint32)
+    words[:, reach : reach + 25] = words[0, reach : reach + 25]
+    words[599, reach : reach + 50] = words[300, reach : reach + 50]
+
+    def counted(starts, lengths):
+        listed.append(lengths.sum())
+        return ranges(starts, lengths)
+
+    monkeypatch.setattr("slatewise.llm.contexts.ranges", counted)
+    assert list(Contexts(words, 50, 0.8).sources(599, np.arange(7, 599), opens=True)) == [300]
+    assert sum(listed) < 2 * len(words)
