@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 _SEEDING_PASSES = 5
 
+# As many as ``map_concurrently`` starts together.
+_RUNS_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class Search:
@@ -56,7 +59,9 @@ def fit_kmeans(points: Points, ks: Sequence[int], search: Search = Search()) ->
     """For each k, the cheapest clustering of all starts. The runs share one stored input and go side by side."""
     if not (ks and points.size):
         return {}
-    spread = spread_evenly(points.df.select("id", *points.axes), points.size, ["id"])
+    starts = [(k, search.seed + number) for k in ks if k > 1 for number in range(search.starts)]
+    at_once = min(max(len(starts), 1), _RUNS_AT_ONCE)
+    spread = spread_evenly(points.df.select("id", *points.axes), points.size, ["id"], fits_at_once=at_once)
     vectors = checkpointed(VectorAssembler(inputCols=points.axes, outputCol="features").transform(spread)[["features"]])
 
     def run(start: tuple[int, int]) -> Clustering:
@@ -66,7 +71,6 @@ def fit_kmeans(points: Points, ks: Sequence[int], search: Search = Search()) ->
         summary = fitted.summary
         return Clustering(np.array(fitted.clusterCenters()), summary.trainingCost, summary.numIter < search.max_steps)
 
-    starts = [(k, search.seed + number) for k in ks if k > 1 for number in range(search.starts)]
     runs = dict(zip(starts, map_concurrently(points.df.sparkSession, run, starts)))
     everything, best = Clustering(np.zeros((1, len(points.axes))), math.inf, True), {}
     for k in ks:

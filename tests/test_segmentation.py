@@ -200,3 +200,17 @@ def test_fifty_tiers_are_scored_in_several_blocks(as_points, many_profiles, monk
 def test_a_run_that_uses_up_its_steps_says_so(as_points, many_profiles, caplog):
     assert not kmeans.fit_kmeans(as_points(many_profiles[:500]), [5], kmeans.Search(starts=1, max_steps=1))[5].converged
     assert "did not converge" in caplog.text
+
+
+def test_many_starts_on_a_large_table_share_out_the_tasks(as_points, monkeypatch):
+    few, partitions, store = as_points(np.arange(40.0).reshape(20, 2)), [], kmeans.checkpointed
+
+    def recorded(vectors):
+        stored = store(vectors)
+        partitions.append(stored.rdd.getNumPartitions())
+        return stored.coalesce(1)
+
+    monkeypatch.setattr(kmeans, "checkpointed", recorded)
+    for size in (1_000_000, 6_000_000):
+        kmeans.fit_kmeans(Points(few.df, few.axes, size), [2], kmeans.Search(max_steps=1))
+    assert partitions == [8, 8]
