@@ -14,6 +14,7 @@ from slatewise.operators.cleaning import complete_cases
 from slatewise.operators.features.markets import evaluate_bets
 from slatewise.operators.frames import union_all
 from slatewise.sources.requests import answerable, market_requests, performance_requests, refused, risk_requests
+from slatewise.workspace import reusable
 
 
 def answer_performance(requests: DataFrame, model: PerformanceModel) -> DataFrame:
@@ -42,7 +43,9 @@ def price_open_markets(markets: DataFrame, model: MarketModel) -> DataFrame:
 
 def answer_all(requests: DataFrame, performance: PerformanceModel, risk: RiskModel, anomaly: AnomalyModel) -> DataFrame:
     """One ``score`` and ``label`` per request to any of the three scoring routes. A bad request is not ``scored``."""
-    markets, players, users = market_requests(requests), performance_requests(requests), risk_requests(requests)
+    parsed = market_requests(requests), performance_requests(requests), risk_requests(requests)
+    # Answers and refusals each read the parsed requests, which would otherwise parse every body twice.
+    markets, players, users = parsed if requests.isStreaming else map(reusable, parsed)
 
     def shown(answers: DataFrame, score: str, label: str, *extras: str) -> DataFrame:
         outcome = F.lit(True).alias("scored"), F.col(score).alias("score"), F.col(label).alias("label")
