@@ -148,6 +148,16 @@ def _new_inputs(
     return table, reusable(answerable(parse(requests)).distinct())
 
 
+def _inputs_by_model(
+    spark: SparkSession, data_dir: str, notes: dict[str, dict], baseline_end: str
+) -> dict[type[Model], tuple[DataFrame, DataFrame]]:
+    """Each model's ``_new_inputs``. Models of one table that were checked up to the same time share them."""
+    origins = {kind: (kind.table, notes[kind.name].get("inputs_checked_to")) for kind in MODELS}
+    readers = {origin: kind for kind, origin in origins.items()}
+    found = {origin: _new_inputs(spark, data_dir, kind, origin[1], baseline_end) for origin, kind in readers.items()}
+    return {kind: found[origin] for kind, origin in origins.items()}
+
+
 def _new_days(spark: SparkSession, data_dir: str, deployed: str, notes: dict[str, dict]) -> DataFrame:
     """The accuracy of the days that have gained predictions since they were checked, with their ``newest`` time."""
     log = _judged_predictions(spark, data_dir).where(F.col("model") == deployed)
@@ -179,10 +189,7 @@ def monitor_and_retrain(
     """
     folder, registry = output_folder(spark, output_dir), open_registry(spark, model_dir)
     notes = {kind.name: registry.upkeep_notes(kind.name) for kind in MODELS}
-    inputs = {
-        kind: _new_inputs(spark, data_dir, kind, notes[kind.name].get("inputs_checked_to"), baseline_end)
-        for kind in MODELS
-    }
+    inputs = _inputs_by_model(spark, data_dir, notes, baseline_end)
     features = publish(upkeep.feature_drift(inputs), f"{folder}/feature_drift")
     days = publish(_new_days(spark, data_dir, deployed, notes), f"{folder}/daily_accuracy")
     append_unseen(upkeep.upkeep_alerts(features, days), f"{folder}/alerts", "log_id")
